@@ -1,0 +1,53 @@
+"""Field declarations as column values, so that one pass can validate rows of several entities."""
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from kerbstone.schema import Field
+
+_RULE = (
+    "struct<name: string, type: string, low: bigint, high: bigint, required: boolean,"
+    " spellings: array<string>>"
+)
+
+
+def rules_for(selector: Column, fields: Mapping[str, Sequence[Field]]) -> Column:
+    """The array of field rules that applies to each row, chosen by its file name or topic."""
+    rules = {
+        choice: [
+            {
+                "name": field.name,
+                "type": field.domain.sql_type,
+                "low": field.domain.low,
+                "high": field.domain.high,
+                "required": field.required,
+                "spellings": field.spellings,
+            }
+            for field in declared
+        ]
+        for choice, declared in fields.items()
+    }
+    return chosen_by(selector, rules, f"array<{_RULE}>")
+
+
+def chosen_by(selector: Column, values: Mapping[str, object], sql_type: str) -> Column:
+    """Look a text column up in a constant mapping; null where it has no entry."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {sql_type}>")[selector]
+
+
+def fault(reason: Column | str, column_name: Column | str | None = None) -> Column:
+    """Why a row is refused and, where one column is to blame, which."""
+    return F.struct(
+        F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name")
+    )
+
+
+def first_fault(reasons: Column, rules: Column) -> Column:
+    """The fault of the first field that has a reason, given one reason or null per rule."""
+    faults = F.zip_with(
+        reasons, rules, lambda reason, rule: F.when(reason.isNotNull(), fault(reason, rule["name"]))
+    )
+    return F.get(F.array_compact(faults), 0)
