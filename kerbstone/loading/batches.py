@@ -1,0 +1,106 @@
+"""Deciding which batches each delivery's run gets through before it has to stop.
+
+A run takes its files in order and ends at the first bad batch. Since validation comes first, that
+point can be computed for all deliveries at once, and everything before it loaded in parallel.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbstone.loading.records import FILE, MALFORMED, MISSING_COLUMN
+from kerbstone.operators.joins import lookup
+from kerbstone.schema import Entity
+
+DEFAULT_BATCH_SIZE = 1000
+
+_BATCH = [*FILE, "batch_number"]
+
+
+def check_batch_size(batch_size: int) -> None:
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be at least 1, not {batch_size}")
+
+
+def plan_batches(
+    parsed: DataFrame, deliveries: DataFrame, entities: Sequence[Entity], batch_size: int | None
+) -> DataFrame:
+    """One row per attempted batch, with its ``step`` (from 1), ``rows_loaded`` and ``error``.
+
+    Without a ``batch_size``, each file is one batch, even if it has only a header. An absent
+    file, a missing column or a malformed record anywhere in a file fails its first batch; an
+    invalid value fails the batch that holds it.
+    """
+    file_names = [entity.file_name for entity in entities]
+    lines = parsed.where(F.col("file_name").isin(file_names))
+    lines = lines.withColumn("batch_number", _batch_number(batch_size).cast("bigint"))
+    sizes = lines.groupBy(*_BATCH).agg(F.expr("count_if(NOT is_header) AS records"))
+    faults = lines.where("fault IS NOT NULL").select(
+        *_BATCH, F.struct("line_no", _complaint().alias("text")).alias("complaint")
+    )
+    expected = deliveries.select(
+        "delivery_id", F.explode(F.lit(file_names)), F.lit(1).cast("bigint")
+    ).toDF(*_BATCH)
+    absent = F.when(F.max("records").isNull(), F.concat("file_name", F.lit(" is absent or empty")))
+    batches = (
+        sizes.unionByName(faults, allowMissingColumns=True)
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy(*_BATCH)
+        .agg(
+            F.max("records").alias("records"),
+            F.coalesce(F.min("complaint")["text"], absent).alias("error"),
+        )
+        .withColumn("step", F.array_position(F.lit(file_names), F.col("file_name")))
+    )
+    if batch_size:
+        batches = batches.where("records > 0 OR error IS NOT NULL")
+    return _until_first_failure(batches, deliveries).selectExpr(
+        *_BATCH, "step", "if(error IS NULL, records, 0) AS rows_loaded", "error"
+    )
+
+
+def interrupted(
+    plan: DataFrame, deliveries: DataFrame, step: int, entity: Entity, error: str
+) -> DataFrame:
+    """The plan as it turned out when writing a step broke down: every run still going failed."""
+    done = plan.where(F.col("step") < step)
+    running = deliveries.join(done.where("error IS NOT NULL"), "delivery_id", "left_anti")
+    failure = {
+        "file_name": entity.file_name,
+        "batch_number": 1,
+        "step": step,
+        "rows_loaded": 0,
+        "error": error,
+    }
+    literals = (F.lit(value).alias(name) for name, value in failure.items())
+    return done.unionByName(running.select("delivery_id", *literals))
+
+
+def _batch_number(batch_size: int | None) -> Column:
+    if batch_size is None:
+        return F.lit(1)
+    check_batch_size(batch_size)
+    concerns_file = F.col("is_header") | F.col("fault.reason").isin(MISSING_COLUMN, MALFORMED)
+    return F.when(concerns_file, 1).otherwise(F.expr(f"(record_no - 1) div {batch_size} + 1"))
+
+
+def _complaint() -> Column:
+    lacks = F.format_string(
+        "%s lacks the columns %s; it has %s", "file_name", F.array_join("missing", ","), "line"
+    )
+    cause = F.concat_ws(" in column ", "fault.reason", "fault.column_name")
+    return F.when(F.col("is_header"), lacks).otherwise(
+        F.format_string("%s, line %d: %s", "file_name", "line_no", cause)
+    )
+
+
+def _until_first_failure(batches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    position = F.struct("step", "batch_number")
+    stops = (
+        batches.groupBy("delivery_id")
+        .agg(F.min(F.when(F.col("error").isNotNull(), position)).alias("stop"))
+        .join(deliveries.select("delivery_id"), "delivery_id")
+    )
+    reached = F.col("stop").isNull() | (position <= F.col("stop"))
+    return lookup(batches, stops, ["delivery_id"]).where(reached)
