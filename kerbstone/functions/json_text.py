@@ -1,44 +1,36 @@
-"""Strict JSON parsing. Values are kept as variants, so that their JSON type can be checked."""
+"""SQL for strict JSON parsing. A value is read as a variant where its JSON type matters."""
 
-from collections.abc import Sequence
+from kerbstone.functions.expressions import let
+from kerbstone.schema import Domain
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# JSON types by the first letters of the Spark type that a variant reports.
+_JSON_TYPES = (
+    "map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
+    " 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array')"
+)
 
 
-def object_values(text: Column, names: Sequence[str]) -> Column:
-    """An array of the named fields' values; null unless the text is exactly one JSON object."""
-    schema = "struct<" + ", ".join(f"{name}: variant" for name in names) + ">"
-    in_order = F.transform(
-        _sole_object(text, schema), lambda body: F.array(*(body[name] for name in names))
-    )
-    return F.get(in_order, 0)
-
-
-def object_entries(text: Column) -> Column:
-    """A map of all top-level fields; null unless the text is exactly one JSON object."""
-    return F.get(_sole_object(text, "map<string, variant>"), 0)
-
-
-def _sole_object(text: Column, schema: str) -> Column:
-    """An array that holds the parsed object, or is empty.
+def sole_object(text: str, schema: str) -> str:
+    """The text as a struct or map; null unless it is exactly one well-formed JSON object.
 
     The parser stops after the first value and ignores the rest. Putting the text in an array
     ahead of a closing null makes it read to the end, so trailing junk is noticed.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    complete = F.filter(
-        F.array(pair), lambda items: (F.size(items) == 2) & items[0].isNotNull() & items[1].isNull()
-    )
-    return F.transform(complete, lambda items: items[0])
+    pair = f"from_json('[' || {text} || ',null]', 'array<{schema}>', {_STRICT})"
+    return let("if(size(pair) = 2 AND pair[1] IS NULL, pair[0], NULL)", pair=pair)
 
 
-def json_type(value: Column) -> Column:
+def json_type(variant: str) -> str:
     """One of string, number, boolean, null, object and array."""
-    by_spark_type = F.expr(
-        "map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
-        " 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array')"
-    )
-    return F.coalesce(by_spark_type[F.schema_of_variant(value).substr(1, 3)], F.lit("null"))
+    return f"coalesce({_JSON_TYPES}[substr(schema_of_variant({variant}), 1, 3)], 'null')"
+
+
+def strictly_typed(variant: str, domain: Domain) -> str:
+    """The variant's value, or null if it is of another JSON type. Integers come as bigint."""
+    if domain.low is not None:
+        # Only a number written without fraction or exponent is reported as a BIGINT.
+        return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
+    wanted = "string" if domain.sql_type == "string" else "number"
+    return f"if({json_type(variant)} = '{wanted}', try_cast({variant} AS {domain.sql_type}), NULL)"

@@ -1,15 +1,10 @@
-"""Reading numbers from text, and the rounding used in reports."""
+"""The rounding and the aggregates that reports share."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: sign, whole digits, fraction digits, exponent.
-_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
-_PLAIN_INTEGER = r"\A\d{1,18}\z"
-_BIGINT_DIGITS = 19
-
 
 def round_hundredths(value: Column) -> Column:
     """Round to two decimals, half to even on the value times 100."""
@@ -21,35 +16,6 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def is_finite(value: Column) -> Column:
-    return F.abs(value) < float("inf")
-
-
-def is_number(text: Column) -> Column:
-    """ASCII digits with an optional sign, fraction and exponent, perhaps padded with spaces."""
-    return text.rlike(_NUMBER)
-
-
-def truncated_integer(text: Column) -> Column:
-    """Read a number and cut it toward zero. Null if it is unreadable or exceeds 64 bits.
-
-    The decimal point is moved on the digits themselves, because a detour through double or
-    decimal would round long ids and values like ``2.99999999999999999999``.
-    """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double"))
-    width = F.length(digits) - F.length(fraction) + shift
-    return (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(~is_number(text), None)
-        .when(exponent == "", F.concat(sign, F.lit("0"), whole))
-        .when((digits == "") | (width <= 0), "0")
-        .when(width <= _BIGINT_DIGITS, F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
-        .try_cast("bigint")
-    )
-
-
 def approximate_percentiles(value: str, percents: Sequence[int], name: str) -> list[Column]:
     """Aggregates that share one sketch, which is off by at most 0.05% of a group's rows."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], 2000)

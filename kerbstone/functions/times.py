@@ -11,7 +11,6 @@ HOUR = timedelta(hours=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
-_PRECISE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\z"
 _LAP_TIME = r"\A\d{1,2}:[0-5]\d\.\d{3}\z"
 
 
@@ -62,11 +61,6 @@ def utc_text(time: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
-def parse_utc(text: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss.SSSSSS``. Any other text gives null."""
-    return F.when(text.rlike(_PRECISE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-
-
 def parse_lap_time(text: Column) -> Column:
     """Read a lap time such as ``1:26.572`` as milliseconds. Any other text gives null."""
     minutes = F.substring_index(text, ":", 1).cast("bigint")

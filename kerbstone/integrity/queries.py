@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone import schema
 from kerbstone.integrity import consistency, history, reconcile
-from kerbstone.operators.frames import union_all
+from kerbstone.operators.frames import spread, union_all
 from kerbstone.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = datetime(2025, 2, 15, tzinfo=UTC)
@@ -32,14 +32,14 @@ def reconcile_published(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_runs_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows audited as published against the messages in the topics, per run and table."""
     warehouse = Warehouse.open(spark, folder)
-    messages = warehouse.read(schema.TOPIC_MESSAGES)
+    messages = spread(warehouse.read(schema.TOPIC_MESSAGES))
     return reconcile.runs_against_topics(messages, warehouse.read(schema.LOAD_BATCHES))
 
 
 def ingestion_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered records and keys against those stored, per event table."""
     warehouse = Warehouse.open(spark, folder)
-    lines = warehouse.read(schema.CSV_LINES)
+    lines = spread(warehouse.read(schema.CSV_LINES))
     return reconcile.sources_against_raw(lines, _raw(warehouse, schema.EVENTS))
 
 

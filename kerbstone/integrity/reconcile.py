@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.expressions import chosen_by
 from kerbstone.functions.numbers import sum_or_zero
-from kerbstone.functions.rules import chosen_by
 from kerbstone.loading.records import IS_GOOD, parse_lines
 from kerbstone.monitoring.rollup import SUCCEEDED
 from kerbstone.operators.frames import count_rows, literal_rows, union_all
@@ -77,7 +77,7 @@ def sources_against_raw(lines: DataFrame, raw: RawTables) -> DataFrame:
     width = max(len(entity.key) for entity in EVENTS)
     key = [f"key{index}" for index in range(width)]
     key_positions = chosen_by(
-        F.col("file_name"),
+        "file_name",
         {entity.file_name: [entity.columns.index(name) for name in entity.key] for entity in EVENTS},
         "array<int>",
     )

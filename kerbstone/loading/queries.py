@@ -6,7 +6,9 @@ None of them changes that folder. The loaders themselves are in ``pipeline``.
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone import schema
-from kerbstone.loading import audit, records, upsert
+from kerbstone.loading import audit, pipeline, records, upsert
+from kerbstone.operators.frames import spread
+from kerbstone.sources.scratch import new_work_folder
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -26,8 +28,7 @@ def conform_races_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every record that would fail a load, so that all can be repaired in one go."""
-    quarantine = Warehouse.fresh(spark).table(schema.QUARANTINE)
-    return quarantine.replace(records.rejected(_lines(spark, folder)))
+    return pipeline.quarantine(spark, spread(_lines(spark, folder)), new_work_folder(spark).path)
 
 
 def upsert_drivers_from_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.maintenance.lap_summary import LAP_SUMMARY
 from kerbstone.monitoring.rollup import ROLLUP_KEY, merge_partials
 from kerbstone.operators.frames import union_all
 from kerbstone.operators.versions import current_rows
-from kerbstone.schema import ENTITIES, LOADER_STATS, Entity
+from kerbstone.schema import ENTITIES, EVENTS, LOADER_STATS, Entity
 from kerbstone.session import run_together
 from kerbstone.sources.warehouse import Warehouse
+from kerbstone.streaming import events, ingest, loader_logs, progress, results, timing
+
+STREAM_TABLES = (
+    *map(ingest.dead_letter_table, EVENTS),
+    *map(progress.progress_table, EVENTS),
+    progress.LAG_LOG,
+    events.DISTINCT_EVENTS,
+    events.DELIVERY_LAG,
+    results.CURRENT_RESULTS,
+    results.COUNTED_RESULTS,
+    results.LEDGER,
+    timing.TIMED_LAPS,
+    timing.TIMING_BOARD,
+    timing.PIT_LAP_MATCHES,
+    loader_logs.FAILURE_WINDOWS,
+    LAP_SUMMARY,
+)
 
 # 2^16 registers give a standard error of about 0.4%.
 _SKETCH_BITS = 16
@@ -59,6 +77,12 @@ def compact_rollup(warehouse: Warehouse) -> DataFrame:
     return after.join(merge_partials(before).select(*ROLLUP_KEY, "partial_rows"), list(ROLLUP_KEY))
 
 
+def compact_stream_tables(warehouse: Warehouse) -> None:
+    """Merge the per-batch appends of the tables that streams write, which may keep running."""
+    tables = (warehouse.table(spec) for spec in STREAM_TABLES)
+    run_together(warehouse.spark, (table.rewrite for table in tables if len(table.paths()) > 1))
+
+
 def estimate_superseded(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """Estimate how many rows compaction would free, from key columns only and without a shuffle."""
     counts = union_all(

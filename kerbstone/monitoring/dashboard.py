@@ -13,7 +13,7 @@ from kerbstone.schema import LOAD_BATCHES, LOADER_STATUS, TableSpec
 from kerbstone.session import run_together
 from kerbstone.sources.warehouse import Warehouse
 
-DEFAULT_RANGE = timedelta(days=30)
+RANGE = timedelta(days=30)
 
 PANEL_VALUES = TableSpec(
     "dashboards/monitoring_values",

@@ -11,7 +11,7 @@ from kerbstone.sources.warehouse import Warehouse
 
 # The default time range is fixed, so that a query gives the same answer on any day.
 RANGE_END = datetime(2025, 3, 10, tzinfo=UTC)
-RANGE_START = RANGE_END - dashboard.DEFAULT_RANGE
+RANGE_START = RANGE_END - dashboard.RANGE
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,10 +26,7 @@ def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
     )
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
-
-    The optimizer copies a plain column's expression into every filter and lambda that uses it.
-    It does not look through a generator, so the value is passed through a one-element explode.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table's rows out to all cores before costly row work, if it has too few splits."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

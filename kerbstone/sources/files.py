@@ -32,12 +32,12 @@ class Location:
         """The full URI, which means the same from any working directory."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def find(self, pattern: str) -> list["Location"]:
+        """What lies in this folder and matches a glob pattern, in order of name."""
+        return [Location(self.spark, found.getPath().toString()) for found in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others from the JVM."""
+        """The greatest matching name, without fetching the others from the JVM."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -77,11 +77,6 @@ class Table:
         snapshot = self.snapshot()
         return [*snapshot.links, *((self._data / part).qualified() for part in snapshot.parts)]
 
-    def superseded_paths(self) -> list[str]:
-        """Folders outside the current snapshot, to be removed once no job is using them."""
-        parts, live = self._data.names("part=*"), self.snapshot().parts
-        return [(self._data / part).qualified() for part in parts if part not in live]
-
     def read(self, folders: Column | None = None) -> DataFrame:
         """The current rows. ``folders`` is a condition on the partition column."""
         return self._read(self.snapshot(), folders)

@@ -64,3 +64,13 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its position and state."""
         return (self.root / "checkpoints" / stream).path
+
+    def superseded_paths(self) -> list[str]:
+        """The data folders that no table's current snapshot uses.
+
+        They can be removed while no job is running, once the streams over the logs have caught up.
+        """
+        parts = [part.path for part in self.root.find("{*,*/*}/data/part=*")]
+        folders = {Location(self.spark, part.rsplit("/", 2)[0]) for part in parts}
+        in_use = {path for folder in folders for path in Table(folder, TableSpec("")).paths()}
+        return [part for part in parts if part not in in_use]

@@ -1,18 +1,14 @@
 """The event format: one flat JSON object of envelope and payload. Works on batches and streams."""
 
-from collections.abc import Sequence
 from uuid import UUID
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.ids import digest_as_uuid, is_uuid, name_digest
-from kerbstone.functions.json_text import json_type, object_entries, object_values
-from kerbstone.functions.numbers import is_finite
-from kerbstone.functions.rules import chosen_by, fault, first_fault, rules_for
-from kerbstone.functions.times import parse_utc
-from kerbstone.operators.frames import with_computed
-from kerbstone.schema import ENVELOPE, EVENTS, Entity
+from kerbstone.functions.expressions import chosen_by, computed_once, fault, let
+from kerbstone.functions.ids import digest_as_uuid, name_digest
+from kerbstone.functions.json_text import json_type, sole_object, strictly_typed
+from kerbstone.schema import ENVELOPE, EVENTS, FLOAT, TEXT, Entity, Field
 
 # The namespace of event ids. Changing it would give every event a new id.
 EVENT_NAMESPACE = UUID("f2a0bf7c-0b1d-42ca-8ca6-7d9678ba8685")
@@ -26,6 +22,18 @@ _JSON_STYLE = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_UUID = r"r'\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z'"
+_TIME = r"r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\z'"
+
+# The envelope fields that have a fixed form, read from the parsed ``body``; null in any other form.
+_FORMATTED = {
+    "event_id": f"if(body.event_id RLIKE {_UUID}, body.event_id, NULL)",
+    "run_id": f"if(body.run_id RLIKE {_UUID}, body.run_id, NULL)",
+    "published_at": f"""
+        if(body.published_at RLIKE {_TIME}, try_cast(body.published_at || 'Z' AS timestamp), NULL)
+    """,
+}
+
 
 def encode_events(
     rows: DataFrame, entity: Entity, run_id: Column, published_at: Column
@@ -46,84 +54,36 @@ def encode_events(
     )
     return (
         rows.withColumns({"topic": F.lit(entity.topic), "_digest": digest})
-        .withColumn("msg_key", digest_as_uuid(F.col("_digest")))
+        .withColumn("msg_key", digest_as_uuid("_digest"))
         .withColumn("msg_value", F.to_json(message, _JSON_STYLE))
         .drop("_digest")
     )
 
 
-def check_messages(messages: DataFrame, entities: Sequence[Entity] = EVENTS) -> DataFrame:
-    """Validate the messages of the entities' topics, parsing each once. The columns added are:
+def decode_events(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Keep the messages of an entity's topic, and add envelope, typed payload and ``fault``.
 
-    - ``event_id``, ``run_id`` and ``published_at`` from the envelope;
-    - ``values``: the declared fields in order (see ``payload_columns``);
-    - ``fault``: null for a valid message, else the ``reason`` and the ``column_name`` to blame.
+    The fault is null for a valid message, else the ``reason`` and the ``column_name`` to blame.
     """
-    topic = F.col("topic")
-    declared = {entity.topic: ENVELOPE + entity.fields for entity in entities}
-    rules = rules_for(topic, declared)
-    values = F.coalesce(
-        *(
-            F.when(topic == name, object_values(F.col("msg_value"), [f.name for f in fields]))
-            for name, fields in declared.items()
-        )
-    )
-    parsed = with_computed(messages.where(topic.isin(*declared)), "values", values)
-    parsed = with_computed(parsed, "types", F.expr("transform(values, v -> schema_of_variant(v))"))
-    parsed = with_computed(parsed, "published_at", parse_utc(_envelope_text("published_at")))
-    parsed = parsed.withColumns({name: _envelope_text(name) for name in ("event_id", "run_id")})
-    reasons = F.transform(
-        rules, lambda rule, i: _refusal(F.col("values")[i], F.col("types")[i], rule)
-    )
-    verdict = F.coalesce(
-        F.when(F.col("values").isNull(), fault("not_a_json_object")),
-        first_fault(reasons, rules),
-        F.when(~is_uuid(F.col("event_id")), fault("wrong_format", "event_id")),
-        F.when(~is_uuid(F.col("run_id")), fault("wrong_format", "run_id")),
-        F.when(F.col("published_at").isNull(), fault("wrong_format", "published_at")),
-    )
-    return with_computed(parsed, "fault", verdict).drop("types")
+    decoded = computed_once(_decoded(entity, entity.fields))
+    return messages.where(F.col("topic") == entity.topic).select("*", decoded)
 
 
-def _envelope_text(name: str) -> Column:
-    index = [field.name for field in ENVELOPE].index(name)
-    return F.expr(f"try_cast(values[{index}] AS string)")
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Like ``decode_events`` for all four event topics in one pass, but without the payloads."""
+    by_topic = " ".join(f"WHEN '{entity.topic}' THEN {_decoded(entity, ())}" for entity in EVENTS)
+    events = messages.where(F.col("topic").isin([entity.topic for entity in EVENTS]))
+    return events.select("*", computed_once(f"CASE topic {by_topic} END"))
 
 
-def _refusal(value: Column, found: Column, rule: Column) -> Column:
-    """Why a value breaks its rule. Only a number without fraction or exponent is a BIGINT."""
-    in_range = value.try_cast("bigint").between(rule["low"], rule["high"])
-    is_number = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
-    return (
-        F.when(found.isNull() | (found == "VOID"), F.when(rule["required"], "null_required"))
-        .when(rule["type"] == "string", F.when(found != "STRING", "wrong_type"))
-        .when(
-            rule["low"].isNotNull(),
-            F.when(found != "BIGINT", "wrong_type").when(~in_range, "out_of_range"),
-        )
-        .when(~is_number, "wrong_type")
-        .when(~is_finite(value.try_cast("float")), "out_of_range")
-    )
-
-
-def payload_columns(entity: Entity) -> list[Column]:
-    """The entity's columns, taken from the ``values`` of a checked message."""
-    return [
-        F.expr(f"try_cast(values[{index}] AS {field.domain.sql_type}) AS {field.name}")
-        for index, field in enumerate(entity.fields, start=len(ENVELOPE))
-    ]
+def valid_events(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Position and typed payload of the valid messages of one topic."""
+    return decode_events(messages, entity).where("fault IS NULL").select(*ARRIVAL, *entity.columns)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Position and envelope of the valid messages of all four event topics."""
-    valid = check_messages(messages).where("fault IS NULL")
-    return valid.select("topic", *ARRIVAL, "event_id", "run_id", "published_at")
-
-
-def valid_events(messages: DataFrame, entity: Entity) -> DataFrame:
-    """Position and typed payload of the valid messages of one topic."""
-    valid = check_messages(messages, [entity]).where("fault IS NULL")
-    return valid.select(*ARRIVAL, *payload_columns(entity))
+    return check_messages(messages).where("fault IS NULL").select("topic", *ARRIVAL, *_FORMATTED)
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
@@ -134,24 +94,79 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
 
 def target_table() -> Column:
     """The table that a message's topic feeds."""
-    return chosen_by(F.col("topic"), {entity.topic: entity.name for entity in EVENTS}, "string")
+    return chosen_by("topic", {entity.topic: entity.name for entity in EVENTS}, "string")
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Count the fields and JSON types that occur in each topic, and mark the declared fields."""
-    declared = chosen_by(
-        F.col("topic"),
-        {entity.topic: [field.name for field in ENVELOPE + entity.fields] for entity in EVENTS},
-        "array<string>",
-    )
-    fields = F.explode(object_entries(F.col("msg_value"))).alias("field_name", "value")
+    names = {entity.topic: [field.name for field in ENVELOPE + entity.fields] for entity in EVENTS}
+    declared = F.array_contains(chosen_by("topic", names, "array<string>"), F.col("field_name"))
+    fields = sole_object("msg_value", "map<string, variant>")
     return (
-        messages.select("topic", "broker_time", fields)
-        .groupBy("topic", "field_name", json_type(F.col("value")).alias("json_type"))
+        messages.selectExpr("topic", "broker_time", f"explode({fields}) AS (field_name, value)")
+        .groupBy("topic", "field_name", F.expr(json_type("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
         )
-        .withColumn("declared", F.array_contains(declared, F.col("field_name")).eqNullSafe(True))
+        .withColumn("declared", declared.eqNullSafe(True))
+    )
+
+
+def _decoded(entity: Entity, payload: tuple[Field, ...]) -> str:
+    """SQL that parses a message into ``body``, types it as ``event``, and judges the result."""
+    fields = ENVELOPE + entity.fields
+    schema = ", ".join(f"{field.name}: {_parsed_as(field)}" for field in fields)
+    typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
+    offences = [("body IS NULL", fault("'not_a_json_object'"))] + [
+        (condition, fault(f"'{reason}'", f"'{field.name}'"))
+        for field in fields
+        for reason, condition in _offences(field).items()
+    ]
+    outputs = [
+        *(f"event.{name} AS {name}" for name in _FORMATTED),
+        *(f"try_cast(event.{f.name} AS {f.domain.sql_type}) AS {f.name}" for f in payload),
+        "CASE " + " ".join(f"WHEN {when} THEN {then}" for when, then in offences) + " END AS fault",
+    ]
+    return let(
+        f"struct({', '.join(outputs)})",
+        body=sole_object("msg_value", f"struct<{schema}>"),
+        event=f"struct({typed})",
     )
+
+
+def _parsed_as(field: Field) -> str:
+    """The cheapest type for the parser that still gives a value of the wrong type away.
+
+    The parser accepts anything as text, and turns anything but a number into a null number.
+    """
+    if field.name in _FORMATTED:
+        return "string"
+    if field.domain == TEXT or not field.required:
+        return "variant"
+    return "float" if field.domain == FLOAT else "bigint"
+
+
+def _typed(field: Field) -> str:
+    if _parsed_as(field) == "variant":
+        return strictly_typed(f"body.{field.name}", field.domain)
+    return _FORMATTED.get(field.name, f"body.{field.name}")
+
+
+def _offences(field: Field) -> dict[str, str]:
+    """The ways in which a field can be wrong, in the order in which they are tested."""
+    parsed, value = f"body.{field.name}", f"event.{field.name}"
+    if _parsed_as(field) == "variant":
+        given = f"{parsed} IS NOT NULL AND NOT is_variant_null({parsed})"
+    else:
+        given = f"get_json_object(msg_value, '$.{field.name}') IS NOT NULL"
+    unreadable = "wrong_format" if field.name in _FORMATTED else "wrong_type"
+    offences = {unreadable: f"{value} IS NULL AND {given}"}
+    if field.required:
+        offences["null_required"] = f"{value} IS NULL"
+    if field.domain == FLOAT:
+        offences["out_of_range"] = f"abs({value}) = float('inf')"
+    elif field.domain != TEXT:
+        offences["out_of_range"] = f"{value} < {field.domain.low} OR {value} > {field.domain.high}"
+    return offences

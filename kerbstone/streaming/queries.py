@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone import schema
 from kerbstone.monitoring.rollup import merge_partials
+from kerbstone.operators.frames import spread
 from kerbstone.operators.versions import with_change
 from kerbstone.plans.models import view
 from kerbstone.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000001"
 
 
 def _retained(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.open(spark, folder).read(schema.TOPIC_MESSAGES)
+    return spread(Warehouse.open(spark, folder).read(schema.TOPIC_MESSAGES))
 
 
 def _stream(
@@ -57,7 +58,7 @@ def ingest_pit_stops_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_lap_events(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Every stored lap row as the keyed JSON message that would publish it again."""
-    laps = Warehouse.open(spark, folder).raw(schema.LAP_TIMES)
+    laps = spread(Warehouse.open(spark, folder).raw(schema.LAP_TIMES))
     encoded = messages.encode_events(laps, schema.LAP_TIMES, F.lit(run_id), F.col("loaded_at"))
     return encoded.drop(*schema.LAP_TIMES.attributes)
 

@@ -24,32 +24,27 @@ checked_messages AS MATERIALIZED (
         SELECT f.*, partition_no, msg_offset, json_type(body, '$.' || column_name) AS found,
                json_extract_string(body, '$.' || column_name) AS cell,
                CASE WHEN coalesce(found, 'NULL') = 'NULL' THEN if(required, 'null_required', NULL)
+                    WHEN column_name IN ('event_id', 'run_id') THEN if(
+                        regexp_full_match(cell, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){4}[0-9a-f]{8}'),
+                        NULL, 'wrong_format')
+                    WHEN column_name = 'published_at' THEN if(
+                        strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') = cell,
+                        NULL, 'wrong_format')
                     WHEN kind = 'text' THEN if(found = 'VARCHAR', NULL, 'wrong_type')
                     WHEN found NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'wrong_type'
                     WHEN kind = 'float'
                         THEN if(isfinite(try_cast(cell AS FLOAT)), NULL, 'out_of_range')
                     WHEN found = 'DOUBLE' OR try_cast(cell AS BIGINT) IS NULL THEN 'wrong_type'
                     WHEN cell::BIGINT NOT BETWEEN low AND high THEN 'out_of_range'
-               END AS offence,
-               CASE WHEN column_name IN ('event_id', 'run_id')
-                    THEN NOT regexp_full_match(cell, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){4}[0-9a-f]{8}')
-                    WHEN column_name = 'published_at'
-                    THEN strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f')
-                         IS DISTINCT FROM cell
-               END AS misshapen
+               END AS offence
         FROM parsed_messages JOIN event_fields f USING (topic)),
     verdicts AS (
         SELECT topic, partition_no, msg_offset, target_table,
                arg_min(offence, column_no) FILTER (offence IS NOT NULL) AS first_offence,
-               arg_min(column_name, column_no) FILTER (offence IS NOT NULL) AS offender,
-               arg_min(column_name, column_no) FILTER (misshapen) AS first_misshapen
+               arg_min(column_name, column_no) FILTER (offence IS NOT NULL) AS offender
         FROM cells GROUP BY ALL)
-    SELECT m.*, target_table,
-           CASE WHEN body IS NULL THEN 'not_a_json_object'
-                WHEN offender IS NOT NULL THEN first_offence
-                WHEN first_misshapen IS NOT NULL THEN 'wrong_format'
-           END AS reason,
-           if(body IS NULL, NULL, coalesce(offender, first_misshapen)) AS column_name
+    SELECT m.*, target_table, if(body IS NULL, 'not_a_json_object', first_offence) AS reason,
+           if(body IS NULL, NULL, offender) AS column_name
     FROM parsed_messages m JOIN verdicts USING (topic, partition_no, msg_offset)
 );
 

@@ -5,6 +5,7 @@ import pytest
 
 from kerbstone.session import build_session
 from kerbstone.sources.warehouse import Warehouse
+from tests.samples import AwkwardTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +26,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
