@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import approximate_percentiles
 from kerbstone.functions.times import parse_lap_time
 from kerbstone.operators.joins import lookup, lookup_or_default
-from kerbstone.operators.ordered import first, has_crowded_group, previous, scan_groups
-from kerbstone.operators.versions import current_rows, first_per_key
+from kerbstone.operators.ordered import first, previous, scan_groups
+from kerbstone.operators.skew import has_crowded_group
+from kerbstone.operators.versions import current_rows, first_per_key, partitioned_by
 from kerbstone.plans.star import of_known_races, with_driver_name
 from kerbstone.schema import CAR, LAP_TIMES
 
@@ -69,7 +70,8 @@ def race_trace(versions: DataFrame) -> DataFrame:
     unbroken = F.row_number().over(by_lap) == lap
     follows_on = F.lag(lap).over(by_lap) == lap - 1
     gained = F.lag("position").over(by_lap).cast("int") - F.col("position")
-    laps = current_rows(versions.where("lap >= 1"), LAP_TIMES).select(
+    cars = partitioned_by(versions.where("lap >= 1"), LAP_TIMES, CAR)
+    laps = current_rows(cars, LAP_TIMES).select(
         *LAP_TIMES.key,
         F.when(unbroken, F.sum("milliseconds").over(so_far)).alias("elapsed_ms"),
         F.when(follows_on, gained).alias("places_gained"),

@@ -6,6 +6,7 @@ The lists collected here belong to one car, which has at most 256 stops and 65,5
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.numbers import exact_slope, median_of_sorted
 from kerbstone.operators.ranking import INTEGER_BLOCK_WIDTH, order_statistics, with_place
 from kerbstone.plans.star import of_known_races
 from kerbstone.schema import CAR
@@ -41,7 +42,7 @@ def stint_pace(laps: DataFrame, stops: DataFrame) -> DataFrame:
     A lap with a stop ends its stint. It is left out of the drift, as it includes the stop's time.
     """
     stint = F.expr("1 + size(filter(stop_laps, stopped -> stopped < lap))")
-    racing_ms = F.expr("if(array_contains(stop_laps, lap), NULL, milliseconds)")
+    drift = exact_slope("milliseconds", "lap", where="NOT array_contains(stop_laps, lap)")
     return (
         with_stop_laps(laps, stops)
         .withColumn("stint", stint)
@@ -52,31 +53,36 @@ def stint_pace(laps: DataFrame, stops: DataFrame) -> DataFrame:
             F.count("*").alias("laps_count"),
             F.min("milliseconds").alias("best_lap_ms"),
             F.avg("milliseconds").alias("avg_lap_ms"),
-            F.regr_slope(racing_ms, "lap").alias("drift_ms_per_lap"),
+            drift.alias("drift_ms_per_lap"),
         )
     )
 
 
 def time_loss(stops: DataFrame, laps: DataFrame) -> DataFrame:
-    """What each stop cost: its in-lap and out-lap against two normal laps, and the places lost."""
-    affected = "array_contains(stop_laps, lap) OR array_contains(stop_laps, lap - 1)"
-    nearby = f"{affected} OR array_contains(stop_laps, lap + 1)"
-    timing = "struct(lap, struct(milliseconds, position))"
-    cars = (
-        laps.join(stop_laps(stops), list(CAR))
-        .groupBy(*CAR)
-        .agg(
-            F.expr(f"median(if({affected}, NULL, milliseconds)) AS normal_lap_ms"),
-            F.expr(f"map_from_entries(collect_list(if({nearby}, {timing}, NULL))) AS timing"),
-        )
+    """What each stop cost: its in-lap and out-lap against two normal laps, and the places lost.
+
+    A normal lap is the car's median over the laps that neither end nor begin in the pits.
+    """
+    stops_made = stops.groupBy(*CAR).agg(F.expr("collect_list(struct(stop, lap)) AS stops"))
+    laps_run = laps.groupBy(*CAR).agg(
+        F.expr("collect_list(struct(lap, milliseconds, int(position) AS position)) AS laps")
     )
-    return stops.join(cars, list(CAR), "left").selectExpr(
-        *CAR,
-        "stop",
-        "lap",
-        "timing[lap].milliseconds AS in_lap_ms",
-        "timing[lap + 1].milliseconds AS out_lap_ms",
-        "normal_lap_ms",
-        "in_lap_ms + out_lap_ms - 2 * normal_lap_ms AS loss_ms",
-        "int(timing[lap + 1].position) - timing[lap - 1].position AS places_lost",
+    unaffected = "l -> NOT (array_contains(stopped, l.lap) OR array_contains(stopped, l.lap - 1))"
+    return (
+        stops_made.withColumn("stopped", F.col("stops.lap"))
+        .join(laps_run, list(CAR), "left")
+        .withColumn("normal", F.expr(f"sort_array(filter(laps, {unaffected}).milliseconds)"))
+        .withColumn("normal_lap_ms", median_of_sorted("normal"))
+        .withColumn("timing", F.expr("map_from_arrays(laps.lap, laps)"))
+        .selectExpr(*CAR, "normal_lap_ms", "timing", "inline(stops)")
+        .selectExpr(
+            *CAR,
+            "stop",
+            "lap",
+            "timing[lap].milliseconds AS in_lap_ms",
+            "timing[lap + 1].milliseconds AS out_lap_ms",
+            "normal_lap_ms",
+            "in_lap_ms + out_lap_ms - 2 * normal_lap_ms AS loss_ms",
+            "timing[lap + 1].position - timing[lap - 1].position AS places_lost",
+        )
     )

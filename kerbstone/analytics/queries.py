@@ -57,13 +57,13 @@ def approx_season_participants(spark: SparkSession, folder: str) -> DataFrame:
 
 def circuit_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """The best lap at each circuit in each season, and whether it was a track record."""
-    inputs = views(spark, folder, "stg_lap_times", "stg_races", "stg_circuits", "stg_drivers")
-    return laps.circuit_best_laps(*inputs)
+    names = ("stg_lap_times", "stg_races", "stg_circuits", "stg_drivers")
+    return laps.circuit_best_laps(*views(spark, folder, *names, by_car=True))
 
 
 def approx_lap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Lap-time percentiles per circuit and season: a measure of pace that stoppages do not skew."""
-    return laps.lap_percentiles(*views(spark, folder, "stg_lap_times", "stg_races"))
+    return laps.lap_percentiles(*views(spark, folder, "stg_lap_times", "stg_races", by_car=True))
 
 
 def lap_gaps_to_leader(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +84,13 @@ def team_pit_stop_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
     """The pace of every stint between pit stops, and how it drifts from lap to lap."""
-    return pit_stops.stint_pace(*views(spark, folder, "stg_lap_times", "stg_pit_stops"))
+    inputs = views(spark, folder, "stg_lap_times", "stg_pit_stops", by_car=True)
+    return pit_stops.stint_pace(*inputs)
 
 
 def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The race time and the places that each pit stop cost."""
-    return pit_stops.time_loss(*views(spark, folder, "stg_pit_stops", "stg_lap_times"))
+    return pit_stops.time_loss(*views(spark, folder, "stg_pit_stops", "stg_lap_times", by_car=True))
 
 
 def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:

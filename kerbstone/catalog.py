@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,21 @@ from kerbstone.monitoring import queries as monitoring
 from kerbstone.plans import queries as plans
 from kerbstone.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for area in (plans, analytics, learning, loading, streaming, monitoring, integrity, maintenance)
-    for name, query in vars(area).items()
-    if inspect.isfunction(query) and query.__module__ == area.__name__ and not name.startswith("_")
-}
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules themselves define."""
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query)
+        and query.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(
+    plans, analytics, learning, loading, streaming, monitoring, integrity, maintenance
+)

@@ -17,9 +17,10 @@ from kerbstone.maintenance import compaction, lap_summary, retention
 from kerbstone.monitoring import dashboard as monitoring_dashboard
 from kerbstone.monitoring.report import render, report_lines
 from kerbstone.monitoring.rollup import FAILED
-from kerbstone.plans.build import ChecksFailed, build_models, model_sizes, register_views
+from kerbstone.plans.build import ChecksFailed, build_models, model_sizes
+from kerbstone.plans.sql_access import create_session_views, register_views
 from kerbstone.schema import EVENTS, LOAD_BATCHES, LOADER_STATUS, event_entities
-from kerbstone.session import build_session
+from kerbstone.session import build_session, local_session
 from kerbstone.sources.topics import KafkaTopics, TableTopics, Topics
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import events, ingest, loader_logs, progress, results, timing
@@ -66,7 +67,8 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the topics into the raw tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    ingest.consume(_topics(spark, args), warehouse, event_entities(args.table), every=args.every)
+    entities = event_entities(args.table)
+    ingest.consume(_topics(spark, args), warehouse, entities, args.by_publication, args.every)
     _show(progress.recorded_progress(warehouse))
 
 
@@ -148,9 +150,18 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show or save its result."""
-    rows = QUERIES[args.name](spark, args.warehouse)
-    if args.output:
-        rows.write.parquet(args.output)
+    _deliver(QUERIES[args.name](spark, args.warehouse), args.output)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over the raw tables, logs and models, and show or save its result."""
+    create_session_views(Warehouse.open(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         _show(rows)
 
@@ -178,12 +189,17 @@ _ARGUMENTS = {
     "source": {"help": "a folder of CSV files, or of numbered folders of them"},
     "warehouse": {"help": "the folder of tables"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "statement": {"help": "Spark SQL, such as 'SELECT * FROM mart_season_summary'"},
     "job": {"choices": list(_STREAMS)},
     "--table": {"choices": ["all", *(entity.name for entity in EVENTS)], "default": "all"},
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE},
     "--kafka": {"metavar": "SERVERS", "help": "use Kafka instead of the warehouse's topic table"},
     "--topic-prefix": {"default": "", "help": "what the topic names begin with in Kafka"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '10 seconds'"},
+    "--by-publication": {
+        "action": "store_true",
+        "help": "date rows by their envelope, so that a backlog of several runs keeps its order",
+    },
     "--register": {
         "nargs": "?",
         "const": "",
@@ -203,7 +219,7 @@ _COMMANDS = {
     quarantine: ("source", "warehouse"),
     load_dimensions: ("source", "warehouse"),
     replay: ("source", "warehouse", "--table", "--batch-size", *_BROKER),
-    consume: ("warehouse", "--table", "--every", *_BROKER),
+    consume: ("warehouse", "--table", "--by-publication", "--every", *_BROKER),
     load: ("source", "warehouse", "--batch-size", *_BROKER),
     build: ("warehouse", "--register"),
     rebuild: ("source", "warehouse", "--batch-size"),
@@ -216,11 +232,13 @@ _COMMANDS = {
     expire: ("warehouse", "--days", "--as-of"),
     superseded: ("warehouse",),
     query: ("name", "warehouse", "--output"),
+    sql: ("statement", "warehouse", "--output"),
 }
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kerbstone", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="run on the cores of this machine")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
         purpose = inspect.getdoc(run)
@@ -234,7 +252,7 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or (local_session() if args.local else build_session())
     try:
         return 1 if args.run(spark, args) else 0
     except (ChecksFailed, pipeline.NotCaughtUp, FileExistsError, FileNotFoundError) as error:

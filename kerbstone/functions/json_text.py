@@ -32,5 +32,6 @@ def strictly_typed(variant: str, domain: Domain) -> str:
     if domain.low is not None:
         # Only a number written without fraction or exponent is reported as a BIGINT.
         return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
-    wanted = "string" if domain.sql_type == "string" else "number"
-    return f"if({json_type(variant)} = '{wanted}', try_cast({variant} AS {domain.sql_type}), NULL)"
+    if domain.sql_type == "string":
+        return f"if(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS string), NULL)"
+    return f"if({json_type(variant)} = 'number', try_cast({variant} AS {domain.sql_type}), NULL)"

@@ -20,3 +20,23 @@ def approximate_percentiles(value: str, percents: Sequence[int], name: str) -> l
     """Aggregates that share one sketch, which is off by at most 0.05% of a group's rows."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], 2000)
     return [estimates[index].alias(name.format(percent)) for index, percent in enumerate(percents)]
+
+
+def exact_slope(y: str, x: str, where: str) -> Column:
+    """The least-squares slope of one integer column against another; null if ``x`` never varies.
+
+    ``regr_slope`` updates its means in floating point, so its result depends on row order and a
+    flat line can come out tilted. Here everything up to the last division is a whole number.
+    """
+    n, sum_x, sum_y, sum_xx, sum_xy = (
+        f"cast(sum(if({where}, {term}, 0)) AS decimal(19, 0))"
+        for term in ("1", x, y, f"bigint({x}) * {x}", f"bigint({x}) * {y}")
+    )
+    rise, run = f"{n} * {sum_xy} - {sum_x} * {sum_y}", f"{n} * {sum_xx} - {sum_x} * {sum_x}"
+    return F.expr(f"try_divide(double({rise}), double({run}))")
+
+
+def median_of_sorted(values: str) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    lower, upper = (f"get({values}, int((size({values}) - {n}) div 2))" for n in (1, 0))
+    return F.expr(f"({lower} + {upper}) / 2")

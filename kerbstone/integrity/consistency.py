@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.frames import union_all
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.skew import has_crowded_group
 from kerbstone.operators.versions import current_rows, first_per_key
 from kerbstone.schema import CAR, DIMENSIONS, Entity
 from kerbstone.sources.scratch import settle
@@ -17,8 +18,12 @@ def duplicate_keys(versions: DataFrame, entity: Entity) -> DataFrame:
 
     ``tied`` marks a key whose newest rows disagree, so that content had to pick the current one.
     Each content is reduced to its last load first; the key is tied if two contents share the
-    newest. Every step is an aggregation, so a much-repeated key is never gathered in one task.
+    newest. Unless copies crowd some key, one shuffle on the key serves all the steps and lets the
+    keys that are stored once drop out early. Otherwise every step aggregates before it shuffles.
     """
+    if not has_crowded_group(versions, entity.key):
+        stored = F.count("*").over(Window.partitionBy(*entity.key))
+        versions = versions.withColumn("stored", stored).where("stored > 1")
     contents = versions.groupBy(*entity.columns).agg(
         F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
     )
@@ -73,6 +78,26 @@ def _referred_ids(versions: DataFrame, entity: Entity) -> DataFrame:
     return counts.withColumn("table_name", F.lit(entity.raw.name))
 
 
+def classification_conflicts(results: DataFrame) -> DataFrame:
+    """The races whose cars do not hold the places 1, 2, 3 and so on exactly once each.
+
+    These races are why a season in the marts can have more wins, or more podiums, than it should.
+    """
+    return (
+        results.groupBy("race_id", "position_order")
+        .agg(F.count("*").alias("cars"))
+        .groupBy("race_id")
+        .agg(
+            F.expr("sum(cars) AS entries"),
+            F.expr("sum(if(position_order = 1, cars, 0)) AS winners"),
+            F.expr("sum(if(position_order = 0, cars, 0)) AS unplaced_cars"),
+            F.expr("count_if(position_order > 0 AND cars > 1) AS shared_places"),
+            F.expr("max(position_order) - count_if(position_order > 0) AS vacant_places"),
+        )
+        .where("unplaced_cars + shared_places + vacant_places > 0")
+    )
+
+
 def laps_against_results(laps: DataFrame, results: DataFrame) -> DataFrame:
     """Compare each car's recorded laps with its first result, in races that have lap records."""
     recorded = settle(

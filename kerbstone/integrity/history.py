@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import sum_or_zero
 from kerbstone.functions.times import instant
-from kerbstone.operators.ordered import (
-    following,
-    has_crowded_group,
-    previous,
-    scan_groups,
-    total_before,
-)
+from kerbstone.operators.ordered import following, previous, scan_groups, total_before
+from kerbstone.operators.skew import has_crowded_group
 from kerbstone.operators.versions import current_rows
-from kerbstone.schema import DRIVERS, RESULTS, Entity
+from kerbstone.schema import RESULTS, Entity
 
 _OUTCOME = ("race_id", "position_order", "points")
 
@@ -24,7 +19,7 @@ _OUTCOME = ("race_id", "position_order", "points")
 def _changes(
     versions: DataFrame, entity: Entity, watched: Sequence[str], crowded: bool
 ) -> DataFrame:
-    """Each key's first load and the loads that altered a watched column, with the ``old`` values."""
+    """Each key's first load and those that altered a watched column, with the ``old`` values."""
     loads = current_rows(versions, entity, ["loaded_at"]).withColumn("new", F.struct(*watched))
     compared = scan_groups(loads, entity.key, ["loaded_at"], crowded, old=previous("new"))
     return compared.where("NOT (new <=> old)").drop("new")

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone import schema
 from kerbstone.integrity import consistency, history, reconcile
 from kerbstone.operators.frames import spread, union_all
+from kerbstone.plans.models import views
+from kerbstone.session import run_together
 from kerbstone.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = datetime(2025, 2, 15, tzinfo=UTC)
@@ -29,6 +32,24 @@ def reconcile_published(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.published_against_raw(batches, _raw(warehouse, schema.EVENTS))
 
 
+def raw_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each raw table has received rows since its loader last sent some."""
+    warehouse = Warehouse.open(spark, folder)
+    batches = warehouse.read(schema.LOAD_BATCHES)
+    return reconcile.freshness(batches, _raw(warehouse, schema.ENTITIES))
+
+
+def unstored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid messages whose rows have not reached the raw tables, by topic position."""
+    warehouse = Warehouse.open(spark, folder)
+    messages = warehouse.read(schema.TOPIC_MESSAGES)
+    searches = (
+        partial(reconcile.unstored_events, messages, warehouse.table(entity.raw), entity)
+        for entity in schema.EVENTS
+    )
+    return union_all(run_together(spark, searches))
+
+
 def reconcile_runs_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows audited as published against the messages in the topics, per run and table."""
     warehouse = Warehouse.open(spark, folder)
@@ -46,7 +67,8 @@ def ingestion_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def raw_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every business key that a raw table holds more than once, and whether its rows conflict."""
     raw = _raw(Warehouse.open(spark, folder), schema.ENTITIES)
-    return union_all(consistency.duplicate_keys(rows, entity) for entity, rows in raw.items())
+    plans = (partial(consistency.duplicate_keys, rows, entity) for entity, rows in raw.items())
+    return union_all(run_together(spark, plans))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +76,15 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.orphan_references(_raw(Warehouse.open(spark, folder), schema.ENTITIES))
 
 
+def classification_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The races whose current results leave cars unplaced, or places shared or vacant."""
+    return consistency.classification_conflicts(*views(spark, folder, "stg_results"))
+
+
 def laps_against_results(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each car's lap records add up to its official result."""
-    warehouse = Warehouse.open(spark, folder)
-    laps, results = warehouse.current(schema.LAP_TIMES), warehouse.current(schema.RESULTS)
-    return consistency.laps_against_results(laps, results)
+    inputs = views(spark, folder, "stg_lap_times", "stg_results", by_car=True)
+    return consistency.laps_against_results(*inputs)
 
 
 def driver_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,24 @@
 """Following rows from the source files through the audit log and the topics to the raw tables."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.expressions import chosen_by
 from kerbstone.functions.numbers import sum_or_zero
+from kerbstone.functions.times import shifted
 from kerbstone.loading.records import IS_GOOD, parse_lines
 from kerbstone.monitoring.rollup import SUCCEEDED
 from kerbstone.operators.frames import count_rows, literal_rows, union_all
+from kerbstone.operators.joins import lookup
 from kerbstone.schema import ENTITIES, EVENTS, Entity
-from kerbstone.streaming.messages import target_table, valid_messages
+from kerbstone.sources.scratch import settle
+from kerbstone.sources.tables import Table
+from kerbstone.streaming.messages import ARRIVAL, target_table, valid_events, valid_messages
+
+STALE_AFTER = timedelta(minutes=15)
 
 RawTables = Mapping[Entity, DataFrame]
 
@@ -50,6 +57,42 @@ def published_against_raw(batches: DataFrame, raw: RawTables) -> DataFrame:
     )
 
 
+def freshness(batches: DataFrame, raw: RawTables, grace: timedelta = STALE_AFTER) -> DataFrame:
+    """When each raw table last received rows, and when a loader last began to send it some.
+
+    A table is ``stale`` if its newest row is more than ``grace`` older than that. Unlike row
+    counts, these times still agree after compaction and log retention.
+    """
+    stored = union_all(
+        rows.agg(F.lit(entity.name).alias("target_table"), F.max("loaded_at").alias("last_loaded"))
+        for entity, rows in raw.items()
+    )
+    sent = (
+        batches.where(f"{SUCCEEDED} AND rows_loaded > 0")
+        .groupBy("target_table")
+        .agg(F.max("started_at").alias("last_sent"))
+    )
+    behind = F.col("last_sent") > shifted("last_loaded", grace)
+    stale = F.coalesce(behind, F.col("last_sent").isNotNull())
+    return stored.join(sent, "target_table", "left").withColumn("stale", stale)
+
+
+def unstored_events(messages: DataFrame, raw: Table, entity: Entity) -> DataFrame:
+    """The valid messages of an entity's topic whose row is in no version of its raw table.
+
+    They are either still to be consumed or lost. A topic keeps only its last days, so only the
+    stored races that its messages name are read.
+    """
+    events = settle(valid_events(messages, entity))
+    content = F.struct(*entity.columns).alias("content")
+    stored = raw.matching(events, ["race_id"]).select(content).distinct()
+    return lookup(events.select("*", content), stored, ["content"], "left_anti").select(
+        F.lit(entity.name).alias("target_table"),
+        *ARRIVAL,
+        F.concat_ws("/", *entity.key).alias("business_key"),
+    )
+
+
 def runs_against_topics(messages: DataFrame, batches: DataFrame) -> DataFrame:
     """For each run and table still in the topics, compare its messages with its audit rows."""
     found = (
@@ -76,11 +119,8 @@ def sources_against_raw(lines: DataFrame, raw: RawTables) -> DataFrame:
     """
     width = max(len(entity.key) for entity in EVENTS)
     key = [f"key{index}" for index in range(width)]
-    key_positions = chosen_by(
-        "file_name",
-        {entity.file_name: [entity.columns.index(name) for name in entity.key] for entity in EVENTS},
-        "array<int>",
-    )
+    positions = {e.file_name: [e.columns.index(name) for name in e.key] for e in EVENTS}
+    key_positions = chosen_by("file_name", positions, "array<int>")
     good_values = F.when(F.expr(IS_GOOD), F.col("values"))
     delivered = (
         parse_lines(lines, EVENTS)
@@ -95,15 +135,15 @@ def sources_against_raw(lines: DataFrame, raw: RawTables) -> DataFrame:
         )
     )
     stored = (
-        raw[entity]
-        .select(
-            F.lit(entity.name), *entity.key, *[F.lit(None)] * (width - len(entity.key)), F.lit(False)
+        raw[entity].select(
+            F.lit(entity.name).alias("target_table"),
+            *(F.col(column).alias(name) for column, name in zip(entity.key, key)),
+            F.lit(False).alias("delivered"),
         )
-        .toDF(*delivered.columns)
         for entity in EVENTS
     )
     per_key = (
-        union_all([delivered, *stored])
+        union_all([delivered, *stored], fill_missing=True)
         .groupBy("target_table", *key)
         .agg(F.expr("count_if(delivered) AS records"), F.expr("count_if(NOT delivered) AS stored"))
     )

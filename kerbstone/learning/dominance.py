@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.analytics.teammates import LINEUP, placed_entries, with_rivals
 from kerbstone.operators.frames import union_all
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import broadcast_if_few, lookup
 from kerbstone.sources.scratch import Scratch, settle
 
 ITERATIONS = 20
@@ -42,18 +42,19 @@ def dominance_rank(
         crowds = entries.where(F.col("size") > small_lineup)
         scores = drivers.select("driver_id", "duels_lost", F.lit(1 / max(count, 1)).alias("score"))
         for _ in range(iterations if count else 0):
-            unbeaten = scores.where("duels_lost = 0").agg(F.sum("score")).first()[0] or 0.0
-            stakes = scores.where("duels_lost > 0").select(
-                "driver_id", (damping * F.col("score") / F.col("duels_lost")).alias("stake")
+            unbeaten = scores.selectExpr("sum(if(duels_lost = 0, score, 0))").scalar()
+            flat = ((1 - damping + damping * unbeaten) / count).alias("score")
+            stakes = scores.where("duels_lost > 0").selectExpr(
+                "driver_id", f"{damping}d * score / duels_lost AS stake"
             )
-            flat = F.lit((1 - damping + damping * unbeaten) / count).alias("score")
+            stakes = broadcast_if_few(stakes, count)
             received = [drivers.select("driver_id", "duels_lost", flat), _along(links, stakes)]
             if largest > small_lineup:
                 received.append(_up_the_order(crowds, stakes))
             scores = settle(
                 union_all(received)
                 .groupBy("driver_id")
-                .agg(F.max("duels_lost").alias("duels_lost"), F.sum("score").alias("score"))
+                .agg(F.expr("max(duels_lost) AS duels_lost"), F.expr("sum(score) AS score"))
             )
         ranked = scores.drop("duels_lost").join(drivers, "driver_id")
         return settle(ranked.select("driver_id", "score", "duels_won", "duels_lost"))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.analytics.pit_stops import with_stop_laps
-from kerbstone.schema import CAR, TableSpec
+from kerbstone.operators.joins import lookup
+from kerbstone.operators.versions import current_rows, partitioned_by
+from kerbstone.schema import CAR, LAP_TIMES, TableSpec
 
 _RECENT_LAPS = 8
 _MAX_CORRECTION_MS = 60_000
@@ -27,8 +29,13 @@ MODEL = TableSpec(
 )
 
 
-def cases(laps: DataFrame, stops: DataFrame) -> DataFrame:
-    """Describe each lap whose predecessor is recorded, using only earlier laps and stops so far."""
+def cases(versions: DataFrame, stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Describe the laps of some races, from the raw lap versions.
+
+    Each lap whose predecessor is recorded gets a row, made from earlier laps and stops so far.
+    """
+    in_races = lookup(versions, races.select("race_id"), ["race_id"])
+    laps = current_rows(partitioned_by(in_races, LAP_TIMES, CAR), LAP_TIMES)
     by_lap = Window.partitionBy(*CAR).orderBy("lap")
     racing_ms = F.expr("if(lap <= 1 OR array_contains(stop_laps, lap), NULL, milliseconds)")
     return (

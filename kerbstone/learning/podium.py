@@ -9,6 +9,7 @@ from kerbstone.operators.frames import literal_rows
 from kerbstone.operators.joins import lookup
 from kerbstone.plans.star import of_known_races
 from kerbstone.schema import TableSpec
+from kerbstone.sources.scratch import settle
 
 MODEL = TableSpec("models/podium", "feature string, weight double")
 
@@ -29,8 +30,17 @@ _UNTRAINED = {_INTERCEPT: 1.1, "log_field": -1.0}
 
 def starters(results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per result of a known race, with its ``year``, features and ``podium`` label."""
-    entries = of_known_races(results, races, "year", "race_date").withColumn(
-        "podium", F.expr("position_order BETWEEN 1 AND 3")
+    entries = settle(
+        of_known_races(results, races, "year", "race_date").selectExpr(
+            "result_id",
+            "race_id",
+            "driver_id",
+            "constructor_id",
+            "year",
+            "race_date",
+            "grid",
+            "position_order BETWEEN 1 AND 3 AS podium",
+        )
     )
     fields = entries.groupBy("race_id").agg(F.count("*").alias("field"))
     rows = lookup(entries, fields, ["race_id"])

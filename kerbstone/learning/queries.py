@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.learning import dominance, effects, lap_time, podium, ratings, tiers
-from kerbstone.operators.joins import lookup
 from kerbstone.plans.models import views
-from kerbstone.plans.staging import stg_lap_times
 from kerbstone.sources.scratch import settle
 from kerbstone.sources.warehouse import Warehouse
 
@@ -50,10 +48,6 @@ def predict_lap_time(
     """Train on the earlier seasons, save the model, and predict the laps of the later ones."""
     versions, stops, races = views(spark, folder, "raw_lap_times", "stg_pit_stops", "stg_races")
     recent = F.col("year") >= first_scored_year
-    earlier, later = (
-        lap_time.cases(stg_lap_times(lookup(versions, some, ["race_id"], "left_semi")), stops)
-        for some in (races.where(~recent), races.where(recent))
-    )
     saved = Warehouse.fresh(spark).table(lap_time.MODEL)
-    saved.replace(lap_time.train(earlier))
-    return lap_time.score(later, saved.read())
+    saved.replace(lap_time.train(lap_time.cases(versions, stops, races.where(~recent))))
+    return lap_time.score(lap_time.cases(versions, stops, races.where(recent)), saved.read())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.analytics.teammates import placed_entries, with_rivals
 from kerbstone.operators.frames import literal_rows, union_all
-from kerbstone.operators.joins import lookup, lookup_or_default
+from kerbstone.operators.joins import broadcast_if_few, lookup, lookup_or_default
 from kerbstone.plans.star import of_known_races
 from kerbstone.sources.scratch import Scratch, settle
 
@@ -44,22 +44,25 @@ def season_ratings(
         entries = of_known_races(entries.where("size > 1"), races, "year").selectExpr(
             "year", "race_id", "driver_id", "size", "(size - 1 + behind - ahead) / 2 AS score"
         )
-        entries = scratch.save(entries.sortWithinPartitions("year"), split_by="year")
+        entries = scratch.save(entries.hint("rebalance", "year"), split_by="year")
+        drivers = entries.select("driver_id").distinct().count()
         latest = literal_rows(spark, [], _COLUMNS)
         history = [latest]
         for year, largest_field in sorted(entries.groupBy("year").max("size").collect()):
-            season = f"year = {year}"
             ratings = latest.selectExpr("driver_id", "rating_after AS rating")
             rated = lookup_or_default(
-                entries.where(season), ratings, ["driver_id"], {"rating": START_RATING}
+                entries.where(f"year = {year}"),
+                broadcast_if_few(ratings, drivers),
+                ["driver_id"],
+                {"rating": START_RATING},
             )
             facing = _with_listed_field(rated.where(f"size <= {small_field}"))
             if largest_field > small_field:
                 crowds = _with_condensed_field(rated.where(f"size > {small_field}"))
                 facing = facing.unionByName(crowds)
-            latest = scratch.save(_after_season(facing, ratings))
-            history.append(latest.where(season))
-        return settle(union_all(history))
+            latest = settle(_after_season(facing, ratings))
+            history.append(latest)
+    return union_all(history).where("year IS NOT NULL")
 
 
 def _with_listed_field(rated: DataFrame) -> DataFrame:

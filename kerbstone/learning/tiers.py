@@ -69,6 +69,8 @@ def _standardised(moments: Row) -> Column:
 
 def _fit(points: DataFrame, tiers: int, seed: int) -> tuple[tuple[int, float], KMeansModel]:
     """A model and its grade: first the number of tiers left empty, then the squared error."""
-    model = KMeans(k=tiers, seed=seed, initSteps=tiers, maxIter=100, weightCol="weight").fit(points)
+    # The block solver fails when there are fewer distinct points than tiers.
+    search = KMeans(k=tiers, seed=seed, initSteps=tiers, maxIter=100, solver="row")
+    model = search.setWeightCol("weight").fit(points)
     filled = sum(size > 0 for size in model.summary.clusterSizes)
     return (tiers - filled, float(f"{model.summary.trainingCost:.9g}")), model

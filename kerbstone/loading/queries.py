@@ -26,6 +26,21 @@ def conform_races_csv(spark: SparkSession, folder: str) -> DataFrame:
     return records.conform(_lines(spark, folder), schema.RACES)
 
 
+def conform_drivers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The good records of all files of drivers. An unreadable date of birth becomes null."""
+    return records.conform(_lines(spark, folder), schema.DRIVERS)
+
+
+def conform_lap_times_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The good records of all lap files, whose ``time`` column becomes ``lap_time``."""
+    return records.conform(spread(_lines(spark, folder)), schema.LAP_TIMES)
+
+
+def conform_pit_stops_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The good records of all pit-stop files, whose ``time`` column becomes ``pit_time``."""
+    return records.conform(_lines(spark, folder), schema.PIT_STOPS)
+
+
 def rejected_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every record that would fail a load, so that all can be repaired in one go."""
     return pipeline.quarantine(spark, spread(_lines(spark, folder)), new_work_folder(spark).path)
@@ -40,4 +55,6 @@ def upsert_drivers_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 def audit_load_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Derive an error log from the batch log, with one linked row per failed batch."""
     batches = Warehouse.open(spark, folder).read(schema.LOAD_BATCHES)
-    return Warehouse.fresh(spark).table(schema.LOAD_ERRORS).append(audit.error_rows(batches))
+    errors = Warehouse.fresh(spark).table(schema.LOAD_ERRORS)
+    errors.append(audit.error_rows(batches))
+    return errors.read()

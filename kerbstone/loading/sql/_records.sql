@@ -104,7 +104,7 @@ good_records AS (
 );
 
 delivered_drivers AS (
-    SELECT delivery_id, v['driver_id']::BIGINT AS driver_id, v['driver_ref'] AS driver_ref,
+    SELECT delivery_id, line_no, v['driver_id']::BIGINT AS driver_id, v['driver_ref'] AS driver_ref,
            v['number']::INT AS number, v['code'] AS code, v['forename'] AS forename,
            v['surname'] AS surname, v['dob']::DATE AS dob, v['nationality'] AS nationality,
            v['url'] AS url,

@@ -1,6 +1,6 @@
 WITH stored AS (SELECT * EXCLUDE (loaded_at) FROM current_drivers),
 incoming AS (
-    SELECT * EXCLUDE (delivery_id, precedence) FROM delivered_drivers
+    SELECT * EXCLUDE (delivery_id, line_no, precedence) FROM delivered_drivers
     WHERE delivery_id NOT IN (
         SELECT delivery_id FROM checked_lines WHERE file_name = 'drivers.csv' AND reason IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY precedence) = 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import epoch_micros
-from kerbstone.operators.versions import current_rows
+from kerbstone.operators.versions import current_rows, partitioned_by
 from kerbstone.schema import CAR, LAP_TIMES, TableSpec
 from kerbstone.sources.scratch import Scratch
 from kerbstone.sources.tables import Mark
@@ -27,7 +27,7 @@ _COVERED = "loaded_before"
 def summarise(versions: DataFrame) -> DataFrame:
     """Count and time the current laps of each car."""
     return (
-        current_rows(versions, LAP_TIMES)
+        current_rows(partitioned_by(versions, LAP_TIMES, CAR), LAP_TIMES)
         .groupBy(*CAR)
         .agg(F.count("*"), F.min("milliseconds"), F.sum("milliseconds"), F.max("milliseconds"))
         .toDF(*CAR, *MEASURES)

@@ -79,6 +79,11 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_history(warehouse.read(LOADER_STATUS), warehouse.read(LOAD_BATCHES))
 
 
+def load_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """What makes each table's batches fail, how often, and since when."""
+    return runs.failure_causes(_batches(spark, folder))
+
+
 def refresh_monitoring_dashboard(
     spark: SparkSession, folder: str, start: datetime = RANGE_START, end: datetime = RANGE_END
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Piecing loader runs together from the status and batch logs."""
+"""Piecing loader runs together from the status and batch logs, and why they fail."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +54,23 @@ def run_history(status: DataFrame, batches: DataFrame) -> DataFrame:
         .select("run_id", "component", "started_at", "ended_at", "outcome", "error_text", *counts)
         .fillna(0, counts)
     )
+
+
+def failure_causes(batches: DataFrame) -> DataFrame:
+    """Count the failed batches of each table by their error message.
+
+    Messages that differ only in numbers or spacing, such as offsets and host numbers, are one
+    ``cause``.
+    """
+    masked = F.regexp_replace("error_message", "[0-9]+", "#")
+    cause = F.trim(F.regexp_replace(masked, r"[ \t\r\n]+", " ")).alias("cause")
+    return (
+        batches.where(FAILED)
+        .groupBy("target_table", cause)
+        .agg(
+            F.count("*").alias("failed_batches"),
+            F.count_distinct("run_id").alias("runs_affected"),
+            F.min("started_at").alias("first_seen"),
+            F.max("started_at").alias("last_seen"),
+        )
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack frames by column name. With ``fill_missing``, a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
@@ -26,7 +27,11 @@ def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
     )
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table's rows out to all cores before costly row work, if it has too few splits."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores before costly row work, if their table has too few splits.
+
+    A stream has no splits to count, so it is judged by a plain ``scan`` of the table it follows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 TILE_SIDE = 128
 
+# About 10 MB, for rows of a few numbers.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
+    """Broadcast a few numeric columns that were counted, if they are small enough.
+
+    This is for loops over checkpoints, whose size Spark cannot see until it has shuffled them.
+    """
+    return numbers.hint("broadcast") if count <= MAX_BROADCAST_ROWS else numbers
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,12 +33,9 @@ def lookup(
     fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
     if any(fact_types[key] != dimension_types[key] for key in keys):
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    route = F.hash(*keys)
-    return (
-        facts.withColumn("_route", route)
-        .join(dimension.withColumn("_route", route), [*keys, "_route"], how)
-        .drop("_route")
-    )
+    route = f"hash({', '.join(keys)}) AS _route"
+    routed = dimension.selectExpr("*", route)
+    return facts.selectExpr("*", route).join(routed, [*keys, "_route"], how).drop("_route")
 
 
 def lookup_or_default(

@@ -7,15 +7,11 @@ from the other blocks is carried over from a summary with one row per block.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbstone.sources.scratch import settle
 
-MAX_GROUP_ROWS_SETTING = "spark.kerbstone.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 100_000
-_WITNESSES = 100
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -93,15 +89,12 @@ def scan_blocks(
         *(scan.summary(scan.column, position).alias(name) for name, scan in scans.items())
     )
     carried = F.struct(*(scan.over(name, across).alias(name) for name, scan in scans.items()))
-    merged = {
-        name: scan.merge(scan.over(scan.column, inside), F.col("_carried")[name])
+    merged = (
+        scan.merge(scan.over(scan.column, inside), F.col("_carried")[name]).alias(name)
         for name, scan in scans.items()
-    }
-    return (
-        blocked.join(summaries.select(*keys, "_block", carried.alias("_carried")), [*keys, "_block"])
-        .withColumns(merged)
-        .drop("_block", "_carried")
     )
+    from_elsewhere = summaries.select(*keys, "_block", carried.alias("_carried"))
+    return blocked.join(from_elsewhere, [*keys, "_block"]).select(*rows.columns, *merged)
 
 
 def scan_groups(
@@ -117,20 +110,3 @@ def scan_groups(
         return rows.withColumns({name: s.over(s.column, window) for name, s in scans.items()})
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     return scan_blocks(settle(ranges), keys, order, F.col("_range"), **scans).drop("_range")
-
-
-def max_group_rows(spark: SparkSession) -> int:
-    """The size above which a group is no longer left to a single task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
-def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate whether some key has more rows than one task should take.
-
-    The answer only chooses between two exact plans, so a sample is enough, and it spares the
-    shuffle of all the small keys.
-    """
-    limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _WITNESSES / limit)
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()

@@ -1,0 +1,26 @@
+"""Finding out whether a grouping can be left to one task per group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+# A group with fewer rows than this setting is never worth splitting.
+MIN_CROWD_SETTING = "spark.kerbstone.minCrowdRows"
+_DEFAULT_MIN_CROWD = 10_000
+
+# The sample is just large enough to hold this many rows of the smallest crowd.
+_SAMPLED_PER_CROWD = 30
+
+
+def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Estimate whether one key holds more than half of what a shuffle task gets on average.
+
+    The answer only chooses between two exact plans, so a sample of the key columns is enough.
+    """
+    settings = rows.sparkSession.conf
+    min_crowd = int(settings.get(MIN_CROWD_SETTING, str(_DEFAULT_MIN_CROWD)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLED_PER_CROWD / min_crowd)
+    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
+    largest, total = sizes.selectExpr("ifnull(max(count), 0)", "ifnull(sum(count), 0)").first()
+    return largest > max(min_crowd * fraction, total / tasks / 2)

@@ -2,25 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.skew import has_crowded_group
 from kerbstone.schema import Entity
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the first whole row of each key.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first whole row of each key, by ``order`` terms such as ``"points DESC"``.
 
     Spark plans this with a group limit on both sides of the shuffle, so each task sends one row
     per key however many copies it has read.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _position")
+    return numbered.where("_position = 1").drop("_position")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest in the ``by`` columns, nulls counting as lowest."""
-    return first_per_key(rows, keys, [F.desc(name) for name in by])
+    return first_per_key(rows, keys, [f"{name} DESC NULLS LAST" for name in by])
 
 
 def current_rows(versions: DataFrame, entity: Entity, within: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +34,17 @@ def current_rows(versions: DataFrame, entity: Entity, within: Sequence[str] = ()
     return greatest_per_key(versions, [*entity.key, *within], ["loaded_at", *entity.attributes])
 
 
+def partitioned_by(versions: DataFrame, entity: Entity, group: Sequence[str]) -> DataFrame:
+    """Partition versions by a part of their business key, such as laps by car.
+
+    Choosing the current rows and all later work on the groups then share one shuffle and one sort.
+    If copies crowd some group, they are thinned out first, at the price of a second shuffle.
+    """
+    if has_crowded_group(versions, group):
+        versions = current_rows(versions, entity)
+    return versions.repartition(*group)
+
+
 def with_change(
     after: DataFrame,
     before: DataFrame,

@@ -15,9 +15,6 @@ POINTS_FINISH = "position_order <= 10"
 # What laps and stops are grouped under when their race is unknown.
 UNKNOWN_RACE = {"year": 0, "race_name": "", "circuit_name": "", "country": ""}
 
-# What the season summary counts for a race that has no results.
-BLANK_RESULT = {"driver_id": 0, "constructor_id": 0, "points": 0.0, "position_order": 0}
-
 
 def mart_driver_performance(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """Career totals per driver."""
@@ -89,28 +86,43 @@ def _timings(timed: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFram
     )
 
 
-def mart_season_summary(races: DataFrame, results: DataFrame) -> DataFrame:
+def mart_season_summary(
+    races: DataFrame, results: DataFrame, fill_defaults: bool = True
+) -> DataFrame:
     """Races, distinct drivers and teams, points, wins and podiums of each season.
 
-    The races without results are added separately. An outer join from races to results would do
-    the same, but Spark cannot split a crowded race on the optional side of a join.
+    With ``fill_defaults``, a race without results counts as having one made of zeros, so it adds
+    driver 0, team 0 and a podium. These are added to the season's totals: an outer join from races
+    to results would do the same, but Spark could not split a crowded race in it.
     """
-    played = of_known_races(results.select("race_id", *BLANK_RESULT), races, "year")
-    unplayed = (
-        races.select("race_id", "year")
-        .join(results.select("race_id").distinct(), "race_id", "left_anti")
-        .withColumns({name: F.lit(value) for name, value in BLANK_RESULT.items()})
-    )
-    return (
-        played.unionByName(unplayed)
+    played = (
+        of_known_races(results, races, "year")
         .groupBy("year")
         .agg(
-            F.count_distinct("race_id").alias("races_count"),
-            F.count_distinct("driver_id").alias("drivers_count"),
-            F.count_distinct("constructor_id").alias("constructors_count"),
-            F.sum("points").alias("total_points_awarded"),
-            F.count_if(F.expr(WIN)).alias("wins_count"),
-            F.count_if(F.expr(PODIUM)).alias("podiums_count"),
+            F.expr("count(DISTINCT race_id) AS races_played"),
+            F.expr("count(DISTINCT driver_id) AS drivers"),
+            F.expr("count(DISTINCT constructor_id) AS teams"),
+            F.expr("count_if(driver_id = 0) AS of_driver_0"),
+            F.expr("count_if(constructor_id = 0) AS of_team_0"),
+            F.expr("sum(points) AS points"),
+            F.expr(f"count_if({WIN}) AS wins"),
+            F.expr(f"count_if({PODIUM}) AS podiums"),
+        )
+    )
+    calendar = races.groupBy("year").agg(F.expr("count(*) AS races_count"))
+    blanks = F.expr("races_count - races_played") if fill_defaults else F.lit(0)
+    return (
+        calendar.join(played, "year", "left")
+        .fillna(0)
+        .withColumn("blanks", blanks)
+        .selectExpr(
+            "year",
+            "races_count",
+            "drivers + int(blanks > 0 AND of_driver_0 = 0) AS drivers_count",
+            "teams + int(blanks > 0 AND of_team_0 = 0) AS constructors_count",
+            "points AS total_points_awarded",
+            "wins AS wins_count",
+            "podiums + blanks AS podiums_count",
         )
         .orderBy("year")
     )

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.operators.versions import partitioned_by
 from kerbstone.plans import marts, staging, star
-from kerbstone.schema import ENTITIES, TableSpec
+from kerbstone.schema import CAR, ENTITIES, LAP_TIMES, TableSpec
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -62,24 +63,28 @@ MODELS = {model.name: model for layer in LAYERS for model in layer}
 RAW_TABLES = {entity.raw.name: entity for entity in ENTITIES}
 
 
-def view(warehouse: Warehouse, name: str) -> DataFrame:
-    """A model as one lazy plan over the raw tables, so that it is never out of date."""
+def view(warehouse: Warehouse, name: str, by_car: bool = False) -> DataFrame:
+    """A model as one plan over the raw tables, so that it is never out of date.
+
+    ``by_car`` is for jobs that go through all laps car by car. It spares them a second shuffle of
+    the largest table, but samples that table's keys when the plan is made.
+    """
     if name in RAW_TABLES:
-        return warehouse.raw(RAW_TABLES[name])
+        entity = RAW_TABLES[name]
+        versions = warehouse.raw(entity)
+        return partitioned_by(versions, entity, CAR) if by_car and entity is LAP_TIMES else versions
     model = MODELS[name]
-    return model.define(*(view(warehouse, source) for source in model.inputs))
+    return model.define(*(view(warehouse, source, by_car) for source in model.inputs))
 
 
-def views(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def views(spark: SparkSession, folder: str, *names: str, by_car: bool = False) -> list[DataFrame]:
     """Several views over the raw tables of one folder."""
     warehouse = Warehouse.open(spark, folder)
-    return [view(warehouse, name) for name in names]
+    return [view(warehouse, name, by_car) for name in names]
 
 
 def stored(warehouse: Warehouse, name: str) -> DataFrame:
-    """A raw table, or a model as the last build left it."""
-    if name in RAW_TABLES:
-        return warehouse.raw(RAW_TABLES[name])
+    """A model as the last build left it."""
     return warehouse.read(MODELS[name].table)
 
 

@@ -89,7 +89,7 @@ def mart_constructor_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_lap_time_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Best, mean and slowest lap by season, race name and driver name."""
-    return view(Warehouse.open(spark, folder), "mart_lap_time_analysis")
+    return view(Warehouse.open(spark, folder), "mart_lap_time_analysis", by_car=True)
 
 
 def mart_pit_stop_efficiency(spark: SparkSession, folder: str) -> DataFrame:

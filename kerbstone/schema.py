@@ -68,12 +68,18 @@ def by_month(time_column: str) -> Partitioning:
     return Partitioning("month", lambda: utc_month(time_column))
 
 
+def by_id_range(column: str, width: int) -> Partitioning:
+    """Keep neighbouring ids together. The ranges wrap around, so sparse ids make few folders."""
+    return Partitioning("id_range", lambda: F.expr(f"pmod({column} div {width}, 128)"))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How a table is stored.
 
     Without ``columns`` (DDL), a table takes the schema of the rows written to it. With an
-    ``upsert_key``, an appended row replaces the stored row that has the same key.
+    ``upsert_key``, an appended row replaces the stored row that has the same key. A writer may
+    leave out the ``optional`` columns, which are then null.
     """
 
     name: str
@@ -81,6 +87,7 @@ class TableSpec:
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     upsert_key: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -116,7 +123,13 @@ class Entity:
     def raw(self) -> TableSpec:
         """The append-only table of versions. Event rows remember the message they came from."""
         origin = ", partition_no int, msg_offset bigint" if self.topic else ""
-        return TableSpec(f"raw_{self.name}", self.versioned + origin, self.partitioning, self.key)
+        return TableSpec(
+            f"raw_{self.name}",
+            self.versioned + origin,
+            self.partitioning,
+            sort_by=self.key,
+            optional=("partition_no", "msg_offset"),
+        )
 
 
 DRIVERS = Entity(
@@ -296,6 +309,7 @@ LOAD_BATCHES = TableSpec(
     "delivery_id bigint, batch_number bigint",
     by_month("started_at"),
     sort_by=("source_name", "target_table", "started_at"),
+    optional=("delivery_id", "batch_number"),
 )
 
 LOAD_ERRORS = TableSpec(

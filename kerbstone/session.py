@@ -1,5 +1,6 @@
 """Session settings that suit the jobs, and a way to run independent jobs side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -22,6 +23,18 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load or a set of streams cycles through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On one machine: a collector tuned for throughput, and no Spark job to list a local folder.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -33,6 +46,15 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("kerbstone").config(map=settings).getOrCreate()
 
 
+def local_session(
+    cores: int | None = None, overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Like ``build_session`` for a single machine, by default on all of its cores."""
+    cores = cores or os.cpu_count()
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sizing, **(overrides or {})})
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -34,7 +34,15 @@ class Location:
 
     def find(self, pattern: str) -> list["Location"]:
         """What lies in this folder and matches a glob pattern, in order of name."""
-        return [Location(self.spark, found.getPath().toString()) for found in self._matches(pattern)]
+        paths = (found.getPath().toString() for found in self._matches(pattern))
+        return [Location(self.spark, path) for path in paths]
+
+    def has_folder(self, pattern: str) -> bool:
+        return any(found.isDirectory() for found in self._matches(pattern))
+
+    def size(self) -> int:
+        """The bytes in this file, or in all the files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest matching name, without fetching the others from the JVM."""

@@ -1,14 +1,14 @@
 """Parquet tables that change in one step.
 
-Every write goes to a new folder. It takes effect when a small numbered JSON file appears that
-lists the table's live folders, so a job that stops half-way leaves the previous snapshot in
-force, and a DataFrame keeps reading the snapshot it was made from. Nothing is overwritten or
-deleted. A table is meant to have one writer at a time, beside one maintenance job.
+Spark writes every change to a new folder. The change takes effect when a small numbered JSON file
+appears that lists the table's live folders. So a job that stops half-way leaves the previous
+snapshot in force, and a DataFrame keeps reading the snapshot it was made from. Nothing is
+overwritten or deleted. A table is meant to have one writer at a time, beside one maintenance job.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
@@ -53,12 +53,18 @@ class Table:
         self._data = folder / "data"
         self._snapshots = folder / "snapshots"
         self._initial = initial
+        self._last_seen: Snapshot | None = None
 
     def snapshot(self) -> Snapshot:
+        """The newest snapshot. The history is listed again only after someone else's commit."""
+        seen = self._last_seen
+        if seen and not self._pointer(seen.version + 1).exists():
+            return seen
         newest = self._snapshots.last_name("*.json")
-        if newest:
-            return Snapshot(**json.loads((self._snapshots / newest).read_text()))
-        return Snapshot(0, self.spec.columns, links=self._initial())
+        if not newest:
+            return Snapshot(0, self.spec.columns, links=self._initial())
+        self._last_seen = Snapshot(**json.loads((self._snapshots / newest).read_text()))
+        return self._last_seen
 
     def exists(self) -> bool:
         snapshot = self.snapshot()
@@ -74,27 +80,29 @@ class Table:
 
     def paths(self) -> list[str]:
         """Where the files of the current snapshot are."""
-        snapshot = self.snapshot()
-        return [*snapshot.links, *((self._data / part).qualified() for part in snapshot.parts)]
+        snapshot, data = self.snapshot(), self._data.qualified()
+        return [*snapshot.links, *(f"{data}/{part}" for part in snapshot.parts)]
 
     def read(self, folders: Column | None = None) -> DataFrame:
         """The current rows. ``folders`` is a condition on the partition column."""
         return self._read(self.snapshot(), folders)
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share ``keys`` with some given row, skipping files that cannot.
+        """The stored rows that share ``keys`` with some given row.
 
-        In a partitioned table the keys must determine the partition.
+        The keys must determine the partition. Only the folders and the span of ids that the given
+        rows touch are read.
         """
-        wanted = rows.select(*keys)
-        if partitioning := self.spec.partitioning:
-            touched = wanted.select(partitioning.value()).distinct().take(_MAX_LISTED_PARTITIONS)
-            listed = F.col(partitioning.name).isin([row[0] for row in touched])
-            stored = self.read(listed if len(touched) < _MAX_LISTED_PARTITIONS else None)
+        partitioning, leading = self.spec.partitioning, keys[0]
+        spans = rows.groupBy(partitioning.value()).agg(F.min(leading), F.max(leading))
+        touched = spans.take(_MAX_LISTED_PARTITIONS)
+        if 0 < len(touched) < _MAX_LISTED_PARTITIONS:
+            folders, lows, highs = zip(*touched)
+            stored = self.read(F.col(partitioning.name).isin(*folders))
+            stored = stored.where(F.col(leading).between(min(lows), max(highs)))
         else:
-            low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-            stored = self.read().where(F.col(keys[0]).between(low, high))
-        return lookup(stored, wanted.distinct(), keys, "left_semi")
+            stored = self.read()
+        return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
     def follow(self, **options: str) -> DataFrame:
         """Stream the table's initial content and every append, but no rewritten copy of them.
@@ -109,16 +117,14 @@ class Table:
         reader = self.spark.readStream.schema(self.spec.columns).options(**options)
         return union_all(reader.parquet(path, recursiveFileLookup=True) for path in patterns)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Add rows, and return them as stored. Nothing is added if the mark was reached before."""
-        start = self.snapshot()
-        columns = self._columns_for(rows)
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
+        """Add rows, unless the mark was reached before. Returns whether they were added."""
         if mark and self.reached(mark):
-            return literal_rows(self.spark, [], columns)
-        part = self._write(rows, start.version + 1, "append")
+            return False
+        part = self._write(rows, self.snapshot().version + 1, "append")
         latest = self.snapshot()
-        self._commit(latest, columns, [*latest.parts, part], latest.links, mark)
-        return self._read(Snapshot(latest.version + 1, columns, [part]))
+        self._commit(latest, mark, columns=self._columns_for(rows), parts=[*latest.parts, part])
+        return True
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -138,13 +144,12 @@ class Table:
     def project(self, source: "Table", columns: Sequence[str]) -> DataFrame:
         """Make some columns of another table's current files this table's content, copying none."""
         schema = self._columns_for(source.read().select(*columns))
-        self._commit(self.snapshot(), schema, [], source.paths())
+        self._commit(self.snapshot(), columns=schema, parts=[], links=source.paths())
         return self.read()
 
     def advance(self, mark: Mark) -> None:
         """Commit a mark without any rows."""
-        latest = self.snapshot()
-        self._commit(latest, latest.columns, latest.parts, latest.links, mark)
+        self._commit(self.snapshot(), mark)
 
     def _supersede(self, start: Snapshot, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         columns = self._columns_for(rows)
@@ -153,8 +158,8 @@ class Table:
         appended = [name for name in latest.parts if name not in start.parts]
         if any("-snapshot-" in name for name in appended):
             raise RuntimeError(f"{self.spec.name} was rewritten by another job in the meantime")
-        self._commit(latest, columns, [part, *appended], [], mark)
-        return self._read(Snapshot(latest.version + 1, columns, [part]))
+        committed = self._commit(latest, mark, columns=columns, parts=[part, *appended], links=[])
+        return self._read(replace(committed, parts=[part]))
 
     def _columns_for(self, rows: DataFrame) -> str:
         return self.spec.columns or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
@@ -163,7 +168,8 @@ class Table:
         """Write a new part. Part names sort by age, which is what decides an upsert."""
         part = f"part={version:012d}-{kind}-{uuid4().hex}"
         if self.spec.columns:
-            rows = rows.selectExpr(*_as_declared(self.spec.columns))
+            left_out = frozenset(self.spec.optional).difference(rows.columns)
+            rows = rows.selectExpr(*_as_declared(self.spec.columns, left_out))
         folders = []
         if partitioning := self.spec.partitioning:
             # Rebalancing gathers small partitions into few files and splits oversized ones.
@@ -174,49 +180,52 @@ class Table:
         rows.write.partitionBy(*folders).parquet((self._data / part).path)
         return part
 
-    def _commit(
-        self,
-        latest: Snapshot,
-        columns: str | None,
-        parts: Sequence[str],
-        links: Sequence[str],
-        mark: Mark | None = None,
-    ) -> None:
+    def _pointer(self, version: int) -> Location:
+        return self._snapshots / f"{version:012d}.json"
+
+    def _commit(self, latest: Snapshot, mark: Mark | None = None, **changes) -> Snapshot:
         marks = {**latest.marks, mark.writer: mark.position} if mark else latest.marks
-        snapshot = Snapshot(latest.version + 1, columns, parts, links, marks)
-        pointer = self._snapshots / f"{snapshot.version:012d}.json"
-        pointer.publish_text(json.dumps(asdict(snapshot)))
+        snapshot = replace(latest, version=latest.version + 1, marks=marks, **changes)
+        self._pointer(snapshot.version).publish_text(json.dumps(asdict(snapshot)))
+        self._last_seen = snapshot
+        return snapshot
 
     def _read(self, snapshot: Snapshot, folders: Column | None = None) -> DataFrame:
         if snapshot.columns is None:
             raise FileNotFoundError(f"the table {self.spec.name} has not been built yet")
-        if not snapshot.parts and not snapshot.links:
-            return literal_rows(self.spark, [], snapshot.columns)
-        partitioning = self.spec.partitioning
-        derived = {"part": F.lit("")}
-        stored = f"{snapshot.columns}, part string"
-        if partitioning:
-            derived[partitioning.name] = partitioning.value()
-            stored += f", {partitioning.name} bigint"
-        pieces = []
+        pieces = [self._read_link(path, snapshot.columns) for path in snapshot.links]
         if snapshot.parts:
-            reader = self.spark.read.schema(stored).option("basePath", self._data.path)
-            pieces.append(reader.parquet(*((self._data / part).path for part in snapshot.parts)))
-        for path in snapshot.links:
-            linked = self.spark.read.schema(snapshot.columns).parquet(path)
-            pieces.append(linked.selectExpr(*_as_declared(snapshot.columns)).withColumns(derived))
+            pieces.append(self._read_parts(snapshot.parts, snapshot.columns))
+        if not pieces:
+            return literal_rows(self.spark, [], snapshot.columns)
         rows = union_all(pieces)
         if folders is not None:
             rows = rows.where(folders)
         if self.spec.upsert_key and len(snapshot.parts) + len(snapshot.links) > 1:
             rows = greatest_per_key(rows, self.spec.upsert_key, ["part"])
-        return rows.drop(*derived)
+        return rows.selectExpr(*_as_declared(snapshot.columns))
+
+    def _read_parts(self, parts: Sequence[str], columns: str) -> DataFrame:
+        """The rows with the names of their folders: ``part`` and any partition column."""
+        columns += ", part string"
+        if partitioning := self.spec.partitioning:
+            columns += f", {partitioning.name} bigint"
+        reader = self.spark.read.schema(columns).option("basePath", self._data.path)
+        return reader.parquet(*((self._data / part).path for part in parts))
+
+    def _read_link(self, path: str, columns: str) -> DataFrame:
+        """Linked rows in the shape of ``_read_parts``, as if they were the oldest part."""
+        derived = [F.expr("'' AS part")]
+        if partitioning := self.spec.partitioning:
+            derived.append(partitioning.value().alias(partitioning.name))
+        return self.spark.read.schema(columns).parquet(path).select("*", *derived)
 
 
 @cache
-def _as_declared(columns: str) -> tuple[str, ...]:
+def _as_declared(columns: str, left_out: frozenset[str] = frozenset()) -> tuple[str, ...]:
     """Expressions that select the columns of a DDL string in its order and with its types."""
-    return tuple(
-        f"cast(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-        for column in StructType.fromDDL(columns)
-    )
+    expressions = []
+    for column in StructType.fromDDL(columns):
+        value = "NULL" if column.name in left_out else f"`{column.name}`"
+        expressions.append(f"cast({value} AS {column.dataType.simpleString()}) AS `{column.name}`")
+    return tuple(expressions)

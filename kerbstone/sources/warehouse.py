@@ -23,6 +23,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, fspath(root))
         self._base = base
+        self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | PathLike) -> Self:
@@ -42,7 +43,8 @@ class Warehouse:
         return type(self)(self.spark, new_work_folder(self.spark).path, base=self)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.root / spec.name, spec, lambda: self._initial_paths(spec))
+        table = Table(self.root / spec.name, spec, lambda: self._initial_paths(spec))
+        return self._tables.setdefault(spec, table)
 
     def _initial_paths(self, spec: TableSpec) -> list[str]:
         if self._base:
@@ -55,7 +57,7 @@ class Warehouse:
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every stored version of an entity's rows."""
-        return self.read(entity.raw).drop("partition_no", "msg_offset")
+        return self.read(entity.raw).selectExpr(*entity.columns, "loaded_at")
 
     def current(self, entity: Entity) -> DataFrame:
         """The last loaded version of each of an entity's rows."""
@@ -70,7 +72,10 @@ class Warehouse:
 
         They can be removed while no job is running, once the streams over the logs have caught up.
         """
-        parts = [part.path for part in self.root.find("{*,*/*}/data/part=*")]
-        folders = {Location(self.spark, part.rsplit("/", 2)[0]) for part in parts}
-        in_use = {path for folder in folders for path in Table(folder, TableSpec("")).paths()}
+        parts = [part.qualified() for part in self.root.find("{*,*/*}/data/part=*")]
+        tables = (
+            Table(Location(self.spark, history.path.removesuffix("/snapshots")), TableSpec(""))
+            for history in self.root.find("{*,*/*}/snapshots")
+        )
+        in_use = {path for table in tables for path in table.paths()}
         return [part for part in parts if part not in in_use]

@@ -13,6 +13,7 @@ from kerbstone.monitoring.rollup import merge_partials
 from kerbstone.operators.frames import spread
 from kerbstone.operators.versions import with_change
 from kerbstone.plans.models import view
+from kerbstone.sources.topics import TableTopics
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import events, ingest, loader_logs, messages, progress, results, timing
 from kerbstone.streaming.runner import wait_for
@@ -24,15 +25,17 @@ def _retained(spark: SparkSession, folder: str) -> DataFrame:
     return spread(Warehouse.open(spark, folder).read(schema.TOPIC_MESSAGES))
 
 
-def _stream(
-    spark: SparkSession, folder: str, table: schema.TableSpec = schema.TOPIC_MESSAGES
-) -> DataFrame:
-    return Warehouse.open(spark, folder).table(table).follow()
+def _topics(spark: SparkSession, folder: str, *entities: schema.Entity) -> DataFrame:
+    return TableTopics(Warehouse.open(spark, folder)).follow([entity.topic for entity in entities])
+
+
+def _log(spark: SparkSession, folder: str, log: schema.TableSpec) -> DataFrame:
+    return Warehouse.open(spark, folder).table(log).follow()
 
 
 def _ingest(spark: SparkSession, folder: str, entity: schema.Entity) -> DataFrame:
     target = Warehouse.fresh(spark)
-    wait_for(ingest.start_ingest(_stream(spark, folder), target, entity))
+    wait_for(ingest.start_ingest(_topics(spark, folder, entity), target, entity))
     return target.read(entity.raw).select("partition_no", "msg_offset", *entity.columns)
 
 
@@ -81,14 +84,14 @@ def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def stream_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per event, however often it was delivered, with the number of deliveries."""
     target = Warehouse.fresh(spark)
-    wait_for(events.start_distinct_events(_stream(spark, folder), target))
+    wait_for(events.start_distinct_events(_topics(spark, folder, *schema.EVENTS), target))
     return target.read(events.DISTINCT_EVENTS)
 
 
 def stream_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long events took from publication to their topic, hour by hour."""
     target = Warehouse.fresh(spark)
-    wait_for(events.start_delivery_lag(_stream(spark, folder), target))
+    wait_for(events.start_delivery_lag(_topics(spark, folder, *schema.EVENTS), target))
     return target.read(events.DELIVERY_LAG)
 
 
@@ -96,7 +99,7 @@ def merge_results_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The current results after the topic has been applied, each with the kind of its change."""
     target = Warehouse.open(spark, folder).branch()
     before = results.seed_current_results(target)
-    wait_for(results.start_result_merge(_stream(spark, folder), target))
+    wait_for(results.start_result_merge(_topics(spark, folder, schema.RESULTS), target))
     after = target.read(results.CURRENT_RESULTS)
     return with_change(after, before, schema.RESULTS.key, schema.RESULTS.attributes).select(
         "result_id",
@@ -115,28 +118,29 @@ def merge_results_from_topic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_driver_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's totals over the result topic, in which a correction replaces its original."""
     target = Warehouse.fresh(spark)
-    wait_for(results.start_leaderboard(_stream(spark, folder), target))
+    wait_for(results.start_leaderboard(_topics(spark, folder, schema.RESULTS), target))
     return results.leaderboard(target, view(Warehouse.open(spark, folder), "dim_drivers"))
 
 
 def stream_live_timing(spark: SparkSession, folder: str) -> DataFrame:
     """The timing board at the end of the lap topic: one row per race and driver."""
     target = Warehouse.fresh(spark)
-    wait_for(timing.start_live_timing(_stream(spark, folder), target))
+    wait_for(timing.start_live_timing(_topics(spark, folder, schema.LAP_TIMES), target))
     return target.read(timing.TIMING_BOARD)
 
 
 def stream_pit_lap_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each pit-stop message with the messages for its lap that arrived within an hour of it."""
     target = Warehouse.fresh(spark)
-    wait_for(timing.start_pit_lap_match(_stream(spark, folder), target))
+    both = _topics(spark, folder, schema.PIT_STOPS, schema.LAP_TIMES)
+    wait_for(timing.start_pit_lap_match(both, target))
     return target.read(timing.PIT_LAP_MATCHES)
 
 
 def stream_loader_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The per-minute rollup that results from streaming the batch log."""
     target = Warehouse.fresh(spark)
-    wait_for(loader_logs.start_loader_stats(_stream(spark, folder, schema.LOAD_BATCHES), target))
+    wait_for(loader_logs.start_loader_stats(_log(spark, folder, schema.LOAD_BATCHES), target))
     return merge_partials(target.read(schema.LOADER_STATS)).drop("partial_rows")
 
 
@@ -148,7 +152,7 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """The ten-minute windows in which a table's loads failed, marking those that kept failing."""
     target = Warehouse.fresh(spark)
-    batches = _stream(spark, folder, schema.LOAD_BATCHES)
+    batches = _log(spark, folder, schema.LOAD_BATCHES)
     wait_for(loader_logs.start_failure_alerts(batches, target, min_failures, min_share))
     return target.read(loader_logs.FAILURE_WINDOWS)
 
@@ -158,6 +162,6 @@ def stream_unfinished_runs(
 ) -> DataFrame:
     """The loader runs that logged no end in time, such as killed or hanging ones."""
     target = Warehouse.fresh(spark)
-    status = _stream(spark, folder, schema.LOADER_STATUS)
+    status = _log(spark, folder, schema.LOADER_STATUS)
     wait_for(loader_logs.start_run_watch(status, target, deadline))
     return loader_logs.overdue_runs(target)

@@ -11,18 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbstone.operators.versions import current_rows, greatest_per_key
 from kerbstone.plans.marts import PODIUM, WIN
 from kerbstone.plans.star import with_driver_name
-from kerbstone.schema import RESULTS, TableSpec
+from kerbstone.schema import RESULTS, TableSpec, by_id_range
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.messages import ARRIVAL, valid_events
 from kerbstone.streaming.runner import cached, start_stream
 
-CURRENT_RESULTS = TableSpec("live/current_results", RESULTS.versioned, upsert_key=RESULTS.key)
+_BY_RESULT_ID = by_id_range("result_id", 1_000_000)
+
+CURRENT_RESULTS = TableSpec(
+    "live/current_results", RESULTS.versioned, _BY_RESULT_ID, upsert_key=RESULTS.key
+)
 
 COUNTED_RESULTS = TableSpec(
     "live/leaderboard_results",
     "result_id bigint, driver_id bigint, position_order smallint, points float, "
     "broker_time timestamp, partition_no int, msg_offset bigint",
+    _BY_RESULT_ID,
     upsert_key=RESULTS.key,
 )
 

@@ -50,11 +50,9 @@ def start_table_stream(
     table = warehouse.table(spec)
 
     def store(batch: DataFrame, mark: Mark) -> None:
-        if table.reached(mark):
+        if not table.append(batch, mark):
             # The rows are stored already, but the state advances only when the batch is computed.
             batch.count()
-        else:
-            table.append(batch, mark)
 
     mode = "update" if spec.upsert_key else "append"
     return start_stream(rows, warehouse, spec.name, store, mode, every)

@@ -64,6 +64,14 @@ result_events AS (
     FROM good_messages WHERE target_table = 'results'
 );
 
+qualifying_events AS (
+    SELECT broker_time, partition_no, msg_offset, unnest(from_json(body, '{
+        "qualify_id": "BIGINT", "race_id": "BIGINT", "driver_id": "BIGINT",
+        "constructor_id": "BIGINT", "number": "INT", "position": "SMALLINT", "q1": "VARCHAR",
+        "q2": "VARCHAR", "q3": "VARCHAR"}'))
+    FROM good_messages WHERE target_table = 'qualifying'
+);
+
 lap_events AS (
     SELECT arrival, broker_time, partition_no, msg_offset, unnest(from_json(body, '{
         "race_id": "BIGINT", "driver_id": "BIGINT", "lap": "INT", "position": "SMALLINT",

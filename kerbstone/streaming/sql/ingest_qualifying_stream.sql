@@ -1,4 +1 @@
-SELECT partition_no, msg_offset, unnest(from_json(body, '{
-    "qualify_id": "BIGINT", "race_id": "BIGINT", "driver_id": "BIGINT", "constructor_id": "BIGINT",
-    "number": "INT", "position": "SMALLINT", "q1": "VARCHAR", "q2": "VARCHAR", "q3": "VARCHAR"}'))
-FROM good_messages WHERE target_table = 'qualifying'
+SELECT * EXCLUDE (broker_time) FROM qualifying_events

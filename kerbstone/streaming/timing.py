@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbstone.functions.times import HOUR, SECOND
 from kerbstone.operators.versions import greatest_per_key
-from kerbstone.schema import CAR, LAP_TIMES, PIT_STOPS, TableSpec
+from kerbstone.schema import CAR, LAP_TIMES, PIT_STOPS, TableSpec, by_id_range
 from kerbstone.session import run_together
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
@@ -20,6 +20,7 @@ TIMED_LAPS = TableSpec(
     "live/timing_laps",
     "race_id bigint, driver_id bigint, lap int, position smallint, milliseconds bigint, "
     "broker_time timestamp, partition_no int, msg_offset bigint",
+    by_id_range("race_id", 10_000),
     sort_by=LAP_TIMES.key,
 )
 

@@ -3,20 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from kerbstone.session import build_session
+from kerbstone.session import local_session
 from kerbstone.sources.warehouse import Warehouse
-from tests.samples import AwkwardTables, write_tables
+from tests.samples import AwkwardTables, CrowdedTables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+    session = local_session(
+        overrides={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
             # A zone with half hours and daylight saving shows up any reliance on UTC sessions.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
@@ -35,6 +32,11 @@ def awkward_tables(tmp_path_factory):
     return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def crowded_tables(tmp_path_factory):
+    return CrowdedTables(seed=2).write(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

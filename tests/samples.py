@@ -107,14 +107,16 @@ class AwkwardTables:
     TEXTS = ["", " ", "Ada", "ada", "Adá", "Adá", "\U0001f3c1", "￮", 'a,"b"', "a\\"]
     LAP_TIMES = ["1:26.572", "01:26.571", "1:60.000", "1:26.57", " 1:26.572", "1:26.572\n", "x"]
     ODD_FIELDS = [
-        *("", "\\N", "N", '"NA"', "n/a", "x", " ", "-1", "256", "65536", "4294967296", "3.6", " 7 "),
+        *("", "\\N", "N", '"NA"', "n/a", "x", " ", "-1", "256", "65536", "4294967296", "3.6"),
         *("+2", "-0.5", "1e2", "25E-1", "1e999", "0x10", "1_0", "inf", "٣", '"open', '"a"b'),
         *('a"b', "1,2", "9223372036854775807", "9223372036854775808", "2021-02-30", "2021-2-3"),
+        " 7 ",
     ]
     ODD_VALUES = [None, "7", "", 2.5, 3.0, -1, 256, 2**40, 2**70, 1e300, True, [1], {"a": None}]
     EDGES = [
         datetime(2025, month, day, tzinfo=UTC) for month, day in [(2, 8), (2, 15), (3, 1), (3, 10)]
     ]
+    NEAR_EDGE_MS = [0, 0, -1, 1, 999, 1000, 60_000, 120_000, 300_000, 3_600_000, -3_600_001]
 
     def __init__(self, seed):
         self.random = random.Random(seed)
@@ -137,7 +139,7 @@ class AwkwardTables:
         return self.random.random() < share
 
     def time(self):
-        millis = self.pick([0, 0, -1, 1, 999, 1000, 60_000, 120_000, 300_000, 3_600_000, -3_600_001])
+        millis = self.pick(self.NEAR_EDGE_MS)
         return self.pick(self.EDGES) + timedelta(milliseconds=millis)
 
     def value(self, field):
@@ -208,8 +210,9 @@ class AwkwardTables:
     def message(self, offset):
         entity = self.pick(schema.EVENTS)
         published = self.time() + timedelta(microseconds=self.pick([0, 999]))
+        event_id = str(UUID(int=self.pick(range(160, 260))))
         body = event(entity, **self.record(entity)) | {
-            "event_id": self.pick([str.lower, str.upper])(str(UUID(int=self.pick(range(160, 260))))),
+            "event_id": self.pick([event_id, event_id.upper()]),
             "run_id": self.pick(self.runs),
             "published_at": f"{published:%Y-%m-%d %H:%M:%S.%f}",
             "race_id": self.pick([1, 100]),
@@ -252,3 +255,13 @@ class AwkwardTables:
             "status": self.pick(["started", "started", "finished", "failed", "paused"]),
             "details": self.pick([run, run, f"run_id={run}", f"run_id={run}; error=a; error=\nb\n"]),
         }
+
+
+class CrowdedTables(AwkwardTables):
+    """Awkward tables in which the versions of one key make up a third of each raw table."""
+
+    def versions(self, entity, count):
+        rows = super().versions(entity, count)
+        key = dict.fromkeys(entity.key, 1)
+        crowd = (self.record(entity) | key for _ in range(len(rows) // 2))
+        return rows + [row | {"loaded_at": after(self.pick(range(40)))} for row in crowd]

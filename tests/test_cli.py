@@ -45,6 +45,7 @@ def test_loading_step_by_step_and_maintaining_the_warehouse(spark, run, tmp_path
     run("query", "producer_summary", target, "--output", tmp_path / "summary")
     assert rows_of(spark.read.parquet(str(tmp_path / "summary"))) == [(0, 0, 0, 0, None)]
     assert "Kim Abel" in run("query", "top_drivers", target)
+    assert "Kim Abel" in run("sql", "SELECT * FROM mart_driver_performance WHERE wins = 1", target)
 
 
 def test_trouble_is_shown_and_sets_the_exit_code(run, tmp_path):

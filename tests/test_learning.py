@@ -109,7 +109,7 @@ def test_podium_chances_beat_the_base_rate_on_later_seasons(spark, large_sample)
 
 
 def test_a_podium_chance_does_not_depend_on_results_of_that_day_or_later(spark, tmp_path):
-    days = [date(2021, 5, 1), date(2022, 5, 1), date(2023, 5, 1), date(2023, 5, 1), date(2024, 5, 1)]
+    days = [date(year, 5, 1) for year in (2021, 2022, 2023, 2023, 2024)]
     races = [{"race_id": n, "year": day.year, "race_date": day} for n, day in enumerate(days)]
 
     def chances(shift):

@@ -8,10 +8,11 @@ from kerbstone import crosscheck
 from kerbstone.analytics import dashboard
 from kerbstone.analytics.queries import top_drivers
 from kerbstone.monitoring import report
-from kerbstone.plans import queries
-from kerbstone.plans.build import ChecksFailed, build_models, register_views
-from kerbstone.plans.models import MODELS, stored
+from kerbstone.plans import marts, queries
+from kerbstone.plans.build import ChecksFailed, build_models
+from kerbstone.plans.models import MODELS, stored, views
 from kerbstone.plans.quality import CHECKS, NOT_NULL, UNIQUE, Check, run_checks
+from kerbstone.plans.sql_access import register_views
 from kerbstone.schema import DRIVERS
 from kerbstone.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -38,6 +39,9 @@ def test_a_race_without_results_adds_a_blank_result_to_its_season(spark, tmp_pat
     races = [{"race_id": race, "year": 2020} for race in (1, 2)]
     folder = write_tables(tmp_path, raw_races=races, raw_results=[{"points": 25}])
     assert rows_of(queries.mart_season_summary(spark, folder)) == [(2020, 2, 2, 2, 25.0, 1, 2)]
+    inputs = views(spark, folder, "dim_races", "fact_race_results")
+    unfilled = marts.mart_season_summary(*inputs, fill_defaults=False)
+    assert rows_of(unfilled) == [(2020, 2, 1, 1, 25.0, 1, 1)]
 
 
 def test_namesakes_merge_in_the_lap_mart(spark, tmp_path):
@@ -72,7 +76,7 @@ def test_built_models_can_be_queried_through_the_catalog(spark, built):
 def test_checks_count_and_store_their_violations(spark, warehouse):
     drivers = frame(spark, "raw_drivers", *({"driver_id": n} for n in (1, 1, 1, 2, None, None)))
     not_null, unique = run_checks({"stg_drivers": drivers}, warehouse)
-    assert [(found.rows_checked, found.failures) for found in (not_null, unique)] == [(6, 2), (6, 1)]
+    assert [(test.rows_checked, test.failures) for test in (not_null, unique)] == [(6, 2), (6, 1)]
     assert rows_of(warehouse.read(not_null.check.violations_table), "driver_id") == [(None,)] * 2
     assert rows_of(warehouse.read(unique.check.violations_table), "driver_id") == [(1,)] * 3
     assert (not_null.check.check_name, unique.check.check_name) == (NOT_NULL, UNIQUE)

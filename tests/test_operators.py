@@ -1,6 +1,7 @@
 """The skew-safe operators give the same rows as the plain ones that they stand in for."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -12,8 +13,10 @@ from kerbstone.operators import ordered
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import TILE_SIDE, lookup, tiled_join
 from kerbstone.operators.ranking import order_statistics, with_place
+from kerbstone.operators.skew import MIN_CROWD_SETTING, has_crowded_group
 from kerbstone.operators.versions import current_rows
-from kerbstone.schema import RESULTS
+from kerbstone.plans.models import views
+from kerbstone.schema import CAR, RESULTS
 from kerbstone.sources.scratch import Scratch
 from tests.comparing import assert_same_rows, final_plan, rows_of, run_sql, settings
 from tests.samples import after, frame
@@ -82,20 +85,44 @@ def test_scans_give_the_same_in_blocks_and_ranges_as_in_one_window(lopsided):
     assert_same_rows(in_blocks, plain)
 
 
-def test_a_crowded_group_is_noticed(spark, lopsided):
-    with settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "500"}):
-        assert ordered.has_crowded_group(lopsided, ["key"])
-        assert not ordered.has_crowded_group(lopsided.where("key > 0"), ["key"])
+def test_a_group_is_crowded_if_it_is_large_and_outweighs_a_task(spark, lopsided):
+    assert not has_crowded_group(lopsided, ["key"])
+    for smallest_crowd in ("1", "500"):
+        with settings(spark, {MIN_CROWD_SETTING: smallest_crowd}):
+            assert has_crowded_group(lopsided, ["key"])
+            assert not has_crowded_group(lopsided.where("key > 0"), ["key"])
 
 
 @pytest.mark.parametrize(
-    "name", ["lap_gaps_to_leader", "driver_version_history", "result_corrections"]
+    "name",
+    [
+        "lap_gaps_to_leader",
+        "driver_version_history",
+        "result_corrections",
+        "raw_duplicate_keys",
+        "mart_lap_time_analysis",
+        "pit_stop_time_loss",
+        "refresh_lap_summary",
+    ],
 )
-def test_queries_give_the_same_rows_when_their_groups_are_split(spark, awkward_tables, name):
-    expected = run_sql(awkward_tables, crosscheck.statements()[name])
+def test_queries_give_the_same_rows_when_their_groups_are_split(spark, crowded_tables, name):
+    expected = run_sql(crowded_tables, crosscheck.statements()[name])
     many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "1", **many_ranges}):
-        assert_same_rows(QUERIES[name](spark, awkward_tables), expected)
+    with settings(spark, {MIN_CROWD_SETTING: "1", **many_ranges}):
+        assert_same_rows(QUERIES[name](spark, crowded_tables), expected)
+
+
+def test_laps_are_shuffled_once_by_car_unless_copies_crowd_one(
+    spark, sample_tables, crowded_tables
+):
+    def plan(folder):
+        (laps,) = views(spark, folder, "stg_lap_times", by_car=True)
+        return final_plan(laps.groupBy(*CAR).count())
+
+    with settings(spark, {MIN_CROWD_SETTING: "1"}):
+        assert plan(sample_tables).count("Exchange") == 1
+        before_any_shuffle = plan(crowded_tables).rpartition("Exchange")[2]
+        assert re.search("WindowGroupLimit.*Partial", before_any_shuffle)
 
 
 def test_places_equal_ranks(lopsided):

@@ -59,7 +59,8 @@ def test_leaders_are_taken_without_a_global_sort(spark, sample_tables):
 
 def test_counts_read_no_columns_and_estimates_only_keys(spark, sample_tables):
     def columns_read(name):
-        schemas = re.findall(r"ReadSchema: struct<(.*)>", final_plan(QUERIES[name](spark, sample_tables)))
+        plan = final_plan(QUERIES[name](spark, sample_tables))
+        schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
         return set(re.findall(r"(\w+):", " ".join(schemas)))
 
     assert columns_read("raw_row_counts") == set()

@@ -39,7 +39,7 @@ JOBS = {
     "ingest_results_stream": (
         TOPIC_MESSAGES,
         partial(ingest.start_ingest, entity=RESULTS),
-        stored(RESULTS.raw),
+        lambda warehouse: warehouse.read(RESULTS.raw).where("msg_offset IS NOT NULL"),
     ),
     "merge_results_from_topic": (
         TOPIC_MESSAGES,
@@ -73,7 +73,11 @@ JOBS = {
         loader_logs.start_failure_alerts,
         stored(loader_logs.FAILURE_WINDOWS),
     ),
-    "stream_unfinished_runs": (LOADER_STATUS, loader_logs.start_run_watch, loader_logs.overdue_runs),
+    "stream_unfinished_runs": (
+        LOADER_STATUS,
+        loader_logs.start_run_watch,
+        loader_logs.overdue_runs,
+    ),
 }
 
 
@@ -98,8 +102,8 @@ def crash_after_commits(patch):
     """Make every commit raise once it is done, so the stream cannot record its batch."""
     commit = Table._commit
 
-    def commit_and_crash(*arguments):
-        commit(*arguments)
+    def commit_and_crash(*arguments, **changes):
+        commit(*arguments, **changes)
         raise RuntimeError("made-up crash")
 
     patch.setattr(Table, "_commit", commit_and_crash)
@@ -135,8 +139,8 @@ def test_a_consumer_records_its_progress_and_its_bad_messages(warehouse, send):
     for _ in range(2):
         ingest.consume(TableTopics(warehouse), warehouse, [LAP_TIMES])
     assert rows_of(warehouse.read(LAP_TIMES.raw), "msg_offset", "race_id") == [(10, 1), (15, 250)]
-    dead_letters = warehouse.read(ingest.dead_letter_table(LAP_TIMES))
-    assert rows_of(dead_letters, "msg_offset", "reason", "column_name") == [(11, "wrong_type", "lap")]
+    refused = warehouse.read(ingest.dead_letter_table(LAP_TIMES))
+    assert rows_of(refused, "msg_offset", "reason", "column_name") == [(11, "wrong_type", "lap")]
     assert rows_of(progress.recorded_progress(warehouse)) == [
         (LAP_TIMES.topic, 1, "lap_times", 3, 10, 15, 3, after(9), 1, 11)
     ]
@@ -178,7 +182,7 @@ def test_lag_raises_an_alert_until_the_consumer_catches_up(warehouse, send):
 
 def test_a_correction_moves_a_result_to_another_driver_without_a_trace(warehouse, send):
     waves = [
-        [message(RESULTS, 1, result_id=1, points=0.5), message(RESULTS, 2, result_id=2, points=1e30)],
+        [message(RESULTS, 1, points=0.5), message(RESULTS, 2, result_id=2, points=1e30)],
         [message(RESULTS, 3, second=5, result_id=2, driver_id=2, points=8, position_order=3)],
         [message(RESULTS, 4, second=4, result_id=2, driver_id=3)],
     ]

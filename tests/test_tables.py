@@ -40,7 +40,7 @@ def test_a_mistyped_folder_is_not_read_as_empty(spark, tmp_path):
 def test_an_append_under_a_reached_mark_adds_nothing(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes((1, "a")), Mark("stream", 0))
-    assert table.append(notes((1, "again")), Mark("stream", 0)).isEmpty()
+    assert not table.append(notes((1, "again")), Mark("stream", 0))
     table.rewrite()
     table.append(notes((1, "again")), Mark("stream", 0))
     table.append(notes((2, "b")), Mark("other", 0))
@@ -48,6 +48,13 @@ def test_an_append_under_a_reached_mark_adds_nothing(warehouse, notes):
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_table_sees_what_another_job_commits(spark, warehouse, notes):
+    ours, theirs = warehouse.table(NOTES), Warehouse(spark, warehouse.root.path).table(NOTES)
+    for race_id, table in enumerate([ours, theirs, theirs, ours]):
+        table.append(notes((race_id, "a")))
+    assert ours.read().count() == theirs.read().count() == 4
+
+
 def test_a_failed_write_leaves_the_previous_snapshot(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes((1, "a")))
