@@ -34,10 +34,10 @@ def medal_table(results: DataFrame, races: DataFrame, drivers: DataFrame) -> Dat
 
 def trends(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season: races, field size and turnover, different winners, and points awarded."""
-    seasonal = of_known_races(results, races, "year")
     career = Window.partitionBy("driver_id").orderBy("year")
     field = (
-        seasonal.groupBy("year", "driver_id")
+        of_known_races(results, races, "year")
+        .groupBy("year", "driver_id")
         .agg(F.sum("points").alias("points"), F.bool_or(F.expr(WIN)).alias("won"))
         .withColumn("last_seen", F.lag("year").over(career))
         .groupBy("year")
@@ -49,7 +49,8 @@ def trends(results: DataFrame, races: DataFrame) -> DataFrame:
             F.sum("points").alias("total_points"),
         )
     )
-    calendar = seasonal.groupBy("year").agg(F.count_distinct("race_id").alias("races_run"))
+    run = of_known_races(results.select("race_id").distinct(), races, "year")
+    calendar = run.groupBy("year").agg(F.count("*").alias("races_run"))
     # One row per year is left, so this window is tiny.
     year_before = Window.orderBy("year").rangeBetween(-1, -1)
     return calendar.join(field, "year").withColumn(

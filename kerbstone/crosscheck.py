@@ -15,29 +15,29 @@ _DEFINITION = re.compile(r"^(\w+) AS (?:MATERIALIZED )?\(\n.*?^\)(?=;)", re.MULT
 
 def statements(package: str = __package__) -> dict[str, str]:
     """Every statement in a package by query name, with the definitions it needs put in front."""
-    return {path.stem: complete(path.read_text()) for path in _sql_files(package, "[!_]*")}
+    return {path.stem: complete(path.read_text(), package) for path in _sql_files(package, "[!_]*")}
 
 
-def complete(statement: str) -> str:
+def complete(statement: str, package: str = __package__) -> str:
     """Make a statement self-contained by adding the shared definitions that it mentions."""
-    needed = _definitions_used_by(statement, {})
+    known = _definitions(__package__) | _definitions(package)
+    needed: dict[str, str] = {}
+
+    def add_those_in(text: str) -> None:
+        for word in re.findall(r"\w+", text):
+            if word in known and word not in needed:
+                add_those_in(known[word].removeprefix(word))
+                needed[word] = known[word]
+
+    add_those_in(statement)
     if not needed:
         return statement
     return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{statement}\n)"
 
 
-def _definitions_used_by(text: str, found: dict[str, str]) -> dict[str, str]:
-    """Add to ``found`` the definitions that a text mentions, each after those it depends on."""
-    for word in re.findall(r"\w+", text):
-        if word in _definitions() and word not in found:
-            _definitions_used_by(_definitions()[word].removeprefix(word), found)
-            found[word] = _definitions()[word]
-    return found
-
-
 @cache
-def _definitions() -> dict[str, str]:
-    texts = (path.read_text() for path in _sql_files(__package__, "_*"))
+def _definitions(package: str) -> dict[str, str]:
+    texts = (path.read_text() for path in _sql_files(package, "_*"))
     return {block[1]: block[0] for text in texts for block in _DEFINITION.finditer(text)}
 
 

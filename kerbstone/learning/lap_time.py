@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.analytics.pit_stops import with_stop_laps
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.skew import has_crowded_group
 from kerbstone.operators.versions import current_rows, partitioned_by
 from kerbstone.schema import CAR, LAP_TIMES, TableSpec
 
@@ -29,13 +30,19 @@ MODEL = TableSpec(
 )
 
 
-def cases(versions: DataFrame, stops: DataFrame, races: DataFrame) -> DataFrame:
-    """Describe the laps of some races, from the raw lap versions.
+def split_at_year(versions: DataFrame, races: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """From the raw lap versions, the current laps of the seasons before ``year`` and from it on."""
+    crowded = has_crowded_group(versions, CAR)
 
-    Each lap whose predecessor is recorded gets a row, made from earlier laps and stops so far.
-    """
-    in_races = lookup(versions, races.select("race_id"), ["race_id"])
-    laps = current_rows(partitioned_by(in_races, LAP_TIMES, CAR), LAP_TIMES)
+    def laps_of(seasons: DataFrame) -> DataFrame:
+        chosen = lookup(versions, seasons, ["race_id"], "left_semi")
+        return current_rows(partitioned_by(chosen, LAP_TIMES, CAR, crowded), LAP_TIMES)
+
+    return laps_of(races.where(F.col("year") < year)), laps_of(races.where(F.col("year") >= year))
+
+
+def cases(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Describe each lap whose predecessor is recorded, using only earlier laps and stops so far."""
     by_lap = Window.partitionBy(*CAR).orderBy("lap")
     racing_ms = F.expr("if(lap <= 1 OR array_contains(stop_laps, lap), NULL, milliseconds)")
     return (

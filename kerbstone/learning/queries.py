@@ -47,7 +47,7 @@ def predict_lap_time(
 ) -> DataFrame:
     """Train on the earlier seasons, save the model, and predict the laps of the later ones."""
     versions, stops, races = views(spark, folder, "raw_lap_times", "stg_pit_stops", "stg_races")
-    recent = F.col("year") >= first_scored_year
+    earlier, later = lap_time.split_at_year(versions, races, first_scored_year)
     saved = Warehouse.fresh(spark).table(lap_time.MODEL)
-    saved.replace(lap_time.train(lap_time.cases(versions, stops, races.where(~recent))))
-    return lap_time.score(lap_time.cases(versions, stops, races.where(recent)), saved.read())
+    saved.replace(lap_time.train(lap_time.cases(earlier, stops)))
+    return lap_time.score(lap_time.cases(later, stops), saved.read())

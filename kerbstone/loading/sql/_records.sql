@@ -137,30 +137,3 @@ expected_files AS (
     LEFT JOIN split_lines USING (delivery_id, step)
     GROUP BY ALL
 );
-
--- Every batch that a run would attempt if it never stopped.
-possible_batches AS (
-    SELECT delivery_id, step, f.target_table,
-           if(step <= 4 OR coalesce(record_no, 0) = 0 OR reason IN ('malformed', 'missing_column'),
-              1, (record_no - 1) // 1000 + 1) AS batch_number,
-           bool_or(reason IS NOT NULL OR NOT present) AS failed,
-           if(failed, 0, count(*) FILTER (record_no > 0)) AS rows_loaded
-    FROM expected_files f LEFT JOIN checked_lines USING (delivery_id, step)
-    GROUP BY 1, 2, 3, 4
-    HAVING step <= 4 OR failed OR rows_loaded > 0
-);
-
--- The batches that each loader attempts when it runs on its own.
-loader_batches AS (
-    SELECT *, if(failed, 'failed', 'success') AS status FROM possible_batches
-    QUALIFY count(*) FILTER (failed) OVER (
-        PARTITION BY delivery_id, step <= 4 ORDER BY step, batch_number) = failed::INT
-);
-
--- The batches attempted in a whole load, which skips deliveries that lack a file.
-pipeline_batches AS (
-    SELECT * FROM possible_batches
-    WHERE delivery_id NOT IN (SELECT delivery_id FROM expected_files WHERE NOT present)
-    QUALIFY count(*) FILTER (failed) OVER (
-        PARTITION BY delivery_id ORDER BY step, batch_number) = failed::INT
-);

@@ -31,6 +31,13 @@ STREAM_TABLES = (
     LAP_SUMMARY,
 )
 
+# The tables that shrink further when rows of different batches are combined.
+_REDUCTIONS = {
+    **dict.fromkeys(map(progress.progress_table, EVENTS), progress.summarise),
+    results.LEDGER: results.balance,
+    timing.TIMED_LAPS: timing.latest_laps,
+}
+
 # 2^16 registers give a standard error of about 0.4%.
 _SKETCH_BITS = 16
 
@@ -80,7 +87,9 @@ def compact_rollup(warehouse: Warehouse) -> DataFrame:
 def compact_stream_tables(warehouse: Warehouse) -> None:
     """Merge the per-batch appends of the tables that streams write, which may keep running."""
     tables = (warehouse.table(spec) for spec in STREAM_TABLES)
-    run_together(warehouse.spark, (table.rewrite for table in tables if len(table.paths()) > 1))
+    fragmented = (table for table in tables if len(table.paths()) > 1)
+    rewrites = (partial(table.rewrite, _REDUCTIONS.get(table.spec)) for table in fragmented)
+    run_together(warehouse.spark, rewrites)
 
 
 def estimate_superseded(raw: Mapping[Entity, DataFrame]) -> DataFrame:

@@ -34,15 +34,18 @@ def current_rows(versions: DataFrame, entity: Entity, within: Sequence[str] = ()
     return greatest_per_key(versions, [*entity.key, *within], ["loaded_at", *entity.attributes])
 
 
-def partitioned_by(versions: DataFrame, entity: Entity, group: Sequence[str]) -> DataFrame:
+def partitioned_by(
+    versions: DataFrame, entity: Entity, group: Sequence[str], crowded: bool | None = None
+) -> DataFrame:
     """Partition versions by a part of their business key, such as laps by car.
 
     Choosing the current rows and all later work on the groups then share one shuffle and one sort.
-    If copies crowd some group, they are thinned out first, at the price of a second shuffle.
+    If copies crowd some group, they are thinned out first, at the price of a second shuffle. A
+    sample tells whether they do, unless the caller knows already.
     """
-    if has_crowded_group(versions, group):
-        versions = current_rows(versions, entity)
-    return versions.repartition(*group)
+    if crowded is None:
+        crowded = has_crowded_group(versions, group)
+    return (current_rows(versions, entity) if crowded else versions).repartition(*group)
 
 
 def with_change(

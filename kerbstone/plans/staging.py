@@ -8,6 +8,7 @@ from kerbstone.operators.versions import current_rows
 
 
 def stg_drivers(raw: DataFrame) -> DataFrame:
+    """One row per driver, with ``driver_name`` as the reports show it."""
     return current_rows(raw, schema.DRIVERS).select(
         "driver_id",
         "driver_ref",
@@ -24,30 +25,37 @@ def stg_drivers(raw: DataFrame) -> DataFrame:
 
 
 def stg_constructors(raw: DataFrame) -> DataFrame:
+    """One row per team."""
     return current_rows(raw, schema.CONSTRUCTORS).withColumnRenamed("name", "constructor_name")
 
 
 def stg_circuits(raw: DataFrame) -> DataFrame:
+    """One row per circuit."""
     return current_rows(raw, schema.CIRCUITS).withColumnRenamed("name", "circuit_name")
 
 
 def stg_races(raw: DataFrame) -> DataFrame:
+    """One row per race, even if its versions lie in different years."""
     return current_rows(raw, schema.RACES).withColumnRenamed("name", "race_name")
 
 
 def stg_results(raw: DataFrame) -> DataFrame:
+    """One row per result. A driver may have several in one race."""
     return current_rows(raw, schema.RESULTS)
 
 
 def stg_qualifying(raw: DataFrame) -> DataFrame:
+    """One row per qualifying entry. The session times stay text."""
     return current_rows(raw, schema.QUALIFYING)
 
 
 def stg_lap_times(raw: DataFrame) -> DataFrame:
+    """One row per race, driver and lap, with ``lap_seconds``."""
     return _with_seconds(raw, schema.LAP_TIMES, "lap_seconds")
 
 
 def stg_pit_stops(raw: DataFrame) -> DataFrame:
+    """One row per race, driver and stop, with ``pit_stop_seconds``."""
     return _with_seconds(raw, schema.PIT_STOPS, "pit_stop_seconds")
 
 

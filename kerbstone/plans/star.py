@@ -16,6 +16,7 @@ UNKNOWN_CIRCUIT = {
 
 
 def dim_drivers(drivers: DataFrame) -> DataFrame:
+    """Every driver, with or without results. Namesakes stay apart."""
     return drivers.select(
         "driver_id",
         "driver_ref",
@@ -31,6 +32,7 @@ def dim_drivers(drivers: DataFrame) -> DataFrame:
 
 
 def dim_constructors(constructors: DataFrame) -> DataFrame:
+    """Every team under its current name."""
     return constructors.drop("loaded_at")
 
 
@@ -49,14 +51,17 @@ def dim_races(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 
 def fact_race_results(results: DataFrame) -> DataFrame:
+    """One car in one race. Ids that no dimension holds are kept."""
     return results.drop("number", "time", "loaded_at")
 
 
 def fact_lap_times(laps: DataFrame) -> DataFrame:
+    """One lap of one car, however slow. Missing laps are not filled in."""
     return laps.drop("loaded_at")
 
 
 def fact_pit_stops(stops: DataFrame) -> DataFrame:
+    """One stop of one car, however long."""
     return stops.drop("loaded_at")
 
 

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from typing import Self
 from uuid import uuid4
@@ -9,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources.files import Location
 
+_ONE_MACHINE = ("local", "local-cluster")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if context.master.partition("[")[0] not in _ONE_MACHINE:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbstone-"))
     return Location(spark, context.getCheckpointDir())

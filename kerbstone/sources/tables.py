@@ -131,7 +131,7 @@ class Table:
         return self._supersede(self.snapshot(), rows, mark)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, change: Callable[[DataFrame], DataFrame] | None = None
     ) -> tuple[DataFrame, DataFrame]:
         """Replace the current rows by ``change(rows)``, keeping whatever is appended meanwhile.
 
@@ -139,7 +139,7 @@ class Table:
         """
         start = self.snapshot()
         before = self._read(start)
-        return before, self._supersede(start, change(before))
+        return before, self._supersede(start, change(before) if change else before)
 
     def project(self, source: "Table", columns: Sequence[str]) -> DataFrame:
         """Make some columns of another table's current files this table's content, copying none."""

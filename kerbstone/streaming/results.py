@@ -73,7 +73,7 @@ def start_leaderboard(
         replaced = counted.matching(batch, RESULTS.key)
         latest = greatest_per_key(batch.unionByName(replaced), RESULTS.key, ARRIVAL)
         # The ledger goes first: a retry must still find the results that are being replaced.
-        ledger.append(_balance(_bookings(latest, 1).union(_bookings(replaced, -1))), mark)
+        ledger.append(balance(_bookings(latest, 1).union(_bookings(replaced, -1))), mark)
         counted.append(latest, mark)
 
     arrived = valid_events(messages, RESULTS).select(*counted.read().columns)
@@ -89,7 +89,7 @@ def leaderboard(warehouse: Warehouse, drivers: DataFrame) -> DataFrame:
         "podiums": "sum(podiums)",
     }
     totals = (
-        _balance(warehouse.read(LEDGER))
+        balance(warehouse.read(LEDGER))
         .groupBy("driver_id")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     )
@@ -106,7 +106,8 @@ def _bookings(results: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _balance(bookings: DataFrame) -> DataFrame:
+def balance(bookings: DataFrame) -> DataFrame:
+    """Add up ledger rows, leaving out those that cancel."""
     return (
         bookings.groupBy("driver_id", "points")
         .agg(*(F.sum(name).alias(name) for name in ("entries", "wins", "podiums")))

@@ -48,19 +48,22 @@ def start_live_timing(
     """
     laps, board = warehouse.table(TIMED_LAPS), warehouse.table(TIMING_BOARD)
 
-    def latest(versions: DataFrame) -> DataFrame:
-        return greatest_per_key(versions, LAP_TIMES.key, ARRIVAL)
-
     @cached
     def update(batch: DataFrame, mark: Mark) -> None:
-        cars = _board_rows(latest(batch.unionByName(laps.matching(batch, CAR))))
-        appends = [partial(board.append, cars, mark), partial(laps.append, latest(batch), mark)]
+        cars = _board_rows(latest_laps(batch.unionByName(laps.matching(batch, CAR))))
+        outputs = {board: cars, laps: latest_laps(batch)}
+        appends = (partial(table.append, rows, mark) for table, rows in outputs.items())
         run_together(warehouse.spark, appends)
 
     arrived = valid_events(messages, LAP_TIMES).select(*laps.read().columns)
     return start_stream(arrived, warehouse, TIMING_BOARD.name, update, every=every)
 
 
+def latest_laps(messages: DataFrame) -> DataFrame:
+    """The last message to arrive for each lap."""
+    return greatest_per_key(messages, LAP_TIMES.key, ARRIVAL)
+
+
 def _board_rows(laps: DataFrame) -> DataFrame:
     return laps.groupBy(*CAR).agg(
         F.count("*").alias("laps_count"),

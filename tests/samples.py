@@ -249,11 +249,12 @@ class AwkwardTables:
 
     def status(self):
         run = self.pick(self.runs[:20])
+        failure = f"run_id={run}; error=a; error=\nb\n"
         return {
             "status_time": self.time(),
             "component": self.pick(["load_static", "replay_loader"]),
             "status": self.pick(["started", "started", "finished", "failed", "paused"]),
-            "details": self.pick([run, run, f"run_id={run}", f"run_id={run}; error=a; error=\nb\n"]),
+            "details": self.pick([run, run, f"run_id={run}", failure]),
         }
 
 
