@@ -46,7 +46,8 @@ def compact_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITI
     """Drop superseded versions from raw tables, and report on each partition.
 
     A key keeps its newest row in every partition where it occurs, so no current row changes.
-    Readers switch to a table's new snapshot only when it is complete.
+    Readers switch to a table's new snapshot only when it is complete. A table that has received
+    nothing since it was last compacted is left as it is.
     """
     jobs = (partial(_compact, warehouse, entity) for entity in entities)
     kept_at = F.when(F.col("kept"), F.col("loaded_at"))
@@ -69,9 +70,13 @@ def _compact(warehouse: Warehouse, entity: Entity) -> DataFrame:
     def partitioned(rows: DataFrame) -> DataFrame:
         return rows.withColumn("partition_value", partition.cast("bigint"))
 
-    before, after = warehouse.table(entity.raw).rewrite(
-        lambda rows: current_rows(partitioned(rows), entity, ["partition_value"])
-    )
+    table = warehouse.table(entity.raw)
+    if table.has_appends():
+        before, after = table.rewrite(
+            lambda rows: current_rows(partitioned(rows), entity, ["partition_value"])
+        )
+    else:
+        before = after = table.read()
     both = before.withColumn("kept", F.lit(False)).union(after.withColumn("kept", F.lit(True)))
     return partitioned(both).select(
         F.lit(entity.raw.name).alias("table_name"), "partition_value", "loaded_at", "kept"

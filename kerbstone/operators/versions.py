@@ -48,6 +48,12 @@ def partitioned_by(
     return (current_rows(versions, entity) if crowded else versions).repartition(*group)
 
 
+def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The stored rows with each key's latest change applied. Few changes cost only a scan."""
+    untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.unionByName(greatest_per_key(changes, keys, [version]))
+
+
 def with_change(
     after: DataFrame,
     before: DataFrame,

@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from kerbstone.operators.frames import literal_rows, union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.versions import greatest_per_key
+from kerbstone.operators.versions import upserted
 from kerbstone.schema import TableSpec
 from kerbstone.sources.files import Location
 
 _MAX_LISTED_PARTITIONS = 1000
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 class Mark(NamedTuple):
@@ -70,6 +71,11 @@ class Table:
         snapshot = self.snapshot()
         return bool(snapshot.version or snapshot.links)
 
+    def has_appends(self) -> bool:
+        """Whether the table holds any rows that its last rewrite did not produce."""
+        snapshot = self.snapshot()
+        return bool(snapshot.links) or any("-append-" in part for part in snapshot.parts)
+
     def position(self, writer: str) -> int | None:
         """The position of the writer's last committed mark."""
         return self.snapshot().marks.get(writer)
@@ -104,17 +110,19 @@ class Table:
             stored = self.read()
         return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
-    def follow(self, **options: str) -> DataFrame:
+    def follow(self, batch_bytes: int | None = None) -> DataFrame:
         """Stream the table's initial content and every append, but no rewritten copy of them.
 
+        A backlog comes in batches of about ``batch_bytes``, by default a few tasks' worth per core.
         An append that was written but never committed is streamed too: at least once.
         """
+        limit = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         patterns = [(self._data / "part=*-append-*").path]
         for path in self._initial():
             # The file source takes a folder or a pattern, and this may be a single file.
             folder, _, name = path.rpartition("/")
             patterns.append(f"{folder}/{{{name}}}")
-        reader = self.spark.readStream.schema(self.spec.columns).options(**options)
+        reader = self.spark.readStream.schema(self.spec.columns).option("maxBytesPerTrigger", limit)
         return union_all(reader.parquet(path, recursiveFileLookup=True) for path in patterns)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
@@ -193,17 +201,19 @@ class Table:
     def _read(self, snapshot: Snapshot, folders: Column | None = None) -> DataFrame:
         if snapshot.columns is None:
             raise FileNotFoundError(f"the table {self.spec.name} has not been built yet")
-        pieces = [self._read_link(path, snapshot.columns) for path in snapshot.links]
-        if snapshot.parts:
-            pieces.append(self._read_parts(snapshot.parts, snapshot.columns))
+        columns, parts, key = snapshot.columns, snapshot.parts, self.spec.upsert_key
+        # The oldest part of an upsert table is the large one. Kept apart, it need not be shuffled.
+        scans = (parts[:1], parts[1:]) if key else (parts,)
+        pieces = [self._read_link(path, n, columns) for n, path in enumerate(snapshot.links)]
+        pieces += [self._read_parts(some, columns) for some in scans if some]
         if not pieces:
-            return literal_rows(self.spark, [], snapshot.columns)
-        rows = union_all(pieces)
-        if folders is not None:
-            rows = rows.where(folders)
-        if self.spec.upsert_key and len(snapshot.parts) + len(snapshot.links) > 1:
-            rows = greatest_per_key(rows, self.spec.upsert_key, ["part"])
-        return rows.selectExpr(*_as_declared(snapshot.columns))
+            return literal_rows(self.spark, [], columns)
+        oldest, *newer = pieces if folders is None else (piece.where(folders) for piece in pieces)
+        if key and newer:
+            rows = upserted(oldest, union_all(newer), key, "part")
+        else:
+            rows = union_all([oldest, *newer])
+        return rows.selectExpr(*_as_declared(columns))
 
     def _read_parts(self, parts: Sequence[str], columns: str) -> DataFrame:
         """The rows with the names of their folders: ``part`` and any partition column."""
@@ -213,9 +223,9 @@ class Table:
         reader = self.spark.read.schema(columns).option("basePath", self._data.path)
         return reader.parquet(*((self._data / part).path for part in parts))
 
-    def _read_link(self, path: str, columns: str) -> DataFrame:
-        """Linked rows in the shape of ``_read_parts``, as if they were the oldest part."""
-        derived = [F.expr("'' AS part")]
+    def _read_link(self, path: str, number: int, columns: str) -> DataFrame:
+        """Linked rows in the shape of ``_read_parts``, under a name that sorts before any part."""
+        derived = [F.expr(f"'-{number:012d}' AS part")]
         if partitioning := self.spec.partitioning:
             derived.append(partitioning.value().alias(partitioning.name))
         return self.spark.read.schema(columns).parquet(path).select("*", *derived)

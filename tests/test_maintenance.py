@@ -33,7 +33,9 @@ def test_compaction_keeps_every_current_row_and_settles(branch):
     assert not compaction.compact_raw_tables(branch).where("rows_after < rows_before").isEmpty()
     for entity, rows in current.items():
         assert_same_rows(branch.current(entity), rows)
+    compacted = branch.table(LAP_TIMES.raw).paths()
     assert compaction.compact_raw_tables(branch).where("rows_after != rows_before").isEmpty()
+    assert branch.table(LAP_TIMES.raw).paths() == compacted
 
 
 def test_a_race_moved_to_another_year_keeps_a_row_in_each(spark, warehouse):

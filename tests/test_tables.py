@@ -12,7 +12,7 @@ from kerbstone.sources.scratch import Scratch, shared_folder
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.runner import start_table_stream, wait_for
-from tests.comparing import final_plan, rows_of
+from tests.comparing import final_plan, rows_of, settings
 from tests.samples import frame, write_tables
 
 COLUMNS = "race_id bigint, note string"
@@ -84,6 +84,19 @@ def test_rows_upserted_during_a_rewrite_survive_and_win(warehouse, notes):
     assert rows_of(table.read()) == [(1, "meanwhile"), (2, "second")]
 
 
+def test_a_few_upserts_are_applied_without_shuffling_the_stored_rows(spark, warehouse, notes):
+    table = warehouse.table(LATEST_NOTES)
+    table.replace(spark.range(50_000).selectExpr("id AS race_id", "md5(string(id)) AS note"))
+    table.append(notes((1, "second"), (-1, "second")))
+    table.append(notes((1, "third")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        plan = final_plan(table.read())
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    for rows in (table.read(), warehouse.branch().read(LATEST_NOTES)):
+        assert rows.count() == 50_001
+        assert rows_of(rows.where("abs(race_id) = 1")) == [(-1, "second"), (1, "third")]
+
+
 def test_two_rewrites_at_once_do_not_double_the_rows(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes((1, "a")))
@@ -110,6 +123,13 @@ def test_following_a_table_skips_its_rewrites(warehouse, notes):
     assert rows_of(warehouse.read(copy)) == [(1, "a"), (200, "a")]
 
 
+def test_a_backlog_is_streamed_in_bounded_batches(warehouse, notes):
+    source, copy = warehouse.table(NOTES), TableSpec("copy", COLUMNS)
+    source.append(notes((1, "a"), (100, "b"), (200, "c")))
+    wait_for(start_table_stream(source.follow(batch_bytes=1), warehouse, copy))
+    assert len(warehouse.table(copy).paths()) == warehouse.read(copy).count() == 3
+
+
 def test_a_branch_starts_with_the_rows_of_its_base_and_leaves_them_alone(spark, tmp_path):
     base = Warehouse(spark, write_tables(tmp_path, raw_drivers=[{"driver_id": 1}]))
     base.table(DRIVERS.raw).append(frame(spark, "raw_drivers", {"driver_id": 2}))
