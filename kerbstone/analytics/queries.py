@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.analytics import dashboard, laps, leaderboards, pit_stops, seasons, teammates
 from kerbstone.plans.build import build_models
-from kerbstone.plans.models import MARTS, views
+from kerbstone.plans.models import MARTS, view
+from kerbstone.schema import PIT_STOPS, QUALIFYING, RACES, RESULTS
 from kerbstone.sources.warehouse import Warehouse
 
 
+def _laps(warehouse: Warehouse) -> DataFrame:
+    return view(warehouse, "fact_lap_times", by_car=True)
+
+
 def top_drivers(spark: SparkSession, folder: str, count: int = leaderboards.LEADERS) -> DataFrame:
     """The drivers with the most points of all time."""
-    return leaderboards.top_drivers(*views(spark, folder, "mart_driver_performance"), count)
+    mart = view(Warehouse.open(spark, folder), "mart_driver_performance")
+    return leaderboards.top_drivers(mart, count)
 
 
 def top_constructors(
     spark: SparkSession, folder: str, count: int = leaderboards.LEADERS
 ) -> DataFrame:
     """The teams with the most points of all time."""
-    (mart,) = views(spark, folder, "mart_constructor_performance")
+    mart = view(Warehouse.open(spark, folder), "mart_constructor_performance")
     return leaderboards.top_constructors(mart, count)
 
 
@@ -30,74 +36,97 @@ def refresh_analytics_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_wins_and_podiums(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's podium finishers, ranked like a medal table."""
-    return seasons.medal_table(*views(spark, folder, "stg_results", "stg_races", "stg_drivers"))
+    warehouse = Warehouse.open(spark, folder)
+    return seasons.medal_table(
+        warehouse.current(RESULTS, through="position_order"),
+        warehouse.current(RACES, through="year"),
+        view(warehouse, "dim_drivers"),
+    )
 
 
 def season_trends(spark: SparkSession, folder: str) -> DataFrame:
     """How races, field, winners and points change from season to season."""
-    return seasons.trends(*views(spark, folder, "stg_results", "stg_races"))
+    current = Warehouse.open(spark, folder).current
+    return seasons.trends(current(RESULTS, through="points"), current(RACES, through="year"))
 
 
-def standings_progression(spark: SparkSession, folder: str) -> DataFrame:
+def standings_progression(
+    spark: SparkSession, folder: str, competitor: str = "driver_id"
+) -> DataFrame:
     """The standings of the drivers after every round of every season."""
-    return seasons.standings(*views(spark, folder, "stg_results", "stg_races"))
+    current = Warehouse.open(spark, folder).current
+    results, races = current(RESULTS, through="points"), current(RACES, through="round")
+    return seasons.standings(results, races, competitor)
 
 
 def constructor_standings_progression(spark: SparkSession, folder: str) -> DataFrame:
     """The standings of the teams after every round of every season."""
-    return seasons.standings(*views(spark, folder, "stg_results", "stg_races"), "constructor_id")
+    return standings_progression(spark, folder, "constructor_id")
 
 
 def approx_season_participants(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct drivers and teams per season, decade and overall, from stored season sketches."""
-    sketches = seasons.season_sketches(*views(spark, folder, "stg_results", "stg_races"))
+    current = Warehouse.open(spark, folder).current
+    results, races = current(RESULTS, through="constructor_id"), current(RACES, through="year")
     table = Warehouse.fresh(spark).table(seasons.SEASON_SKETCHES)
-    return seasons.participants(table.replace(sketches))
+    return seasons.participants(table.replace(seasons.season_sketches(results, races)))
 
 
 def circuit_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """The best lap at each circuit in each season, and whether it was a track record."""
-    names = ("stg_lap_times", "stg_races", "stg_circuits", "stg_drivers")
-    return laps.circuit_best_laps(*views(spark, folder, *names, by_car=True))
+    warehouse = Warehouse.open(spark, folder)
+    return laps.circuit_best_laps(
+        _laps(warehouse),
+        warehouse.current(RACES, through="race_date"),
+        view(warehouse, "stg_circuits"),
+        view(warehouse, "dim_drivers"),
+    )
 
 
 def approx_lap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Lap-time percentiles per circuit and season: a measure of pace that stoppages do not skew."""
-    return laps.lap_percentiles(*views(spark, folder, "stg_lap_times", "stg_races", by_car=True))
+    warehouse = Warehouse.open(spark, folder)
+    return laps.lap_percentiles(_laps(warehouse), warehouse.current(RACES, through="circuit_id"))
 
 
 def lap_gaps_to_leader(spark: SparkSession, folder: str) -> DataFrame:
     """Every car's elapsed time, gaps and places gained after every lap."""
-    return laps.race_trace(*views(spark, folder, "raw_lap_times"))
+    return laps.race_trace(view(Warehouse.open(spark, folder), "raw_lap_times"))
 
 
 def qualifying_to_finish(spark: SparkSession, folder: str) -> DataFrame:
     """Every qualifying entry's best time and gap to pole, beside its finish in the race."""
-    return laps.qualifying_to_finish(*views(spark, folder, "stg_qualifying", "stg_results"))
+    current = Warehouse.open(spark, folder).current
+    results = current(RESULTS, through="position_order")
+    return laps.qualifying_to_finish(current(QUALIFYING), results)
 
 
 def team_pit_stop_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's teams, ranked by their exact median pit stop."""
-    inputs = views(spark, folder, "stg_pit_stops", "stg_results", "stg_races")
-    return pit_stops.team_ranking(*inputs)
+    current = Warehouse.open(spark, folder).current
+    results, races = current(RESULTS, through="constructor_id"), current(RACES, through="year")
+    return pit_stops.team_ranking(current(PIT_STOPS), results, races)
 
 
 def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
     """The pace of every stint between pit stops, and how it drifts from lap to lap."""
-    inputs = views(spark, folder, "stg_lap_times", "stg_pit_stops", by_car=True)
-    return pit_stops.stint_pace(*inputs)
+    warehouse = Warehouse.open(spark, folder)
+    return pit_stops.stint_pace(_laps(warehouse), warehouse.current(PIT_STOPS, through="lap"))
 
 
 def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The race time and the places that each pit stop cost."""
-    return pit_stops.time_loss(*views(spark, folder, "stg_pit_stops", "stg_lap_times", by_car=True))
+    warehouse = Warehouse.open(spark, folder)
+    return pit_stops.time_loss(warehouse.current(PIT_STOPS, through="lap"), _laps(warehouse))
 
 
 def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Who of each two teammates finished ahead how often, and with how many points."""
-    return teammates.head_to_head(*views(spark, folder, "stg_results"))
+    results = Warehouse.open(spark, folder).current(RESULTS, through="points")
+    return teammates.head_to_head(results)
 
 
 def teammate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of drivers that chains of teammates connect."""
-    return teammates.teammate_groups(*views(spark, folder, "stg_results"))
+    results = Warehouse.open(spark, folder).current(RESULTS, through="constructor_id")
+    return teammates.teammate_groups(results)

@@ -1,6 +1,7 @@
 """The command line. A command exits with 1 when it finds something that needs attention."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
@@ -252,6 +253,8 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or (local_session() if args.local else build_session())
     try:
         return 1 if args.run(spark, args) else 0

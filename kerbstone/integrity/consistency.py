@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.frames import union_all
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.skew import has_crowded_group
-from kerbstone.operators.versions import current_rows, first_per_key
+from kerbstone.operators.versions import current_rows, cut_after, first_per_key
 from kerbstone.schema import CAR, DIMENSIONS, Entity
 from kerbstone.sources.scratch import settle
 
@@ -73,7 +73,7 @@ def _referred_ids(versions: DataFrame, entity: Entity) -> DataFrame:
         # All versions of a key refer to the same ids, so there is no need to find the current one.
         current = versions.select(*entity.key).distinct()
     else:
-        current = current_rows(versions, entity)
+        current = current_rows(cut_after(versions, entity, columns[-1]), entity)
     counts = current.unpivot([], columns, "column_name", "id").groupBy("column_name", "id").count()
     return counts.withColumn("table_name", F.lit(entity.raw.name))
 

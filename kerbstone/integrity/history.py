@@ -10,7 +10,7 @@ from kerbstone.functions.numbers import sum_or_zero
 from kerbstone.functions.times import instant
 from kerbstone.operators.ordered import following, previous, scan_groups, total_before
 from kerbstone.operators.skew import has_crowded_group
-from kerbstone.operators.versions import current_rows
+from kerbstone.operators.versions import current_rows, cut_after
 from kerbstone.schema import RESULTS, Entity
 
 _OUTCOME = ("race_id", "position_order", "points")
@@ -48,7 +48,8 @@ def result_corrections(versions: DataFrame) -> DataFrame:
     correction.
     """
     crowded = has_crowded_group(versions, RESULTS.key)
-    changes = _changes(versions, RESULTS, _OUTCOME, crowded).selectExpr(
+    scored = cut_after(versions, RESULTS, "points")
+    changes = _changes(scored, RESULTS, _OUTCOME, crowded).selectExpr(
         "result_id", "loaded_at AS changed_at", "driver_id", *_OUTCOME, "old"
     )
     same_values = ["result_id", *_OUTCOME]
@@ -72,7 +73,7 @@ def points_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     ``points_restated`` is today's value of the results that existed then, which separates
     corrections from new results.
     """
-    version = F.struct("loaded_at", *RESULTS.attributes)
+    version = F.struct("loaded_at", *RESULTS.columns_through("points"))
     states = versions.groupBy("result_id").agg(
         F.max(F.when(F.col("loaded_at") <= instant(moment), version)).alias("past"),
         F.max(version).alias("present"),

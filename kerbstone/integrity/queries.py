@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone import schema
 from kerbstone.integrity import consistency, history, reconcile
 from kerbstone.operators.frames import spread, union_all
-from kerbstone.plans.models import views
+from kerbstone.plans.models import view
 from kerbstone.session import run_together
 from kerbstone.sources.warehouse import Warehouse
 
@@ -78,13 +78,16 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The races whose current results leave cars unplaced, or places shared or vacant."""
-    return consistency.classification_conflicts(*views(spark, folder, "stg_results"))
+    results = Warehouse.open(spark, folder).current(schema.RESULTS, through="position_order")
+    return consistency.classification_conflicts(results)
 
 
 def laps_against_results(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each car's lap records add up to its official result."""
-    inputs = views(spark, folder, "stg_lap_times", "stg_results", by_car=True)
-    return consistency.laps_against_results(*inputs)
+    warehouse = Warehouse.open(spark, folder)
+    laps = view(warehouse, "fact_lap_times", by_car=True)
+    results = warehouse.current(schema.RESULTS, through="milliseconds")
+    return consistency.laps_against_results(laps, results)
 
 
 def driver_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,38 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.learning import dominance, effects, lap_time, podium, ratings, tiers
-from kerbstone.plans.models import views
+from kerbstone.schema import LAP_TIMES, PIT_STOPS, RACES, RESULTS
 from kerbstone.sources.scratch import settle
 from kerbstone.sources.warehouse import Warehouse
 
 FIRST_SCORED_YEAR = 2023
 
 
+def _results(spark: SparkSession, folder: str) -> DataFrame:
+    return Warehouse.open(spark, folder).current(RESULTS, through="points")
+
+
 def driver_dominance_rank(spark: SparkSession, folder: str) -> DataFrame:
     """A score that compares drivers across eras by the teammates they beat."""
-    return dominance.dominance_rank(*views(spark, folder, "stg_results"))
+    return dominance.dominance_rank(_results(spark, folder))
 
 
 def driver_season_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's Elo rating before and after every season in which they raced someone."""
-    return ratings.season_ratings(*views(spark, folder, "stg_results", "stg_races"))
+    races = Warehouse.open(spark, folder).current(RACES, through="year")
+    return ratings.season_ratings(_results(spark, folder), races)
 
 
 def driver_team_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The points per result that each driver and each team adds to the average."""
-    return effects.driver_team_effects(*views(spark, folder, "stg_results"))
+    return effects.driver_team_effects(_results(spark, folder))
 
 
 def cluster_driver_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The career figures of every driver with five or more results, sorted into four tiers."""
-    return tiers.performance_tiers(*views(spark, folder, "stg_results"))
+    return tiers.performance_tiers(_results(spark, folder))
 
 
 def predict_podium(
     spark: SparkSession, folder: str, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """Train on the earlier seasons, save the model, and score the starters of the later ones."""
-    starters = settle(podium.starters(*views(spark, folder, "stg_results", "stg_races")))
+    races = Warehouse.open(spark, folder).current(RACES, through="race_date")
+    starters = settle(podium.starters(_results(spark, folder), races))
     recent = F.col("year") >= first_scored_year
     saved = Warehouse.fresh(spark).table(podium.MODEL)
     saved.replace(podium.train(starters.where(~recent)))
@@ -46,8 +52,10 @@ def predict_lap_time(
     spark: SparkSession, folder: str, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """Train on the earlier seasons, save the model, and predict the laps of the later ones."""
-    versions, stops, races = views(spark, folder, "raw_lap_times", "stg_pit_stops", "stg_races")
-    earlier, later = lap_time.split_at_year(versions, races, first_scored_year)
+    warehouse = Warehouse.open(spark, folder)
+    races = warehouse.current(RACES, through="year")
+    stops = warehouse.current(PIT_STOPS, through="lap")
+    earlier, later = lap_time.split_at_year(warehouse.raw(LAP_TIMES), races, first_scored_year)
     saved = Warehouse.fresh(spark).table(lap_time.MODEL)
     saved.replace(lap_time.train(lap_time.cases(earlier, stops)))
     return lap_time.score(lap_time.cases(later, stops), saved.read())

@@ -37,7 +37,7 @@ def loader_throughput_per_minute(
     spark: SparkSession, folder: str, start: datetime = RANGE_START, end: datetime = RANGE_END
 ) -> DataFrame:
     """Rows, batches and mean duration for each minute and table in a time range."""
-    minutes = rollup.between(loader_stats_per_minute(spark, folder), start, end)
+    minutes = rollup.logged_between(Warehouse.open(spark, folder), start, end)
     return panels.throughput_per_minute(minutes)
 
 
@@ -45,7 +45,7 @@ def batch_outcomes_per_minute(
     spark: SparkSession, folder: str, start: datetime = RANGE_START, end: datetime = RANGE_END
 ) -> DataFrame:
     """How many batches succeeded and failed in each minute of a time range."""
-    minutes = rollup.between(loader_stats_per_minute(spark, folder), start, end)
+    minutes = rollup.logged_between(Warehouse.open(spark, folder), start, end)
     return panels.outcomes_per_minute(minutes)
 
 

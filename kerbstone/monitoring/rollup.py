@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import MINUTE, floor_time, instant, utc_month
-from kerbstone.schema import LOAD_BATCHES, LOADER_STATS
+from kerbstone.schema import LOAD_BATCHES, LOADER_STATS, TableSpec
 from kerbstone.sources.warehouse import Warehouse
 
 SUCCEEDED = "status = 'success'"
@@ -42,15 +42,24 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def between(rollup: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows from the minute ``start`` to the minute ``end``, both included."""
-    return rollup.where(F.col("minute").between(instant(start), instant(end)))
+def stored_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
+    """The stored rollup from the minute ``start`` to the minute ``end``, both included."""
+    return _read_between(warehouse, LOADER_STATS, "minute", start, end)
 
 
-def stored_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """A range of the stored rollup. Only the folders of its months are read."""
-    months = F.col("month").between(utc_month(instant(start)), utc_month(instant(end)))
-    return between(warehouse.table(LOADER_STATS).read(months), start, end)
+def logged_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
+    """Like ``stored_between``, but summed up afresh from the batch log."""
+    batches = _read_between(warehouse, LOAD_BATCHES, "started_at", start, end + MINUTE)
+    return roll_up(batches).where(F.col("minute").between(instant(start), instant(end)))
+
+
+def _read_between(
+    warehouse: Warehouse, spec: TableSpec, time: str, start: datetime, end: datetime
+) -> DataFrame:
+    """Only the folders of the months concerned are opened."""
+    first, last = instant(start), instant(end)
+    months = F.col("month").between(utc_month(first), utc_month(last))
+    return warehouse.table(spec).read(months).where(F.col(time).between(first, last))
 
 
 def backfill(warehouse: Warehouse) -> None:

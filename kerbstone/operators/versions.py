@@ -31,7 +31,18 @@ def current_rows(versions: DataFrame, entity: Entity, within: Sequence[str] = ()
     Versions loaded at the same instant are decided by their content, so the outcome never
     depends on row order or partitioning.
     """
-    return greatest_per_key(versions, [*entity.key, *within], ["loaded_at", *entity.attributes])
+    last = next(name for name in reversed(entity.columns) if name in versions.columns)
+    content = [name for name in entity.columns_through(last) if name not in entity.key]
+    return greatest_per_key(versions, [*entity.key, *within], ["loaded_at", *content])
+
+
+def cut_after(versions: DataFrame, entity: Entity, last: str | None) -> DataFrame:
+    """Drop the columns that follow ``last`` in the table, for a job that needs none of them.
+
+    Content is compared column by column, so a later column only decides between versions that
+    agree in all the earlier ones. Spark cannot know that, and would read and shuffle them all.
+    """
+    return versions.selectExpr(*entity.columns_through(last), "loaded_at")
 
 
 def partitioned_by(

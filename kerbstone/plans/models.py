@@ -1,24 +1,29 @@
 """The nineteen models and what each is made from."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbstone.operators.versions import partitioned_by
 from kerbstone.plans import marts, staging, star
-from kerbstone.schema import CAR, ENTITIES, LAP_TIMES, TableSpec
+from kerbstone.schema import CAR, ENTITIES, LAP_TIMES, RESULTS, Entity, TableSpec
 from kerbstone.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Model:
-    """A model is named after its function. A ``projection`` only picks columns of its input."""
+    """A model is named after its function. A ``projection`` only picks columns of its input.
+
+    ``reads_through`` names the last column that the model needs of some raw tables.
+    """
 
     define: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     schema_name: str = "dwh"
     projection: bool = False
+    reads_through: Mapping[Entity, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -49,12 +54,14 @@ STAR = (
     Model(star.fact_pit_stops, ("stg_pit_stops",), projection=True),
 )
 
+_mart = partial(Model, schema_name="marts", reads_through={RESULTS: "points"})
+
 MARTS = (
-    Model(marts.mart_driver_performance, ("fact_race_results", "dim_drivers"), "marts"),
-    Model(marts.mart_constructor_performance, ("fact_race_results", "dim_constructors"), "marts"),
-    Model(marts.mart_lap_time_analysis, ("fact_lap_times", "dim_races", "dim_drivers"), "marts"),
-    Model(marts.mart_pit_stop_efficiency, ("fact_pit_stops", "dim_races", "dim_drivers"), "marts"),
-    Model(marts.mart_season_summary, ("dim_races", "fact_race_results"), "marts"),
+    _mart(marts.mart_driver_performance, ("fact_race_results", "dim_drivers")),
+    _mart(marts.mart_constructor_performance, ("fact_race_results", "dim_constructors")),
+    _mart(marts.mart_lap_time_analysis, ("fact_lap_times", "dim_races", "dim_drivers")),
+    _mart(marts.mart_pit_stop_efficiency, ("fact_pit_stops", "dim_races", "dim_drivers")),
+    _mart(marts.mart_season_summary, ("dim_races", "fact_race_results")),
 )
 
 # Each layer reads only the one before it.
@@ -69,18 +76,16 @@ def view(warehouse: Warehouse, name: str, by_car: bool = False) -> DataFrame:
     ``by_car`` is for jobs that go through all laps car by car. It spares them a second shuffle of
     the largest table, but samples that table's keys when the plan is made.
     """
-    if name in RAW_TABLES:
-        entity = RAW_TABLES[name]
-        versions = warehouse.raw(entity)
-        return partitioned_by(versions, entity, CAR) if by_car and entity is LAP_TIMES else versions
-    model = MODELS[name]
-    return model.define(*(view(warehouse, source, by_car) for source in model.inputs))
+    through = MODELS[name].reads_through if name in MODELS else {}
 
+    def plan(step: str) -> DataFrame:
+        if step in MODELS:
+            return MODELS[step].define(*map(plan, MODELS[step].inputs))
+        entity = RAW_TABLES[step]
+        versions = warehouse.raw(entity, through.get(entity))
+        return partitioned_by(versions, entity, CAR) if by_car and entity is LAP_TIMES else versions
 
-def views(spark: SparkSession, folder: str, *names: str, by_car: bool = False) -> list[DataFrame]:
-    """Several views over the raw tables of one folder."""
-    warehouse = Warehouse.open(spark, folder)
-    return [view(warehouse, name, by_car) for name in names]
+    return plan(name)
 
 
 def stored(warehouse: Warehouse, name: str) -> DataFrame:

@@ -113,6 +113,10 @@ class Entity:
         """The columns outside the business key, in table order."""
         return [name for name in self.columns if name not in self.key]
 
+    def columns_through(self, last: str | None) -> list[str]:
+        """The columns in table order, up to and including ``last`` if it is given."""
+        return self.columns[: self.columns.index(last) + 1] if last else self.columns
+
     @property
     def versioned(self) -> str:
         """The columns of one version of a row, as DDL."""

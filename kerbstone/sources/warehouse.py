@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.operators.versions import current_rows
+from kerbstone.operators.versions import current_rows, cut_after
 from kerbstone.schema import Entity, TableSpec
 from kerbstone.sources.files import Location
 from kerbstone.sources.scratch import new_work_folder
@@ -55,13 +55,13 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def raw(self, entity: Entity) -> DataFrame:
-        """Every stored version of an entity's rows."""
-        return self.read(entity.raw).selectExpr(*entity.columns, "loaded_at")
+    def raw(self, entity: Entity, through: str | None = None) -> DataFrame:
+        """Every stored version of an entity's rows, with all columns or those up to ``through``."""
+        return cut_after(self.read(entity.raw), entity, through)
 
-    def current(self, entity: Entity) -> DataFrame:
-        """The last loaded version of each of an entity's rows."""
-        return current_rows(self.raw(entity), entity)
+    def current(self, entity: Entity, through: str | None = None) -> DataFrame:
+        """Like ``raw``, but only the last loaded version of each row."""
+        return current_rows(self.raw(entity, through), entity)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its position and state."""

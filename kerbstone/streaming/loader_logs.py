@@ -47,7 +47,10 @@ def start_loader_stats(
     def add(batch: DataFrame, mark: Mark) -> None:
         rollup.append(roll_up(batch), mark)
 
-    measured = batches.drop("batch_id", "run_id", "error_message")
+    # Spark cannot see which columns a batch handler will use.
+    measured = batches.select(
+        "started_at", "source_name", "target_table", "rows_loaded", "duration_ms", "status"
+    )
     return start_stream(measured, warehouse, LOADER_STATS.name, add, every=every)
 
 

@@ -1,6 +1,7 @@
 """Starting streams whose batches reach their tables exactly once."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from kerbstone.schema import TableSpec
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Mark], None]
 
 
@@ -31,6 +34,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         handle(batch, Mark(stream_id.result(), number))
+        log.info("%s: stored batch %d", name, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
@@ -71,12 +75,20 @@ def cached(handle: BatchHandler) -> BatchHandler:
     return with_cache
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all the streams have ended. If one fails, stop the others and raise."""
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a stream has ended, and raise if it failed."""
+    wait_for_all([query])
+
+
+def wait_for_all(queries: Iterable[StreamingQuery]) -> None:
+    """Block until all the streams have ended. If one fails, even to start, stop the others."""
+    started = []
     try:
-        waiting = list(queries)
+        for query in queries:
+            started.append(query)
+        waiting = started
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
-        for query in queries:
+        for query in started:
             query.stop()

@@ -10,7 +10,8 @@ import pytest
 from kerbstone import crosscheck
 from kerbstone.analytics.queries import teammate_groups, teammate_head_to_head
 from kerbstone.learning import dominance, queries, ratings
-from kerbstone.plans.models import views
+from kerbstone.schema import RACES, RESULTS
+from kerbstone.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of, run_sql, settings
 from tests.samples import write_tables
 
@@ -48,7 +49,7 @@ def test_crowded_races_give_what_listing_all_pairs_gives(spark, mass_starts, que
 
 
 def test_condensed_fields_give_the_ratings_of_listed_ones(spark, awkward_tables):
-    inputs = views(spark, awkward_tables, "stg_results", "stg_races")
+    inputs = map(Warehouse(spark, awkward_tables).current, (RESULTS, RACES))
     expected = run_sql(awkward_tables, crosscheck.statements()["driver_season_ratings"])
     assert_same_rows(ratings.season_ratings(*inputs, small_field=0), expected)
 
@@ -60,7 +61,7 @@ def test_one_duel_worked_by_hand(spark, tmp_path):
         (2020, 1, 1, 1500, 1600),
         (2020, 2, 1, 1500, 1400),
     ]
-    scores = dominance.dominance_rank(*views(spark, folder, "stg_results"), iterations=1)
+    scores = dominance.dominance_rank(Warehouse(spark, folder).current(RESULTS), iterations=1)
     assert rows_of(scores) == [(1, pytest.approx(0.7125), 1, 0), (2, pytest.approx(0.2875), 0, 1)]
 
 

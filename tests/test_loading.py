@@ -42,6 +42,19 @@ def history(warehouse):
     return run_history(warehouse.read(LOADER_STATUS), warehouse.read(LOAD_BATCHES))
 
 
+def test_a_single_file_is_read_as_typed_rows_or_refused_with_the_reason(spark, tmp_path):
+    def read(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines))
+        return rows_of(pipeline.read_source_csv(spark, str(tmp_path / name), LAP_TIMES))
+
+    header = "raceId,driverId,lap,position,time,milliseconds"
+    assert read("export.txt", header, '5,6,7.0,1,"1:20.0",80000') == [(5, 6, 7, 1, "1:20.0", 80000)]
+    with pytest.raises(ValueError, match="lacks the columns lap_time,milliseconds; it has raceId"):
+        read("short.csv", header.partition(",time")[0])
+    with pytest.raises(FileNotFoundError):
+        pipeline.read_source_csv(spark, str(tmp_path / "absent.csv"), LAP_TIMES)
+
+
 def test_dimensions_load_whole_files_until_the_first_failure_and_are_audited(
     spark, source, warehouse
 ):

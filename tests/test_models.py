@@ -10,7 +10,7 @@ from kerbstone.analytics.queries import top_drivers
 from kerbstone.monitoring import report
 from kerbstone.plans import marts, queries
 from kerbstone.plans.build import ChecksFailed, build_models
-from kerbstone.plans.models import MODELS, stored, views
+from kerbstone.plans.models import MODELS, stored
 from kerbstone.plans.quality import CHECKS, NOT_NULL, UNIQUE, Check, run_checks
 from kerbstone.plans.sql_access import register_views
 from kerbstone.schema import DRIVERS
@@ -39,7 +39,7 @@ def test_a_race_without_results_adds_a_blank_result_to_its_season(spark, tmp_pat
     races = [{"race_id": race, "year": 2020} for race in (1, 2)]
     folder = write_tables(tmp_path, raw_races=races, raw_results=[{"points": 25}])
     assert rows_of(queries.mart_season_summary(spark, folder)) == [(2020, 2, 2, 2, 25.0, 1, 2)]
-    inputs = views(spark, folder, "dim_races", "fact_race_results")
+    inputs = queries.dim_races(spark, folder), queries.fact_race_results(spark, folder)
     unfilled = marts.mart_season_summary(*inputs, fill_defaults=False)
     assert rows_of(unfilled) == [(2020, 2, 1, 1, 25.0, 1, 1)]
 

@@ -15,9 +15,10 @@ from kerbstone.operators.joins import TILE_SIDE, lookup, tiled_join
 from kerbstone.operators.ranking import order_statistics, with_place
 from kerbstone.operators.skew import MIN_CROWD_SETTING, has_crowded_group
 from kerbstone.operators.versions import current_rows
-from kerbstone.plans.models import views
+from kerbstone.plans.models import view
 from kerbstone.schema import CAR, RESULTS
 from kerbstone.sources.scratch import Scratch
+from kerbstone.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, final_plan, rows_of, run_sql, settings
 from tests.samples import after, frame
 
@@ -52,6 +53,13 @@ def test_the_last_load_wins_and_content_breaks_ties(spark):
         assert rows_of(current, "result_id", "points") == [(1, 10), (2, 25), (3, 1)]
 
 
+@pytest.mark.parametrize("last", ["result_id", "constructor_id", "position", "points"])
+def test_leaving_out_later_columns_changes_none_of_the_earlier_ones(spark, crowded_tables, last):
+    warehouse = Warehouse(spark, crowded_tables)
+    narrow = warehouse.current(RESULTS, through=last)
+    assert_same_rows(narrow, warehouse.current(RESULTS).select(*narrow.columns))
+
+
 def test_a_lookup_splits_a_crowded_key_where_a_plain_join_does_not(spark, lopsided):
     no_broadcast_and_small_tasks = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,7 +124,7 @@ def test_laps_are_shuffled_once_by_car_unless_copies_crowd_one(
     spark, sample_tables, crowded_tables
 ):
     def plan(folder):
-        (laps,) = views(spark, folder, "stg_lap_times", by_car=True)
+        laps = view(Warehouse(spark, folder), "stg_lap_times", by_car=True)
         return final_plan(laps.groupBy(*CAR).count())
 
     with settings(spark, {MIN_CROWD_SETTING: "1"}):

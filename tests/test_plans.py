@@ -57,14 +57,34 @@ def test_leaders_are_taken_without_a_global_sort(spark, sample_tables):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_counts_read_no_columns_and_estimates_only_keys(spark, sample_tables):
+@pytest.fixture
+def scans(spark, sample_tables):
+    """What a query's scans show under a heading such as ``ReadSchema``."""
+
+    def listed(name, heading):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = final_plan(QUERIES[name](spark, sample_tables))
+        return " ".join(re.findall(rf"{heading}: (\[.*?\]|struct<.*>)", plan))
+
+    return listed
+
+
+def test_counts_read_no_columns_and_estimates_only_keys(scans):
     def columns_read(name):
-        plan = final_plan(QUERIES[name](spark, sample_tables))
-        schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
-        return set(re.findall(r"(\w+):", " ".join(schemas)))
+        return set(re.findall(r"(\w+):", scans(name, "ReadSchema")))
 
     assert columns_read("raw_row_counts") == set()
     assert {name for name in columns_read("approx_superseded_rows") if "_id" not in name} == {
         "lap",
         "stop",
     }
+
+
+@pytest.mark.parametrize("name", ["top_drivers", "season_trends", "result_corrections"])
+def test_point_totals_do_not_read_the_columns_after_the_points(scans, name):
+    assert "points" in scans(name, "ReadSchema") and "fastest" not in scans(name, "ReadSchema")
+
+
+def test_a_time_range_reaches_the_scan_of_the_log(scans):
+    pushed = scans("loader_throughput_per_minute", "PushedFilters")
+    assert "GreaterThanOrEqual(started_at" in pushed and "LessThanOrEqual(started_at" in pushed
