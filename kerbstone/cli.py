@@ -7,6 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.analytics import dashboard as analytics_dashboard
@@ -20,7 +21,7 @@ from kerbstone.monitoring.report import render, report_lines
 from kerbstone.monitoring.rollup import FAILED
 from kerbstone.plans.build import ChecksFailed, build_models, model_sizes
 from kerbstone.plans.sql_access import create_session_views, register_views
-from kerbstone.schema import EVENTS, LOAD_BATCHES, LOADER_STATUS, event_entities
+from kerbstone.schema import EVENTS, LOAD_BATCHES, LOAD_OUTCOMES, LOADER_STATUS, event_entities
 from kerbstone.session import build_session, local_session
 from kerbstone.sources.topics import KafkaTopics, TableTopics, Topics
 from kerbstone.sources.warehouse import Warehouse
@@ -28,6 +29,7 @@ from kerbstone.streaming import events, ingest, loader_logs, progress, results,
 from kerbstone.streaming.runner import wait_for
 
 _SHOWN_ROWS = 50
+_INCOMPLETE = "outcome != 'complete'"
 
 # Each live table's job, and the log that it follows if it does not follow the topics.
 _STREAMS = {
@@ -77,7 +79,7 @@ def load(spark: SparkSession, args: Namespace) -> bool:
     """Check, load, publish and consume, and confirm that everything arrived."""
     topics = _topics(spark, args)
     outcomes = pipeline.load_all(spark, args.source, args.warehouse, args.batch_size, topics)
-    return _show(outcomes, trouble="outcome != 'complete'")
+    return _show(outcomes, trouble=_INCOMPLETE)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -88,10 +90,11 @@ def build(spark: SparkSession, args: Namespace) -> None:
         register_views(warehouse, args.register)
 
 
-def rebuild(spark: SparkSession, args: Namespace) -> None:
+def rebuild(spark: SparkSession, args: Namespace) -> bool:
     """Load, build and test a new warehouse, and print its report."""
     pipeline.rebuild(spark, args.source, args.warehouse, args.batch_size)
     report(spark, args)
+    return _show(Warehouse(spark, args.warehouse).read(LOAD_OUTCOMES), trouble=_INCOMPLETE)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -154,10 +157,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.warehouse), args.output)
 
 
-def sql(spark: SparkSession, args: Namespace) -> None:
+def sql(spark: SparkSession, args: Namespace) -> bool:
     """Run a statement over the raw tables, logs and models, and show or save its result."""
     create_session_views(Warehouse.open(spark, args.warehouse))
-    _deliver(spark.sql(args.statement), args.output)
+    try:
+        rows = spark.sql(args.statement)
+    except AnalysisException as error:
+        print(f"kerbstone: {error.getMessage()}", file=sys.stderr)
+        return True
+    _deliver(rows, args.output)
+    return False
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

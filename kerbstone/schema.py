@@ -298,6 +298,14 @@ QUARANTINE = TableSpec(
     sort_by=("delivery_id", "file_name", "line_no"),
 )
 
+# How each delivery fared in the last whole load.
+LOAD_OUTCOMES = TableSpec(
+    "load_outcomes",
+    "delivery_id bigint, outcome string, failed_table string, dimension_rows bigint, "
+    "event_rows bigint, event_rows_expected bigint, rows_audited bigint",
+    sort_by=("delivery_id",),
+)
+
 TOPIC_MESSAGES = TableSpec(
     "topic_messages",
     "topic string, partition_no int, msg_offset bigint, broker_time timestamp, "

@@ -54,6 +54,8 @@ def test_trouble_is_shown_and_sets_the_exit_code(run, tmp_path):
     assert "unreadable_number" in run("quarantine", tmp_path / "in", tmp_path / "out", exits=1)
     assert "refused" in run("load", tmp_path / "in", tmp_path / "out", exits=1)
     run("rebuild", tmp_path / "in", tmp_path / "out", exits=1)
+    assert "refused" in run("rebuild", tmp_path / "in", tmp_path / "new", exits=1)
+    run("sql", "SELECT typo FROM dim_races", tmp_path / "new", exits=1)
     run("report", tmp_path / "typo", exits=1)
 
 
