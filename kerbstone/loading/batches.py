@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.loading.records import FILE, MALFORMED, MISSING_COLUMN
+from kerbstone.loading.records import MALFORMED, MISSING_COLUMN
 from kerbstone.operators.joins import lookup
 from kerbstone.schema import Entity
+from kerbstone.sources.deliveries import FILE
 
 DEFAULT_BATCH_SIZE = 1000
 
