@@ -10,10 +10,12 @@ LEADERS = 10
 
 
 def top_drivers(mart: DataFrame, count: int = LEADERS) -> DataFrame:
+    """The leaders of ``mart_driver_performance`` by points."""
     return _most_points(mart, "driver_id", "driver_name", count)
 
 
 def top_constructors(mart: DataFrame, count: int = LEADERS) -> DataFrame:
+    """The leaders of ``mart_constructor_performance`` by points."""
     return _most_points(mart, "constructor_id", "constructor_name", count)
 
 

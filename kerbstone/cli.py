@@ -3,15 +3,15 @@
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.analytics import dashboard as analytics_dashboard
-from kerbstone.catalog import QUERIES
+from kerbstone.catalog import QUERIES, Query
 from kerbstone.functions.times import utc_now
 from kerbstone.loading import pipeline
 from kerbstone.loading.batches import DEFAULT_BATCH_SIZE
@@ -31,6 +31,9 @@ from kerbstone.streaming.runner import wait_for
 _SHOWN_ROWS = 50
 _INCOMPLETE = "outcome != 'complete'"
 
+# How ``--set`` reads the types that do not read their own text.
+_READERS = {datetime: datetime.fromisoformat, timedelta: lambda text: timedelta(seconds=int(text))}
+
 # Each live table's job, and the log that it follows if it does not follow the topics.
 _STREAMS = {
     "current-results": (results.start_result_merge, None),
@@ -154,7 +157,8 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show or save its result."""
-    _deliver(QUERIES[args.name](spark, args.warehouse), args.output)
+    run = QUERIES[args.name]
+    _deliver(run(spark, args.warehouse, **_parameters(run, args.set)), args.output)
 
 
 def sql(spark: SparkSession, args: Namespace) -> bool:
@@ -169,6 +173,28 @@ def sql(spark: SparkSession, args: Namespace) -> bool:
     return False
 
 
+def _defaults(run: Query) -> dict[str, object]:
+    parameters = inspect.signature(run).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _parameters(run: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read each ``name=value`` as the type of that parameter's default."""
+    defaults, values = _defaults(run), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        try:
+            kind = type(defaults[name])
+            values[name] = _READERS.get(kind, kind)(text)
+        except (KeyError, ValueError):
+            raise ArgumentTypeError(f"cannot set {name}={text} in {_describe(run)}") from None
+    return values
+
+
+def _describe(run: Query) -> str:
+    settings = "".join(f" [{name}={value}]" for name, value in _defaults(run).items())
+    return f"{run.__name__}{settings}\n    {inspect.getdoc(run)}"
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -198,7 +224,7 @@ def _positive(text: str) -> int:
 _ARGUMENTS = {
     "source": {"help": "a folder of CSV files, or of numbered folders of them"},
     "warehouse": {"help": "the folder of tables"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query listed below"},
     "statement": {"help": "Spark SQL, such as 'SELECT * FROM mart_season_summary'"},
     "job": {"choices": list(_STREAMS)},
     "--table": {"choices": ["all", *(entity.name for entity in EVENTS)], "default": "all"},
@@ -219,6 +245,12 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the UTC time to use instead of now"},
     "--start": {"type": datetime.fromisoformat, "help": "the first minute of the charts, in UTC"},
     "--days": {"type": _positive, "default": retention.RETENTION_DAYS},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the query; times are in UTC and spans in seconds",
+    },
     "--output": {"help": "a new folder for the result as Parquet"},
 }
 
@@ -241,7 +273,7 @@ _COMMANDS = {
     compact: ("warehouse",),
     expire: ("warehouse", "--days", "--as-of"),
     superseded: ("warehouse",),
-    query: ("name", "warehouse", "--output"),
+    query: ("name", "warehouse", "--set", "--output"),
     sql: ("statement", "warehouse", "--output"),
 }
 
@@ -257,16 +289,23 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if run is query:
+            command.epilog = "\n".join(map(_describe, QUERIES.values()))
+            command.formatter_class = RawDescriptionHelpFormatter
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    """Run one command and return its exit code."""
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or (local_session() if args.local else build_session())
     try:
         return 1 if args.run(spark, args) else 0
+    except ArgumentTypeError as error:
+        parser.error(str(error))
     except (ChecksFailed, pipeline.NotCaughtUp, FileExistsError, FileNotFoundError) as error:
         print(f"kerbstone: {error}", file=sys.stderr)
         return 1

@@ -12,6 +12,7 @@ from kerbstone.sources.warehouse import Warehouse
 
 
 def merged_table(entity: Entity) -> TableSpec:
+    """Where an entity's rows are kept with one row per business key."""
     return TableSpec(f"merged/{entity.name}", sort_by=entity.key)
 
 

@@ -39,7 +39,7 @@ def refresh(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
 
     A correction can make a best lap slower, so sums cannot just be added to. Instead the races
     that have newly loaded laps are summarised again and upserted; the others are not shuffled.
-    While a consumer is writing laps, pass an ``until`` that lies before its running batch.
+    While laps are being consumed, pass an ``until`` before the load time of any not yet stored.
     """
     summary, laps = warehouse.table(LAP_SUMMARY), warehouse.table(LAP_TIMES.raw)
     covered = summary.position(_COVERED)

@@ -52,6 +52,7 @@ def outcomes_per_minute(rollup: DataFrame) -> DataFrame:
 
 
 def latest_batches(batches: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
+    """The batches that started last, newest first. Ties go to the lower batch id."""
     return top(batches, count, F.desc("started_at"), "batch_id").select(
         "place",
         "started_at",
@@ -66,4 +67,5 @@ def latest_batches(batches: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
 
 
 def latest_status(status: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
+    """The newest status rows of all loaders together. Ties are ordered by their text."""
     return top(status, count, F.desc("status_time"), "component", "status", "message", "details")

@@ -30,7 +30,7 @@ def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before costly row work, if their table has too few splits.
 
-    A stream has no splits to count, so it is judged by a plain ``scan`` of the table it follows.
+    A stream has no splits to count, so it comes with a plain ``scan`` of the table it follows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()

@@ -40,6 +40,7 @@ class Location:
     def has_folder(self, pattern: str) -> bool:
         return any(found.isDirectory() for found in self._matches(pattern))
 
+    @cached_property
     def size(self) -> int:
         """The bytes in this file, or in all the files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()

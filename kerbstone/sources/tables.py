@@ -81,6 +81,7 @@ class Table:
         return self.snapshot().marks.get(writer)
 
     def reached(self, mark: Mark) -> bool:
+        """Whether the writer has already committed this position or a later one."""
         position = self.position(mark.writer)
         return position is not None and position >= mark.position
 

@@ -122,4 +122,5 @@ def start_run_watch(
 
 
 def overdue_runs(warehouse: Warehouse) -> DataFrame:
+    """The runs that ``start_run_watch`` has found to be past their deadline so far."""
     return warehouse.read(WATCHED_RUNS).where("verdict IS NOT NULL")

@@ -115,7 +115,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def _decoded(entity: Entity, payload: tuple[Field, ...]) -> str:
-    """SQL that parses a message into ``body``, types it as ``event``, and judges the result."""
+    """SQL that parses a message into ``body``, types it as ``event``, and finds any fault."""
     fields = ENVELOPE + entity.fields
     schema = ", ".join(f"{field.name}: {_parsed_as(field)}" for field in fields)
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)

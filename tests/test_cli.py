@@ -63,3 +63,16 @@ def test_trouble_is_shown_and_sets_the_exit_code(run, tmp_path):
 def test_wrong_arguments_are_refused(wrong):
     with pytest.raises(SystemExit):
         main(["replay", "in", "out", *wrong])
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(run, awkward_tables):
+    assert run("query", "top_drivers", awkward_tables, "--set", "count=2").count("\n|") == 3
+    quiet = run("query", "batch_outcomes_per_minute", awkward_tables, "--set", "start=2100-01-01")
+    assert quiet.count("\n|") == 1
+    for wrong in ("count=many", "limit=2"):
+        with pytest.raises(SystemExit):
+            run("query", "top_drivers", awkward_tables, "--set", wrong)
+
+
+def test_an_empty_source_does_not_pass_the_check(run, tmp_path):
+    run("check", tmp_path, exits=1)
