@@ -1,10 +1,17 @@
-"""PageRank over defeats by teammates: beating a strong teammate counts for more."""
+"""PageRank over defeats by teammates: beating a strong teammate counts for more.
+
+In each iteration a driver hands most of their score to the teammates who beat them, in proportion
+to the defeats. The rest, or all of it if they are unbeaten, is shared evenly among everyone.
+
+That even share is the same for all drivers, so it is kept in one extra node whose links are the sum
+of everyone's. An iteration is then one join and one sum, and needs no total to be collected.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.analytics.teammates import LINEUP, placed_entries, with_rivals
-from kerbstone.operators.frames import union_all
+from kerbstone.operators.frames import literal_rows
 from kerbstone.operators.joins import broadcast_if_few, lookup
 from kerbstone.sources.scratch import Scratch, settle
 
@@ -14,6 +21,12 @@ DAMPING = 0.85
 # Up to this size, a line-up's duels are listed one by one.
 SMALL_LINEUP = 16
 
+# The node that holds the even share. Real ids are never negative.
+_EVERYONE = -1
+
+# The iterations between two checkpoints share one shuffle of the links.
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def dominance_rank(
     results: DataFrame,
@@ -23,56 +36,67 @@ def dominance_rank(
 ) -> DataFrame:
     """Score every placed driver; the scores sum to 1.
 
-    In each iteration a driver hands their score to the teammates who beat them, in proportion to
-    the defeats, or to everyone if they are unbeaten. The duels of small line-ups are added up into
-    one link per two drivers. Larger line-ups get the same sums from running totals over their
-    finishing places, without forming pairs.
+    The duels of small line-ups are added up into one link per two drivers. Larger line-ups get the
+    same sums from running totals over their finishing places, without forming pairs.
     """
-    with Scratch(results.sparkSession) as scratch:
+    spark = results.sparkSession
+    with Scratch(spark) as scratch:
         entries = scratch.save(with_rivals(placed_entries(results, LINEUP).drop("points"), LINEUP))
         drivers = scratch.save(
-            entries.groupBy("driver_id").agg(
-                F.sum("behind").alias("duels_won"),
-                F.sum("ahead").alias("duels_lost"),
-                F.max("size").alias("largest_lineup"),
-            )
+            entries.groupBy("driver_id")
+            .agg(F.sum("behind").alias("duels_won"), F.sum("ahead").alias("duels_lost"))
+            .withColumn("per_defeat", F.try_divide(F.lit(damping), "duels_lost"))
+        )
+        count = max(drivers.count(), 1)
+        entries = lookup(entries, drivers.select("driver_id", "per_defeat"), ["driver_id"])
+        crowds = entries.where(f"size > {small_lineup}")
+        crowds = None if crowds.isEmpty() else scratch.save(crowds)
+        to_everyone = drivers.selectExpr(
+            "driver_id",
+            f"{_EVERYONE}L AS winner",
+            f"if(duels_lost = 0, 1, 1 - {damping}d) / {count} AS weight",
         )
-        count, largest = drivers.agg(F.count("*"), F.max("largest_lineup")).first()
-        links = scratch.save(_links(entries.where(F.col("size") <= small_lineup)))
-        crowds = entries.where(F.col("size") > small_lineup)
-        scores = drivers.select("driver_id", "duels_lost", F.lit(1 / max(count, 1)).alias("score"))
-        for _ in range(iterations if count else 0):
-            unbeaten = scores.selectExpr("sum(if(duels_lost = 0, score, 0))").scalar()
-            flat = ((1 - damping + damping * unbeaten) / count).alias("score")
-            stakes = scores.where("duels_lost > 0").selectExpr(
-                "driver_id", f"{damping}d * score / duels_lost AS stake"
-            )
-            stakes = broadcast_if_few(stakes, count)
-            received = [drivers.select("driver_id", "duels_lost", flat), _along(links, stakes)]
-            if largest > small_lineup:
-                received.append(_up_the_order(crowds, stakes))
-            scores = settle(
-                union_all(received)
-                .groupBy("driver_id")
-                .agg(F.expr("max(duels_lost) AS duels_lost"), F.expr("sum(score) AS score"))
-            )
-        ranked = scores.drop("duels_lost").join(drivers, "driver_id")
-        return settle(ranked.select("driver_id", "score", "duels_won", "duels_lost"))
-
-
-def _links(entries: DataFrame) -> DataFrame:
+        links = scratch.save(_duels(entries.where(f"size <= {small_lineup}")).union(to_everyone))
+        of_everyone = _passed_on(drivers.selectExpr("driver_id", "1d AS score"), links, crowds)
+        of_everyone = of_everyone.selectExpr(f"{_EVERYONE}L", "*").toDF(*links.columns)
+        links = links.union(scratch.save(of_everyone))
+
+        start = {"driver_id": _EVERYONE, "score": 1 / count}
+        scores = literal_rows(spark, [start], "driver_id bigint, score double")
+        for remaining in reversed(range(iterations)):
+            if crowds is not None:
+                # Crowds read the scores twice, so a chain of steps would double its plan at each.
+                scores = settle(_passed_on(broadcast_if_few(scores, count), links, crowds))
+            elif remaining % _ITERATIONS_PER_CHECKPOINT:
+                scores = _passed_on(scores, links)
+            else:
+                scores = settle(_passed_on(scores, links))
+
+        even_share = scores.where(f"driver_id = {_EVERYONE}").select("score").scalar()
+        score = (F.zeroifnull("score") + even_share).alias("score")
+        ranked = drivers.join(scores, "driver_id", "left")
+        return settle(ranked.select("driver_id", score, "duels_won", "duels_lost"))
+
+
+def _duels(entries: DataFrame) -> DataFrame:
+    """The part of a driver's score (``weight``) that goes to each ``winner`` against them."""
     winners = entries.selectExpr(*LINEUP, "driver_id AS winner", "position_order AS winning_place")
     duels = entries.join(winners, list(LINEUP)).where("winning_place < position_order")
-    return duels.groupBy("driver_id", "winner").agg(F.count("*").alias("defeats"))
+    return duels.groupBy("driver_id", "winner").agg(F.sum("per_defeat").alias("weight"))
 
 
-def _along(links: DataFrame, stakes: DataFrame) -> DataFrame:
-    return lookup(links, stakes, ["driver_id"]).selectExpr(
-        "winner AS driver_id", "NULL AS duels_lost", "stake * defeats AS score"
+def _passed_on(scores: DataFrame, links: DataFrame, crowds: DataFrame | None = None) -> DataFrame:
+    """What each node receives in one iteration. One that receives nothing may have no row."""
+    received = lookup(links, scores, ["driver_id"]).selectExpr(
+        "winner AS driver_id", "weight * score AS score"
     )
+    if crowds is not None:
+        received = received.union(_up_the_order(crowds, scores))
+    return received.groupBy("driver_id").agg(F.expr("sum(score) AS score"))
 
 
-def _up_the_order(entries: DataFrame, stakes: DataFrame) -> DataFrame:
+def _up_the_order(entries: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each entry receives from all those that finished behind it in its line-up."""
     place = [*LINEUP, "position_order"]
     beaten = (
         Window.partitionBy(*LINEUP)
@@ -80,9 +104,9 @@ def _up_the_order(entries: DataFrame, stakes: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     winnings = (
-        lookup(entries, stakes, ["driver_id"], "left")
+        lookup(entries, scores, ["driver_id"], "left")
         .groupBy(*place)
-        .agg(F.sum("stake").alias("stake"))
+        .agg(F.expr("sum(score * per_defeat) AS stake"))
         .select(*place, F.sum("stake").over(beaten).alias("score"))
     )
-    return lookup(entries, winnings, place).selectExpr("driver_id", "NULL AS duels_lost", "score")
+    return lookup(entries, winnings, place).select("driver_id", "score")
