@@ -29,7 +29,7 @@ def current_rows(versions: DataFrame, entity: Entity, within: Sequence[str] = ()
     """Keep the last loaded version of each business key, separately for each ``within`` value.
 
     Versions loaded at the same instant are decided by their content, so the outcome never
-    depends on row order or partitioning.
+    depends on row order or partitioning. The versions may have been through ``cut_after``.
     """
     last = next(name for name in reversed(entity.columns) if name in versions.columns)
     content = [name for name in entity.columns_through(last) if name not in entity.key]

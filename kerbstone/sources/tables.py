@@ -103,7 +103,9 @@ class Table:
         partitioning, leading = self.spec.partitioning, keys[0]
         spans = rows.groupBy(partitioning.value()).agg(F.min(leading), F.max(leading))
         touched = spans.take(_MAX_LISTED_PARTITIONS)
-        if 0 < len(touched) < _MAX_LISTED_PARTITIONS:
+        if not touched:
+            return self.read().limit(0)
+        if len(touched) < _MAX_LISTED_PARTITIONS:
             folders, lows, highs = zip(*touched)
             stored = self.read(F.col(partitioning.name).isin(*folders))
             stored = stored.where(F.col(leading).between(min(lows), max(highs)))

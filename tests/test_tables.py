@@ -111,7 +111,8 @@ def test_matching_reads_only_the_touched_partitions(warehouse, notes):
     found = table.matching(notes((2, "?"), (990, "?")), ["race_id"])
     assert rows_of(found) == [(2, "b"), (990, "d")]
     assert "IN (0,9)" in final_plan(found).replace("(9,0)", "(0,9)")
-    assert table.matching(notes(), ["race_id"]).isEmpty()
+    nothing = table.matching(notes(), ["race_id"])
+    assert nothing.isEmpty() and not nothing.inputFiles()
 
 
 def test_following_a_table_skips_its_rewrites(warehouse, notes):
