@@ -35,7 +35,7 @@ _WORD_START = r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))"
 # The lookaheads are how a DER sequence or the OpenSSH magic begins in each encoding.
 _BASE64_START = re.compile(rf"{_WORD_START}(?=M[A-I]|b3BlbnNzaC1r)[\w+/-]{{24}}", re.ASCII)
 _BASE64_LINE = re.compile(rf"(?:{_WRAP})?((?:[\w+/]|-(?!----))+)", re.ASCII)
-_HEX_START = re.compile(rf"(?:{_WORD_START}|(?<=0x))30(?::?[0-9A-Fa-f]{{2}}){{11}}")
+_HEX_START = re.compile(rf"(?:{_WORD_START}|(?<=0x))(?=30|6[Ff]:?70)(?::?[0-9A-Fa-f]{{2}}){{12}}")
 _HEX_LINE = re.compile(rf":?(?:{_WRAP})?((?:[0-9A-Fa-f]{{2}})+)")
 _PADDING = re.compile("={0,2}")
 _DOTTED = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{43,}))", re.ASCII)
