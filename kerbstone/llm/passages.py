@@ -1,4 +1,4 @@
-"""Removes repeated passages by hashing the paragraphs, lines or sentences that they consist of.
+"""Removes repeated passages by hashing the paragraphs, lines or clauses that they consist of.
 
 Every unit is normalised and hashed, and the digests are grouped over the whole corpus. The first
 occurrence of each is found by aggregation and joined back, so a passage that a third of the
@@ -24,7 +24,7 @@ from kerbstone.sources.scratch import Scratch
 UNIT_ENDS = {
     "paragraph": re.compile(r"\n[^\S\n]*\n\s*"),
     "line": re.compile(r"\n\s*"),
-    "sentence": re.compile(r"[\n.!?。！？](?:(?<![.!?])|\s)\s*"),
+    "clause": re.compile(r"[\n.,;:!?。，！？](?:(?<![.,;:!?])|\s)\s*"),
 }
 
 _CUT_TYPE = "struct<text string, spans array<struct<start long, end long>>>"
@@ -33,16 +33,16 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 def remove_repeated_passages(
     docs: DataFrame,
-    unit: str = "sentence",
-    min_words: int = 20,
+    unit: str = "clause",
+    min_words: int = 30,
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Keep the earliest occurrence of every unit, and cut the later ones out of their texts.
 
-    Units are equal if they differ only in case and spacing. A ``sentence`` is a line that is cut
-    further at full stops, which also finds a passage pasted into the middle of a line. Later
+    Units are equal if they differ only in case and spacing. A ``clause`` is a line that is cut
+    further at punctuation, which also finds a passage pasted into the middle of a line. Later
     occurrences go only in runs of at least ``min_words`` words, so that stock phrases stay; with 1
     every repeat goes. Earliest means the lowest ``rank_col``, then id, both with nulls last, and
     then the first in the text. Remaining ties go to the lower hash of the whole text.
