@@ -15,11 +15,17 @@ _JSON_TYPES = (
 def sole_object(text: str, schema: str) -> str:
     """The text as a struct or map; null unless it is exactly one well-formed JSON object.
 
-    The parser stops after the first value and ignores the rest. Putting the text in an array
-    ahead of a closing null makes it read to the end, so trailing junk is noticed.
+    The parser stops after the first value and ignores the rest. So the text is put in an array
+    ahead of a seal with its own hash, which the text cannot supply. Only a parser that has read to
+    the end finds the seal, so trailing junk is noticed.
     """
-    pair = f"from_json('[' || {text} || ',null]', 'array<{schema}>', {_STRICT})"
-    return let("if(size(pair) = 2 AND pair[1] IS NULL, pair[0], NULL)", pair=pair)
+    sealed = schema.replace("struct<", "struct<_seal: string, ", 1)
+    document = f"""concat('[', {text}, ',{{"_seal":"', seal, '"}}]')"""
+    return let(
+        "if(size(pair) = 2 AND string(pair[1]['_seal']) = seal, pair[0], NULL)",
+        seal=f"string(xxhash64({text}))",
+        pair=f"from_json({document}, 'array<{sealed}>', {_STRICT})",
+    )
 
 
 def json_type(variant: str) -> str:

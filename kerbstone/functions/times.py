@@ -34,6 +34,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+def task_clock() -> Column:
+    """The time at which a task handles the row. ``current_timestamp`` is one value per query."""
+    return F.expr("timestamp_millis(bigint(java_method('java.lang.System', 'currentTimeMillis')))")
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     """Add elapsed time. Unlike an interval of days, this ignores daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + span // _MICROSECOND)

@@ -58,6 +58,13 @@ class Partitioning:
     name: str
     value: Callable[[], Column]
 
+    def in_place(self) -> Column:
+        """A condition that always holds: a row lies in the folder that its columns name.
+
+        Given it, Spark turns a filter such as ``race_id = 7`` into a filter on the folders.
+        """
+        return F.col(self.name).eqNullSafe(self.value())
+
 
 BY_RACE_BUCKET = Partitioning("race_bucket", lambda: F.expr("race_id div 100"))
 BY_YEAR = Partitioning("race_year", lambda: F.col("year"))
@@ -113,6 +120,10 @@ class Entity:
         """The columns outside the business key, in table order."""
         return [name for name in self.columns if name not in self.key]
 
+    def partition_value(self) -> Column:
+        """The partition of the raw table that a row lies in; 0 if the table is not split."""
+        return (self.partitioning.value() if self.partitioning else F.lit(0)).cast("bigint")
+
     def columns_through(self, last: str | None) -> list[str]:
         """The columns in table order, up to and including ``last`` if it is given."""
         return self.columns[: self.columns.index(last) + 1] if last else self.columns
@@ -306,10 +317,14 @@ LOAD_OUTCOMES = TableSpec(
     sort_by=("delivery_id",),
 )
 
+# The folder of each event topic. All other topics share folder 0.
+TOPIC_NUMBERS = {entity.topic: number for number, entity in enumerate(EVENTS, start=1)}
+
 TOPIC_MESSAGES = TableSpec(
     "topic_messages",
     "topic string, partition_no int, msg_offset bigint, broker_time timestamp, "
     "msg_key string, msg_value string",
+    Partitioning("topic_no", lambda: F.array_position(F.lit(list(TOPIC_NUMBERS)), F.col("topic"))),
 )
 
 # delivery_id and batch_number are null in logs that other loaders wrote.

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +20,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -32,18 +33,25 @@ class Location:
         """The full URI, which means the same from any working directory."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
-    def find(self, pattern: str) -> list["Location"]:
-        """What lies in this folder and matches a glob pattern, in order of name."""
-        paths = (found.getPath().toString() for found in self._matches(pattern))
-        return [Location(self.spark, path) for path in paths]
+    def names(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it and in order."""
+        if not (matches := self._matches(pattern)):
+            return []
+        # One string crosses from the JVM much faster than thousands of objects.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(matches)
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path[len(self._prefix) :] for path in joined.split("\0")]
 
-    def has_folder(self, pattern: str) -> bool:
-        return any(found.isDirectory() for found in self._matches(pattern))
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        return [found.getPath().getName() for found in self._matches("*") if found.isDirectory()]
 
     @cached_property
-    def size(self) -> int:
-        """The bytes in this file, or in all the files below this folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+    def _prefix(self) -> str:
+        return self.qualified().rstrip("/") + "/"
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest matching name, without fetching the others from the JVM."""
@@ -60,6 +68,19 @@ class Location:
         finally:
             stream.close()
 
+    def move_once(self, target: "Location") -> None:
+        """Move this folder to ``target``, unless it is there or another job gets it there first."""
+        if target.exists():
+            return
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        try:
+            self.file_system.rename(self.hadoop_path, target.hadoop_path)
+        except Py4JJavaError:
+            if not target.exists():
+                raise
+        if not target.exists():
+            raise FileNotFoundError(f"{self.path} could not be moved to {target.path}")
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 from typing import Self
 from uuid import uuid4
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 _ONE_MACHINE = ("local", "local-cluster")
 
 
@@ -28,6 +31,13 @@ def new_work_folder(spark: SparkSession) -> Location:
     return shared_folder(spark) / f"kerbstone-{uuid4().hex}"
 
 
+def named_or_new_folder(spark: SparkSession, path: str, contents: str) -> Location:
+    """The folder that the caller named, or else a new work folder, whose name is logged."""
+    folder = Location(spark, path) if path else new_work_folder(spark)
+    log.info("writing %s to %s", contents, folder.path)
+    return folder
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, with a reliable checkpoint."""
     context = rows.sparkSession.sparkContext

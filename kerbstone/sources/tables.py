@@ -7,9 +7,10 @@ overwritten or deleted. A table is meant to have one writer at a time, beside on
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,6 +27,9 @@ from kerbstone.sources.files import Location
 _MAX_LISTED_PARTITIONS = 1000
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# Opens a stream for the job whose checkpoint folder it is given.
+Feed = Callable[[Location], DataFrame]
+
 
 class Mark(NamedTuple):
     """How far a writer has come in its input. It is committed together with the rows."""
@@ -36,7 +40,11 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table's own folders (``parts``) and the Parquet paths it reads in place (``links``)."""
+    """A table's own folders (``parts``) and the Parquet paths it reads in place (``links``).
+
+    A part is named ``part=<version>-<kind>-<id>``, so names sort by age. Once some of its
+    partitions have been rewritten, the others are listed one by one as ``<part>/<partition>``.
+    """
 
     version: int
     columns: str | None
@@ -51,8 +59,9 @@ class Table:
     def __init__(self, folder: Location, spec: TableSpec, initial: Callable[[], list[str]] = list):
         self.spark = folder.spark
         self.spec = spec
-        self._data = folder / "data"
-        self._snapshots = folder / "snapshots"
+        self.data = folder / "data"
+        self.history = folder / "snapshots"
+        self._staging = folder / "staged"
         self._initial = initial
         self._last_seen: Snapshot | None = None
 
@@ -61,21 +70,15 @@ class Table:
         seen = self._last_seen
         if seen and not self._pointer(seen.version + 1).exists():
             return seen
-        newest = self._snapshots.last_name("*.json")
+        newest = self.history.last_name("*.json")
         if not newest:
             return Snapshot(0, self.spec.columns, links=self._initial())
-        self._last_seen = Snapshot(**json.loads((self._snapshots / newest).read_text()))
-        return self._last_seen
+        return self._adopt(_load(self.history / newest))
 
     def exists(self) -> bool:
         snapshot = self.snapshot()
         return bool(snapshot.version or snapshot.links)
 
-    def has_appends(self) -> bool:
-        """Whether the table holds any rows that its last rewrite did not produce."""
-        snapshot = self.snapshot()
-        return bool(snapshot.links) or any("-append-" in part for part in snapshot.parts)
-
     def position(self, writer: str) -> int | None:
         """The position of the writer's last committed mark."""
         return self.snapshot().marks.get(writer)
@@ -87,12 +90,45 @@ class Table:
 
     def paths(self) -> list[str]:
         """Where the files of the current snapshot are."""
-        snapshot, data = self.snapshot(), self._data.qualified()
+        snapshot, data = self.snapshot(), self.data.qualified()
         return [*snapshot.links, *(f"{data}/{part}" for part in snapshot.parts)]
 
-    def read(self, folders: Column | None = None) -> DataFrame:
-        """The current rows. ``folders`` is a condition on the partition column."""
-        return self._read(self.snapshot(), folders)
+    def partitions(self, except_kind: str | None = None) -> set[int] | None:
+        """The partitions that hold rows, apart from those written by a rewrite of some kind.
+
+        A table without partitioning is partition 0. None means that linked files may hold any.
+        """
+        snapshot = self.snapshot()
+        if snapshot.links:
+            return None
+        parts = (part for part in snapshot.parts if _kind(part) != except_kind)
+        return {value for part in parts for value in self._folders_of(part)}
+
+    def read(self, folders: Column | None = None, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows now, or in a snapshot. ``folders`` is a condition on the partition column."""
+        snapshot = snapshot or self.snapshot()
+        if snapshot.columns is None:
+            raise FileNotFoundError(f"the table {self.spec.name} has not been built yet")
+        columns, parts, key = snapshot.columns, snapshot.parts, self.spec.upsert_key
+        # The oldest part of an upsert table is the large one. Kept apart, it need not be shuffled.
+        scans = (parts[:1], parts[1:]) if key else (parts,)
+        pieces = [
+            *self._read_links(snapshot.links, columns),
+            *(self._read_parts(self.data, some, columns) for some in scans if some),
+        ]
+        if not pieces:
+            return literal_rows(self.spark, [], columns)
+        oldest, *newer = pieces if folders is None else (piece.where(folders) for piece in pieces)
+        if key and newer:
+            rows = upserted(oldest, union_all(newer), key, "part")
+        else:
+            rows = union_all([oldest, *newer])
+        return rows.selectExpr(*_as_declared(columns))
+
+    def added_since(self, version: int, snapshot: Snapshot) -> DataFrame:
+        """All rows of a snapshot that came after a version, and any rewritten along with them."""
+        newer = [part for part in snapshot.parts if part >= f"part={version + 1:012d}"]
+        return self.read(snapshot=replace(snapshot, parts=newer, links=[]))
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share ``keys`` with some given row.
@@ -113,44 +149,66 @@ class Table:
             stored = self.read()
         return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
-    def follow(self, batch_bytes: int | None = None) -> DataFrame:
-        """Stream the table's initial content and every append, but no rewritten copy of them.
+    def follow(self, batch_bytes: int | None = None, partitions: Collection[int] = ()) -> Feed:
+        """Stream the rows that the table holds when a job first starts, then each committed append.
 
-        A backlog comes in batches of about ``batch_bytes``, by default a few tasks' worth per core.
-        An append that was written but never committed is streamed too: at least once.
+        Later rewrites are not streamed again. A backlog comes in batches of about ``batch_bytes``,
+        by default a few tasks' worth per core. Folders outside given ``partitions`` stay unopened.
         """
         limit = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        patterns = [(self._data / "part=*-append-*").path]
-        for path in self._initial():
-            # The file source takes a folder or a pattern, and this may be a single file.
-            folder, _, name = path.rpartition("/")
-            patterns.append(f"{folder}/{{{name}}}")
-        reader = self.spark.readStream.schema(self.spec.columns).option("maxBytesPerTrigger", limit)
-        return union_all(reader.parquet(path, recursiveFileLookup=True) for path in patterns)
+        options = {"maxBytesPerTrigger": limit, "recursiveFileLookup": True}
+
+        def open_stream(checkpoint: Location) -> DataFrame:
+            bookmark = checkpoint / "first_snapshot.json"
+            if not bookmark.exists():
+                _store(self.snapshot(), bookmark)
+            reader = self.spark.readStream.schema(self.spec.columns).options(**options)
+            return union_all(map(reader.parquet, self._patterns(_load(bookmark), partitions)))
+
+        return open_stream
+
+    def append(self, rows: DataFrame, *marks: Mark, gather: bool = True) -> bool:
+        """Add rows, unless all the marks were reached before. Returns whether they were added.
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
-        """Add rows, unless the mark was reached before. Returns whether they were added."""
-        if mark and self.reached(mark):
+        Without ``gather`` the rows are not shuffled, which suits those of only a few partitions.
+        """
+        if marks and all(map(self.reached, marks)):
             return False
-        part = self._write(rows, self.snapshot().version + 1, "append")
-        latest = self.snapshot()
-        self._commit(latest, mark, columns=self._columns_for(rows), parts=[*latest.parts, part])
+        self._append(rows, marks, gather)
         return True
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
+    def append_with_receipts(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Add rows, and read back their ``receipt`` column, which is not part of the table."""
+        part = self._append(rows, (), gather, "receipt")
+        reader = self.spark.read.schema(StructType([rows.schema["receipt"]]))
+        return reader.parquet((self.data / part).path, recursiveFileLookup=True)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        return self._supersede(self.snapshot(), rows, mark)
+        return self._supersede(self.snapshot(), [], rows, "snapshot", ())
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame] | None = None,
+        partitions: Collection[int] | None = None,
+        kind: str = "snapshot",
+        marks: Sequence[Mark] = (),
     ) -> tuple[DataFrame, DataFrame]:
-        """Replace the current rows by ``change(rows)``, keeping whatever is appended meanwhile.
+        """Replace the rows of some partitions, by default all, by ``change(rows)``.
 
-        Returns the old rows and the new ones. Without a change, this merges small appends.
+        Other partitions keep their files, and whatever is appended meanwhile is kept too. Linked
+        files can only be replaced all together. Returns the whole table before and after. Without
+        a change, this merges small appends.
         """
         start = self.snapshot()
-        before = self._read(start)
-        return before, self._supersede(start, change(before) if change else before)
+        before = self.read(snapshot=start)
+        if partitions is not None and not partitions:
+            return before, before
+        rows, spared = before, []
+        if partitions is not None and not start.links:
+            chosen, spared = self._divide(start.parts, partitions)
+            rows = self.read(snapshot=replace(start, parts=chosen))
+        return before, self._supersede(start, spared, change(rows) if change else rows, kind, marks)
 
     def project(self, source: "Table", columns: Sequence[str]) -> DataFrame:
         """Make some columns of another table's current files this table's content, copying none."""
@@ -158,80 +216,136 @@ class Table:
         self._commit(self.snapshot(), columns=schema, parts=[], links=source.paths())
         return self.read()
 
-    def advance(self, mark: Mark) -> None:
-        """Commit a mark without any rows."""
-        self._commit(self.snapshot(), mark)
+    def advance(self, *marks: Mark) -> None:
+        """Commit a snapshot with no new rows."""
+        self._commit(self.snapshot(), marks)
 
-    def _supersede(self, start: Snapshot, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        columns = self._columns_for(rows)
-        part = self._write(rows, start.version, "snapshot")
+    def _append(self, rows: DataFrame, marks: Sequence[Mark], gather: bool, *extra: str) -> str:
+        """An append waits where no stream looks, and is moved into place once it is committed."""
+        name = uuid4().hex
+        self._write(rows, self._staging / name, gather, extra)
         latest = self.snapshot()
-        appended = [name for name in latest.parts if name not in start.parts]
-        if any("-snapshot-" in name for name in appended):
+        part = f"part={latest.version + 1:012d}-append-{name}"
+        self._commit(latest, marks, columns=self._columns_for(rows), parts=[*latest.parts, part])
+        return part
+
+    def _supersede(
+        self, start: Snapshot, spared: list[str], rows: DataFrame, kind: str, marks: Sequence[Mark]
+    ) -> DataFrame:
+        part = f"part={start.version:012d}-{kind}-{uuid4().hex}"
+        self._write(rows, self.data / part)
+        latest = self.snapshot()
+        appended = sorted(set(latest.parts).difference(start.parts))
+        if any(_kind(name) != "append" for name in appended):
             raise RuntimeError(f"{self.spec.name} was rewritten by another job in the meantime")
-        committed = self._commit(latest, mark, columns=columns, parts=[part, *appended], links=[])
-        return self._read(replace(committed, parts=[part]))
+        parts = [*spared, part, *appended]
+        done = self._commit(latest, marks, columns=self._columns_for(rows), parts=parts, links=[])
+        return self.read(snapshot=replace(done, parts=[*spared, part]))
+
+    def _divide(self, parts: Sequence[str], values: Collection[int]) -> tuple[list[str], list[str]]:
+        """The folders of some partitions, and the folders that hold the rest."""
+        chosen, spared = [], []
+        for part in parts:
+            folders = self._folders_of(part)
+            inside = [folder for value, folder in folders.items() if value in values]
+            outside = [folder for value, folder in folders.items() if value not in values]
+            chosen += inside
+            spared += [part] if outside and not inside else outside
+        return chosen, spared
+
+    def _folders_of(self, part: str) -> dict[int, str]:
+        if not (partitioning := self.spec.partitioning):
+            return {0: part}
+        folders = [part] if "/" in part else self.data.names(f"{part}/{partitioning.name}=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+    def _patterns(self, start: Snapshot, partitions: Collection[int]) -> Iterator[str]:
+        """Globs that match a snapshot's files and those of all later appends."""
+        digits = f"{start.version:012d}"
+        later = (f"{digits[:n]}[{int(d) + 1}-9]" for n, d in enumerate(digits) if d != "9")
+        whole = [*(f"part={v}*-append-*" for v in later), *(p for p in start.parts if "/" not in p)]
+        endings = tuple(f"/{self.spec.partitioning.name}={value}" for value in partitions) or ("",)
+        folders = [f"{{{','.join(whole)}}}{ending}" for ending in endings]
+        folders += [part for part in start.parts if "/" in part and part.endswith(endings)]
+        yield (self.data / f"{{{','.join(folders)}}}").path
+        for path in start.links:
+            # The file source takes a folder or a pattern, and this may be a single file.
+            folder, _, name = path.rpartition("/")
+            yield f"{folder}/{{{name}}}"
 
     def _columns_for(self, rows: DataFrame) -> str:
         return self.spec.columns or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        """Write a new part. Part names sort by age, which is what decides an upsert."""
-        part = f"part={version:012d}-{kind}-{uuid4().hex}"
+    def _write(
+        self, rows: DataFrame, target: Location, gather: bool = True, extra: Sequence[str] = ()
+    ) -> None:
         if self.spec.columns:
             left_out = frozenset(self.spec.optional).difference(rows.columns)
-            rows = rows.selectExpr(*_as_declared(self.spec.columns, left_out))
+            rows = rows.selectExpr(*_as_declared(self.spec.columns, left_out), *extra)
         folders = []
         if partitioning := self.spec.partitioning:
-            # Rebalancing gathers small partitions into few files and splits oversized ones.
             folders = [partitioning.name]
-            rows = rows.withColumn(*folders, partitioning.value()).hint("rebalance", *folders)
-        if order := [*folders, *(self.spec.sort_by or self.spec.upsert_key)]:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*folders).parquet((self._data / part).path)
-        return part
+            rows = rows.withColumn(*folders, partitioning.value())
+            # Rebalancing gathers small partitions into few files and splits oversized ones.
+            rows = rows.hint("rebalance", *folders) if gather else rows
+        if order := self.spec.sort_by or self.spec.upsert_key:
+            rows = rows.sortWithinPartitions(*folders, *order)
+        rows.write.partitionBy(*folders).parquet(target.path)
 
     def _pointer(self, version: int) -> Location:
-        return self._snapshots / f"{version:012d}.json"
-
-    def _commit(self, latest: Snapshot, mark: Mark | None = None, **changes) -> Snapshot:
-        marks = {**latest.marks, mark.writer: mark.position} if mark else latest.marks
-        snapshot = replace(latest, version=latest.version + 1, marks=marks, **changes)
-        self._pointer(snapshot.version).publish_text(json.dumps(asdict(snapshot)))
+        return self.history / f"{version:012d}.json"
+
+    def _commit(self, latest: Snapshot, marks: Sequence[Mark] = (), **changes) -> Snapshot:
+        positions = {**latest.marks, **dict(marks)}
+        snapshot = replace(latest, version=latest.version + 1, marks=positions, **changes)
+        _store(snapshot, self._pointer(snapshot.version))
+        return self._adopt(snapshot)
+
+    def _adopt(self, snapshot: Snapshot) -> Snapshot:
+        """Move the newest append into place. Any job does so, as its writer may have died first."""
+        for part in snapshot.parts[-1:]:
+            if _kind(part) == "append":
+                (self._staging / part.rpartition("-")[2]).move_once(self.data / part)
         self._last_seen = snapshot
         return snapshot
 
-    def _read(self, snapshot: Snapshot, folders: Column | None = None) -> DataFrame:
-        if snapshot.columns is None:
-            raise FileNotFoundError(f"the table {self.spec.name} has not been built yet")
-        columns, parts, key = snapshot.columns, snapshot.parts, self.spec.upsert_key
-        # The oldest part of an upsert table is the large one. Kept apart, it need not be shuffled.
-        scans = (parts[:1], parts[1:]) if key else (parts,)
-        pieces = [self._read_link(path, n, columns) for n, path in enumerate(snapshot.links)]
-        pieces += [self._read_parts(some, columns) for some in scans if some]
-        if not pieces:
-            return literal_rows(self.spark, [], columns)
-        oldest, *newer = pieces if folders is None else (piece.where(folders) for piece in pieces)
-        if key and newer:
-            rows = upserted(oldest, union_all(newer), key, "part")
-        else:
-            rows = union_all([oldest, *newer])
-        return rows.selectExpr(*_as_declared(columns))
-
-    def _read_parts(self, parts: Sequence[str], columns: str) -> DataFrame:
+    def _read_parts(self, data: Location, parts: Sequence[str], columns: str) -> DataFrame:
         """The rows with the names of their folders: ``part`` and any partition column."""
         columns += ", part string"
         if partitioning := self.spec.partitioning:
             columns += f", {partitioning.name} bigint"
-        reader = self.spark.read.schema(columns).option("basePath", self._data.path)
-        return reader.parquet(*((self._data / part).path for part in parts))
+        reader = self.spark.read.schema(columns).option("basePath", data.path)
+        return reader.parquet(*((data / part).path for part in parts))
+
+    def _read_links(self, links: Sequence[str], columns: str) -> Iterator[DataFrame]:
+        """Linked rows in the shape of ``_read_parts``. Another table's parts make one scan."""
+        numbered = enumerate(links)
+        for table, group in groupby(numbered, lambda link: link[1].rpartition("/data/part=")[0]):
+            if table and not self.spec.upsert_key:
+                parts = [path.removeprefix(f"{table}/data/") for _, path in group]
+                yield self._read_parts(Location(self.spark, table) / "data", parts, columns)
+            else:
+                yield from (self._read_link(path, number, columns) for number, path in group)
 
     def _read_link(self, path: str, number: int, columns: str) -> DataFrame:
-        """Linked rows in the shape of ``_read_parts``, under a name that sorts before any part."""
+        """One path, under a name that sorts before any part."""
         derived = [F.expr(f"'-{number:012d}' AS part")]
         if partitioning := self.spec.partitioning:
             derived.append(partitioning.value().alias(partitioning.name))
-        return self.spark.read.schema(columns).parquet(path).select("*", *derived)
+        rows = self.spark.read.schema(columns).parquet(path).selectExpr(*_as_declared(columns))
+        return rows.select("*", *derived)
+
+
+def _kind(part: str) -> str:
+    return part.split("-")[1]
+
+
+def _load(file: Location) -> Snapshot:
+    return Snapshot(**json.loads(file.read_text()))
+
+
+def _store(snapshot: Snapshot, file: Location) -> None:
+    file.publish_text(json.dumps(asdict(snapshot)))
 
 
 @cache

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.versions import current_rows, cut_after
-from kerbstone.schema import Entity, TableSpec
+from kerbstone.schema import BY_RACE_BUCKET, Entity, TableSpec
 from kerbstone.sources.files import Location
 from kerbstone.sources.scratch import new_work_folder
 from kerbstone.sources.tables import Table
@@ -57,25 +57,29 @@ class Warehouse:
 
     def raw(self, entity: Entity, through: str | None = None) -> DataFrame:
         """Every stored version of an entity's rows, with all columns or those up to ``through``."""
-        return cut_after(self.read(entity.raw), entity, through)
+        by_race = entity.partitioning is BY_RACE_BUCKET and "race_id" in entity.key
+        versions = self.table(entity.raw).read(BY_RACE_BUCKET.in_place() if by_race else None)
+        return cut_after(versions, entity, through)
 
     def current(self, entity: Entity, through: str | None = None) -> DataFrame:
         """Like ``raw``, but only the last loaded version of each row."""
         return current_rows(self.raw(entity, through), entity)
 
-    def checkpoint(self, stream: str) -> str:
+    def checkpoint(self, stream: str) -> Location:
         """Where a stream keeps its position and state."""
-        return (self.root / "checkpoints" / stream).path
+        return self.root / "checkpoints" / stream
 
     def superseded_paths(self) -> list[str]:
         """The data folders that no table's current snapshot uses.
 
         They can be removed while no job is running, once the streams over the logs have caught up.
         """
-        parts = [part.qualified() for part in self.root.find("{*,*/*}/data/part=*")]
-        tables = (
-            Table(Location(self.spark, history.path.removesuffix("/snapshots")), TableSpec(""))
-            for history in self.root.find("{*,*/*}/snapshots")
-        )
-        in_use = {path for table in tables for path in table.paths()}
-        return [part for part in parts if part not in in_use]
+        root = Location(self.spark, self.root.qualified())
+        folders = (name.removesuffix("/snapshots") for name in root.names("{*,*/*}/snapshots"))
+        in_use = {path for name in folders for path in Table(root / name, TableSpec("")).paths()}
+        partly_in_use = {path.rpartition("/")[0] for path in in_use} - in_use
+        candidates = []
+        for name in root.names("{*,*/*}/{data/part=[0-9]*,staged/*}"):
+            inner = root.names(f"{name}/*=*") if (root / name).path in partly_in_use else [name]
+            candidates += [(root / each).path for each in inner]
+        return [path for path in candidates if path not in in_use]

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +9,7 @@ from kerbstone.functions.times import HOUR, MINUTE, floor_time
 from kerbstone.schema import TableSpec
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.messages import ARRIVAL, valid_messages
-from kerbstone.streaming.runner import start_table_stream
+from kerbstone.streaming.runner import Stream, opened, start_table_stream
 
 DISTINCT_EVENTS = TableSpec(
     "live/distinct_events",
@@ -28,11 +27,11 @@ DELIVERY_LAG = TableSpec(
 
 
 def start_distinct_events(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
+    messages: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per event, describing its first message and counting all of them."""
     events = (
-        valid_messages(messages)
+        valid_messages(opened(messages, warehouse, DISTINCT_EVENTS.name))
         .groupBy(*DISTINCT_EVENTS.upsert_key)
         .agg(
             F.min(F.struct(*ARRIVAL, "run_id")).alias("first"),
@@ -45,7 +44,7 @@ def start_distinct_events(
 
 
 def start_delivery_lag(
-    messages: DataFrame,
+    messages: Stream,
     warehouse: Warehouse,
     late_after: timedelta = MINUTE,
     every: str | None = None,
@@ -53,7 +52,7 @@ def start_delivery_lag(
     """Keep, per topic and hour of publication, how long events took to reach the topic."""
     lag = F.unix_millis("broker_time") - F.unix_millis("published_at")
     hours = (
-        valid_messages(messages)
+        valid_messages(opened(messages, warehouse, DELIVERY_LAG.name))
         .groupBy("topic", floor_time("published_at", HOUR).alias("published_hour"))
         .agg(
             F.count("*").alias("messages"),

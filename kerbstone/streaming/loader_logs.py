@@ -12,7 +12,7 @@ from kerbstone.monitoring.runs import END_TIME, START_TIME, with_run_id
 from kerbstone.schema import LOADER_STATS, TableSpec
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
-from kerbstone.streaming.runner import cached, start_stream, start_table_stream
+from kerbstone.streaming.runner import Stream, cached, opened, start_stream, start_table_stream
 
 MIN_FAILURES = 3
 MIN_FAILURE_SHARE = 0.1
@@ -25,18 +25,19 @@ FAILURE_WINDOWS = TableSpec(
     upsert_key=("window_start", "target_table"),
 )
 
-# The overdue runs, and without a verdict the open runs that still have time.
+_RUN = ["component", "run_id"]
+_LOG_CLOCK = "newest_status_time"
+
+# The overdue runs, and without a verdict those that still have time or were cleared.
 WATCHED_RUNS = TableSpec(
     "live/watched_runs",
     "component string, run_id string, started_at timestamp, ended_at timestamp, verdict string",
+    upsert_key=tuple(_RUN),
 )
 
-_RUN = ["component", "run_id"]
-_LOG_CLOCK = "newest_status_time"
-
 
 def start_loader_stats(
-    batches: DataFrame, warehouse: Warehouse, every: str | None = None
+    batches: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add the per-minute sums of newly logged batches to the stored rollup.
 
@@ -48,14 +49,14 @@ def start_loader_stats(
         rollup.append(roll_up(batch), mark)
 
     # Spark cannot see which columns a batch handler will use.
-    measured = batches.select(
+    measured = opened(batches, warehouse, LOADER_STATS.name).select(
         "started_at", "source_name", "target_table", "rows_loaded", "duration_ms", "status"
     )
     return start_stream(measured, warehouse, LOADER_STATS.name, add, every=every)
 
 
 def start_failure_alerts(
-    batches: DataFrame,
+    batches: Stream,
     warehouse: Warehouse,
     min_failures: int = MIN_FAILURES,
     min_share: float = MIN_FAILURE_SHARE,
@@ -69,7 +70,8 @@ def start_failure_alerts(
     failed = F.expr(FAILED)
     frequent = F.col("failed_count") / F.col("batches_count") >= min_share
     windows = (
-        batches.groupBy(F.window("started_at", "10 minutes", "5 minutes"), "target_table")
+        opened(batches, warehouse, FAILURE_WINDOWS.name)
+        .groupBy(F.window("started_at", "10 minutes", "5 minutes"), "target_table")
         .agg(
             F.count("*").alias("batches_count"),
             F.count_if(failed).alias("failed_count"),
@@ -83,7 +85,7 @@ def start_failure_alerts(
 
 
 def start_run_watch(
-    status: DataFrame,
+    status: Stream,
     warehouse: Warehouse,
     deadline: timedelta = RUN_DEADLINE,
     every: str | None = None,
@@ -91,11 +93,12 @@ def start_run_watch(
     """Keep the runs that ended after their deadline (``overran``) or not at all (``silent``).
 
     Time is told by the newest row of the whole log, so a run falls silent when other runs log
-    past its deadline. An end that is logged late but dated in time clears the run again.
+    past its deadline. An end that is logged late but dated in time clears the run again. A batch
+    writes only the runs that it names and those that have just fallen silent.
     """
     watched = warehouse.table(WATCHED_RUNS)
     runs = (
-        with_run_id(status)
+        with_run_id(opened(status, warehouse, WATCHED_RUNS.name))
         .groupBy(*_RUN)
         .agg(
             F.min(F.expr(START_TIME)).alias("started_at"),
@@ -111,16 +114,21 @@ def start_run_watch(
         if clock is None:
             return
         due, ended_at = shifted("started_at", deadline), F.col("ended_at")
-        verdict = F.when(ended_at.isNotNull(), "overran").when(F.unix_micros(due) < clock, "silent")
-        untouched = watched.read().drop("verdict").join(updated, _RUN, "left_anti")
-        suspects = untouched.unionByName(updated.drop("heard_at")).where(
-            due.isNotNull() & (ended_at.isNull() | (ended_at > due))
-        )
-        watched.replace(suspects.withColumn("verdict", verdict), Mark(_LOG_CLOCK, clock))
+        silent = ended_at.isNull() & (F.unix_micros(due) < clock)
+        lapsed = watched.read().where(F.col("verdict").isNull() & silent).drop("verdict")
+        changed = lapsed.join(updated, _RUN, "left_anti").unionByName(updated.drop("heard_at"))
+        verdict = F.when(ended_at > due, "overran").when(silent, "silent")
+        judged = changed.where(due.isNotNull()).withColumn("verdict", verdict)
+        watched.append(judged, mark, Mark(_LOG_CLOCK, clock))
 
     return start_stream(runs, warehouse, WATCHED_RUNS.name, reassess, "update", every)
 
 
+def still_watched(runs: DataFrame) -> DataFrame:
+    """Leave out the runs that ended in time."""
+    return runs.where("verdict IS NOT NULL OR ended_at IS NULL")
+
+
 def overdue_runs(warehouse: Warehouse) -> DataFrame:
     """The runs that ``start_run_watch`` has found to be past their deadline so far."""
     return warehouse.read(WATCHED_RUNS).where("verdict IS NOT NULL")

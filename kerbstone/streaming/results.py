@@ -15,7 +15,7 @@ from kerbstone.schema import RESULTS, TableSpec, by_id_range
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.messages import ARRIVAL, valid_events
-from kerbstone.streaming.runner import cached, start_stream
+from kerbstone.streaming.runner import Stream, cached, opened, start_stream
 
 _BY_RESULT_ID = by_id_range("result_id", 1_000_000)
 
@@ -46,7 +46,7 @@ def seed_current_results(warehouse: Warehouse) -> DataFrame:
 
 
 def start_result_merge(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
+    messages: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Upsert result messages. Each is a version dated by its arrival, so an old one cannot win."""
     seed_current_results(warehouse)
@@ -57,13 +57,13 @@ def start_result_merge(
         versions = batch.unionByName(table.matching(batch, RESULTS.key))
         table.append(current_rows(versions, RESULTS), mark)
 
-    arrived = valid_events(messages, RESULTS)
+    arrived = valid_events(opened(messages, warehouse, CURRENT_RESULTS.name), RESULTS)
     arrived = arrived.select(*RESULTS.columns, F.col("broker_time").alias("loaded_at"))
     return start_stream(arrived, warehouse, CURRENT_RESULTS.name, upsert, every=every)
 
 
 def start_leaderboard(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
+    messages: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each driver's totals, booking a result's last message and withdrawing the one before."""
     counted, ledger = warehouse.table(COUNTED_RESULTS), warehouse.table(LEDGER)
@@ -76,7 +76,8 @@ def start_leaderboard(
         ledger.append(balance(_bookings(latest, 1).union(_bookings(replaced, -1))), mark)
         counted.append(latest, mark)
 
-    arrived = valid_events(messages, RESULTS).select(*counted.read().columns)
+    arrived = valid_events(opened(messages, warehouse, LEDGER.name), RESULTS)
+    arrived = arrived.select(*counted.read().columns)
     return start_stream(arrived, warehouse, LEDGER.name, book, every=every)
 
 

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbstone.schema import TableSpec
-from kerbstone.sources.tables import Mark
+from kerbstone.sources.tables import Feed, Mark
 from kerbstone.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, Mark], None]
 
+# What a job follows: a table or topic of this package, or any streaming DataFrame.
+Stream = Feed | DataFrame
+
+
+def opened(stream: Stream, warehouse: Warehouse, name: str) -> DataFrame:
+    """The stream as the job of that name sees it, from wherever the job first began."""
+    return stream if isinstance(stream, DataFrame) else stream(warehouse.checkpoint(name))
+
 
 def start_stream(
     rows: DataFrame,
@@ -41,14 +49,14 @@ def start_stream(
         rows.writeStream.outputMode(mode)
         .foreachBatch(on_batch)
         .trigger(**trigger)
-        .start(checkpointLocation=warehouse.checkpoint(name))
+        .start(checkpointLocation=warehouse.checkpoint(name).path)
     )
     stream_id.set_result(f"{name}/{query.id}")
     return query
 
 
 def start_table_stream(
-    rows: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None = None
+    rows: Stream, warehouse: Warehouse, spec: TableSpec, every: str | None = None
 ) -> StreamingQuery:
     """Write a stream to a table: updated rows if the table has an upsert key, else new ones."""
     table = warehouse.table(spec)
@@ -59,6 +67,7 @@ def start_table_stream(
             batch.count()
 
     mode = "update" if spec.upsert_key else "append"
+    rows = opened(rows, warehouse, spec.name)
     return start_stream(rows, warehouse, spec.name, store, mode, every)
 
 

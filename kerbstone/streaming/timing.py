@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbstone.functions.times import HOUR, SECOND
+from kerbstone.functions.times import HOUR, shifted
+from kerbstone.operators.frames import union_all
+from kerbstone.operators.joins import tiled_join
 from kerbstone.operators.versions import greatest_per_key
 from kerbstone.schema import CAR, LAP_TIMES, PIT_STOPS, TableSpec, by_id_range
 from kerbstone.session import run_together
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.messages import ARRIVAL, valid_events
-from kerbstone.streaming.runner import cached, start_stream, start_table_stream
+from kerbstone.streaming.runner import Stream, cached, opened, start_stream
 
 TIMED_LAPS = TableSpec(
     "live/timing_laps",
@@ -31,6 +33,13 @@ TIMING_BOARD = TableSpec(
     upsert_key=CAR,
 )
 
+MATCHED_MESSAGES = TableSpec(
+    "live/pit_lap_messages",
+    f"{TIMED_LAPS.columns}, stop smallint",
+    TIMED_LAPS.partitioning,
+    sort_by=LAP_TIMES.key,
+)
+
 PIT_LAP_MATCHES = TableSpec(
     "live/pit_lap_matches",
     "pit_partition int, pit_offset bigint, lap_partition int, lap_offset bigint, race_id bigint, "
@@ -39,7 +48,7 @@ PIT_LAP_MATCHES = TableSpec(
 
 
 def start_live_timing(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
+    messages: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each car's latest lap, position, best and mean lap.
 
@@ -55,7 +64,8 @@ def start_live_timing(
         appends = (partial(table.append, rows, mark) for table, rows in outputs.items())
         run_together(warehouse.spark, appends)
 
-    arrived = valid_events(messages, LAP_TIMES).select(*laps.read().columns)
+    arrived = valid_events(opened(messages, warehouse, TIMING_BOARD.name), LAP_TIMES)
+    arrived = arrived.select(*laps.read().columns)
     return start_stream(arrived, warehouse, TIMING_BOARD.name, update, every=every)
 
 
@@ -76,47 +86,41 @@ def _board_rows(laps: DataFrame) -> DataFrame:
 
 
 def start_pit_lap_match(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    within: timedelta = HOUR,
-    forget_after: timedelta | None = None,
-    slices: tuple[int, int] = (2, 8),
-    every: str | None = None,
+    messages: Stream, warehouse: Warehouse, within: timedelta = HOUR, every: str | None = None
 ) -> StreamingQuery:
     """Pair each pit-stop message with the messages for its lap that arrived ``within`` of it.
 
-    By default nothing is forgotten, so no pair is lost in any order of consumption. Where the
-    topics are consumed in step, ``forget_after`` sets a watermark that bounds the state.
-
-    The join is salted: stops and laps are dealt into ``slices`` (stops, laps), and each message is
-    copied to every slice of the other side. A flood of repeats of one lap is thus spread over
-    several tasks, and each pair still meets exactly once. Keep ``slices`` fixed for a checkpoint.
+    The topics may be consumed in any order, so every message is kept, once, in a table split by
+    race. A batch is joined to itself and to the kept messages of the laps that it names.
     """
-    pit_slices, lap_slices = slices
-    stops = _side(valid_events(messages, PIT_STOPS), "pit", "stop", pit_slices, lap_slices)
-    laps = _side(valid_events(messages, LAP_TIMES), "lap", "position", lap_slices, pit_slices)
-    if forget_after:
-        delay = f"{forget_after // SECOND} seconds"
-        stops, laps = stops.withWatermark("pit_at", delay), laps.withWatermark("lap_at", delay)
-    reach = f"INTERVAL {within // SECOND} SECONDS"
-    meeting = [
-        *(F.expr(f"stops.{name} = laps.{name}") for name in LAP_TIMES.key),
-        F.expr("stops.own_slice = laps.other_slice AND stops.other_slice = laps.own_slice"),
-        F.expr(f"lap_at >= pit_at - {reach} AND lap_at <= pit_at + {reach}"),
-    ]
-    pairs = stops.alias("stops").join(laps.alias("laps"), meeting)
-    pairs = pairs.select("stops.*", "lap_partition", "lap_offset", "position", "lap_ms")
-    return start_table_stream(pairs, warehouse, PIT_LAP_MATCHES, every)
-
-
-def _side(events: DataFrame, side: str, detail: str, own: int, other: int) -> DataFrame:
-    return events.selectExpr(
+    kept, matches = warehouse.table(MATCHED_MESSAGES), warehouse.table(PIT_LAP_MATCHES)
+
+    def pairs(stops: DataFrame, laps: DataFrame) -> DataFrame:
+        sides = _side(stops, "pit", "stop"), _side(laps, "lap", "position")
+        met = tiled_join(*sides, LAP_TIMES.key, "pit_offset", "lap_offset")
+        earliest, latest = shifted("pit_at", -within), shifted("pit_at", within)
+        return met.where(F.col("lap_at").between(earliest, latest))
+
+    @cached
+    def match(batch: DataFrame, mark: Mark) -> None:
+        earlier = kept.matching(batch, LAP_TIMES.key)
+        # The pairs go first: a retry must not find its own messages among the earlier ones.
+        matches.append(pairs(batch, batch.unionByName(earlier)).union(pairs(earlier, batch)), mark)
+        kept.append(batch, mark)
+
+    both = opened(messages, warehouse, PIT_LAP_MATCHES.name)
+    events = union_all((valid_events(both, each) for each in (PIT_STOPS, LAP_TIMES)), True)
+    arrived = events.select(*kept.read().columns)
+    return start_stream(arrived, warehouse, PIT_LAP_MATCHES.name, match, every=every)
+
+
+def _side(messages: DataFrame, side: str, detail: str) -> DataFrame:
+    """The messages of one topic, told by the ``detail`` column that only they have."""
+    return messages.where(f"{detail} IS NOT NULL").selectExpr(
         *LAP_TIMES.key,
         detail,
         f"partition_no AS {side}_partition",
         f"msg_offset AS {side}_offset",
         f"broker_time AS {side}_at",
         f"milliseconds AS {side}_ms",
-        f"pmod(hash(partition_no, msg_offset), {own}) AS own_slice",
-        f"explode(sequence(0, {other - 1})) AS other_slice",
     )

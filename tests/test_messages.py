@@ -37,6 +37,9 @@ VERDICTS = {
     changed(laps=None): ("null_required", "laps"),
     changed(source_file=None): ("null_required", "source_file"),
     changed(source_file=7): ("wrong_type", "source_file"),
+    f"{VALID},null] junk": ("not_a_json_object", None),
+    f'{VALID},{{"_seal":"0"}}] junk': ("not_a_json_object", None),
+    changed(_seal=[1]): None,
     changed(laps=3.0): ("wrong_type", "laps"),
     changed(rank=3.0): ("wrong_type", "rank"),
     VALID.replace('"rank": 1', '"rank": 1e0'): ("wrong_type", "rank"),

@@ -26,7 +26,7 @@ from kerbstone.sources.topics import TableTopics
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import events, ingest, loader_logs, progress, results, timing
 from kerbstone.streaming.runner import wait_for
-from tests.comparing import assert_same_rows, rows_of, run_sql, settings
+from tests.comparing import assert_same_rows, final_plan, rows_of, run_sql, settings
 from tests.samples import after, frame, message
 
 
@@ -146,15 +146,16 @@ def test_a_consumer_records_its_progress_and_its_bad_messages(warehouse, send):
     ]
 
 
-def test_a_running_consumer_picks_up_new_messages(warehouse, send):
+def test_a_running_consumer_picks_up_new_messages_and_its_lag_clears(warehouse, send):
     messages = warehouse.table(TOPIC_MESSAGES).follow()
     query = ingest.start_ingest(messages, warehouse, LAP_TIMES, every="100 milliseconds")
     try:
         for offset in (1, 2):
             send(message(LAP_TIMES, offset))
             deadline = time.monotonic() + 60
-            while warehouse.raw(LAP_TIMES).count() < offset:
+            while progress.check_lag(TableTopics(warehouse), warehouse).first().lag_messages:
                 assert query.isActive and time.monotonic() < deadline
+            assert warehouse.raw(LAP_TIMES).count() == offset
     finally:
         query.stop()
 
@@ -202,17 +203,27 @@ def test_a_run_falls_silent_as_the_log_moves_on_and_a_late_end_clears_it(warehou
     assert log("b", "started", 121) == [("a", "silent")]
     assert log("a", "finished", 120) == []
     assert log("b", "failed", 242) == [("b", "overran")]
+    newest_part = warehouse.table(loader_logs.WATCHED_RUNS).paths()[-1]
+    assert rows_of(warehouse.spark.read.parquet(newest_part), "run_id") == [("b",)]
 
 
-def test_the_pit_lap_match_can_forget_old_messages(warehouse, send):
-    def state_rows(*messages):
-        query = timing.start_pit_lap_match(
-            send(*messages), warehouse, forget_after=timedelta(hours=1), slices=(1, 1)
-        )
-        wait_for(query)
-        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
-
-    assert state_rows(message(PIT_STOPS, 1), message(LAP_TIMES, 1, second=3600)) == 2
-    assert state_rows(message(PIT_STOPS, 2, second=90_000), message(LAP_TIMES, 2, 90_000)) == 2
+def test_the_pit_lap_match_keeps_each_message_once_and_pairs_within_the_hour(warehouse, send):
+    waves = [
+        [message(PIT_STOPS, 1), message(LAP_TIMES, 1, second=3600)],
+        [message(PIT_STOPS, 2, second=7200), message(LAP_TIMES, 2, second=-3600.001)],
+    ]
+    for wave in waves:
+        wait_for(timing.start_pit_lap_match(send(*wave), warehouse))
     pairs = warehouse.read(timing.PIT_LAP_MATCHES)
-    assert rows_of(pairs, "pit_offset", "lap_offset") == [(1, 1), (2, 2)]
+    assert rows_of(pairs, "pit_offset", "lap_offset") == [(1, 1), (2, 1)]
+    assert warehouse.read(timing.MATCHED_MESSAGES).count() == 4
+
+
+def test_a_read_from_offsets_skips_other_topics_and_consumed_messages(spark, warehouse, send):
+    unconsumed = message(LAP_TIMES, 1) | {"partition_no": 2}
+    send(message(RESULTS, 9), unconsumed, *(message(LAP_TIMES, offset) for offset in (4, 5, 6)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rest = TableTopics(warehouse).read([LAP_TIMES.topic], {(LAP_TIMES.topic, 1): 5})
+        folders, _, pushed = final_plan(rest).partition("PartitionFilters")[2].partition("Pushed")
+    assert rows_of(rest, "partition_no", "msg_offset") == [(1, 5), (1, 6), (2, 1)]
+    assert "topic_no" in folders and "GreaterThanOrEqual(msg_offset,5)" in pushed

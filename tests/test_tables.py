@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.schema import BY_RACE_BUCKET, DRIVERS, TableSpec
+from kerbstone.sources.files import Location
 from kerbstone.sources.scratch import Scratch, shared_folder
 from kerbstone.sources.tables import Mark
 from kerbstone.sources.warehouse import Warehouse
@@ -124,6 +125,33 @@ def test_following_a_table_skips_its_rewrites(warehouse, notes):
     assert rows_of(warehouse.read(copy)) == [(1, "a"), (200, "a")]
 
 
+@pytest.mark.parametrize("step", ["publish_text", "move_once"])
+def test_an_append_that_dies_around_its_commit_and_is_retried_is_streamed_once(
+    warehouse, notes, monkeypatch, step
+):
+    source, copy = warehouse.table(NOTES), TableSpec("copy", COLUMNS)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, step, lambda *arguments: 1 / 0)
+        source.append(notes((1, "a")), Mark("writer", 0))
+    wait_for(start_table_stream(source.follow(), warehouse, copy))
+    assert rows_of(warehouse.read(copy)) == rows_of(source.read())
+    source.append(notes((1, "a")), Mark("writer", 0))
+    wait_for(start_table_stream(source.follow(), warehouse, copy))
+    assert rows_of(warehouse.read(copy)) == rows_of(source.read()) == [(1, "a")]
+
+
+def test_a_new_stream_starts_from_the_current_rows(warehouse, notes):
+    source, copy = warehouse.table(NOTES), TableSpec("copy", COLUMNS)
+    source.append(notes((1, "expired"), (2, "rewritten"), (200, "spared")))
+    source.rewrite(lambda rows: rows.where("race_id > 1"), partitions={0})
+    wait_for(start_table_stream(source.follow(), warehouse, copy))
+    for _ in range(8):
+        source.advance()
+    source.append(notes((3, "later")))
+    wait_for(start_table_stream(source.follow(), warehouse, copy))
+    assert rows_of(warehouse.read(copy)) == [(2, "rewritten"), (3, "later"), (200, "spared")]
+
+
 def test_a_backlog_is_streamed_in_bounded_batches(warehouse, notes):
     source, copy = warehouse.table(NOTES), TableSpec("copy", COLUMNS)
     source.append(notes((1, "a"), (100, "b"), (200, "c")))
