@@ -16,24 +16,34 @@ published_counts AS (
     GROUP BY ALL
 );
 
--- The rows of all eight raw tables, with key and content as text.
+-- The rows of all eight raw tables, with key and content as text. Of a key's rows, the one of the
+-- highest standing is current.
 stored_rows AS (
     SELECT *, json_merge_patch(whole, '{"loaded_at": null}')::VARCHAR AS content
     FROM (
         SELECT 'raw_drivers' AS table_name, driver_id::VARCHAR AS business_key,
-               0::BIGINT AS partition_value, loaded_at, to_json(t) AS whole FROM raw_drivers t
-        UNION ALL SELECT 'raw_constructors', constructor_id::VARCHAR, 0, loaded_at, to_json(t)
-        FROM raw_constructors t
-        UNION ALL SELECT 'raw_circuits', circuit_id::VARCHAR, 0, loaded_at, to_json(t)
-        FROM raw_circuits t
-        UNION ALL SELECT 'raw_races', race_id::VARCHAR, year, loaded_at, to_json(t)
-        FROM raw_races t
-        UNION ALL SELECT 'raw_results', result_id::VARCHAR, race_id // 100, loaded_at, to_json(t)
-        FROM raw_results t
-        UNION ALL SELECT 'raw_qualifying', qualify_id::VARCHAR, race_id // 100, loaded_at, to_json(t)
-        FROM raw_qualifying t
+               0::BIGINT AS partition_value, loaded_at, to_json(t) AS whole,
+               row_number() OVER () AS standing
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_drivers ORDER BY ALL NULLS FIRST) t
+        UNION ALL SELECT 'raw_constructors', constructor_id::VARCHAR, 0,
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_constructors ORDER BY ALL NULLS FIRST) t
+        UNION ALL SELECT 'raw_circuits', circuit_id::VARCHAR, 0,
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_circuits ORDER BY ALL NULLS FIRST) t
+        UNION ALL SELECT 'raw_races', race_id::VARCHAR, year,
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_races ORDER BY ALL NULLS FIRST) t
+        UNION ALL SELECT 'raw_results', result_id::VARCHAR, race_id // 100,
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_results ORDER BY ALL NULLS FIRST) t
+        UNION ALL SELECT 'raw_qualifying', qualify_id::VARCHAR, race_id // 100,
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_qualifying ORDER BY ALL NULLS FIRST) t
         UNION ALL SELECT 'raw_lap_times', concat_ws('/', race_id, driver_id, lap), race_id // 100,
-                         loaded_at, to_json(t) FROM raw_lap_times t
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_lap_times ORDER BY ALL NULLS FIRST) t
         UNION ALL SELECT 'raw_pit_stops', concat_ws('/', race_id, driver_id, stop), race_id // 100,
-                         loaded_at, to_json(t) FROM raw_pit_stops t)
+                         loaded_at, to_json(t), row_number() OVER ()
+        FROM (SELECT loaded_at, * EXCLUDE (loaded_at) FROM raw_pit_stops ORDER BY ALL NULLS FIRST) t)
 );

@@ -1,6 +1,6 @@
 """Rewriting tables without the rows that no reader needs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from kerbstone.operators.frames import union_all
 from kerbstone.operators.versions import current_rows
 from kerbstone.schema import ENTITIES, EVENTS, LOADER_STATS, Entity
 from kerbstone.session import run_together
+from kerbstone.sources.tables import Table
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import events, ingest, loader_logs, progress, results, timing
 
@@ -26,8 +27,10 @@ STREAM_TABLES = (
     results.LEDGER,
     timing.TIMED_LAPS,
     timing.TIMING_BOARD,
+    timing.MATCHED_MESSAGES,
     timing.PIT_LAP_MATCHES,
     loader_logs.FAILURE_WINDOWS,
+    loader_logs.WATCHED_RUNS,
     LAP_SUMMARY,
 )
 
@@ -36,8 +39,11 @@ _REDUCTIONS = {
     **dict.fromkeys(map(progress.progress_table, EVENTS), progress.summarise),
     results.LEDGER: results.balance,
     timing.TIMED_LAPS: timing.latest_laps,
+    loader_logs.WATCHED_RUNS: loader_logs.still_watched,
 }
 
+_COMPACTED = "compacted"
+
 # 2^16 registers give a standard error of about 0.4%.
 _SKETCH_BITS = 16
 
@@ -46,8 +52,8 @@ def compact_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITI
     """Drop superseded versions from raw tables, and report on each partition.
 
     A key keeps its newest row in every partition where it occurs, so no current row changes.
-    Readers switch to a table's new snapshot only when it is complete. A table that has received
-    nothing since it was last compacted is left as it is.
+    Readers switch to a table's new snapshot only when it is complete. A partition that has
+    received nothing since it was last compacted keeps its files.
     """
     jobs = (partial(_compact, warehouse, entity) for entity in entities)
     kept_at = F.when(F.col("kept"), F.col("loaded_at"))
@@ -65,18 +71,14 @@ def compact_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITI
 
 def _compact(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Compact one table. Returns a narrow view of its old rows and of those that were written."""
-    partition = entity.partitioning.value() if entity.partitioning else F.lit(0)
 
     def partitioned(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("partition_value", partition.cast("bigint"))
+        return rows.withColumn("partition_value", entity.partition_value())
 
-    table = warehouse.table(entity.raw)
-    if table.has_appends():
-        before, after = table.rewrite(
-            lambda rows: current_rows(partitioned(rows), entity, ["partition_value"])
-        )
-    else:
-        before = after = table.read()
+    def newest(rows: DataFrame) -> DataFrame:
+        return current_rows(partitioned(rows), entity, ["partition_value"])
+
+    before, after = _rewrite_touched(warehouse.table(entity.raw), newest)
     both = before.withColumn("kept", F.lit(False)).union(after.withColumn("kept", F.lit(True)))
     return partitioned(both).select(
         F.lit(entity.raw.name).alias("table_name"), "partition_value", "loaded_at", "kept"
@@ -85,7 +87,7 @@ def _compact(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 def compact_rollup(warehouse: Warehouse) -> DataFrame:
     """Merge the rollup's partial sums; return the new rows with their ``partial_rows``."""
-    before, after = warehouse.table(LOADER_STATS).rewrite(merge_partials)
+    before, after = _rewrite_touched(warehouse.table(LOADER_STATS), merge_partials)
     return after.join(merge_partials(before).select(*ROLLUP_KEY, "partial_rows"), list(ROLLUP_KEY))
 
 
@@ -93,8 +95,19 @@ def compact_stream_tables(warehouse: Warehouse) -> None:
     """Merge the per-batch appends of the tables that streams write, which may keep running."""
     tables = (warehouse.table(spec) for spec in STREAM_TABLES)
     fragmented = (table for table in tables if len(table.paths()) > 1)
-    rewrites = (partial(table.rewrite, _REDUCTIONS.get(table.spec)) for table in fragmented)
-    run_together(warehouse.spark, rewrites)
+    jobs = (partial(_rewrite_touched, table, _REDUCTIONS.get(table.spec)) for table in fragmented)
+    run_together(warehouse.spark, jobs)
+
+
+def _rewrite_touched(
+    table: Table, change: Callable[[DataFrame], DataFrame] | None
+) -> tuple[DataFrame, DataFrame]:
+    """Rewrite the partitions that have changed since the last compaction.
+
+    An upsert table is rewritten whole, because it is read fastest from one large oldest part.
+    """
+    touched = None if table.spec.upsert_key else table.partitions(except_kind=_COMPACTED)
+    return table.rewrite(change, touched, _COMPACTED)
 
 
 def estimate_superseded(raw: Mapping[Entity, DataFrame]) -> DataFrame:

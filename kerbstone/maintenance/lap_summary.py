@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import epoch_micros
-from kerbstone.operators.versions import current_rows, partitioned_by
+from kerbstone.operators.versions import current_rows
 from kerbstone.schema import CAR, LAP_TIMES, TableSpec
 from kerbstone.sources.scratch import Scratch
 from kerbstone.sources.tables import Mark
@@ -20,14 +20,16 @@ LAP_SUMMARY = TableSpec(
     upsert_key=CAR,
 )
 
-# The summary covers the laps loaded before this mark, in microseconds since 1970.
+# The summary covers the laps that were loaded before one mark, in microseconds since 1970, and
+# that the raw table held in the version which the other names.
 _COVERED = "loaded_before"
+_RAW_VERSION = "raw_version"
 
 
 def summarise(versions: DataFrame) -> DataFrame:
     """Count and time the current laps of each car."""
     return (
-        current_rows(partitioned_by(versions, LAP_TIMES, CAR), LAP_TIMES)
+        current_rows(versions, LAP_TIMES)
         .groupBy(*CAR)
         .agg(F.count("*"), F.min("milliseconds"), F.sum("milliseconds"), F.max("milliseconds"))
         .toDF(*CAR, *MEASURES)
@@ -39,24 +41,38 @@ def refresh(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
 
     A correction can make a best lap slower, so sums cannot just be added to. Instead the races
     that have newly loaded laps are summarised again and upserted; the others are not shuffled.
-    While laps are being consumed, pass an ``until`` before the load time of any not yet stored.
+    Laps that were stored late, under a load time that is already covered, count as new too.
     """
     summary, laps = warehouse.table(LAP_SUMMARY), warehouse.table(LAP_TIMES.raw)
-    covered = summary.position(_COVERED)
-    loaded_at = F.col("loaded_at")
-    arrived = laps.read()
+    covered, snapshot = summary.position(_COVERED), laps.snapshot()
+    arrived = laps.read(snapshot=snapshot)
     if covered is not None:
-        arrived = arrived.where(loaded_at >= F.timestamp_micros(F.lit(covered)))
+        stored_since = laps.added_since(summary.position(_RAW_VERSION) or 0, snapshot)
+        arrived = arrived.where(~_loaded_before(covered)).union(stored_since)
     if until:
         limit = epoch_micros(until)
     else:
-        limit = arrived.agg(F.unix_micros(F.max(loaded_at)) + 1).first()[0]
-    if limit is None or summary.reached(Mark(_COVERED, limit)):
+        limit = arrived.agg(F.unix_micros(F.max("loaded_at")) + 1).first()[0]
+    limit = max((time for time in (limit, covered) if time is not None), default=None)
+    marks = Mark(_COVERED, limit), Mark(_RAW_VERSION, snapshot.version)
+    if limit is None or all(map(summary.reached, marks)):
         return summary.read()
-    in_time = loaded_at < F.timestamp_micros(F.lit(limit))
     with Scratch(warehouse.spark) as scratch:
         if covered is not None:
-            races = scratch.save(arrived.where(in_time).select("race_id").distinct())
+            races = scratch.save(arrived.where(_loaded_before(limit)).select("race_id").distinct())
             arrived = laps.matching(races, ["race_id"])
-        summary.append(summarise(arrived.where(in_time)), Mark(_COVERED, limit))
+        summary.append(summarise(arrived.where(_loaded_before(limit))), *marks)
     return summary.read()
+
+
+def withdraw(warehouse: Warehouse, lost_laps: DataFrame, remains: Column) -> None:
+    """Redo the cars that lose laps, from the laps that satisfy ``remains``. Some may have none."""
+    summary, cars = warehouse.table(LAP_SUMMARY), lost_laps.select(*CAR).distinct()
+    if (covered := summary.position(_COVERED)) is not None:
+        laps = warehouse.table(LAP_TIMES.raw).matching(cars, CAR)
+        redone = summarise(laps.where(remains & _loaded_before(covered)))
+        summary.rewrite(lambda rows: rows.join(cars, list(CAR), "left_anti").unionByName(redone))
+
+
+def _loaded_before(micros: int) -> Column:
+    return F.col("loaded_at") < F.timestamp_micros(F.lit(micros))

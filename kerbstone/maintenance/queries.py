@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.maintenance import compaction, lap_summary, retention
+from kerbstone.maintenance import compaction, lap_summary, retention, rollback
 from kerbstone.operators.versions import with_change
 from kerbstone.schema import CAR, ENTITIES, LOAD_BATCHES, LOADER_STATUS
 from kerbstone.sources.warehouse import Warehouse
@@ -12,6 +12,8 @@ from kerbstone.sources.warehouse import Warehouse
 # The default times are fixed, so that a query gives the same answer on any day.
 DEFAULT_CLOCK = datetime(2025, 3, 10, tzinfo=UTC)
 DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=UTC)
+DEFAULT_FAULT_START = datetime(2025, 2, 10, tzinfo=UTC)
+DEFAULT_FAULT_END = datetime(2025, 2, 17, tzinfo=UTC)
 
 
 def compact_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +46,13 @@ def refresh_lap_summary(
     before = lap_summary.refresh(branch, until=cutoff)
     after = lap_summary.refresh(branch)
     return with_change(after, before, CAR, lap_summary.MEASURES, ("new", "changed", "same"))
+
+
+def rollback_faulty_load(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = DEFAULT_FAULT_START,
+    end: datetime = DEFAULT_FAULT_END,
+) -> DataFrame:
+    """Withdraw the raw rows of a range of load times, and show what that does to each key."""
+    return rollback.roll_back(Warehouse.open(spark, folder).branch(), start, end)

@@ -24,16 +24,18 @@ def expire_log(
 ) -> DataFrame:
     """Remove the rows that are ``days`` old or older, and report on each month that had rows.
 
-    Age is counted from a row's whole second. The kept rows become a new snapshot, so a run that
-    is stopped changes nothing and can simply be repeated.
+    Age is counted from a row's whole second. Only the months that lose rows are rewritten. They
+    enter a new snapshot together, so a run that is stopped changes nothing and can be repeated.
     """
     if days < 0:
         raise ValueError("the retention must not be negative")
     time = F.col(AUDIT_LOGS[log])
     first_kept = (as_utc(clock) - timedelta(days=days)).replace(microsecond=0) + SECOND
     is_kept = time >= instant(first_kept)
-    before, _ = warehouse.table(log).rewrite(lambda rows: rows.where(is_kept))
-    month = utc_month(time).alias("log_month")
+    table, month = warehouse.table(log), utc_month(time).alias("log_month")
+    old_months = table.read(F.col("month") <= utc_month(instant(first_kept)))
+    expiring = {value for (value,) in old_months.where(~is_kept).select(month).distinct().collect()}
+    before, _ = table.rewrite(lambda rows: rows.where(is_kept), expiring)
     return before.groupBy(F.lit(log.name).alias("log_name"), month).agg(
         F.count_if(~is_kept).alias("rows_expired"),
         F.count_if(is_kept).alias("rows_kept"),

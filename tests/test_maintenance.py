@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from kerbstone.loading.audit import error_rows
-from kerbstone.maintenance import compaction, lap_summary, retention
+from kerbstone.maintenance import compaction, lap_summary, retention, rollback
 from kerbstone.monitoring import dashboard, rollup
 from kerbstone.schema import (
     ENTITIES,
@@ -38,6 +38,23 @@ def test_compaction_keeps_every_current_row_and_settles(branch):
     assert branch.table(LAP_TIMES.raw).paths() == compacted
 
 
+def test_one_new_row_makes_compaction_rewrite_one_bucket(spark, warehouse):
+    laps = warehouse.table(LAP_TIMES.raw)
+    laps.append(frame(spark, "raw_lap_times", *({"race_id": 100 * n} for n in range(20))))
+    compaction.compact_raw_tables(warehouse, [LAP_TIMES])
+    files, unused = set(laps.read().inputFiles()), warehouse.superseded_paths()
+    laps.append(frame(spark, "raw_lap_times", {"race_id": 700, "loaded_at": after(1)}))
+    report = compaction.compact_raw_tables(warehouse, [LAP_TIMES])
+    assert rows_of(report, "partition_value", "rows_before", "rows_after") == [
+        (bucket, 1 + (bucket == 7), 1) for bucket in range(20)
+    ]
+    replaced = files.symmetric_difference(laps.read().inputFiles())
+    assert ["/race_bucket=7/" in file for file in replaced] == [True, True]
+    freed = sorted(set(warehouse.superseded_paths()).difference(unused))
+    assert [path.endswith("/race_bucket=7") for path in freed] == [True, False]
+    assert warehouse.branch().raw(LAP_TIMES).count() == 20
+
+
 def test_a_race_moved_to_another_year_keeps_a_row_in_each(spark, warehouse):
     versions = [{"year": 2019}, {"year": 2019}, {"year": 2020, "loaded_at": after(1)}]
     warehouse.table(RACES.raw).append(frame(spark, "raw_races", *versions))
@@ -56,6 +73,7 @@ def test_compacting_the_rollup_keeps_its_totals(branch):
 def test_a_row_expires_when_its_second_is_thirty_days_old(spark, warehouse):
     rows = ({"status_time": after(second)} for second in (-1, 0, 0.999, 1, 90 * 86_400))
     warehouse.table(LOADER_STATUS).append(frame(spark, "loader_status", *rows))
+    later_month = max(warehouse.read(LOADER_STATUS).inputFiles())
     for expired in (3, 0):
         report = retention.expire_log(warehouse, LOADER_STATUS, NOON + MONTH)
         assert rows_of(report, "log_month", "rows_expired", "rows_kept") == [
@@ -63,6 +81,8 @@ def test_a_row_expires_when_its_second_is_thirty_days_old(spark, warehouse):
             (202505, 0, 1),
         ]
     assert warehouse.read(LOADER_STATUS).count() == 2
+    assert later_month in warehouse.read(LOADER_STATUS).inputFiles()
+    assert warehouse.table(LOADER_STATUS).snapshot().version == 2
 
 
 def test_the_charts_outlive_the_logs(branch):
@@ -100,3 +120,30 @@ def test_a_refresh_rewrites_only_the_races_with_new_laps(spark, warehouse):
     settled = summary.snapshot()
     lap_summary.refresh(warehouse)
     assert summary.snapshot() == settled
+    assert load(1, (2, 2, 65))[1] == (2, 2, 65)
+    assert load(-5, (2, 3, 64), (2, 2, 1))[1] == (2, 3, 64)
+
+
+def test_a_rollback_revives_what_the_faulty_load_replaced(spark, warehouse):
+    versions = [
+        *[(1, 0, 80), (1, 10, 1), (1, 10, 1)],
+        *[(2, 0, 80), (2, 19, 80)],
+        *[(3, 15, 1), (3, 20, 80)],
+        *[(4, 15, 1), (500, 9, 80)],
+    ]
+    laps = warehouse.table(LAP_TIMES.raw)
+    rows = ({"race_id": r, "loaded_at": after(s), "milliseconds": ms} for r, s, ms in versions)
+    laps.append(frame(spark, "raw_lap_times", *rows))
+    lap_summary.refresh(warehouse)
+    before = laps.read()
+    report = rollback.roll_back(warehouse, after(10), after(20), [LAP_TIMES])
+    assert rows_of(report.drop("table_name")) == [
+        ("1/1/1", 2, 1, after(0), "restored"),
+        ("2/1/1", 1, 1, after(0), "unchanged"),
+        ("3/1/1", 1, 1, after(20), "unchanged"),
+        ("4/1/1", 1, 0, None, "dropped"),
+    ]
+    assert rollback.roll_back(warehouse, after(10), after(20), [LAP_TIMES]).isEmpty()
+    assert_same_rows(laps.read().union(rollback.withdrawn_rows(warehouse, LAP_TIMES)), before)
+    assert_same_rows(lap_summary.refresh(warehouse), lap_summary.summarise(laps.read()))
+    assert max(before.inputFiles()) in laps.read().inputFiles()
