@@ -6,9 +6,9 @@ None of them changes that folder. The loaders themselves are in ``pipeline``.
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone import schema
-from kerbstone.loading import audit, pipeline, records, upsert
+from kerbstone.loading import audit, preview, records, upsert
 from kerbstone.operators.frames import spread
-from kerbstone.sources.scratch import new_work_folder
+from kerbstone.sources.scratch import Scratch
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -43,7 +43,16 @@ def conform_pit_stops_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every record that would fail a load, so that all can be repaired in one go."""
-    return pipeline.quarantine(spark, spread(_lines(spark, folder)), new_work_folder(spark).path)
+    refused = records.refused(records.parse_lines(spread(_lines(spark, folder))))
+    return Warehouse.fresh(spark).table(schema.QUARANTINE).replace(refused)
+
+
+def preview_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that each delivery would add, change, or set back to an older version."""
+    with Scratch(spark) as scratch:
+        parsed = records.parse_lines(spread(_lines(spark, folder))).drop("line")
+        stored = scratch.save(parsed, split_by="file_name")
+        return preview.pending_changes(stored, Warehouse.open(spark, folder))
 
 
 def upsert_drivers_from_csv(spark: SparkSession, folder: str) -> DataFrame:

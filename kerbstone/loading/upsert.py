@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.loading.records import IS_GOOD, parse_lines, typed_columns
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import broadcast_if_few, lookup
 from kerbstone.operators.versions import greatest_per_key
 from kerbstone.schema import Entity, TableSpec
 from kerbstone.sources.scratch import Scratch
@@ -32,6 +32,8 @@ def upsert_from_files(warehouse: Warehouse, lines: DataFrame, entity: Entity) ->
 
 def _delivered(parsed: DataFrame, entity: Entity) -> DataFrame:
     faulty = parsed.where("fault IS NOT NULL").select("delivery_id").distinct()
+    # One back-fill may hold most of the records, so they should not be shuffled by delivery.
+    faulty = broadcast_if_few(faulty, faulty.count())
     sound = lookup(parsed.where(IS_GOOD), faulty, ["delivery_id"], "left_anti")
     rows = sound.select("delivery_id", *typed_columns(entity))
     return greatest_per_key(rows, entity.key, ["delivery_id", *entity.attributes])

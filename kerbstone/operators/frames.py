@@ -1,11 +1,14 @@
 """Small helpers for assembling DataFrames."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -19,6 +22,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A frame of facts about files or runs, whose size Spark sees when it plans a join."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per named frame with its number of rows, also when it is empty."""
     return union_all(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from kerbstone.loading import audit, pipeline
+from kerbstone.loading import audit, pipeline, recovery
 from kerbstone.loading.upsert import upsert_from_files
 from kerbstone.monitoring import rollup
 from kerbstone.monitoring.runs import run_history
@@ -25,10 +25,13 @@ from kerbstone.schema import (
     RESULTS,
     TOPIC_MESSAGES,
 )
+from kerbstone.sources import deliveries
+from kerbstone.sources.tables import Table
 from kerbstone.sources.topics import TableTopics
 from kerbstone.sources.warehouse import Warehouse
+from kerbstone.streaming.ingest import consume
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import csv_file, write_delivery
+from tests.samples import after, csv_file, frame, write_delivery
 
 BATCH = ("delivery_id", "target_table", "batch_number", "status", "rows_loaded")
 
@@ -132,7 +135,7 @@ def test_a_broker_failure_is_audited_and_raised(spark, source, warehouse):
         def publish(self, topic, messages, count):
             if topic == LAP_TIMES.topic:
                 raise TimeoutError("no answer")
-            super().publish(topic, messages, count)
+            return super().publish(topic, messages, count)
 
     write_delivery(source / "1")
     write_delivery(source / "2", results=None)
@@ -151,6 +154,110 @@ def test_a_broker_failure_is_audited_and_raised(spark, source, warehouse):
     ]
 
 
+def test_a_publication_that_fails_to_commit_reaches_no_consumer(
+    spark, source, warehouse, monkeypatch
+):
+    commit = Table._commit
+
+    def refuse_messages(table, *arguments, **changes):
+        if table.spec is TOPIC_MESSAGES and changes:
+            raise OSError("made-up outage")
+        return commit(table, *arguments, **changes)
+
+    write_delivery(source)
+    monkeypatch.setattr(Table, "_commit", refuse_messages)
+    with pytest.raises(OSError):
+        pipeline.replay_events(spark, str(source), warehouse.root.path)
+    consume(TableTopics(warehouse), warehouse, [RESULTS])
+    assert rows_of(warehouse.read(LOAD_BATCHES), *BATCH) == [(1, "results", 1, "failed", 0)]
+    assert warehouse.raw(RESULTS).isEmpty()
+
+
+def test_each_batch_has_times_of_its_own(spark, source, warehouse):
+    write_delivery(source, lap_times=csv_file(LAP_TIMES, *({"lap": n} for n in range(5000))))
+    audited = pipeline.replay_events(spark, str(source), warehouse.root.path, "lap_times", 100)
+    batches = rows_of(audited, "batch_number", "started_at", "finished_at")
+    times = [time for _, *span in batches for time in span]
+    assert len(batches) == 50 and times == sorted(times) and times[0] < times[-1]
+
+
+def test_the_start_is_logged_before_any_file_is_opened_and_only_wanted_files_are(
+    spark, source, warehouse, monkeypatch
+):
+    opened, read_lines = [], deliveries.read_lines
+
+    def watched(session, paths):
+        opened.extend((Path(path).name, warehouse.read(LOADER_STATUS).count()) for path in paths)
+        return read_lines(session, paths)
+
+    write_delivery(source, constructors=None)
+    monkeypatch.setattr(deliveries, "read_lines", watched)
+    pipeline.load_dimensions(spark, str(source), warehouse.root.path)
+    assert opened == [("drivers.csv", 1)]
+
+
+def test_an_unreadable_file_fails_only_its_own_run_and_leaves_a_trace(spark, source, warehouse):
+    write_delivery(source / "1")
+    (source / "2" / "results.csv").mkdir(parents=True)
+    (source / "2" / "results.csv" / "0.gz").write_text("not compressed at all")
+    (source / "3").mkdir()
+    audited = pipeline.replay_events(spark, str(source), warehouse.root.path, "results")
+    assert rows_of(audited, "delivery_id", "error_message") == [
+        (1, ""),
+        (2, "results.csv cannot be read"),
+        (3, "results.csv is absent or empty"),
+    ]
+    unreadable, absent = (text for (text,) in rows_of(warehouse.read(LOAD_ERRORS), "error_details"))
+    assert "Traceback" in absent and "Traceback" in unreadable
+    assert "FAILED_READ_FILE" in unreadable + absent
+
+
+def test_runs_that_are_killed_twice_are_finished_without_loss_or_repeats(spark, source, warehouse):
+    class KilledAtStops(TableTopics):
+        def publish(self, topic, messages, count):
+            if "pit-stops" in topic:
+                raise KeyboardInterrupt
+            return super().publish(topic, messages, count)
+
+    def kill_at_laps(entity):
+        if entity is LAP_TIMES:
+            raise KeyboardInterrupt
+
+    write_delivery(source / "1", qualifying=csv_file(QUALIFYING))
+    write_delivery(source / "2", results=None)
+    write_delivery(source / "3", lap_times=csv_file(LAP_TIMES, {}, {}, {}, {"lap": -1}))
+    folders, topics = (str(source), warehouse.root.path), TableTopics(warehouse)
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.replay_events(spark, *folders, batch_size=2, before_file=kill_at_laps)
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.recover(spark, *folders, KilledAtStops(warehouse))
+    assert rows_of(pipeline.recover(spark, *folders), *BATCH) == [(1, "pit_stops", 1, "success", 1)]
+    assert pipeline.recover(spark, *folders).isEmpty()
+    assert rows_of(recovery.replay_attempts(warehouse, topics).drop("error_details")) == [
+        (1, 1, "killed", 1, 1, None),
+        (1, 2, "killed", 1, 1, None),
+        (1, 3, "finished", 1, 1, None),
+        (2, 1, "failed", 0, 0, "results"),
+        (3, 1, "killed", 2, 2, None),
+        (3, 2, "failed", 2, 2, "lap_times"),
+    ]
+
+
+def test_a_preview_tells_new_keys_from_changes_and_reverted_corrections(spark, source, warehouse):
+    versions = [{"lap": 1}, {"lap": 1, "position": 2, "loaded_at": after(1)}, {"lap": 2}, {"lap": 3}]
+    warehouse.table(LAP_TIMES.raw).append(frame(spark, "raw_lap_times", *versions))
+    changed = {"lap": 2, "position": 7, "milliseconds": 9}
+    records = [{"lap": 1}, changed, {"lap": 2}, {"lap": "3.0"}, {"lap": 4}, {"lap": "bad"}]
+    write_delivery(source, lap_times=csv_file(LAP_TIMES, *records))
+    changes = pipeline.preview(spark, str(source), warehouse.root.path)
+    assert rows_of(changes.where("target_table = 'lap_times'")) == [
+        (1, "lap_times", "1/1/1", "reverts", "position"),
+        (1, "lap_times", "1/1/2", "changed", "position,milliseconds"),
+        (1, "lap_times", "1/1/4", "new", None),
+    ]
+    assert (changes.count(), warehouse.raw(LAP_TIMES).count()) == (10, 4)
+
+
 def test_a_whole_load_reports_each_delivery_and_a_second_one_appends(spark, source, warehouse):
     write_delivery(source / "1")
     write_delivery(source / "2", pit_stops=None)
