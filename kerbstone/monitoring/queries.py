@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.monitoring import dashboard, durations, panels, report, rollup, runs
 from kerbstone.schema import LOAD_BATCHES, LOADER_STATUS
-from kerbstone.sources.scratch import new_work_folder
+from kerbstone.sources.scratch import named_or_new_folder
 from kerbstone.sources.warehouse import Warehouse
 
 # The default time range is fixed, so that a query gives the same answer on any day.
@@ -91,7 +91,7 @@ def refresh_monitoring_dashboard(
     return dashboard.refresh(Warehouse.open(spark, folder).branch(), start, end)
 
 
-def operations_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the after-load report to the shared folder, and return one row per line."""
-    destination = new_work_folder(spark) / "operations_report.txt"
-    return report.write_report(Warehouse.open(spark, folder), destination).drop("remark")
+def operations_report(spark: SparkSession, folder: str, destination: str = "") -> DataFrame:
+    """Write the after-load report into the folder ``destination``; return one row per line."""
+    text = named_or_new_folder(spark, destination, "the report's text") / "operations_report.txt"
+    return report.write_report(Warehouse.open(spark, folder), text).drop("remark")

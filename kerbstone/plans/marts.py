@@ -12,6 +12,16 @@ WIN = "position_order = 1"
 PODIUM = "position_order <= 3"
 POINTS_FINISH = "position_order <= 10"
 
+PERFORMANCE = {
+    "race_entries": "count(*)",
+    "total_points": "sum(points)",
+    "avg_points_per_race": "avg(points)",
+    "wins": f"count_if({WIN})",
+    "podiums": f"count_if({PODIUM})",
+    "points_finishes": f"count_if({POINTS_FINISH})",
+    "avg_finish_position": "avg(nullif(position_order, 0))",
+}
+
 # What laps and stops are grouped under when their race is unknown.
 UNKNOWN_RACE = {"year": 0, "race_name": "", "circuit_name": "", "country": ""}
 
@@ -28,18 +38,9 @@ def mart_constructor_performance(results: DataFrame, constructors: DataFrame) ->
 
 
 def _performance(results: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    measures = {
-        "race_entries": "count(*)",
-        "total_points": "sum(points)",
-        "avg_points_per_race": "avg(points)",
-        "wins": f"count_if({WIN})",
-        "podiums": f"count_if({PODIUM})",
-        "points_finishes": f"count_if({POINTS_FINISH})",
-        "avg_finish_position": "avg(nullif(position_order, 0))",
-    }
-    totals = results.groupBy(key).agg(*(F.expr(sql).alias(to) for to, sql in measures.items()))
+    totals = results.groupBy(key).agg(*(F.expr(sql).alias(to) for to, sql in PERFORMANCE.items()))
     labels = {name: "", "nationality": ""}
-    return lookup_or_default(totals, dimension, [key], labels).select(key, *labels, *measures)
+    return lookup_or_default(totals, dimension, [key], labels).select(key, *labels, *PERFORMANCE)
 
 
 def mart_lap_time_analysis(laps: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:

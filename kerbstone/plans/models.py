@@ -6,9 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from kerbstone.operators.versions import partitioned_by
 from kerbstone.plans import marts, staging, star
-from kerbstone.schema import CAR, ENTITIES, LAP_TIMES, RESULTS, Entity, TableSpec
+from kerbstone.schema import BY_RACE_BUCKET, ENTITIES, RESULTS, Entity, Partitioning, TableSpec
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -24,6 +23,7 @@ class Model:
     schema_name: str = "dwh"
     projection: bool = False
     reads_through: Mapping[Entity, str] = field(default_factory=dict)
+    partitioning: Partitioning | None = None
 
     @property
     def name(self) -> str:
@@ -31,12 +31,12 @@ class Model:
 
     @property
     def table(self) -> TableSpec:
-        return TableSpec(f"{self.schema_name}/{self.name}")
+        return TableSpec(f"{self.schema_name}/{self.name}", partitioning=self.partitioning)
 
 
 STAGING = (
-    Model(staging.stg_lap_times, ("raw_lap_times",)),
-    Model(staging.stg_pit_stops, ("raw_pit_stops",)),
+    Model(staging.stg_lap_times, ("raw_lap_times",), partitioning=BY_RACE_BUCKET),
+    Model(staging.stg_pit_stops, ("raw_pit_stops",), partitioning=BY_RACE_BUCKET),
     Model(staging.stg_results, ("raw_results",)),
     Model(staging.stg_qualifying, ("raw_qualifying",)),
     Model(staging.stg_races, ("raw_races",)),
@@ -50,8 +50,8 @@ STAR = (
     Model(star.dim_constructors, ("stg_constructors",), projection=True),
     Model(star.dim_races, ("stg_races", "stg_circuits")),
     Model(star.fact_race_results, ("stg_results",), projection=True),
-    Model(star.fact_lap_times, ("stg_lap_times",), projection=True),
-    Model(star.fact_pit_stops, ("stg_pit_stops",), projection=True),
+    Model(star.fact_lap_times, ("stg_lap_times",), projection=True, partitioning=BY_RACE_BUCKET),
+    Model(star.fact_pit_stops, ("stg_pit_stops",), projection=True, partitioning=BY_RACE_BUCKET),
 )
 
 _mart = partial(Model, schema_name="marts", reads_through={RESULTS: "points"})
@@ -70,27 +70,22 @@ MODELS = {model.name: model for layer in LAYERS for model in layer}
 RAW_TABLES = {entity.raw.name: entity for entity in ENTITIES}
 
 
-def view(warehouse: Warehouse, name: str, by_car: bool = False) -> DataFrame:
-    """A model as one plan over the raw tables, so that it is never out of date.
-
-    ``by_car`` is for jobs that go through all laps car by car. It spares them a second shuffle of
-    the largest table, but samples that table's keys when the plan is made.
-    """
+def view(warehouse: Warehouse, name: str) -> DataFrame:
+    """A model as one plan over the raw tables, so that it is never out of date."""
     through = MODELS[name].reads_through if name in MODELS else {}
 
     def plan(step: str) -> DataFrame:
         if step in MODELS:
             return MODELS[step].define(*map(plan, MODELS[step].inputs))
-        entity = RAW_TABLES[step]
-        versions = warehouse.raw(entity, through.get(entity))
-        return partitioned_by(versions, entity, CAR) if by_car and entity is LAP_TIMES else versions
+        return warehouse.raw(RAW_TABLES[step], through.get(RAW_TABLES[step]))
 
     return plan(name)
 
 
 def stored(warehouse: Warehouse, name: str) -> DataFrame:
     """A model as the last build left it."""
-    return warehouse.read(MODELS[name].table)
+    model = MODELS[name]
+    return warehouse.table(model.table).read(model.partitioning and model.partitioning.in_place())
 
 
 def with_ancestors(names: Iterable[str]) -> set[str]:

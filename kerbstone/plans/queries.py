@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.plans import build, quality
 from kerbstone.plans.models import view
+from kerbstone.sources.scratch import named_or_new_folder
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -89,7 +90,7 @@ def mart_constructor_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_lap_time_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Best, mean and slowest lap by season, race name and driver name."""
-    return view(Warehouse.open(spark, folder), "mart_lap_time_analysis", by_car=True)
+    return view(Warehouse.open(spark, folder), "mart_lap_time_analysis")
 
 
 def mart_pit_stop_efficiency(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +108,9 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return build.model_sizes(build.build_models(Warehouse.open(spark, folder).branch()))
 
 
-def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each not-null and uniqueness check on the models."""
+def warehouse_quality_report(spark: SparkSession, folder: str, destination: str = "") -> DataFrame:
+    """The outcome of each check on the models. Offending rows go to tables in ``destination``."""
+    target = Warehouse(spark, named_or_new_folder(spark, destination, "offending rows").path)
     warehouse = Warehouse.open(spark, folder)
     models = {name: view(warehouse, name) for name in {check.model for check in quality.CHECKS}}
-    return quality.report(spark, quality.run_checks(models, Warehouse.fresh(spark)))
+    return quality.report(spark, quality.run_checks(models, target))

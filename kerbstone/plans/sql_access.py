@@ -1,9 +1,33 @@
-"""Opening a warehouse to SQL: live views for a session, and lasting ones for BI tools."""
+"""Opening a warehouse to SQL: views for a session, and lasting ones for BI tools.
 
-from kerbstone.plans.models import MODELS, RAW_TABLES, view
-from kerbstone.schema import LOAD_BATCHES, LOAD_ERRORS, LOADER_STATS, LOADER_STATUS, QUARANTINE
+A catalog can only keep a view as SQL text, so the models' joins and totals are stated again here.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbstone.operators.frames import literal_rows, union_all
+from kerbstone.plans import marts, staging, star
+from kerbstone.plans.models import MODELS, RAW_TABLES, STAGING, Model, view
+from kerbstone.schema import (
+    ENTITIES,
+    LOAD_BATCHES,
+    LOAD_ERRORS,
+    LOADER_STATS,
+    LOADER_STATUS,
+    QUARANTINE,
+    Entity,
+)
 from kerbstone.sources.warehouse import Warehouse
 
+# The column of each mart whose sum shows whether two copies of it agree.
+CONTROL_TOTALS = {
+    "mart_driver_performance": "total_points",
+    "mart_constructor_performance": "total_points",
+    "mart_lap_time_analysis": "best_lap_seconds",
+    "mart_pit_stop_efficiency": "fastest_pit_stop_seconds",
+    "mart_season_summary": "total_points_awarded",
+}
+
 
 def create_session_views(warehouse: Warehouse) -> None:
     """Name the raw tables, the logs and the models in this session, as they stand now.
@@ -17,23 +41,144 @@ def create_session_views(warehouse: Warehouse) -> None:
 
 
 def register_views(warehouse: Warehouse, prefix: str = "") -> None:
-    """Point catalog views such as ``marts.mart_season_summary`` at the last build.
+    """Publish the raw tables and all models as catalog views, such as ``dwh.dim_races``.
 
-    ``prefix`` goes before the two schema names, so that several warehouses can share a catalog.
+    Every query of a view looks up the raw tables' newest snapshots, so the views show each later
+    load, compaction or rollback, by any job, without being published again. ``prefix`` goes before
+    the schema names ``raw``, ``dwh`` and ``marts``, so that warehouses can share a catalog.
     """
-    for model in MODELS.values():
-        table = warehouse.table(model.table)
-        if not table.exists():
-            continue
-        schema_name = _quoted(prefix + model.schema_name)
-        columns = ", ".join(map(_quoted, table.read().columns))
-        (path,) = table.paths()
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name}")
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {schema_name}.{model.name}"
-            f" AS SELECT {columns} FROM parquet.{_quoted(path)}"
+    spark, names = warehouse.spark, {}
+
+    def publish(schema: str, name: str, statement: str) -> None:
+        home = _literal((warehouse.root / "catalog" / schema).qualified())
+        names[name] = f"{_quoted(prefix + schema)}.{name}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(prefix + schema)} LOCATION {home}")
+        spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS {statement}")
+
+    for entity in ENTITIES:
+        publish("raw", entity.raw.name, _live_rows(warehouse, entity))
+    for name, model in MODELS.items():
+        inputs = [names[source] for source in model.inputs]
+        publish(model.schema_name, name, _statement(model, view(warehouse, name).columns, inputs))
+
+
+def mart_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Each published mart's number of rows and control total, as a SQL reader sees them now."""
+    return union_all(
+        spark.sql(
+            f"SELECT '{name}' AS model, count(*) AS rows_count, zeroifnull(sum({column})) AS total"
+            f" FROM {_quoted(prefix + 'marts')}.{name}"
         )
+        for name, column in CONTROL_TOTALS.items()
+    )
+
+
+def _live_rows(warehouse: Warehouse, entity: Entity) -> str:
+    """A statement over all folders of a raw table, which scans those that are live when it runs."""
+    table, columns = warehouse.table(entity.raw), ", ".join([*entity.columns, "loaded_at"])
+    folders, sample = ["'part=' || part"], table.data / "part=empty"
+    if partitioning := entity.partitioning:
+        folders.append(f"'part=' || part || '/{partitioning.name}=' || {partitioning.name}")
+        sample /= f"{partitioning.name}=0"
+    # Even an empty table needs a snapshot to look up, and a file to learn the columns from.
+    if not table.snapshot().version:
+        table.advance()
+    literal_rows(warehouse.spark, [], entity.raw.columns).write.parquet(sample.path, mode="ignore")
+
+    def listed(entries: str, entry: str) -> str:
+        return f"array_contains((SELECT snapshot.{entries} FROM newest), {entry})"
+
+    scans = {table.data.qualified(): " OR ".join(listed("parts", folder) for folder in folders)}
+    scans |= {link: listed("links", _literal(link)) for link in table.snapshot().links}
+    return f"""
+        WITH newest AS (
+            SELECT max(from_json(value, 'version long, parts array<string>, links array<string>'))
+                   AS snapshot
+            FROM text.{_quoted(table.history.qualified() + "/*.json")})
+    """ + " UNION ALL ".join(
+        f"SELECT {columns} FROM parquet.{_quoted(path)} WHERE {live}" for path, live in scans.items()
+    )
+
+
+def _statement(model: Model, columns: list[str], inputs: list[str]) -> str:
+    if model in STAGING:
+        return _staged(RAW_TABLES[model.inputs[0]], columns, *inputs)
+    if model.projection:
+        return f"SELECT {', '.join(columns)} FROM {inputs[0]}"
+    return _STATEMENTS[model.define](columns, *inputs)
+
+
+def _staged(entity: Entity, columns: list[str], raw: str) -> str:
+    newest_first = ", ".join(f"{name} DESC" for name in ("loaded_at", *entity.attributes))
+    return f"""
+        SELECT {", ".join(f"{staging.DERIVED.get(name, name)} AS {name}" for name in columns)}
+        FROM (SELECT *, row_number() OVER (
+                  PARTITION BY {", ".join(entity.key)} ORDER BY {newest_first}) AS precedence
+              FROM {raw})
+        WHERE precedence = 1
+    """
+
+
+def _races(columns: list[str], races: str, circuits: str) -> str:
+    shown = ", ".join(_or_default(name, star.UNKNOWN_CIRCUIT.get(name)) for name in columns)
+    return f"SELECT {shown} FROM {races} LEFT JOIN {circuits} USING (circuit_id)"
+
+
+def _performance(columns: list[str], results: str, dimension: str) -> str:
+    key, name, nationality, *measures = columns
+    totals = ", ".join(f"{marts.PERFORMANCE[measure]} AS {measure}" for measure in measures)
+    return f"""
+        SELECT {key}, {_or_default(name, "")}, {_or_default(nationality, "")}, {", ".join(measures)}
+        FROM (SELECT {key}, {totals} FROM {results} GROUP BY {key})
+        LEFT JOIN {dimension} USING ({key})
+    """
+
+
+def _timings(columns: list[str], timed: str, races: str, drivers: str) -> str:
+    *labels, count, least, mean, greatest = columns
+    return f"""
+        SELECT {", ".join(_or_default(name, marts.UNKNOWN_RACE.get(name, "")) for name in labels)},
+               sum(times) AS {count}, min(least) / 1000 AS {least},
+               sum(total) / sum(times) / 1000 AS {mean}, max(greatest) / 1000 AS {greatest}
+        FROM (SELECT race_id, driver_id, count(*) AS times, min(milliseconds) AS least,
+                     sum(milliseconds) AS total, max(milliseconds) AS greatest
+              FROM {timed} GROUP BY race_id, driver_id)
+        LEFT JOIN {races} USING (race_id)
+        LEFT JOIN {drivers} USING (driver_id)
+        GROUP BY ALL
+    """
+
+
+def _seasons(columns: list[str], races: str, results: str) -> str:
+    return f"""
+        SELECT year, count(DISTINCT race_id) AS races_count,
+               count(DISTINCT zeroifnull(driver_id)) AS drivers_count,
+               count(DISTINCT zeroifnull(constructor_id)) AS constructors_count,
+               zeroifnull(sum(points)) AS total_points_awarded,
+               count_if({marts.WIN}) AS wins_count,
+               count_if(position_order IS NULL OR {marts.PODIUM}) AS podiums_count
+        FROM {races} LEFT JOIN {results} USING (race_id)
+        GROUP BY year
+    """
+
+
+_STATEMENTS = {
+    star.dim_races: _races,
+    marts.mart_driver_performance: _performance,
+    marts.mart_constructor_performance: _performance,
+    marts.mart_lap_time_analysis: _timings,
+    marts.mart_pit_stop_efficiency: _timings,
+    marts.mart_season_summary: _seasons,
+}
+
+
+def _or_default(name: str, default: object) -> str:
+    return name if default is None else f"coalesce({name}, {default!r}) AS {name}"
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

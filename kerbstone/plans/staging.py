@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from kerbstone import schema
 from kerbstone.operators.versions import current_rows
 
+# The columns that staging adds or renames, and what each is made from.
+DERIVED = {
+    "driver_name": "concat_ws(' ', forename, surname)",
+    "constructor_name": "name",
+    "circuit_name": "name",
+    "race_name": "name",
+    "lap_seconds": "milliseconds / 1000",
+    "pit_stop_seconds": "milliseconds / 1000",
+}
+
 
 def stg_drivers(raw: DataFrame) -> DataFrame:
     """One row per driver, with ``driver_name`` as the reports show it."""
@@ -16,7 +26,7 @@ def stg_drivers(raw: DataFrame) -> DataFrame:
         "code",
         "forename",
         "surname",
-        F.concat_ws(" ", "forename", "surname").alias("driver_name"),
+        F.expr(DERIVED["driver_name"]).alias("driver_name"),
         "dob",
         "nationality",
         "url",
@@ -60,5 +70,5 @@ def stg_pit_stops(raw: DataFrame) -> DataFrame:
 
 
 def _with_seconds(raw: DataFrame, entity: schema.Entity, name: str) -> DataFrame:
-    seconds = (F.col("milliseconds") / 1000).alias(name)
+    seconds = F.expr(DERIVED[name]).alias(name)
     return current_rows(raw, entity).select(*entity.columns, seconds, "loaded_at")

@@ -7,13 +7,15 @@ import pytest
 from kerbstone import crosscheck
 from kerbstone.analytics import dashboard
 from kerbstone.analytics.queries import top_drivers
+from kerbstone.maintenance.compaction import compact_raw_tables
+from kerbstone.maintenance.rollback import roll_back
 from kerbstone.monitoring import report
 from kerbstone.plans import marts, queries
 from kerbstone.plans.build import ChecksFailed, build_models
 from kerbstone.plans.models import MODELS, stored
 from kerbstone.plans.quality import CHECKS, NOT_NULL, UNIQUE, Check, run_checks
 from kerbstone.plans.sql_access import register_views
-from kerbstone.schema import DRIVERS
+from kerbstone.schema import DRIVERS, LAP_TIMES
 from kerbstone.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import after, frame, write_tables
@@ -67,10 +69,37 @@ def test_a_built_model_holds_the_rows_of_its_view(built, awkward_tables, name):
     assert_same_rows(stored(built, name), run_sql(awkward_tables, crosscheck.statements()[name]))
 
 
-def test_built_models_can_be_queried_through_the_catalog(spark, built):
+def test_the_published_views_hold_the_rows_of_the_built_models(spark, built):
     register_views(built, prefix="test_")
-    for name in ("dwh.fact_race_results", "marts.mart_season_summary"):
-        assert_same_rows(spark.table(f"test_{name}"), stored(built, name.partition(".")[2]))
+    for name, model in MODELS.items():
+        assert_same_rows(spark.table(f"test_{model.schema_name}.{name}"), stored(built, name))
+
+
+def test_published_views_follow_what_any_job_commits(spark, tmp_path):
+    def load(warehouse, second, *races):
+        rows = ({"race_id": n, "position": second, "loaded_at": after(second)} for n in races)
+        warehouse.table(LAP_TIMES.raw).append(frame(spark, "raw_lap_times", *rows))
+
+    def shown():
+        return rows_of(spark.table("live_dwh.fact_lap_times"), "race_id", "position")
+
+    register_views(Warehouse(spark, write_tables(tmp_path, raw_lap_times=[{}])), prefix="live_")
+    other_job = Warehouse(spark, tmp_path)
+    load(other_job, 2, 200, 300)
+    assert shown() == [(1, 1), (200, 2), (300, 2)]
+    compact_raw_tables(other_job, [LAP_TIMES])
+    load(other_job, 3, 200)
+    assert shown() == [(1, 1), (200, 3), (300, 2)]
+    roll_back(other_job, after(0), after(1), [LAP_TIMES])
+    assert shown() == [(200, 3), (300, 2)]
+    assert spark.table("live_raw.raw_lap_times").count() == 3
+
+
+def test_the_quality_report_leaves_the_offending_rows_where_it_is_told(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "tables", raw_drivers=[{"driver_id": None, "code": "BAD"}])
+    outcomes = queries.warehouse_quality_report(spark, folder, warehouse.root.path)
+    assert outcomes.where("NOT passed").count() == 1
+    assert rows_of(warehouse.read(CHECKS[0].violations_table), "code") == [("BAD",)]
 
 
 def test_checks_count_and_store_their_violations(spark, warehouse):

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from kerbstone.catalog import QUERIES
+from kerbstone.plans.build import build_models
+from kerbstone.plans.models import stored, view
+from kerbstone.schema import LAP_TIMES
 from tests.comparing import final_plan, settings
+from tests.samples import frame
 
 # The queries that are one plan from the stored tables to the result.
 SINGLE_PLAN_QUERIES = [
@@ -88,3 +92,23 @@ def test_point_totals_do_not_read_the_columns_after_the_points(scans, name):
 def test_a_time_range_reaches_the_scan_of_the_log(scans):
     pushed = scans("loader_throughput_per_minute", "PushedFilters")
     assert "GreaterThanOrEqual(started_at" in pushed and "LessThanOrEqual(started_at" in pushed
+
+
+@pytest.mark.parametrize(
+    "name", ["mart_lap_time_analysis", "lap_gaps_to_leader", "raw_duplicate_keys"]
+)
+def test_making_a_plan_starts_no_job(spark, sample_tables, name):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    QUERIES[name](spark, sample_tables)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup(name) == []
+
+
+@pytest.mark.parametrize("read", [view, stored])
+def test_a_filter_on_a_race_opens_only_its_bucket(spark, warehouse, read):
+    laps = frame(spark, "raw_lap_times", {"race_id": 80}, {"race_id": 780})
+    warehouse.table(LAP_TIMES.raw).append(laps)
+    build_models(warehouse, ["fact_lap_times"])
+    plan = final_plan(read(warehouse, "fact_lap_times").where("race_id = 780"))
+    assert re.search(r"PartitionFilters: \[[^\]]*race_bucket#\d+L <=> 7\)", plan)
