@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import approximate_percentiles
 from kerbstone.functions.times import parse_lap_time
 from kerbstone.operators.joins import lookup, lookup_or_default
-from kerbstone.operators.ordered import first, previous, scan_groups
-from kerbstone.operators.skew import has_crowded_group
-from kerbstone.operators.versions import current_rows, first_per_key, partitioned_by
+from kerbstone.operators.ordered import first, previous, scan_blocks
+from kerbstone.operators.versions import first_per_key
 from kerbstone.plans.star import of_known_races, with_driver_name
 from kerbstone.schema import CAR, LAP_TIMES
 
+_CROSSING_BLOCK_MS = 5000
+
 
 def circuit_best_laps(
     laps: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame
@@ -58,8 +59,8 @@ def lap_percentiles(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def race_trace(versions: DataFrame) -> DataFrame:
-    """Elapsed time, gaps and places gained after every lap, from the raw lap versions.
+def race_trace(laps: DataFrame) -> DataFrame:
+    """Elapsed time, gaps and places gained after every lap.
 
     Elapsed time is known only while none of the car's laps is missing. A car without it has no
     gaps and does not affect those of the others.
@@ -70,18 +71,19 @@ def race_trace(versions: DataFrame) -> DataFrame:
     unbroken = F.row_number().over(by_lap) == lap
     follows_on = F.lag(lap).over(by_lap) == lap - 1
     gained = F.lag("position").over(by_lap).cast("int") - F.col("position")
-    cars = partitioned_by(versions.where("lap >= 1"), LAP_TIMES, CAR)
-    laps = current_rows(cars, LAP_TIMES).select(
+    timed = laps.where("lap >= 1").select(
         *LAP_TIMES.key,
         F.when(unbroken, F.sum("milliseconds").over(so_far)).alias("elapsed_ms"),
         F.when(follows_on, gained).alias("places_gained"),
     )
-    same_lap = ["race_id", "lap"]
-    return scan_groups(
-        laps.withColumn("untimed", F.isnull("elapsed_ms")),
-        same_lap,
-        ["untimed", "elapsed_ms", "driver_id"],
-        has_crowded_group(versions, same_lap),
+    # A field of any size is cut by the seconds in which its cars cross the line. Those without a
+    # time come after all others, in any order.
+    block = F.expr(f"coalesce(elapsed_ms div {_CROSSING_BLOCK_MS}, {2**62} + driver_id % 64)")
+    return scan_blocks(
+        timed,
+        ["race_id", "lap"],
+        ["elapsed_ms", "driver_id"],
+        block,
         leader=first("elapsed_ms"),
         ahead=previous("elapsed_ms"),
     ).selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.analytics import dashboard, laps, leaderboards, pit_stops, seasons, teammates
+from kerbstone.analytics.races import summarise_races
 from kerbstone.plans.build import build_models
 from kerbstone.plans.models import MARTS, view
 from kerbstone.schema import PIT_STOPS, QUALIFYING, RACES, RESULTS
@@ -10,7 +11,7 @@ from kerbstone.sources.warehouse import Warehouse
 
 
 def _laps(warehouse: Warehouse) -> DataFrame:
-    return view(warehouse, "fact_lap_times", by_car=True)
+    return view(warehouse, "fact_lap_times")
 
 
 def top_drivers(spark: SparkSession, folder: str, count: int = leaderboards.LEADERS) -> DataFrame:
@@ -91,7 +92,19 @@ def approx_lap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def lap_gaps_to_leader(spark: SparkSession, folder: str) -> DataFrame:
     """Every car's elapsed time, gaps and places gained after every lap."""
-    return laps.race_trace(view(Warehouse.open(spark, folder), "raw_lap_times"))
+    return laps.race_trace(_laps(Warehouse.open(spark, folder)))
+
+
+def race_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every race's field, winner, pole position, best lap, lead changes and pit stops."""
+    warehouse = Warehouse.open(spark, folder)
+    return summarise_races(
+        warehouse.current(RACES, through="name"),
+        warehouse.current(RESULTS, through="position_order"),
+        warehouse.current(QUALIFYING, through="position"),
+        _laps(warehouse),
+        warehouse.current(PIT_STOPS, through="stop"),
+    )
 
 
 def qualifying_to_finish(spark: SparkSession, folder: str) -> DataFrame:

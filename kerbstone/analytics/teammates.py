@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.components import connected_components
-from kerbstone.operators.joins import lookup, tiled_join
+from kerbstone.operators.joins import TILE_SIDE, lookup, tiled_join
 from kerbstone.session import run_together
 from kerbstone.sources.scratch import Scratch, settle
 
@@ -75,7 +75,7 @@ def teammate_groups(results: DataFrame) -> DataFrame:
             spark,
             [
                 lambda: connected_components(seats.select("driver_id", "anchor"), scratch),
-                lambda: scratch.save(_teammate_counts(seats)),
+                lambda: scratch.save(_teammate_counts(seats, scratch)),
             ],
         )
         grouped = counts.join(components.toDF("driver_id", "lowest"), "driver_id", "left")
@@ -85,27 +85,37 @@ def teammate_groups(results: DataFrame) -> DataFrame:
         return settle(sized.select("driver_id", "group_id", "group_size", "teammates"))
 
 
-def _teammate_counts(seats: DataFrame) -> DataFrame:
-    """Count distinct teammates without listing those of each driver's largest line-up.
+def _teammate_counts(seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """Count distinct teammates without listing the members of any large line-up.
 
-    That line-up contributes its size. Only the members of a driver's other line-ups are listed,
-    and counted if they are not in the largest one.
+    Drivers with the same large line-ups form a cohort. They all meet the same drivers there, who
+    are counted once for the cohort, in cohorts. Only the mates of small line-ups are listed, and
+    counted unless they were met in a large one.
     """
-    largest = seats.groupBy("driver_id").agg(F.max(F.struct("size", *LINEUP)).alias("largest"))
-    elsewhere = lookup(seats.where("size > 1"), largest, ["driver_id"]).where(
-        F.struct("size", *LINEUP) != F.col("largest")
+    large = F.col("size") > TILE_SIDE
+    # Sums of two hashes name a set of line-ups without gathering it.
+    hashes = (F.xxhash64(F.lit(seed), *LINEUP).cast("decimal(20)") for seed in range(2))
+    cohort = F.concat_ws("/", *map(F.sum, hashes)).alias("cohort")
+    cohorts = scratch.save(seats.where(large).groupBy("driver_id").agg(cohort))
+    blocks = scratch.save(
+        lookup(seats.where(large), cohorts, ["driver_id"]).groupBy(*LINEUP, "cohort").count()
     )
-    members = seats.where("size > 1").select(*LINEUP, F.col("driver_id").alias("mate"))
-    met = (
-        tiled_join(elsewhere, members, LINEUP, "driver_id", "mate")
-        .where("driver_id != mate")
-        .select("driver_id", "mate", *(f"largest.{name}" for name in LINEUP))
+    others = blocks.toDF(*LINEUP, "other", "members")
+    meetings = scratch.save(
+        tiled_join(blocks, others, LINEUP, "cohort", "other")
+        .select("cohort", "other", "members")
         .distinct()
     )
+    reach = meetings.groupBy("cohort").agg((F.sum("members") - 1).alias("teammates"))
+
+    small = seats.where(~large).select(*LINEUP, "driver_id")
+    pairs = small.join(small.toDF(*LINEUP, "mate"), list(LINEUP)).drop(*LINEUP).distinct()
+    pairs = lookup(pairs, cohorts, ["driver_id"], "left")
+    pairs = lookup(pairs, cohorts.toDF("mate", "other"), ["mate"], "left")
     return (
-        lookup(met, members, [*LINEUP, "mate"], "left_anti")
-        .selectExpr("driver_id", "1L AS teammates")
-        .union(largest.selectExpr("driver_id", "largest.size - 1"))
+        lookup(pairs, meetings, ["cohort", "other"], "left_anti")
+        .selectExpr("driver_id", "bigint(driver_id != mate) AS teammates")
+        .union(lookup(cohorts, reach, ["cohort"]).select("driver_id", "teammates"))
         .groupBy("driver_id")
         .agg(F.sum("teammates").alias("teammates"))
     )

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.frames import union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.skew import has_crowded_group
 from kerbstone.operators.versions import current_rows, cut_after, first_per_key
 from kerbstone.schema import CAR, DIMENSIONS, Entity
 from kerbstone.sources.scratch import settle
@@ -18,12 +17,8 @@ def duplicate_keys(versions: DataFrame, entity: Entity) -> DataFrame:
 
     ``tied`` marks a key whose newest rows disagree, so that content had to pick the current one.
     Each content is reduced to its last load first; the key is tied if two contents share the
-    newest. Unless copies crowd some key, one shuffle on the key serves all the steps and lets the
-    keys that are stored once drop out early. Otherwise every step aggregates before it shuffles.
+    newest. Every step aggregates before it shuffles, so copies cannot crowd a task.
     """
-    if not has_crowded_group(versions, entity.key):
-        stored = F.count("*").over(Window.partitionBy(*entity.key))
-        versions = versions.withColumn("stored", stored).where("stored > 1")
     contents = versions.groupBy(*entity.columns).agg(
         F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
     )

@@ -7,33 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import sum_or_zero
-from kerbstone.functions.times import instant
-from kerbstone.operators.ordered import following, previous, scan_groups, total_before
-from kerbstone.operators.skew import has_crowded_group
+from kerbstone.functions.times import HOUR, floor_time, instant
+from kerbstone.operators.ordered import Scan, following, previous, scan_blocks, total_before
 from kerbstone.operators.versions import current_rows, cut_after
 from kerbstone.schema import RESULTS, Entity
 
 _OUTCOME = ("race_id", "position_order", "points")
 
 
-def _changes(
-    versions: DataFrame, entity: Entity, watched: Sequence[str], crowded: bool
-) -> DataFrame:
+def _over_time(rows: DataFrame, keys: Sequence[str], time: str, **scans: Scan) -> DataFrame:
+    """Go through each key's rows hour by hour, so that no task gets all of a long history."""
+    return scan_blocks(rows, keys, [time], floor_time(time, HOUR), **scans)
+
+
+def _changes(versions: DataFrame, entity: Entity, watched: Sequence[str]) -> DataFrame:
     """Each key's first load and those that altered a watched column, with the ``old`` values."""
     loads = current_rows(versions, entity, ["loaded_at"]).withColumn("new", F.struct(*watched))
-    compared = scan_groups(loads, entity.key, ["loaded_at"], crowded, old=previous("new"))
+    compared = _over_time(loads, entity.key, "loaded_at", old=previous("new"))
     return compared.where("NOT (new <=> old)").drop("new")
 
 
 def version_history(versions: DataFrame, entity: Entity) -> DataFrame:
     """Turn raw versions into gapless validity intervals. A plain reload opens no version."""
-    crowded = has_crowded_group(versions, entity.key)
-    openings = _changes(versions, entity, entity.attributes, crowded)
-    return scan_groups(
+    openings = _changes(versions, entity, entity.attributes)
+    return _over_time(
         openings.drop("old").withColumn("one", F.lit(1)),
         entity.key,
-        ["loaded_at"],
-        crowded,
+        "loaded_at",
         earlier=total_before("one"),
         valid_to=following("loaded_at"),
     ).selectExpr(
@@ -47,14 +47,13 @@ def result_corrections(versions: DataFrame) -> DataFrame:
     ``reverted`` marks a return to earlier values, the trace of an old file replayed over a
     correction.
     """
-    crowded = has_crowded_group(versions, RESULTS.key)
     scored = cut_after(versions, RESULTS, "points")
-    changes = _changes(scored, RESULTS, _OUTCOME, crowded).selectExpr(
+    changes = _changes(scored, RESULTS, _OUTCOME).selectExpr(
         "result_id", "loaded_at AS changed_at", "driver_id", *_OUTCOME, "old"
     )
     same_values = ["result_id", *_OUTCOME]
     return (
-        scan_groups(changes, same_values, ["changed_at"], crowded, seen=previous("changed_at"))
+        _over_time(changes, same_values, "changed_at", seen=previous("changed_at"))
         .where("old IS NOT NULL")
         .selectExpr(
             "result_id",

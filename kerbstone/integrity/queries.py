@@ -85,7 +85,7 @@ def classification_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def laps_against_results(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each car's lap records add up to its official result."""
     warehouse = Warehouse.open(spark, folder)
-    laps = view(warehouse, "fact_lap_times", by_car=True)
+    laps = view(warehouse, "fact_lap_times")
     results = warehouse.current(schema.RESULTS, through="milliseconds")
     return consistency.laps_against_results(laps, results)
 

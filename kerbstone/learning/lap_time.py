@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from kerbstone.analytics.pit_stops import with_stop_laps
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.skew import has_crowded_group
-from kerbstone.operators.versions import current_rows, partitioned_by
+from kerbstone.operators.ranking import order_statistics
+from kerbstone.operators.versions import current_rows
 from kerbstone.schema import CAR, LAP_TIMES, TableSpec
 
 _RECENT_LAPS = 8
-_MAX_CORRECTION_MS = 60_000
-_CORRECTION_STEP_MS = 10
 
 SITUATION = {
     "stopping": "array_contains(stop_laps, lap)",
@@ -32,11 +30,9 @@ MODEL = TableSpec(
 
 def split_at_year(versions: DataFrame, races: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
     """From the raw lap versions, the current laps of the seasons before ``year`` and from it on."""
-    crowded = has_crowded_group(versions, CAR)
 
     def laps_of(seasons: DataFrame) -> DataFrame:
-        chosen = lookup(versions, seasons, ["race_id"], "left_semi")
-        return current_rows(partitioned_by(chosen, LAP_TIMES, CAR, crowded), LAP_TIMES)
+        return current_rows(lookup(versions, seasons, ["race_id"], "left_semi"), LAP_TIMES)
 
     return laps_of(races.where(F.col("year") < year)), laps_of(races.where(F.col("year") >= year))
 
@@ -68,17 +64,10 @@ def cases(laps: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The median correction for each situation.
-
-    Corrections are clipped and rounded, so the median has a small, fixed set of values to count.
-    """
-    error = F.col("actual_ms") - F.col("baseline_ms")
-    clipped = F.greatest(F.least(error, F.lit(_MAX_CORRECTION_MS)), F.lit(-_MAX_CORRECTION_MS))
-    rounded = F.rint(clipped / _CORRECTION_STEP_MS) * _CORRECTION_STEP_MS
-    histogram = examples.groupBy(*SITUATION, rounded.alias("error")).count()
-    return histogram.groupBy(*SITUATION).agg(
-        F.expr("percentile(error, 0.5, count) AS correction_ms")
-    )
+    """The exact median correction for each situation."""
+    errors = examples.withColumn("error", F.col("actual_ms") - F.col("baseline_ms"))
+    medians = order_statistics(errors, list(SITUATION), "error")
+    return medians.selectExpr(*SITUATION, "median AS correction_ms")
 
 
 def score(cases: DataFrame, model: DataFrame) -> DataFrame:

@@ -2,76 +2,63 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.analytics.teammates import placed_entries, with_rivals
-from kerbstone.operators.frames import literal_rows, union_all
+from kerbstone.operators.frames import literal_rows
 from kerbstone.operators.joins import broadcast_if_few, lookup, lookup_or_default
 from kerbstone.plans.star import of_known_races
-from kerbstone.sources.scratch import Scratch, settle
+from kerbstone.sources.scratch import Scratch, new_work_folder
 
 START_RATING = 1500.0
 SEASON_STEP = 200
 
-# Up to this many cars, a race's ratings are compared one by one.
-SMALL_FIELD = 64
-
 _COLUMNS = "year int, driver_id bigint, duels bigint, rating_before double, rating_after double"
 
-# The points expected against a field. It includes the car itself, which accounts for a half.
-_EXPECTED = """
-    aggregate(field, -0.5d,
-              (total, rival) -> total + rival.cars / (1 + pow(10, (rival.rating - rating) / 400)))
-"""
-
 _BAND_WIDTH = 100
 _CHEBYSHEV_NODES = [math.cos((2 * index + 1) * math.pi / 24) for index in range(12)]
 
 
-def season_ratings(
-    results: DataFrame, races: DataFrame, small_field: int = SMALL_FIELD
-) -> DataFrame:
+def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per year and driver with a duel, and the rating before and after that year.
 
     A season adds ``SEASON_STEP`` times the mean by which a driver's duels beat expectation.
     Seasons depend on each other and are taken in turn, each spread over the cluster. Duels are
     never listed: actual scores come from counting places, expected ones from the field's ratings.
+    A rating is written once, into the folder of the driver's next season, which alone reads it.
     """
     spark = results.sparkSession
+    history, reader = new_work_folder(spark), spark.read.schema(_COLUMNS)
     with Scratch(spark) as scratch:
-        entries = with_rivals(placed_entries(results, ["race_id"]).drop("points"), ["race_id"])
-        entries = of_known_races(entries.where("size > 1"), races, "year").selectExpr(
-            "year", "race_id", "driver_id", "size", "(size - 1 + behind - ahead) / 2 AS score"
-        )
-        entries = scratch.save(entries.hint("rebalance", "year"), split_by="year")
-        drivers = entries.select("driver_id").distinct().count()
-        latest = literal_rows(spark, [], _COLUMNS)
-        history = [latest]
-        for year, largest_field in sorted(entries.groupBy("year").max("size").collect()):
-            ratings = latest.selectExpr("driver_id", "rating_after AS rating")
-            rated = lookup_or_default(
-                entries.where(f"year = {year}"),
-                broadcast_if_few(ratings, drivers),
-                ["driver_id"],
-                {"rating": START_RATING},
-            )
-            facing = _with_listed_field(rated.where(f"size <= {small_field}"))
-            if largest_field > small_field:
-                crowds = _with_condensed_field(rated.where(f"size > {small_field}"))
-                facing = facing.unionByName(crowds)
-            latest = settle(_after_season(facing, ratings))
-            history.append(latest)
-    return union_all(history).where("year IS NOT NULL")
-
-
-def _with_listed_field(rated: DataFrame) -> DataFrame:
-    field = "collect_list(struct(rating, 1d AS cars)) OVER (PARTITION BY race_id) AS field"
-    return rated.selectExpr("*", field)
-
-
-def _with_condensed_field(rated: DataFrame) -> DataFrame:
-    """Stand in for a field of any size with twelve weighted ratings per band of 100 points.
+        entries = scratch.save(_entries(results, races).hint("rebalance", "year"), split_by="year")
+        for year, count in sorted(entries.groupBy("year").count().collect()):
+            due = history / f"next_year={year}"
+            earlier = reader.parquet(due.path) if due.exists() else literal_rows(spark, [], _COLUMNS)
+            ratings = broadcast_if_few(earlier.selectExpr("driver_id", "rating_after AS rating"), count)
+            season = entries.where(f"year = {year}")
+            rated = lookup_or_default(season, ratings, ["driver_id"], {"rating": START_RATING})
+            fields = broadcast_if_few(_fields(rated), count * len(_CHEBYSHEV_NODES))
+            after = _after_season(lookup(rated, fields, ["race_id"]))
+            after.write.parquet(history.path, mode="append", partitionBy="next_year")
+    if not history.exists():
+        return literal_rows(spark, [], _COLUMNS)
+    return reader.parquet(history.path, recursiveFileLookup=True)
+
+
+def _entries(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every car that has rivals, with its race's ``size``, its ``score`` and its ``next_year``."""
+    placed = with_rivals(placed_entries(results, ["race_id"]).drop("points"), ["race_id"])
+    entries = of_known_races(placed.where("size > 1"), races, "year").selectExpr(
+        "year", "race_id", "driver_id", "size", "(size - 1 + behind - ahead) / 2 AS score"
+    )
+    next_year = F.lead("year").over(Window.partitionBy("driver_id").orderBy("year"))
+    careers = entries.select("driver_id", "year").distinct().withColumn("next_year", next_year)
+    return lookup(entries, careers, ["driver_id", "year"])
+
+
+def _fields(rated: DataFrame) -> DataFrame:
+    """Stand in for a field of any size with twelve weighted ``rival`` ratings per 100 points.
 
     Each car is shared among its band's Chebyshev nodes by Lagrange interpolation. The Elo curve is
     so smooth that the expected scores differ from those of the full field only by rounding.
@@ -79,31 +66,27 @@ def _with_condensed_field(rated: DataFrame) -> DataFrame:
     half = _BAND_WIDTH / 2
     centre = F.rint(F.col("rating") / _BAND_WIDTH) * _BAND_WIDTH
     share = "aggregate(nodes, 1d, (p, n) -> if(n = node, p, p * (distance - n) / (node - n)))"
-    fields = (
+    return (
         rated.withColumns({"centre": centre, "nodes": F.lit(_CHEBYSHEV_NODES)})
         .withColumn("distance", (F.col("rating") - F.col("centre")) / half)
         .withColumn("node", F.explode("nodes"))
-        .groupBy("race_id", (F.col("centre") + F.col("node") * half).alias("rating"))
+        .groupBy("race_id", (F.col("centre") + F.col("node") * half).alias("rival"))
         .agg(F.sum(F.expr(share)).alias("cars"))
-        .groupBy("race_id")
-        .agg(F.collect_list(F.struct("rating", "cars")).alias("field"))
     )
-    return lookup(rated, fields, ["race_id"])
 
 
-def _after_season(facing: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everyone's rating after a season. Those who sat it out keep theirs and have no year."""
-    raced = facing.selectExpr(
-        "driver_id", "rating", "year", "size - 1 AS duels", f"score - {_EXPECTED} AS surplus"
-    )
-    change = f"coalesce({SEASON_STEP} * sum(surplus) / sum(duels), 0)"
+def _after_season(facing: DataFrame) -> DataFrame:
+    """Rate the drivers from one row per car and rival rating, whose ``cars`` add up to ``size``.
+
+    A field includes the car itself, which accounts for half a point of the expected score.
+    """
+    surplus = "(score + 0.5d) / size - 1 / (1 + pow(10, (rival - rating) / 400))"
     return (
-        raced.unionByName(ratings, allowMissingColumns=True)
-        .groupBy("driver_id")
+        facing.groupBy("year", "driver_id", "next_year", F.col("rating").alias("rating_before"))
         .agg(
-            F.expr("max(year) AS year"),
-            F.expr("sum(duels) AS duels"),
-            F.expr("max(rating) AS rating_before"),
-            F.expr(f"max(rating) + {change} AS rating_after"),
+            F.expr("bigint(rint(sum(cars * (size - 1) / size))) AS duels"),
+            F.expr(f"sum(cars * ({surplus})) AS surplus"),
         )
+        .withColumn("rating_after", F.expr(f"rating_before + {SEASON_STEP} * surplus / duels"))
+        .drop("surplus")
     )

@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbstone.sources.scratch import settle
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -95,18 +93,3 @@ def scan_blocks(
     )
     from_elsewhere = summaries.select(*keys, "_block", carried.alias("_carried"))
     return blocked.join(from_elsewhere, [*keys, "_block"]).select(*rows.columns, *merged)
-
-
-def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: bool, **scans: Scan
-) -> DataFrame:
-    """Like ``scan_blocks``, for orders whose values suggest no blocks of bounded size.
-
-    Without a ``crowded`` group this is a plain window. Otherwise the blocks are equal ranges of
-    the sorted rows, checkpointed so that a retried task cannot draw other boundaries.
-    """
-    if not crowded:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: s.over(s.column, window) for name, s in scans.items()})
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    return scan_blocks(settle(ranges), keys, order, F.col("_range"), **scans).drop("_range")

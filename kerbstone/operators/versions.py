@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.skew import has_crowded_group
 from kerbstone.schema import Entity
 
 
@@ -45,20 +44,6 @@ def cut_after(versions: DataFrame, entity: Entity, last: str | None) -> DataFram
     return versions.selectExpr(*entity.columns_through(last), "loaded_at")
 
 
-def partitioned_by(
-    versions: DataFrame, entity: Entity, group: Sequence[str], crowded: bool | None = None
-) -> DataFrame:
-    """Partition versions by a part of their business key, such as laps by car.
-
-    Choosing the current rows and all later work on the groups then share one shuffle and one sort.
-    If copies crowd some group, they are thinned out first, at the price of a second shuffle. A
-    sample tells whether they do, unless the caller knows already.
-    """
-    if crowded is None:
-        crowded = has_crowded_group(versions, group)
-    return (current_rows(versions, entity) if crowded else versions).repartition(*group)
-
-
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The stored rows with each key's latest change applied. Few changes cost only a scan."""
     untouched = stored.join(changes.select(*keys), list(keys), "left_anti")

@@ -1,24 +1,22 @@
 """Ratings equal their pairwise definitions; predictions are accurate and see no future."""
 
-import os
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pytest
 
 from kerbstone import crosscheck
 from kerbstone.analytics.queries import teammate_groups, teammate_head_to_head
-from kerbstone.learning import dominance, queries, ratings
-from kerbstone.schema import RACES, RESULTS
+from kerbstone.learning import dominance, queries
+from kerbstone.schema import RESULTS
 from kerbstone.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of, run_sql, settings
 from tests.samples import write_tables
 
 
 @pytest.fixture(scope="module")
-def large_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_sample(test_data):
+    return str(test_data / "sf0.1")
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +46,6 @@ def test_crowded_races_give_what_listing_all_pairs_gives(spark, mass_starts, que
     assert_same_rows(query(spark, mass_starts), expected)
 
 
-def test_condensed_fields_give_the_ratings_of_listed_ones(spark, awkward_tables):
-    inputs = map(Warehouse(spark, awkward_tables).current, (RESULTS, RACES))
-    expected = run_sql(awkward_tables, crosscheck.statements()["driver_season_ratings"])
-    assert_same_rows(ratings.season_ratings(*inputs, small_field=0), expected)
-
-
 def test_one_duel_worked_by_hand(spark, tmp_path):
     results = [{"result_id": n, "driver_id": n, "position_order": n} for n in (1, 2)]
     folder = write_tables(tmp_path, raw_results=results, raw_races=[{"year": 2020}])

@@ -1,7 +1,6 @@
 """The skew-safe operators give the same rows as the plain ones that they stand in for."""
 
 import random
-import re
 
 import pytest
 from pyspark.sql import Window
@@ -13,14 +12,20 @@ from kerbstone.operators import ordered
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import TILE_SIDE, lookup, tiled_join
 from kerbstone.operators.ranking import order_statistics, with_place
-from kerbstone.operators.skew import MIN_CROWD_SETTING, has_crowded_group
 from kerbstone.operators.versions import current_rows
-from kerbstone.plans.models import view
-from kerbstone.schema import CAR, RESULTS
+from kerbstone.schema import RESULTS
 from kerbstone.sources.scratch import Scratch
 from kerbstone.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, final_plan, rows_of, run_sql, settings
-from tests.samples import after, frame
+from tests.samples import after, frame, write_tables
+
+NO_BROADCAST_AND_SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 SCANS = {
     "before": ordered.total_before("value"),
@@ -61,14 +66,8 @@ def test_leaving_out_later_columns_changes_none_of_the_earlier_ones(spark, crowd
 
 
 def test_a_lookup_splits_a_crowded_key_where_a_plain_join_does_not(spark, lopsided):
-    no_broadcast_and_small_tasks = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
     sizes = lopsided.groupBy("key").count()
-    with settings(spark, no_broadcast_and_small_tasks):
+    with settings(spark, NO_BROADCAST_AND_SMALL_TASKS):
         plain, split = lopsided.join(sizes, "key"), lookup(lopsided, sizes, ["key"])
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(split.groupBy("key").sum())
@@ -86,21 +85,13 @@ def test_a_tiled_join_makes_every_match_once(spark):
     assert_same_rows(tiled_join(left, right, ["key"], "a", "b"), left.join(right, "key"))
 
 
-def test_scans_give_the_same_in_blocks_and_ranges_as_in_one_window(lopsided):
-    plain = ordered.scan_groups(lopsided, ["key"], ["id"], False, **SCANS)
-    assert_same_rows(ordered.scan_groups(lopsided, ["key"], ["id"], True, **SCANS), plain)
+def test_scans_give_the_same_in_blocks_as_in_one_window(lopsided):
+    window = Window.partitionBy("key").orderBy("id")
+    plain = lopsided.withColumns({name: scan.over("value", window) for name, scan in SCANS.items()})
     in_blocks = ordered.scan_blocks(lopsided, ["key"], ["id"], F.expr("id div 70"), **SCANS)
     assert_same_rows(in_blocks, plain)
 
 
-def test_a_group_is_crowded_if_it_is_large_and_outweighs_a_task(spark, lopsided):
-    assert not has_crowded_group(lopsided, ["key"])
-    for smallest_crowd in ("1", "500"):
-        with settings(spark, {MIN_CROWD_SETTING: smallest_crowd}):
-            assert has_crowded_group(lopsided, ["key"])
-            assert not has_crowded_group(lopsided.where("key > 0"), ["key"])
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -115,22 +106,15 @@ def test_a_group_is_crowded_if_it_is_large_and_outweighs_a_task(spark, lopsided)
 )
 def test_queries_give_the_same_rows_when_their_groups_are_split(spark, crowded_tables, name):
     expected = run_sql(crowded_tables, crosscheck.statements()[name])
-    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, {MIN_CROWD_SETTING: "1", **many_ranges}):
-        assert_same_rows(QUERIES[name](spark, crowded_tables), expected)
-
-
-def test_laps_are_shuffled_once_by_car_unless_copies_crowd_one(
-    spark, sample_tables, crowded_tables
-):
-    def plan(folder):
-        laps = view(Warehouse(spark, folder), "stg_lap_times", by_car=True)
-        return final_plan(laps.groupBy(*CAR).count())
-
-    with settings(spark, {MIN_CROWD_SETTING: "1"}):
-        assert plan(sample_tables).count("Exchange") == 1
-        before_any_shuffle = plan(crowded_tables).rpartition("Exchange")[2]
-        assert re.search("WindowGroupLimit.*Partial", before_any_shuffle)
+    assert_same_rows(QUERIES[name](spark, crowded_tables), expected)
+
+
+def test_the_season_summary_splits_a_crowded_race(spark, tmp_path):
+    results = [{"result_id": n, "driver_id": n, "race_id": n % 2 * (n % 200)} for n in range(6000)]
+    races = [{"race_id": n} for n in range(200)]
+    folder = write_tables(tmp_path, raw_results=results, raw_races=races)
+    with settings(spark, NO_BROADCAST_AND_SMALL_TASKS):
+        assert "skew=true" in final_plan(QUERIES["mart_season_summary"](spark, folder))
 
 
 def test_places_equal_ranks(lopsided):
