@@ -14,8 +14,9 @@ from kerbstone.analytics import dashboard as analytics_dashboard
 from kerbstone.catalog import QUERIES, Query
 from kerbstone.functions.times import utc_now
 from kerbstone.loading import pipeline
-from kerbstone.loading.batches import DEFAULT_BATCH_SIZE
+from kerbstone.loading.loaders import DEFAULT_BATCH_SIZE
 from kerbstone.maintenance import compaction, lap_summary, retention
+from kerbstone.maintenance.rollback import roll_back
 from kerbstone.monitoring import dashboard as monitoring_dashboard
 from kerbstone.monitoring.report import render, report_lines
 from kerbstone.monitoring.rollup import FAILED
@@ -23,6 +24,7 @@ from kerbstone.plans.build import ChecksFailed, build_models, model_sizes
 from kerbstone.plans.sql_access import create_session_views, register_views
 from kerbstone.schema import EVENTS, LOAD_BATCHES, LOAD_OUTCOMES, LOADER_STATUS, event_entities
 from kerbstone.session import build_session, local_session
+from kerbstone.sources.deliveries import MisplacedFiles
 from kerbstone.sources.topics import KafkaTopics, TableTopics, Topics
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import events, ingest, loader_logs, progress, results, timing
@@ -57,6 +59,11 @@ def quarantine(spark: SparkSession, args: Namespace) -> bool:
     return _show(pipeline.quarantine(spark, args.source, args.warehouse), trouble="true")
 
 
+def preview(spark: SparkSession, args: Namespace) -> bool:
+    """Show what a load would add or change, and object to records that would undo a correction."""
+    return _show(pipeline.preview(spark, args.source, args.warehouse), trouble="change = 'reverts'")
+
+
 def load_dimensions(spark: SparkSession, args: Namespace) -> bool:
     """Load the dimension files into the raw tables."""
     return _show(pipeline.load_dimensions(spark, args.source, args.warehouse), trouble=FAILED)
@@ -70,6 +77,12 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
     return _show(batches, trouble=FAILED)
 
 
+def recover(spark: SparkSession, args: Namespace) -> bool:
+    """Publish what killed replays left undone. No replay may be running."""
+    batches = pipeline.recover(spark, args.source, args.warehouse, _topics(spark, args))
+    return _show(batches, trouble=FAILED)
+
+
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the topics into the raw tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -93,6 +106,11 @@ def build(spark: SparkSession, args: Namespace) -> None:
         register_views(warehouse, args.register)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Create catalog views of all models, which show every later load by themselves."""
+    register_views(Warehouse.open(spark, args.warehouse), args.prefix)
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> bool:
     """Load, build and test a new warehouse, and print its report."""
     pipeline.rebuild(spark, args.source, args.warehouse, args.batch_size)
@@ -149,6 +167,11 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     _show(retention.expire_logs(warehouse, args.as_of or utc_now(), args.days))
 
 
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw the raw rows of a range of load times into a quarantine."""
+    _show(roll_back(Warehouse.open(spark, args.warehouse), args.first, args.end))
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table uses any more. Nothing is deleted."""
     for path in Warehouse.open(spark, args.warehouse).superseded_paths():
@@ -204,7 +227,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
     if args.kafka:
-        return KafkaTopics(spark, args.kafka, args.topic_prefix)
+        return KafkaTopics(spark, args.kafka, args.topic_prefix, partitions=args.partitions)
     return TableTopics(Warehouse(spark, args.warehouse))
 
 
@@ -227,10 +250,14 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query listed below"},
     "statement": {"help": "Spark SQL, such as 'SELECT * FROM mart_season_summary'"},
     "job": {"choices": list(_STREAMS)},
+    "first": {"type": datetime.fromisoformat, "help": "the first load time to withdraw, in UTC"},
+    "end": {"type": datetime.fromisoformat, "help": "the first later load time to keep, in UTC"},
     "--table": {"choices": ["all", *(entity.name for entity in EVENTS)], "default": "all"},
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE},
     "--kafka": {"metavar": "SERVERS", "help": "use Kafka instead of the warehouse's topic table"},
     "--topic-prefix": {"default": "", "help": "what the topic names begin with in Kafka"},
+    "--partitions": {"type": _positive, "default": 1, "help": "how many a Kafka topic has"},
+    "--prefix": {"default": "", "help": "what the schema names raw, dwh and marts begin with"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '10 seconds'"},
     "--by-publication": {
         "action": "store_true",
@@ -240,7 +267,7 @@ _ARGUMENTS = {
         "nargs": "?",
         "const": "",
         "metavar": "PREFIX",
-        "help": "create catalog views in the schemas <PREFIX>dwh and <PREFIX>marts",
+        "help": "also publish the catalog views, with this before their schema names",
     },
     "--as-of": {"type": datetime.fromisoformat, "help": "the UTC time to use instead of now"},
     "--start": {"type": datetime.fromisoformat, "help": "the first minute of the charts, in UTC"},
@@ -254,16 +281,19 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the result as Parquet"},
 }
 
-_BROKER = ("--kafka", "--topic-prefix")
+_BROKER = ("--kafka", "--topic-prefix", "--partitions")
 
 _COMMANDS = {
     check: ("source",),
     quarantine: ("source", "warehouse"),
+    preview: ("source", "warehouse"),
     load_dimensions: ("source", "warehouse"),
     replay: ("source", "warehouse", "--table", "--batch-size", *_BROKER),
+    recover: ("source", "warehouse", *_BROKER),
     consume: ("warehouse", "--table", "--by-publication", "--every", *_BROKER),
     load: ("source", "warehouse", "--batch-size", *_BROKER),
     build: ("warehouse", "--register"),
+    publish: ("warehouse", "--prefix"),
     rebuild: ("source", "warehouse", "--batch-size"),
     report: ("warehouse",),
     dashboards: ("warehouse", "--start", "--as-of"),
@@ -272,6 +302,7 @@ _COMMANDS = {
     refresh_laps: ("warehouse", "--as-of"),
     compact: ("warehouse",),
     expire: ("warehouse", "--days", "--as-of"),
+    rollback: ("warehouse", "first", "end"),
     superseded: ("warehouse",),
     query: ("name", "warehouse", "--set", "--output"),
     sql: ("statement", "warehouse", "--output"),
@@ -306,6 +337,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1 if args.run(spark, args) else 0
     except ArgumentTypeError as error:
         parser.error(str(error))
-    except (ChecksFailed, pipeline.NotCaughtUp, FileExistsError, FileNotFoundError) as error:
+    except (ChecksFailed, MisplacedFiles, pipeline.NotCaughtUp, OSError) as error:
         print(f"kerbstone: {error}", file=sys.stderr)
         return 1

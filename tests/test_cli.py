@@ -28,6 +28,7 @@ def test_loading_step_by_step_and_maintaining_the_warehouse(spark, run, tmp_path
     run("check", source)
     run("load-dimensions", source, target)
     run("replay", source, target, "--batch-size", "1")
+    run("recover", source, target)
     assert "raw.results.v1" in run("consume", target)
     run("lag", target)
     assert "mart_season_summary" in run("build", target)
@@ -46,6 +47,7 @@ def test_loading_step_by_step_and_maintaining_the_warehouse(spark, run, tmp_path
     assert rows_of(spark.read.parquet(str(tmp_path / "summary"))) == [(0, 0, 0, 0, None)]
     assert "Kim Abel" in run("query", "top_drivers", target)
     assert "Kim Abel" in run("sql", "SELECT * FROM mart_driver_performance WHERE wins = 1", target)
+    assert "dropped" in run("rollback", target, "2000-01-01", "2100-01-01")
 
 
 def test_trouble_is_shown_and_sets_the_exit_code(run, tmp_path):
