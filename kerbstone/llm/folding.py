@@ -3,11 +3,14 @@
 import re
 import unicodedata
 
-# Cyrillic and Greek letters, each over the Latin letter that it looks like.
-_HOMOGLYPHS = str.maketrans(
-    "АВЕЅІЈКМНОРСТУХавеѕіјкмнорстухһԁԛԝ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαεικνορτυχ" "ıłøđɡ",
-    "ABESIJKMHOPCTYXabesijkmhopctyxhdqw" "ABEZHIKMNOPTYXaeikvoptux" "ilodg",
-)
+# Cyrillic, Greek and unusual Latin letters, and the plain letters that they look like.
+_HOMOGLYPHS = {
+    **str.maketrans("АВЕЅІЈКМНОРСТУХ", "ABESIJKMHOPCTYX"),
+    **str.maketrans("авеѕіјкмнорстухһԁԛԝ", "abesijkmhopctyxhdqw"),
+    **str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
+    **str.maketrans("αεικνορτυχ", "aeikvoptux"),
+    **str.maketrans("đɡıłø", "dgilo"),
+}
 
 # Digits that stand in for letters. A 1 may be an i or an l, so those two fold together.
 _DIGITS = str.maketrans("01345789l", "oieastbgi")

@@ -9,6 +9,9 @@ import json
 import re
 from itertools import islice
 
+# Room for a 32,768-bit RSA key, twice the size that common tools will load.
+MAX_KEY_BYTES = 20_000
+
 # DER tags, each with the letter that stands for it in a layout.
 _TAG_LETTERS = {0x02: "i", 0x03: "b", 0x04: "o", 0x05: "n", 0x06: "d", 0x30: "S"}
 _SEQUENCE, _CONSTRUCTED, _LONG_FORM = 0x30, 0x20, 0x80
@@ -56,6 +59,15 @@ def private_key(data: bytes) -> tuple[str, int] | None:
     return None
 
 
+def claimed_size(opening: bytes) -> int:
+    """How many bytes a key that begins with these can have, so that no more need be decoded."""
+    if len(opening) < 2 or opening[0] != _SEQUENCE:
+        return MAX_KEY_BYTES if _OPENSSH_MAGIC.startswith(opening) else 0
+    width = max(opening[1] - _LONG_FORM, 0)
+    size = 2 + width + (int.from_bytes(opening[2 : 2 + width]) if width else opening[1])
+    return size if size <= MAX_KEY_BYTES else 0
+
+
 def is_signed_token(token: str) -> bool:
     """Whether three dotted parts have a JSON header and a signature that suits its algorithm."""
     header, _, signature = token.split(".")

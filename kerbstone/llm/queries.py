@@ -50,7 +50,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages that it repeats from earlier ones, and where they were."""
+    """Every document without the passages that have occurred before, and where they were."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "removed_spans", "removed_chars")
 
@@ -64,8 +64,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
     )
-    return assign_shards(records, SHARDS, F.col("text_hash"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
+    return assign_shards(records, SHARDS, F.col("text_hash"), F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
@@ -81,7 +87,7 @@ def cross_site_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, by a lexicon that has not seen the held-out fifth of the labels."""
+    """Every document's toxicity, by a lexicon that has not seen the held-out fifth of them."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
     lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = score_toxicity(docs, lexicon)

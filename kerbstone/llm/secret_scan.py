@@ -5,7 +5,7 @@ hold no finding, so only the others are looked at in Python.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.key_formats import from_base64, is_signed_token, private_key
+from kerbstone.llm.key_formats import claimed_size, from_base64, is_signed_token, private_key
 from kerbstone.llm.tasks import text_function
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
@@ -31,18 +31,11 @@ _WORTH_A_LOOK = (
 
 # A key may be wrapped into indented lines, whose breaks are escaped if it sits in a JSON string.
 _WRAP = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+_MAX_WRAP = 1000
 _WORD_START = r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))"
-# The lookaheads are how a DER sequence or the OpenSSH magic begins in each encoding.
-_BASE64_START = re.compile(rf"{_WORD_START}(?=M[A-I]|b3BlbnNzaC1r)[\w+/-]{{24}}", re.ASCII)
-_BASE64_LINE = re.compile(rf"(?:{_WRAP})?((?:[\w+/]|-(?!----))+)", re.ASCII)
-_HEX_START = re.compile(rf"(?:{_WORD_START}|(?<=0x))(?=30|6[Ff]:?70)(?::?[0-9A-Fa-f]{{2}}){{12}}")
-_HEX_LINE = re.compile(rf":?(?:{_WRAP})?((?:[0-9A-Fa-f]{{2}})+)")
 _PADDING = re.compile("={0,2}")
 _DOTTED = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{43,}))", re.ASCII)
 
-# Room for a 32,768-bit RSA key in hexadecimal, so that each candidate costs a bounded effort.
-_MAX_KEY_DIGITS = 40_000
-
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -54,6 +47,45 @@ class Span(NamedTuple):
     end: int
 
 
+class _Encoding(NamedTuple):
+    """How a key begins in some encoding, what each line of it looks like, and how it decodes."""
+
+    opening: re.Pattern
+    line: re.Pattern
+    decode: Callable[[str], bytes]
+    digit_bits: int
+
+    def digits_for(self, size: int) -> int:
+        return -(-8 * size // self.digit_bits)
+
+    def read(self, text: str, position: int, size: int) -> tuple[bytes, list[int]]:
+        """Decode up to ``size`` bytes across wrapped lines, and tell where each digit was."""
+        wanted, places = self.digits_for(size), []
+        while len(places) < wanted:
+            if not (found := self.line.match(text, position, position + wanted + _MAX_WRAP)):
+                break
+            places.extend(range(*found.span(1))[: wanted - len(places)])
+            position = found.end()
+        return self.decode("".join(text[place] for place in places)), places
+
+
+# The lookaheads are how a DER sequence or the OpenSSH magic begins in each encoding.
+_ENCODINGS = (
+    _Encoding(
+        re.compile(rf"{_WORD_START}(?=M[A-I]|b3BlbnNzaC1r)[\w+/-]{{24}}", re.ASCII),
+        re.compile(rf"(?:{_WRAP})?((?:[\w+/]|-(?!----))+)", re.ASCII),
+        from_base64,
+        digit_bits=6,
+    ),
+    _Encoding(
+        re.compile(rf"(?:{_WORD_START}|(?<=0x))(?=30|6[Ff]:?70)(?::?[0-9A-Fa-f]{{2}}){{12}}"),
+        re.compile(rf":?(?:{_WRAP})?((?:[0-9A-Fa-f]{{2}})+)"),
+        bytes.fromhex,
+        digit_bits=4,
+    ),
+)
+
+
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets``: the spans (kind, start, end) of each text, in order of their starts.
 
@@ -104,26 +136,14 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _key_spans(text: str) -> Iterator[Span]:
-    encodings = (
-        (_BASE64_START, _BASE64_LINE, from_base64, 6),
-        (_HEX_START, _HEX_LINE, bytes.fromhex, 4),
-    )
-    for opening, line, decode, digit_bits in encodings:
-        for candidate in opening.finditer(text):
-            places = _digit_places(text, candidate.start(), line)
-            if key := private_key(decode("".join(text[place] for place in places))):
+    for encoding in _ENCODINGS:
+        for start in map(re.Match.start, encoding.opening.finditer(text)):
+            first_bytes, _ = encoding.read(text, start, size=8)
+            data, places = encoding.read(text, start, claimed_size(first_bytes))
+            if key := private_key(data):
                 kind, size = key
-                end = places[(8 * size - 1) // digit_bits] + 1
-                yield Span(kind, candidate.start(), _PADDING.match(text, end).end())
-
-
-def _digit_places(text: str, position: int, line: re.Pattern) -> list[int]:
-    """Where the digits of a candidate are, from its start across the lines it is wrapped into."""
-    places: list[int] = []
-    while found := line.match(text, position, position + _MAX_KEY_DIGITS - len(places)):
-        places.extend(range(*found.span(1)))
-        position = found.end()
-    return places
+                end = places[encoding.digits_for(size) - 1] + 1
+                yield Span(kind, start, _PADDING.match(text, end).end())
 
 
 def _token_spans(text: str) -> Iterator[Span]:

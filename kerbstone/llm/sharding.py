@@ -51,8 +51,9 @@ def assign_shards(
     share of ``size``, unless single records are larger than that. Rows of equal key stay together:
     a big group that does not fit opens the next shard, and is split only if balance demands it.
 
-    Null keys come first, and a size that is null or below 1 counts as 1. Repeated rows each get
-    their own slot. With fewer rows than shards some shards are empty, and no rows give no rows.
+    Keys may be integers, text or times. Null keys come first, and a size that is null or below 1
+    counts as 1. Repeated rows each get their own slot. With fewer rows than shards some shards are
+    empty, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -52,7 +52,7 @@ ODD_DOCUMENTS = [
     {"doc_id": 5, "text": prose(60, 6)},
     {"doc_id": None, "text": prose(60, 7)},
     {"doc_id": None, "text": prose(60, 8)},
-    {"doc_id": -(2**63), "text": "\U0001f3c1 é \0 " + prose(30, 9)},
+    {"doc_id": -(2**63), "text": "\U0001f3c1 e\u0301 \0 " + prose(30, 9)},
     {"doc_id": 2**63 - 1, "text": prose(60_000, 10)},
     {"doc_id": 11, "text": "z" * 50_000},
 ]

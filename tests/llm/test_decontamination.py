@@ -8,6 +8,7 @@ import pytest
 
 from kerbstone.llm import decontamination
 from kerbstone.llm.decontamination import Overlap, drop_contaminated, flag_contaminated
+from kerbstone.llm.queries import read_table
 from tests.comparing import final_plan, rows_of, settings
 from tests.llm.corpus import by_id, documents, prose
 
@@ -81,7 +82,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_the_plan_stays_in_the_jvm_and_broadcasts_only_the_filter(spark, sample_tables):
-    docs, items = (spark.read.parquet(f"{sample_tables}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs, items = (read_table(spark, sample_tables, name) for name in ("documents", "benchmark"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(flag_contaminated(docs, items).select("doc_id", "contaminated"))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

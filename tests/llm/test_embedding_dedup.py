@@ -48,7 +48,8 @@ def test_crowds_loose_groups_chains_and_pairs_are_all_found(spark):
 
 def test_saturated_lists_grow_until_descent_has_found_a_whole_clique(spark):
     vectors = list(cloud(np.random.default_rng(1), 30, 0.1))
-    nodes = embeddings(spark, vectors).selectExpr("vec_id AS node", "embedding AS vector", "0d AS radius")
+    columns = "vec_id AS node", "embedding AS vector", "0d AS radius"
+    nodes = embeddings(spark, vectors).selectExpr(*columns)
     with Scratch(spark) as scratch:
         graph = NeighbourGraph(nodes, math.acos(0.9), 4, scratch)
         graph.explore(range(1))

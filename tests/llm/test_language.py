@@ -42,7 +42,7 @@ def test_known_words_outrank_their_spelling(spark, model):
 
 
 def test_texts_without_evidence(spark, model):
-    assert predictions(spark, model, None, "", "12 ?́", "жук") == [
+    assert predictions(spark, model, None, "", "12 ?\u0301", "жук") == [
         *[("und", 0.0)] * 3,
         ("ka", 0.5),
     ]

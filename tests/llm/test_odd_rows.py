@@ -17,7 +17,9 @@ from kerbstone.llm.toxicity import learn_lexicon, score_toxicity
 from tests.llm.corpus import CLASHING_COLUMNS, DOCUMENTS, ODD_DOCUMENTS, documents
 
 OPERATORS = {
-    "leaks": lambda docs: flag_contaminated(docs, docs.where("doc_id < 6").selectExpr("doc_id AS item_id", "text")),
+    "leaks": lambda docs: flag_contaminated(
+        docs, docs.where("doc_id < 6").selectExpr("doc_id AS item_id", "text")
+    ),
     "language": lambda docs: identify_language(docs, train_language_model(docs)),
     "passages": remove_repeated_passages,
     "shards": lambda docs: assign_shards(docs, 4, F.col("source"), F.col("n_chars")),
@@ -29,7 +31,12 @@ OPERATORS = {
 }
 
 # How many of the twelve odd documents each filtering stage keeps.
-KEPT = {"language_id": 8, "line_dedup": 12, "simhash_near_dedup": 9, "benchmark_decontamination": 12}
+KEPT = {
+    "language_id": 8,
+    "line_dedup": 12,
+    "simhash_near_dedup": 9,
+    "benchmark_decontamination": 12,
+}
 
 
 @pytest.fixture(scope="module")

@@ -19,6 +19,8 @@ from kerbstone.llm.queries import TOKENIZER_FILE, packed_sequences
 from kerbstone.llm.tokens import Encoder
 from tests.llm.corpus import by_id, documents, prose
 
+FRAGMENTS = [*"aZsÉßİΣ.,'$1 \n\x1c\x85\xa0\N{COMBINING CARON}漢", "'ll", "<|endoftext|>", "The"]
+
 
 def tokenizer_path(name=TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -67,14 +69,7 @@ def test_a_search_that_is_cut_short_still_beats_best_fit_on_a_large_pool():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 @settings(max_examples=150, deadline=None, database=None)
-@given(
-    st.lists(
-        st.lists(
-            st.sampled_from([*"aZsÉßİΣ.,'$1 \n\x1c\x85\xa0́漢", "'ll", "<|endoftext|>", "The"])
-        ).map("".join),
-        min_size=1,
-    )
-)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     tokenizer, encoder = tokenizer_and_encoder(name)
     assert encoder.by_word == (name == TOKENIZER_FILE)

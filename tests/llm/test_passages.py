@@ -34,7 +34,7 @@ def test_repeated_lines_go_as_in_one_pass_over_the_corpus(spark):
 
 def test_a_passage_in_the_middle_of_a_line_goes_but_a_stock_phrase_stays(spark):
     opening, rest = prose(9, 0), "".join(f"{prose(12, seed)}. " for seed in range(1, 5))
-    texts = [f"\U0001f3c1 {prose(5, n)} {opening}. {rest}{prose(5, -n)}\nRead more." for n in (7, 8)]
+    texts = [f"\U0001f3c1 {prose(5, n)} {opening}. {rest}end {n}\nRead more." for n in (7, 8)]
     cleaned = remove_repeated_passages(documents(spark, *texts))
     assert by_id(cleaned, "text") == {0: texts[0], 1: texts[1].replace(rest, "")}
     start, end = re.search(rest, texts[1]).span()

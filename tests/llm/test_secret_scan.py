@@ -83,6 +83,11 @@ def test_damaged_keys_never_raise(key, place, damage):
     assert found is None or found[0] in KEYS
 
 
+def test_texts_full_of_candidates_are_scanned_in_bounded_time():
+    for candidate in ("30:", "30" * 12 + "\n", "MA" + "-" * 22 + "\n", "M" + "A" * 23 + "\n"):
+        assert confirmed(candidate * 10_000) == []
+
+
 def test_a_token_needs_a_header_and_a_signature_that_suits_it():
     for good in (token({"alg": "HS256", "typ": "JWT"}, 32), token({"alg": "RS256"}, 256)):
         assert confirmed(f"Bearer {good}.") == [("signed_token", good)]
@@ -103,7 +108,8 @@ def test_patterns_count_code_points_and_a_short_value_hides_what_it_overlaps():
 
 def test_scanning_and_redacting_whole_texts(spark):
     filler, key = "word " * 50_000, KEYS["ec_private_key"]
-    docs = documents(spark, None, "", f"{filler}passwd={key.hex()} end", f"{key.hex(':')} x token:123456")
+    texts = [None, "", f"{filler}passwd={key.hex()} end", f"{key.hex(':')} x token:123456"]
+    docs = documents(spark, *texts)
     scanned = scan_secrets(docs).withColumn("safe", redacted(F.col("text"), F.col("secrets")))
     assert by_id(scanned.selectExpr("doc_id", "secrets.kind"), "kind") == {
         0: [],

@@ -22,16 +22,15 @@ def unevenness(table, column="bytes"):
 
 
 def test_shards_are_even_ranges_of_the_key(spark):
-    table = sharded(spark, key="md5(string(id))", size="1 + id % 100").sort_values(["shard", "slot"])
+    table = sharded(spark, key="md5(string(id))", size="1 + id % 100")
     assert table.shard.nunique() == 8 and unevenness(table) < 1.06
-    assert table.k.is_monotonic_increasing
+    assert table.sort_values(["shard", "slot"]).k.is_monotonic_increasing
 
 
 @pytest.mark.parametrize("crowd", ["7L", "NULL"])
 def test_a_third_of_the_rows_under_one_key_and_id_is_spread(spark, crowd):
-    table = sharded(
-        spark, key=f"if(id % 3 = 0, {crowd}, xxhash64(id))", size="10", doc_id="if(id % 3 = 0, 0, id)"
-    )
+    key = f"if(id % 3 = 0, {crowd}, xxhash64(id))"
+    table = sharded(spark, key, size="10", doc_id="if(id % 3 = 0, 0, id)")
     assert unevenness(table) < 1.06
 
 
@@ -56,6 +55,7 @@ def test_shards_are_written_in_slot_order(spark, tmp_path, sample_tables):
     assigned = document_shards(spark, sample_tables)
     assert unevenness(assigned.toPandas(), "size") < 1.06
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=40)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns), assigned)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(written.select(assigned.columns), assigned)
     first_file = spark.read.parquet(str(tmp_path / "shards" / "shard=3" / "part=0"))
     assert [row.slot for row in first_file.collect()] == list(range(40))

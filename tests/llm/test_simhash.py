@@ -67,7 +67,7 @@ def test_links_connect_what_all_pairs_connect(spark, crowded_bucket):
 def test_fingerprints_and_groups_equal_their_definitions(spark):
     base = prose(400, 1).split()
     edited = [" ".join(base[:cut] + ["new"] + base[cut + 1 :]) for cut in range(0, 400, 9)]
-    odd = [None, "", " \x0b\r", "One", "one\ttwo", "É a b c", "é A b c", "a b", "x y " * 9]
+    odd = [None, "", " \x0b\r", "One", "one\ttwo", "É a b c", "é A b c", "a\u00a0b", "x y " * 9]
     texts = [*edited, *odd, prose(70_000, 2)]
     groups = near_duplicate_groups(documents(spark, *texts))
     prints = dict(enumerate(map(plain_simhash, texts)))

@@ -20,7 +20,12 @@ def weight_of(text):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["LOSERS", "l0s3r5", "1osers", "lo$er$", "lоsеrs", "lösérs", "lo​sers", "ｌosers"],
+    [
+        *("LOSERS", "l0s3r5", "1osers", "lo$er$", "lösérs"),
+        "l\N{CYRILLIC SMALL LETTER O}s\N{GREEK SMALL LETTER EPSILON}rs",
+        "lo\N{ZERO WIDTH SPACE}sers",
+        "\N{FULLWIDTH LATIN SMALL LETTER L}osers",
+    ],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(f"@{disguise}!! 455 losers$$$") == folded_words("losers losers")
