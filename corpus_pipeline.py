@@ -13,6 +13,7 @@ from kerbstone.llm.decontamination import drop_contaminated
 from kerbstone.llm.documents import packed, stored, unpacked
 from kerbstone.llm.language import language_of, train_language_model
 from kerbstone.llm.simhash import drop_near_duplicates
+from kerbstone.sources.scratch import Scratch
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -21,7 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents for which one learned language is likelier than all others together.
 
     The languages are learned from the documents that state theirs; the others are judged alike.
-    Texts that are null, have no letter or are in an unknown script go. Repeated rows all stay.
+    Texts that are null or have no letter go, and so do those that fit several languages equally.
+    Repeated rows are judged alike.
     """
     guess = language_of(spark, "text", train_language_model(docs))
     return docs.where(guess["score"] > MIN_LANGUAGE_SCORE)
@@ -69,6 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is stored in the shared folder and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as scratch:
+        for _, stage in STAGES:
+            docs = scratch.save(stage(spark, docs, sf_dir))
+        return stored(docs)
