@@ -11,14 +11,14 @@ def summarise_races(
 
     Where several rows claim a first place, the one with the lowest id has it.
     """
+    car = F.struct("result_id", "driver_id", "constructor_id")
     field = results.groupBy("race_id").agg(
         F.expr("count(*) AS entries"),
         F.expr("count(position) AS classified"),
-        F.expr("min((result_id, driver_id, constructor_id)) FILTER (WHERE position_order = 1) AS won"),
-    )
-    poles = qualifying.where("position = 1").groupBy("race_id").agg(
-        F.expr("min_by(driver_id, qualify_id) AS pole_driver_id")
+        F.min(F.when(F.col("position_order") == 1, car)).alias("won"),
     )
+    on_pole = F.min_by("driver_id", "qualify_id").alias("pole_driver_id")
+    poles = qualifying.where("position = 1").groupBy("race_id").agg(on_pole)
     summary = races.selectExpr("race_id", "year", "name AS race_name")
     for facts in (field, poles, _lap_story(laps), stops.groupBy("race_id").count()):
         summary = summary.join(facts, "race_id", "left")

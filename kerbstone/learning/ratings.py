@@ -9,6 +9,7 @@ from kerbstone.analytics.teammates import placed_entries, with_rivals
 from kerbstone.operators.frames import literal_rows
 from kerbstone.operators.joins import broadcast_if_few, lookup, lookup_or_default
 from kerbstone.plans.star import of_known_races
+from kerbstone.sources.files import Location
 from kerbstone.sources.scratch import Scratch, new_work_folder
 
 START_RATING = 1500.0
@@ -29,21 +30,24 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     A rating is written once, into the folder of the driver's next season, which alone reads it.
     """
     spark = results.sparkSession
-    history, reader = new_work_folder(spark), spark.read.schema(_COLUMNS)
+    history = new_work_folder(spark)
     with Scratch(spark) as scratch:
         entries = scratch.save(_entries(results, races).hint("rebalance", "year"), split_by="year")
         for year, count in sorted(entries.groupBy("year").count().collect()):
-            due = history / f"next_year={year}"
-            earlier = reader.parquet(due.path) if due.exists() else literal_rows(spark, [], _COLUMNS)
-            ratings = broadcast_if_few(earlier.selectExpr("driver_id", "rating_after AS rating"), count)
+            due = _ratings_in(history / f"next_year={year}")
+            ratings = broadcast_if_few(due.selectExpr("driver_id", "rating_after AS rating"), count)
             season = entries.where(f"year = {year}")
             rated = lookup_or_default(season, ratings, ["driver_id"], {"rating": START_RATING})
             fields = broadcast_if_few(_fields(rated), count * len(_CHEBYSHEV_NODES))
             after = _after_season(lookup(rated, fields, ["race_id"]))
             after.write.parquet(history.path, mode="append", partitionBy="next_year")
-    if not history.exists():
-        return literal_rows(spark, [], _COLUMNS)
-    return reader.parquet(history.path, recursiveFileLookup=True)
+    return _ratings_in(history)
+
+
+def _ratings_in(folder: Location) -> DataFrame:
+    if not folder.exists():
+        return literal_rows(folder.spark, [], _COLUMNS)
+    return folder.spark.read.schema(_COLUMNS).parquet(folder.path, recursiveFileLookup=True)
 
 
 def _entries(results: DataFrame, races: DataFrame) -> DataFrame:

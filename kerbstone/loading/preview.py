@@ -27,13 +27,14 @@ def _changes(records: DataFrame, versions: DataFrame, entity: Entity) -> DataFra
     rows = records.where(F.col("file_name") == entity.file_name)
     rows = rows.select("delivery_id", *typed_columns(entity))
     delivered = greatest_per_key(rows, ["delivery_id", *key], entity.attributes)
+    delivered = delivered.select("delivery_id", *key, content.alias("new"))
 
     # Only the delivered keys' versions are resolved, which is a small part of a raw table.
     concerned = lookup(versions, rows.select(*key).distinct(), key, "left_semi")
     current = current_rows(concerned, entity).select(*key, content.alias("old"))
     stored = concerned.select(*key, content.alias("new"), F.lit(True).alias("stored")).distinct()
 
-    compared = lookup(delivered.select("delivery_id", *key, content.alias("new")), current, key, "left")
+    compared = lookup(delivered, current, key, "left")
     differing = ", ".join(f"if(new.{c} <=> old.{c}, NULL, '{c}')" for c in entity.attributes)
     return lookup(compared.where("NOT (new <=> old)"), stored, [*key, "new"], "left").selectExpr(
         "delivery_id",

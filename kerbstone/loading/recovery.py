@@ -73,18 +73,19 @@ def replay_attempts(warehouse: Warehouse, topics: Topics) -> DataFrame:
 
 def _logged_runs(warehouse: Warehouse) -> DataFrame:
     """One row per replay that this package started. A failed batch counts as a logged end."""
-    status = with_run_id(warehouse.read(LOADER_STATUS).where(f"component = '{EventLoader.component}'"))
+    status = warehouse.read(LOADER_STATUS).where(F.col("component") == EventLoader.component)
+    status, batches = with_run_id(status), warehouse.read(LOAD_BATCHES)
     lifecycle = status.groupBy("run_id").agg(
         F.min("status_time").alias("started_at"),
         F.expr("min(message) FILTER (WHERE status = 'started') AS task"),
         F.expr("min(status) FILTER (WHERE status IN ('finished', 'failed')) AS ending"),
     )
-    progress = warehouse.read(LOAD_BATCHES).groupBy("run_id").agg(
+    progress = batches.groupBy("run_id").agg(
         F.sum("rows_loaded").alias("rows_published"),
         F.collect_set("target_table").alias("audited_tables"),
         F.expr(f"min(target_table) FILTER (WHERE {FAILED}) AS failed_table"),
     )
-    delivery, tables, batch_size, resumed = (F.regexp_extract("task", _TASK, n) for n in range(1, 5))
+    delivery, tables, size, resumed = (F.regexp_extract("task", _TASK, n) for n in range(1, 5))
     in_order = Window.partitionBy(delivery).orderBy("started_at", "run_id")
     return (
         lifecycle.where(F.col("task").rlike(_TASK))
@@ -93,7 +94,7 @@ def _logged_runs(warehouse: Warehouse) -> DataFrame:
             {
                 "delivery_id": delivery.cast("bigint"),
                 "tables": tables,
-                "batch_size": batch_size.cast("bigint"),
+                "batch_size": size.cast("bigint"),
                 "resumed": resumed,
                 "attempt": F.row_number().over(in_order),
                 "outcome": F.expr("coalesce(ending, if(failed_table IS NULL, 'killed', 'failed'))"),

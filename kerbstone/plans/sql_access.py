@@ -90,14 +90,14 @@ def _live_rows(warehouse: Warehouse, entity: Entity) -> str:
 
     scans = {table.data.qualified(): " OR ".join(listed("parts", folder) for folder in folders)}
     scans |= {link: listed("links", _literal(link)) for link in table.snapshot().links}
+    selects = (f"SELECT {columns} FROM parquet.{_quoted(at)} WHERE {scans[at]}" for at in scans)
     return f"""
         WITH newest AS (
             SELECT max(from_json(value, 'version long, parts array<string>, links array<string>'))
                    AS snapshot
             FROM text.{_quoted(table.history.qualified() + "/*.json")})
-    """ + " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.{_quoted(path)} WHERE {live}" for path, live in scans.items()
-    )
+        {" UNION ALL ".join(selects)}
+    """
 
 
 def _statement(model: Model, columns: list[str], inputs: list[str]) -> str:

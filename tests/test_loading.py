@@ -244,7 +244,8 @@ def test_runs_that_are_killed_twice_are_finished_without_loss_or_repeats(spark,
 
 
 def test_a_preview_tells_new_keys_from_changes_and_reverted_corrections(spark, source, warehouse):
-    versions = [{"lap": 1}, {"lap": 1, "position": 2, "loaded_at": after(1)}, {"lap": 2}, {"lap": 3}]
+    correction = {"lap": 1, "position": 2, "loaded_at": after(1)}
+    versions = [{"lap": 1}, {"lap": 2}, {"lap": 3}, correction]
     warehouse.table(LAP_TIMES.raw).append(frame(spark, "raw_lap_times", *versions))
     changed = {"lap": 2, "position": 7, "milliseconds": 9}
     records = [{"lap": 1}, changed, {"lap": 2}, {"lap": "3.0"}, {"lap": 4}, {"lap": "bad"}]

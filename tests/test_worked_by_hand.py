@@ -47,7 +47,11 @@ def test_trends_compare_only_with_the_calendar_year_before(answer):
         "season_trends",
         raw_races=table("race_id year", (1, 2020), (2, 2021), (3, 2023), (4, 2022)),
         raw_results=results((1, 7, 1, 10), (2, 7, 2, 6), (2, 8, 1, 10), (3, 7, 3, 4)),
-    ) == [(2020, 1, 1, 1, 0, 1, 10, None), (2021, 1, 2, 1, 1, 1, 16, 10), (2023, 1, 1, 0, 0, 0, 4, None)]
+    ) == [
+        (2020, 1, 1, 1, 0, 1, 10, None),
+        (2021, 1, 2, 1, 1, 1, 16, 10),
+        (2023, 1, 1, 0, 0, 0, 4, None),
+    ]
 
 
 def test_equalling_a_track_record_sets_none(answer):
@@ -64,8 +68,8 @@ def test_equalling_a_track_record_sets_none(answer):
 
 
 def test_a_car_with_a_missing_lap_has_no_gap(answer):
-    rows = [(1, 1, 80_000, 1), (1, 2, 95_000, 2), (2, 1, 81_000, 2), (2, 2, 80_000, 1), (3, 2, 1, 3)]
-    assert answer("lap_gaps_to_leader", raw_lap_times=laps(*rows)) == [
+    rows = [(1, 1, 80_000, 1), (1, 2, 95_000, 2), (2, 1, 81_000, 2), (2, 2, 80_000, 1)]
+    assert answer("lap_gaps_to_leader", raw_lap_times=laps(*rows, (3, 2, 1, 3))) == [
         (1, 1, 1, 80_000, 0, None, None),
         (1, 1, 2, 175_000, 14_000, 14_000, -1),
         (1, 2, 1, 81_000, 1000, 1000, None),
@@ -75,10 +79,8 @@ def test_a_car_with_a_missing_lap_has_no_gap(answer):
 
 
 def test_a_stop_ends_a_stint_and_costs_time_and_places(answer):
-    tables = {
-        "raw_lap_times": laps((1, 1, 80, 1), (1, 2, 82, 1), (1, 3, 90, 2), (1, 4, 99, 5), (1, 5, 79, 4)),
-        "raw_pit_stops": [{"lap": 3}],
-    }
+    rows = [(1, 1, 80, 1), (1, 2, 82, 1), (1, 3, 90, 2), (1, 4, 99, 5), (1, 5, 79, 4)]
+    tables = {"raw_lap_times": laps(*rows), "raw_pit_stops": [{"lap": 3}]}
     assert answer("stint_pace", **tables) == [
         (1, 1, 1, 1, 3, 3, 80, 84, 2),
         (1, 1, 2, 4, 5, 2, 79, 89, -20),
@@ -111,7 +113,8 @@ def test_a_race_summary_skips_laps_without_a_leader(answer):
 
 def test_batches_of_one_size_are_held_against_their_geometric_mean(answer):
     rows = [("a", 0, "success"), ("b", 99, "success"), ("c", 9999, "failed")]
-    assert answer("detect_slow_batches", load_batches=table("batch_id duration_ms status", *rows)) == [
+    batches = table("batch_id duration_ms status", *rows)
+    assert answer("detect_slow_batches", load_batches=batches) == [
         ("a", "x", 1, 0, pytest.approx(9), False),
         ("b", "x", 1, 99, pytest.approx(9), True),
     ]
