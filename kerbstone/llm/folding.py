@@ -18,9 +18,7 @@ _SYMBOLS = {"@": "a", "$": "s", "!": "i", "|": "i"}
 
 # A symbol reads as a letter within a word. A dollar sign also does at the start, or one or two
 # at the end.
-_DISGUISE = re.compile(
-    r"[@$!|](?:(?<=\w.)(?=\w)|(?<=\$)(?<!\$\$)(?=[a-z])|(?<=\w\$)\$?(?!\$))", re.ASCII
-)
+_DISGUISE = re.compile(r"[@$!|](?:(?<=\w.)(?=\w)|(?<=\$)(?<!\$\$)(?=[^\W\d])|(?<=\w\$)\$?(?!\$))")
 _NUMBER = re.compile(r"[0-9](?<!\w.)[0-9]*+(?!\w)")
 
 
@@ -28,7 +26,7 @@ class _Skeletons(dict):
     """A translation table that works out each character when it is first seen."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code)).translate(_HOMOGLYPHS).casefold()
+        parts = unicodedata.normalize("NFKC", chr(code)).translate(_HOMOGLYPHS).casefold()
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf"))
         self[code] = "".join(p if p.isalnum() or p in _SYMBOLS else " " for p in visible)
         return self[code]
@@ -39,9 +37,11 @@ _LETTERS = _DIGITS | str.maketrans(dict.fromkeys(_SYMBOLS, " "))
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text without case, accents, invisible characters, homoglyphs or digits.
+    """The words of a text without case, loose marks, invisible characters, homoglyphs or digits.
 
+    Accented letters stay, since in many languages they tell an insult from a harmless word.
     Numbers that stand alone are no disguise, and are left out.
     """
-    plain = _DISGUISE.sub(lambda run: _SYMBOLS[run[0][0]] * len(run[0]), text.translate(_SKELETONS))
+    skeleton = unicodedata.normalize("NFC", text).translate(_SKELETONS)
+    plain = _DISGUISE.sub(lambda run: _SYMBOLS[run[0][0]] * len(run[0]), skeleton)
     return _NUMBER.sub(" ", plain).translate(_LETTERS).split()

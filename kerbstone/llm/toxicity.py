@@ -37,7 +37,7 @@ EXCEPTIONS = (
 PRIOR_WORDS = 50
 
 _STEM_LETTERS = range(4, 9)
-_CONFIDENCE_SIGMAS = 2
+_CONFIDENCE_SIGMAS = 1.5
 _DENSITY_STEPS = 10_000
 
 

@@ -21,7 +21,8 @@ def weight_of(text):
 @pytest.mark.parametrize(
     "disguise",
     [
-        *("LOSERS", "l0s3r5", "1osers", "lo$er$", "lösérs"),
+        *("LOSERS", "l0s3r5", "1osers", "lo$er$"),
+        "los\N{COMBINING LONG STROKE OVERLAY}ers",
         "l\N{CYRILLIC SMALL LETTER O}s\N{GREEK SMALL LETTER EPSILON}rs",
         "lo\N{ZERO WIDTH SPACE}sers",
         "\N{FULLWIDTH LATIN SMALL LETTER L}osers",
@@ -31,6 +32,10 @@ def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(f"@{disguise}!! 455 losers$$$") == folded_words("losers losers")
 
 
+def test_accents_stay_however_they_are_encoded():
+    assert folded_words("E\N{COMBINING ACUTE ACCENT}TÉ") == ["été"]
+
+
 @pytest.mark.parametrize(
     ("text", "weight"),
     [
