@@ -47,7 +47,7 @@ def cut_pieces(
     A row has the document's id, the ``piece`` number, its ``start`` among the document's ids, its
     ``length`` and ``ids_crc32``; ``with_ids`` also the ``ids``, as little-endian 32-bit numbers.
     A null or empty text is one piece of just the end id. Repeated rows and rows with a null id are
-    documents like any other. Other columns are ignored. Only the driver reads the tokenizer file.
+    documents like any other. Other columns are ignored. Executors need no copy of the tokenizer.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(_read_definition(spark, tokenizer_file))
@@ -109,7 +109,7 @@ def sequence_ids(placed: DataFrame) -> DataFrame:
 
 
 def _read_definition(spark: SparkSession, path: str) -> str:
-    """A plain path is on the driver's own disk, and a URI wherever it says."""
+    """A plain path is on the machine that runs this, and a URI wherever it says."""
     if "://" in path:
         return Location(spark, path).read_text()
     with open(path, encoding="utf-8") as file:

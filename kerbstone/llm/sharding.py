@@ -1,7 +1,7 @@
 """Splits records into shards of nearly equal size, by ranges of a key.
 
 This is the partitioning of a sample sort (Blelloch et al., SPAA 1991) with size-weighted samples.
-The driver sees only samples and ranges, whose numbers depend on the shards and not on the data.
+Only samples and ranges are collected, whose numbers depend on the shards and not on the data.
 """
 
 from bisect import bisect_right

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -18,25 +19,23 @@ SLICE_BYTES = 4 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _equipped_contexts = WeakSet()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on every executor, also on those that join later."""
     context = spark.sparkContext
-    if context in _equipped_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    target = new_work_folder(spark) / f"{_PACKAGE.name}-modules.zip"
-    stream = target.file_system.create(target.hadoop_path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(target.qualified())
-    _equipped_contexts.add(context)
+    with _shipping:
+        if context in _equipped_contexts or not _PACKAGE.is_dir():
+            return
+        target = new_work_folder(spark) / f"{_PACKAGE.name}-modules.zip"
+        stream = target.file_system.create(target.hadoop_path, False)
+        try:
+            stream.write(_zipped_package())
+        finally:
+            stream.close()
+        context.addPyFile(target.qualified())
+        _equipped_contexts.add(context)
 
 
 def map_batches(
@@ -86,3 +85,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
     return pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy(), coded.dictionary
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
