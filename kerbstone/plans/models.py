@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from kerbstone.plans import marts, staging, star
-from kerbstone.schema import BY_RACE_BUCKET, ENTITIES, RESULTS, Entity, Partitioning, TableSpec
+from kerbstone.schema import BY_RACE_BUCKET, CAR, ENTITIES, RESULTS, Entity, Partitioning, TableSpec
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -31,7 +31,9 @@ class Model:
 
     @property
     def table(self) -> TableSpec:
-        return TableSpec(f"{self.schema_name}/{self.name}", partitioning=self.partitioning)
+        # With each car's rows stored together, readers can sum them up before any shuffle.
+        order = CAR if self.partitioning else ()
+        return TableSpec(f"{self.schema_name}/{self.name}", None, self.partitioning, order)
 
 
 STAGING = (
