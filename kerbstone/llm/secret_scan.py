@@ -29,11 +29,14 @@ _WORTH_A_LOOK = (
     rf"""(?i:{_SECRET_NAMES})["']? *[:=]|AKIA|[A-Za-z0-9+/_-]{{24}}|(?:[0-9A-Fa-f]{{2}}:){{8}}"""
 )
 
-# A key may be wrapped into indented lines, whose breaks are escaped if it sits in a JSON string.
-_WRAP = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+# A key may be wrapped into indented lines. Their breaks are escaped if it sits in a JSON string,
+# and have become spaces if it was taken from a web page.
+_WRAP = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)?+[ \t]*+"
 _MAX_WRAP = 1000
 _WORD_START = r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))"
 _PADDING = re.compile("={0,2}")
+# A whole PEM file in base64, as configuration files hold them, begins with "-----BEGIN" encoded.
+_ENCODED_PEM = re.compile("LS0tLS1CRUdJT[A-Za-z0-9+/]+={0,2}")
 _DOTTED = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{43,}))", re.ASCII)
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -73,13 +76,13 @@ class _Encoding(NamedTuple):
 _ENCODINGS = (
     _Encoding(
         re.compile(rf"{_WORD_START}(?=M[A-I]|b3BlbnNzaC1r)[\w+/-]{{24}}", re.ASCII),
-        re.compile(rf"(?:{_WRAP})?((?:[\w+/]|-(?!----))+)", re.ASCII),
+        re.compile(rf"{_WRAP}((?:[\w+/]|-(?!----))+)", re.ASCII),
         from_base64,
         digit_bits=6,
     ),
     _Encoding(
         re.compile(rf"(?:{_WORD_START}|(?<=0x))(?=30|6[Ff]:?70)(?::?[0-9A-Fa-f]{{2}}){{12}}"),
-        re.compile(rf":?(?:{_WRAP})?((?:[0-9A-Fa-f]{{2}})+)"),
+        re.compile(rf":?{_WRAP}((?:[0-9A-Fa-f]{{2}})+)"),
         bytes.fromhex,
         digit_bits=4,
     ),
@@ -119,8 +122,8 @@ def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
 
 def find_secrets(text: str) -> list[Span]:
     """The spans of one text. Those that start together come in the order of ``PATTERNS``."""
-    found = [*_pattern_spans(text), *_key_spans(text), *_token_spans(text)]
-    return sorted(found, key=lambda span: span.start)
+    found = [*_pattern_spans(text), *_key_spans(text), *_encoded_file_spans(text)]
+    return sorted([*found, *_token_spans(text)], key=lambda span: span.start)
 
 
 def _scan_texts(texts: pa.Array) -> pa.Array:
@@ -146,6 +149,12 @@ def _key_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, start, _PADDING.match(text, end).end())
 
 
+def _encoded_file_spans(text: str) -> Iterator[Span]:
+    for candidate in _ENCODED_PEM.finditer(text):
+        if inner := next(_key_spans(from_base64(candidate[0]).decode("latin-1")), None):
+            yield Span(inner.kind, *candidate.span())
+
+
 def _token_spans(text: str) -> Iterator[Span]:
     for candidate in _DOTTED.finditer(text):
         if is_signed_token(candidate[1]):

@@ -60,7 +60,7 @@ def test_a_key_is_found_in_every_encoding_but_not_when_it_is_cut_short(kind):
     encodings = [
         plain,
         base64.urlsafe_b64encode(KEYS[kind]).decode().rstrip("="),
-        *(gap.join(textwrap.wrap(plain, 64)) for gap in ("\n", "\r\n    ", "\\n")),
+        *(gap.join(textwrap.wrap(plain, 64)) for gap in ("\n", "\r\n    ", "\\n", " ")),
         KEYS[kind].hex(),
         KEYS[kind].hex(":").upper(),
     ]
@@ -69,6 +69,15 @@ def test_a_key_is_found_in_every_encoding_but_not_when_it_is_cut_short(kind):
         assert confirmed(f"key {encoded[:-12]}.") == []
 
 
+def test_an_encoded_pem_file_is_reported_only_if_it_holds_a_private_key():
+    def encoded_file(body):
+        pem = b"-----BEGIN KEY-----\n" + base64.encodebytes(body) + b"-----END KEY-----\n"
+        return base64.b64encode(pem).decode()
+
+    secret, harmless = encoded_file(KEYS["rsa_private_key"]), encoded_file(noise(200))
+    assert confirmed(f"key: {secret}\ncertificate: {harmless}") == [("rsa_private_key", secret)]
+
+
 def test_look_alikes_are_not_reported():
     public_key = der(0x30, ALGORITHM, der(3, noise(33)))
     wrong_inner_length = KEYS["dsa_private_key"].replace(b"\x02\x14", b"\x02\x15", 1)
