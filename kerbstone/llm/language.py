@@ -22,6 +22,9 @@ from kerbstone.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# The most features, and features times languages, that a broadcast model may have.
+MAX_FEATURES = 4_000_000
+MAX_TABLE_CELLS = 100_000_000
 
 # A feature that a language lacks counts as this many times rarer than the rarest one known.
 _UNSEEN_FACTOR = 10
@@ -82,7 +85,8 @@ def train_language_model(
     """Learn from all rows that have both a text and a language. Repeated rows count each time.
 
     A language keeps the words and n-grams that make up at least ``min_frequency`` of their kind,
-    and so at most its inverse. That bounds the model, whatever the size of the corpus.
+    and so at most its inverse. That bounds the model, whatever the size of the corpus. With many
+    languages the bound may still be too large to broadcast, which raises ``ValueError``.
     """
     examples = labelled.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
     counted = map_batches(examples.dropna(), _count_words, "lang string, feature string, n long")
@@ -90,13 +94,17 @@ def train_language_model(
         words = scratch.save(_summed(counted).withColumn("order", F.lit(_WORD_ORDER)))
         counts = words.unionByName(scratch.save(_gram_counts(words, longest_gram)))
         totals = scratch.save(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
-        if totals.where(F.col("order") == _WORD_ORDER).count() > MAX_LANGUAGES:
+        languages = totals.where(F.col("order") == _WORD_ORDER).count()
+        if languages > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} has over {MAX_LANGUAGES} values")
         features = (
             counts.join(F.broadcast(totals), ["lang", "order"])
             .selectExpr("lang", "order", "feature", "n / total AS share")
             .where(F.col("share") >= min_frequency)
         )
+        size = features.count()
+        if size > MAX_FEATURES or size * languages > MAX_TABLE_CELLS:
+            raise ValueError(f"a model of {size} features is too large; raise min_frequency")
         return _as_model(features.toArrow(), longest_gram)
 
 

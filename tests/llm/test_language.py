@@ -58,6 +58,12 @@ def test_the_model_keeps_only_frequent_features(spark, sample_tables):
     assert 0 < len(small.words) <= 100 * len(small.languages)
 
 
+def test_a_model_that_is_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("kerbstone.llm.language.MAX_FEATURES", 5)
+    with pytest.raises(ValueError, match="min_frequency"):
+        train_language_model(documents(spark, "kaka kaku"))
+
+
 def test_held_out_documents_are_identified(spark, sample_tables):
     held_out = document_languages(spark, sample_tables).where("held_out")
     judged = held_out.join(read_table(spark, sample_tables, "documents"), "doc_id")
