@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.sources.scratch import new_work_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _equipped_contexts = WeakSet()
@@ -47,6 +47,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from step(batch)
+        _release_memory()
 
     apply.__name__ = getattr(step, "func", step).__name__
     return rows.mapInArrow(apply, schema)
@@ -64,6 +65,7 @@ def text_function(
     def measure_texts(texts: pa.Array, *others: pa.Array) -> pa.Array:
         columns = [texts.fill_null(""), *others]
         results = [measure(*(column[part] for column in columns)) for part in slices(texts)]
+        _release_memory()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(measure_texts, result_type)
@@ -87,6 +89,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy(), coded.dictionary
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would keep all the memory that Arrow has ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
