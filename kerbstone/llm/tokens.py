@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from kerbstone.llm.tasks import split_words
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 240_000
+MAX_CACHED_WORDS = 480_000
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _PROBE = "Tokens,  tokens.\n\tÉTÉ ß don't 'll x1 42 a.b $$$. é qzxjv 漢字 "
