@@ -1,22 +1,26 @@
 """Removes repeated passages by hashing the paragraphs, lines or clauses that they consist of.
 
-Every unit is normalised and hashed, and the digests are grouped over the whole corpus. The first
-occurrence of each is found by aggregation and joined back, so a passage that a third of the
-corpus shares is never gathered in one task.
+Every unit is normalised and hashed, and the digests are grouped over the whole corpus. Each group
+is reduced to its first occurrence, and a document loses the units in which it was not first. No
+step joins on a digest, so a passage that a third of the corpus shares costs one row per task.
+
+Long clauses are divided by winnowing; see Schleimer, Wilkerson and Aiken, "Winnowing: Local
+Algorithms for Document Fingerprinting" (SIGMOD 2003).
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from kerbstone.llm.documents import identity, packed, stored, unpacked
-from kerbstone.llm.tasks import text_function
+from kerbstone.llm.tasks import map_batches, text_function
 from kerbstone.operators.joins import lookup
 from kerbstone.sources.scratch import Scratch
 
@@ -27,7 +31,12 @@ UNIT_ENDS = {
     "clause": re.compile(r"[\n.,;:!?。，！？](?:(?<![.,;:!?])|\s)\s*"),
 }
 
-_CUT_TYPE = "struct<text string, spans array<struct<start long, end long>>>"
+# A longer clause is divided, so a repeat loses at most this many words at either end.
+CLAUSE_WORDS = 10
+
+_WORD = re.compile(r"\S+\s*")
+_OUTLINE_TYPE = "struct<digests array<long>, lengths array<int>, words array<int>>"
+_SPANS_TYPE = "array<struct<start long, end long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -41,11 +50,14 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Keep the earliest occurrence of every unit, and cut the later ones out of their texts.
 
-    Units are equal if they differ only in case and spacing. A ``clause`` is a line that is cut
-    further at punctuation, which also finds a passage pasted into the middle of a line. Later
-    occurrences go only in runs of at least ``min_words`` words, so that stock phrases stay; with 1
-    every repeat goes. Earliest means the lowest ``rank_col``, then id, both with nulls last, and
-    then the first in the text. Remaining ties go to the lower hash of the whole text.
+    Units are equal if they differ only in case and spacing. Later occurrences go only in runs of
+    at least ``min_words`` words, so that stock phrases stay; with 1 every repeat goes. Earliest
+    means the lowest ``rank_col``, then id, both with nulls last, and then the first in the text.
+    Remaining ties go to the lower hash of the whole text.
+
+    A ``clause`` is a line that is cut further at punctuation, and into parts of up to
+    ``CLAUSE_WORDS`` words. This finds every copy of a passage of ``min_words + 2 * CLAUSE_WORDS``
+    words, 50 by default, even one without punctuation that was pasted into the middle of a line.
 
     Adds ``removed_spans``, in code points of the original text with exclusive ends, and
     ``removed_chars``. Null and empty texts stay as they are, and no row is dropped. Rows equal in
@@ -53,75 +65,98 @@ def remove_repeated_passages(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {list(UNIT_ENDS)}")
-    spark = docs.sparkSession
-    digests = text_function(spark, partial(_unit_digests, unit=unit), "array<long>")
-    cut = text_function(spark, partial(_cut_runs, unit=unit, min_words=min_words), _CUT_TYPE)
-
-    rows = packed(docs, doc=identity(id_col, text_col))
-    text = F.col("row")[text_col]
+    spark, doc = docs.sparkSession, identity(id_col, text_col)
+    outline = text_function(spark, partial(_outlines, unit=unit), _OUTLINE_TYPE)
     rank = [F.col(rank_col).alias("rank")] if rank_col else []
-    each_unit = F.posexplode(digests(text_col)).alias("number", "unit")
-    units = docs.select(identity(id_col, text_col).alias("doc"), *rank, each_unit)
     with Scratch(spark) as scratch:
-        repeats = stored(_later_occurrences(scratch.save(units)))
+        outlined = docs.select(doc.alias("doc"), *rank, outline(text_col).alias("units"))
+        repeats = stored(_repeated_spans(scratch.save(outlined), min_words))
 
-    joined = lookup(rows, repeats, ["doc"], "left").withColumn("cut", cut(text, "numbers"))
+    text, spans = F.col("row")[text_col], F.col("spans")
+    rest = text_function(spark, _without_spans, "string")(F.when(spans.isNotNull(), text), spans)
+    removed = "aggregate(spans, 0L, (sum, s) -> sum + s.end - s.start)"
     findings = {
-        text_col: F.coalesce("cut.text", text),
-        "removed_spans": F.col("cut.spans"),
-        "removed_chars": F.expr("aggregate(cut.spans, 0L, (sum, s) -> sum + s.end - s.start)"),
+        text_col: F.coalesce(rest, text),
+        "removed_spans": F.coalesce(spans, F.array().cast(_SPANS_TYPE)),
+        "removed_chars": F.expr(f"coalesce({removed}, 0L)"),
     }
-    return unpacked(joined, findings)
+    return unpacked(lookup(packed(docs, doc=doc), repeats, ["doc"], "left"), findings)
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """For each ``doc``, the ascending ``numbers`` of its units that have occurred before."""
-    ranks = [F.col("rank")] if "rank" in units.columns else []
+def _repeated_spans(outlined: DataFrame, min_words: int) -> DataFrame:
+    """The ``spans`` to remove from each ``doc`` that has any, worked out without its text."""
+    shapes = outlined.select("doc", "units.lengths", "units.words").dropDuplicates(["doc"])
+    judged = shapes.join(_first_occurrences(outlined), "doc", "left")
+    columns = f"doc {outlined.schema['doc'].dataType.simpleString()}, spans {_SPANS_TYPE}"
+    spans = map_batches(judged, partial(_long_runs, min_words=min_words), columns)
+    return spans.where("size(spans) > 0")
+
+
+def _first_occurrences(outlined: DataFrame) -> DataFrame:
+    """For each ``doc``, the numbers of the units that occur in it before anywhere else."""
+    ranks = [F.col("rank")] if "rank" in outlined.columns else []
     order = [part for rank in (*ranks, F.col("doc.id")) for part in (rank.isNull(), rank)]
-    place = F.struct(*order, "doc.digest", "number")
-    firsts = (
-        units.groupBy("unit")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    is_first = "first.id <=> doc.id AND first.digest = doc.digest AND first.number = number"
     return (
-        lookup(units, firsts, ["unit"])
-        .where(f"NOT ({is_first})")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+        outlined.select("doc", *ranks, F.posexplode("units.digests").alias("number", "unit"))
+        .groupBy("unit")
+        .agg(F.min(F.struct(*order, "doc.digest", "number")).alias("first"))
+        .groupBy("first.id", "first.digest")
+        .agg(F.collect_list("first.number").alias("firsts"))
+        .select(F.struct("id", "digest").alias("doc"), "firsts")
     )
 
 
-def _unit_bounds(text: str, unit: str) -> list[int]:
+def _units(text: str, unit: str) -> Iterator[tuple[int, list[str]]]:
+    """The length of each unit in code points, and its words in lower case."""
     bounds = [0, *map(re.Match.end, UNIT_ENDS[unit].finditer(text))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    for start, end in pairwise(bounds if bounds[-1] == len(text) else [*bounds, len(text)]):
+        words = text[start:end].lower().split()
+        if unit != "clause" or len(words) <= CLAUSE_WORDS:
+            yield end - start, words
+        else:
+            places = [start, *map(re.Match.end, _WORD.finditer(text, start, end))]
+            for low, high in pairwise([0, *_winnowed_cuts(words), len(words)]):
+                yield places[high] - places[low], words[low:high]
+
 
+def _winnowed_cuts(words: list[str]) -> list[int]:
+    """Cut after the word of lowest hash in every window, so that copies are cut alike."""
+    hashes = list(map(xxh3_64_intdigest, map(str.encode, words[:-1])))
+    windows = range(len(words) - CLAUSE_WORDS)
+    return sorted({hashes.index(min(hashes[n : n + CLAUSE_WORDS]), n) + 1 for n in windows})
 
-def _unit_digests(texts: pa.Array, unit: str) -> pa.Array:
-    digests, offsets = [], [0]
+
+def _outlines(texts: pa.Array, unit: str) -> pa.Array:
+    digests, lengths, counts, offsets = [], [], [], [0]
     for text in texts.to_pylist():
-        for start, end in pairwise(_unit_bounds(text, unit)):
-            digests.append(xxh3_64_digest(" ".join(text[start:end].lower().split()).encode()))
+        for length, words in _units(text, unit):
+            digests.append(xxh3_64_digest(" ".join(words).encode()))
+            lengths.append(length)
+            counts.append(len(words))
         offsets.append(len(digests))
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(digests), np.int64))
-
-
-def _cut_runs(texts: pa.Array, repeats: pa.Array, unit: str, min_words: int) -> pa.Array:
-    """The spans of the long runs among repeated units, and what is left of texts that have one."""
-    rests, all_spans = [], []
-    for text, numbers in zip(texts.to_pylist(), repeats.to_pylist()):
-        runs = _runs(numbers, _unit_bounds(text, unit)) if numbers else []
-        spans = [(start, end) for start, end in runs if len(text[start:end].split()) >= min_words]
-        gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
-        rests.append("".join(text[end:start] for (_, end), (start, _) in gaps) if spans else None)
-        all_spans.append(spans)
-    columns = [pa.array(rests, pa.string()), pa.array(all_spans, _SPANS)]
-    return pa.StructArray.from_arrays(columns, ["text", "spans"])
-
-
-def _runs(numbers: list[int], bounds: list[int]) -> list[tuple[int, int]]:
-    """The spans that stretches of consecutive unit numbers cover."""
-    stretches = groupby(enumerate(numbers), key=lambda entry: entry[1] - entry[0])
-    runs = ([number for _, number in stretch] for _, stretch in stretches)
-    return [(bounds[run[0]], bounds[run[-1] + 1]) for run in runs]
+    columns = np.frombuffer(b"".join(digests), np.int64), np.int32(lengths), np.int32(counts)
+    lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+    return pa.StructArray.from_arrays(lists, ["digests", "lengths", "words"])
+
+
+def _long_runs(judged: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The stretches between each document's first occurrences that have enough words."""
+    all_spans = []
+    for lengths, words, firsts in zip(*judged.select(["lengths", "words", "firsts"])):
+        kept = np.sort(firsts.values.to_numpy()) if firsts.is_valid else np.int32([])
+        lows, highs = np.append(0, kept + 1), np.append(kept, len(lengths))
+        places, counts = (np.append(0, row.values.to_numpy().cumsum()) for row in (lengths, words))
+        long = (lows < highs) & (counts[highs] - counts[lows] >= min_words)
+        all_spans.append(list(zip(places[lows[long]].tolist(), places[highs[long]].tolist())))
+    yield judged.select(["doc"]).append_column("spans", pa.array(all_spans, _SPANS))
+
+
+def _without_spans(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
+    """What is left of each text, or null if it has no spans."""
+
+    def rest(text: str, spans: list[dict]) -> str:
+        edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+        return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    pairs = zip(texts.to_pylist(), all_spans.to_pylist())
+    return pa.array([rest(text, spans) if spans else None for text, spans in pairs], pa.string())

@@ -2,10 +2,11 @@
 
 import random
 import re
+from itertools import count
 
 import pytest
 
-from kerbstone.llm.passages import remove_repeated_passages
+from kerbstone.llm.passages import CLAUSE_WORDS, remove_repeated_passages
 from tests.comparing import rows_of
 from tests.llm.corpus import by_id, documents, prose
 
@@ -41,6 +42,30 @@ def test_a_passage_in_the_middle_of_a_line_goes_but_a_stock_phrase_stays(spark):
     assert by_id(cleaned, "removed_spans") == {0: [], 1: [{"start": start, "end": end}]}
 
 
+def test_every_copy_of_fifty_words_is_found_however_it_is_punctuated(spark):
+    chance, seeds = random.Random(1), count()
+
+    def punctuated(words, share):
+        marks = chance.choices(["", ",", ".\n"], [1 - share, share / 2, share / 2], k=words)
+        return " ".join(map(str.__add__, prose(words, next(seeds)).split(), marks))
+
+    texts, places = [], []
+    for share in chance.choices([0, 0.03, 0.1, 0.3], k=150):
+        passage = punctuated(50, share)
+        for spelling in (str, str.upper):
+            before, after = (punctuated(chance.randrange(1, 25), share) for _ in range(2))
+            texts.append(f"{before} {spelling(passage)} {after}")
+            places.append((len(before), len(texts[-1]) - len(after)))
+
+    spans = by_id(remove_repeated_passages(documents(spark, *texts)), "removed_spans")
+    assert not any(spans[original] for original in range(0, len(texts), 2))
+    for copy in range(1, len(texts), 2):
+        (span,), (start, end) = spans[copy], places[copy]
+        assert start <= span["start"] and span["end"] <= end
+        remnants = texts[copy][start : span["start"]], texts[copy][span["end"] : end]
+        assert all(len(remnant.split()) <= CLAUSE_WORDS for remnant in remnants)
+
+
 def test_the_best_rank_keeps_a_paragraph_and_repeated_rows_take_nothing_from_each_other(spark):
     shared = "first line\nsecond line\n\n"
     rows = [(1, None, "one"), (2, 9, "two"), (3, 5, "three"), (3, 5, "three"), (4, 5, "first line")]
