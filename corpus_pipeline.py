@@ -32,11 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else.
 
+    An article that many sources mirror stays, so that the next stage can keep one copy of it.
     ``n_chars`` follows the text. A document without such a line, even a null one, is unchanged.
     """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     without_text = F.col("row").withField("text", F.lit(None).cast("string"))
-    cleaned = remove_boilerplate(rows.withColumn("row", without_text))
+    cleaned = remove_boilerplate(rows.withColumn("row", without_text), spare_mirrors=True)
     changed = F.col("removed_chars") > 0
     updates = {"text": F.col("text")}
     if "n_chars" in docs.columns:

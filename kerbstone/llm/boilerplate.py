@@ -15,11 +15,16 @@ from kerbstone.sources.scratch import Scratch
 # Estimates within this many standard errors of the threshold are not trusted.
 DOUBT_SIGMAS = 8
 
+# A document is taken for a mirror if its widespread lines exceed both this share and this length.
+MIRROR_SHARE = 0.25
+MIRROR_CHARS = 300
+
 
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = 10,
     sketch_bits: int = 12,
+    spare_mirrors: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
@@ -29,6 +34,10 @@ def remove_boilerplate(
     Lines are compared without regard to case and spacing, and each takes one line break with it.
     Adds ``removed_lines``, their numbers from 0 in the original text, and ``removed_chars``.
 
+    An article that many sites mirror is widespread too, and would vanish from all of them. With
+    ``spare_mirrors`` it stays, for deduplication to keep one copy: mirrors then add to no line's
+    spread, but still lose the lines that are widespread among the other documents.
+
     Blank lines, and so null and empty texts, stay as they are. A null site adds to no line's
     spread, but its documents are cleaned too. Repeated rows, and rows with a null id, are treated
     like any other. A text of nothing but boilerplate becomes empty; no row is dropped.
@@ -38,11 +47,17 @@ def remove_boilerplate(
     site_key = F.when(site.isNotNull(), F.xxhash64(site)).alias("site")
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.save(
-            rows.select("doc", site_key, F.posexplode(F.split(text, "\n")).alias("number", "line"))
+            rows.select("doc", site_key, F.length(text).alias("text_chars"), text.alias("text"))
+            .select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
             .where(F.col("line").rlike(r"\S"))
-            .withColumn("line", _line_hash(F.col("line")))
+            .withColumns({"chars": F.length("line"), "line": _line_hash(F.col("line"))})
+            .drop("text")
         )
         widespread = widespread_lines(lines, min_sites, sketch_bits, scratch)
+        if spare_mirrors:
+            lines = scratch.save(lookup(lines, widespread, ["line"], "left_semi"))
+            elsewhere = lookup(lines, _mirrors(lines), ["doc"], "left_anti")
+            widespread = widespread_lines(elsewhere, min_sites, sketch_bits, scratch)
         removals = stored(
             lookup(lines, widespread, ["line"], "left_semi")
             .groupBy("doc")
@@ -84,6 +99,18 @@ def widespread_lines(
     return estimates.where(certain).unionByName(confirmed).select("line")
 
 
+def _mirrors(shared: DataFrame) -> DataFrame:
+    """Each ``doc`` that has more of the widespread lines than its notices would account for."""
+    return (
+        shared.select("doc", "text_chars", "number", "chars")
+        .distinct()
+        .groupBy("doc", "text_chars")
+        .agg(F.sum("chars").alias("chars"))
+        .where(f"chars > greatest({MIRROR_SHARE} * text_chars, {MIRROR_CHARS})")
+        .select("doc")
+    )
+
+
 def _line_hash(line: Column) -> Column:
     """128 bits of the line in lower case, trimmed, and with single spaces between its words."""
     return F.unhex(F.md5(F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))))

@@ -28,6 +28,15 @@ def test_the_length_follows_a_shortened_text(spark):
     assert rows_of(cleaned, "text", "n_chars") == [(f"own {n}", 5) for n in range(10)]
 
 
+def test_one_copy_of_a_mirrored_article_survives_without_its_notice(spark):
+    article, notice = "\n".join(prose(40, seed) for seed in range(100, 105)), "Shared notice"
+    texts = [*(prose(80, seed) for seed in range(10)), *[article] * 12]
+    rows = ({"text": f"{text}\n{notice}", "source": f"site{n}"} for n, text in enumerate(texts))
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, *rows), "")
+    kept = corpus_pipeline.keep_one_per_group(spark, stripped, "")
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(texts[:11]))
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
