@@ -1,26 +1,35 @@
-"""Finishing replays that were killed, from nothing but what they logged.
+"""Finishing replays that were killed, going by what they logged.
 
 A run's first status row says which tables it meant to publish, in what batches, and which killed
 run it took over from. A file's batches are logged together once all are published, so a run's
-progress is the last table that has any.
+progress is the last table that has any. A run may have died between publishing a file and logging
+it, so the log is first completed from the topic of the one file that is in doubt.
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
+from datetime import UTC
+from uuid import UUID
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kerbstone.loading.loaders import EventLoader, Resumption
+from kerbstone.functions.times import HOUR, instant
+from kerbstone.loading.audit import AuditTrail
+from kerbstone.loading.loaders import EventLoader, Publication, Resumption
 from kerbstone.monitoring.rollup import FAILED
 from kerbstone.monitoring.runs import with_run_id
-from kerbstone.operators.frames import union_all
-from kerbstone.schema import EVENTS, LOAD_BATCHES, LOAD_ERRORS, LOADER_STATUS
+from kerbstone.operators.frames import local_rows, union_all
+from kerbstone.schema import EVENTS, LOAD_BATCHES, LOAD_ERRORS, LOADER_STATUS, Entity
 from kerbstone.sources.deliveries import Deliveries
 from kerbstone.sources.topics import Topics
 from kerbstone.sources.warehouse import Warehouse
 
-# Groups: delivery, tables, batch size, the run that is resumed.
-_TASK = r"\Adelivery (\d+) started: (\S*) in batches of (\d+)(?: after (\S+))?\z"
+# Groups: delivery, tables, batch size, the run that is resumed, the job.
+_TASK = r"\Adelivery (\d+) started: (\S*) in batches of (\d+)(?: after (\S+))?(?: in job (\S+))?\z"
+
+# How far the clock that stamps a message may be behind the one that stamps the start of its run.
+_CLOCK_SKEW = HOUR
 
 
 def resume_killed_runs(warehouse: Warehouse, deliveries: Deliveries, topics: Topics) -> DataFrame:
@@ -29,16 +38,16 @@ def resume_killed_runs(warehouse: Warehouse, deliveries: Deliveries, topics: Top
     The runs are resumed together, so their deliveries keep their order in the topics. Only other
     batch sizes, or further killed runs of one delivery, have to wait for a later job.
     """
-    runs = _logged_runs(warehouse)
-    taken_over = runs.selectExpr("resumed AS run_id")
-    killed = runs.where("outcome = 'killed'").join(taken_over, "run_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("delivery_id").orderBy("attempt"))
+    killed = _killed_runs(warehouse)
+    if unlogged := _unlogged_files(killed, warehouse, topics):
+        for (job, batch_size, entity), found in unlogged.items():
+            loader = EventLoader(warehouse, deliveries, EVENTS, topics, batch_size)
+            loader.trail = AuditTrail(warehouse, loader.component, UUID(job))
+            loader.audit_published(entity, found)
+        killed = _killed_runs(warehouse)
     jobs = defaultdict(dict)
-    for run in killed.withColumn("turn", turn).orderBy("turn", "started_at").collect():
-        tables = run.tables.split(",")
-        done = max((tables.index(table) + 1 for table in run.audited_tables or ()), default=0)
-        rest = [entity for entity in EVENTS if entity.name in tables[done:]]
-        jobs[run.turn, run.batch_size][run.delivery_id] = Resumption(run.run_id, rest)
+    for run in killed:
+        jobs[run.turn, run.batch_size][run.delivery_id] = Resumption(run.run_id, _rest_of(run))
     audited = [warehouse.read(LOAD_BATCHES).limit(0)]
     for (_, batch_size), resumed in jobs.items():
         loader = EventLoader(warehouse, deliveries.only(resumed), EVENTS, topics, batch_size)
@@ -71,6 +80,46 @@ def replay_attempts(warehouse: Warehouse, topics: Topics) -> DataFrame:
     )
 
 
+def _killed_runs(warehouse: Warehouse) -> list[Row]:
+    """The runs without an end or a successor. ``turn`` numbers those of each delivery."""
+    runs = _logged_runs(warehouse)
+    taken_over = runs.selectExpr("resumed AS run_id")
+    killed = runs.where("outcome = 'killed'").join(taken_over, "run_id", "left_anti")
+    turn = F.row_number().over(Window.partitionBy("delivery_id").orderBy("attempt"))
+    return killed.withColumn("turn", turn).orderBy("turn", "started_at").collect()
+
+
+def _rest_of(run: Row) -> list[Entity]:
+    tables = run.tables.split(",")
+    done = max((tables.index(table) + 1 for table in run.audited_tables or ()), default=0)
+    return [entity for entity in EVENTS if entity.name in tables[done:]]
+
+
+def _unlogged_files(
+    killed: Sequence[Row], warehouse: Warehouse, topics: Topics
+) -> dict[tuple[str, int, Entity], dict[int, Publication]]:
+    """By job, batch size and entity: what each delivery published of its first unlogged file."""
+    doubts = {run.run_id: (run, rest[0]) for run in killed if run.job and (rest := _rest_of(run))}
+    if not doubts:
+        return {}
+    wanted = [(run_id, entity.topic) for run_id, (_, entity) in doubts.items()]
+    in_doubt = local_rows(warehouse.spark, wanted, "run_id string, topic string")
+    since = min(run.started_at.astimezone(UTC) for run in killed) - _CLOCK_SKEW
+    published = (
+        topics.read(sorted({topic for _, topic in wanted}))
+        .where(F.col("broker_time") >= instant(since))
+        .groupBy(F.get_json_object("msg_value", "$.run_id").alias("run_id"), "topic")
+        .agg(F.count("*"), F.min("broker_time"), F.max("broker_time"))
+        .join(in_doubt, in_doubt.columns)
+    )
+    files = defaultdict(dict)
+    for run_id, _, messages, *times in published.collect():
+        run, entity = doubts[run_id]
+        found = Publication(messages, *(time.astimezone(UTC) for time in times))
+        files[run.job, run.batch_size, entity][run.delivery_id] = found
+    return files
+
+
 def _logged_runs(warehouse: Warehouse) -> DataFrame:
     """One row per replay that this package started. A failed batch counts as a logged end."""
     status = warehouse.read(LOADER_STATUS).where(F.col("component") == EventLoader.component)
@@ -85,7 +134,7 @@ def _logged_runs(warehouse: Warehouse) -> DataFrame:
         F.collect_set("target_table").alias("audited_tables"),
         F.expr(f"min(target_table) FILTER (WHERE {FAILED}) AS failed_table"),
     )
-    delivery, tables, size, resumed = (F.regexp_extract("task", _TASK, n) for n in range(1, 5))
+    delivery, tables, size, resumed, job = (F.regexp_extract("task", _TASK, n) for n in range(1, 6))
     in_order = Window.partitionBy(delivery).orderBy("started_at", "run_id")
     return (
         lifecycle.where(F.col("task").rlike(_TASK))
@@ -96,6 +145,7 @@ def _logged_runs(warehouse: Warehouse) -> DataFrame:
                 "tables": tables,
                 "batch_size": size.cast("bigint"),
                 "resumed": resumed,
+                "job": job,
                 "attempt": F.row_number().over(in_order),
                 "outcome": F.expr("coalesce(ending, if(failed_table IS NULL, 'killed', 'failed'))"),
             }

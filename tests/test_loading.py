@@ -243,6 +243,34 @@ def test_runs_that_are_killed_twice_are_finished_without_loss_or_repeats(spark,
     ]
 
 
+def test_a_file_that_was_published_but_not_logged_is_not_published_again(spark, source, warehouse):
+    class KilledAfterLaps(TableTopics):
+        def publish(self, topic, messages, count):
+            receipts = super().publish(topic, messages, count)
+            if topic == LAP_TIMES.topic:
+                raise KeyboardInterrupt
+            return receipts
+
+    write_delivery(source / "1", lap_times=csv_file(LAP_TIMES, {}, {}, {}))
+    write_delivery(source / "2", lap_times=csv_file(LAP_TIMES, {}, {}, {}, {"lap": -1}))
+    folders = str(source), warehouse.root.path
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.replay_events(spark, *folders, batch_size=2, topics=KilledAfterLaps(warehouse))
+    assert rows_of(pipeline.recover(spark, *folders), *BATCH) == [(1, "pit_stops", 1, "success", 1)]
+    assert rows_of(warehouse.read(LOAD_BATCHES).where("target_table = 'lap_times'"), *BATCH) == [
+        (1, "lap_times", 1, "success", 2),
+        (1, "lap_times", 2, "success", 1),
+        (2, "lap_times", 1, "success", 2),
+        (2, "lap_times", 2, "failed", 0),
+    ]
+    attempts = recovery.replay_attempts(warehouse, TableTopics(warehouse))
+    assert rows_of(attempts.drop("error_details")) == [
+        (1, 1, "killed", 5, 5, None),
+        (1, 2, "finished", 1, 1, None),
+        (2, 1, "failed", 4, 4, "lap_times"),
+    ]
+
+
 def test_a_preview_tells_new_keys_from_changes_and_reverted_corrections(spark, source, warehouse):
     correction = {"lap": 1, "position": 2, "loaded_at": after(1)}
     versions = [{"lap": 1}, {"lap": 2}, {"lap": 3}, correction]
