@@ -17,6 +17,9 @@ SEASON_STEP = 200
 
 _COLUMNS = "year int, driver_id bigint, duels bigint, rating_before double, rating_after double"
 
+# A season gets no more tasks than it has work for, which spares a small one its shuffles.
+_CARS_PER_TASK = 20_000
+
 _BAND_WIDTH = 100
 _CHEBYSHEV_NODES = [math.cos((2 * index + 1) * math.pi / 24) for index in range(12)]
 
@@ -36,7 +39,7 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
         for year, count in sorted(entries.groupBy("year").count().collect()):
             due = _ratings_in(history / f"next_year={year}")
             ratings = broadcast_if_few(due.selectExpr("driver_id", "rating_after AS rating"), count)
-            season = entries.where(f"year = {year}")
+            season = entries.where(f"year = {year}").coalesce(math.ceil(count / _CARS_PER_TASK))
             rated = lookup_or_default(season, ratings, ["driver_id"], {"rating": START_RATING})
             fields = broadcast_if_few(_fields(rated), count * len(_CHEBYSHEV_NODES))
             after = _after_season(lookup(rated, fields, ["race_id"]))
@@ -67,15 +70,14 @@ def _fields(rated: DataFrame) -> DataFrame:
     Each car is shared among its band's Chebyshev nodes by Lagrange interpolation. The Elo curve is
     so smooth that the expected scores differ from those of the full field only by rounding.
     """
-    half = _BAND_WIDTH / 2
-    centre = F.rint(F.col("rating") / _BAND_WIDTH) * _BAND_WIDTH
-    share = "aggregate(nodes, 1d, (p, n) -> if(n = node, p, p * (distance - n) / (node - n)))"
+    half, nodes = _BAND_WIDTH // 2, f"array({', '.join(f'{node}d' for node in _CHEBYSHEV_NODES)})"
+    centre = f"rint(rating / {_BAND_WIDTH}) * {_BAND_WIDTH}"
+    distance = f"(rating - {centre}) / {half} AS distance"
+    share = f"aggregate({nodes}, 1d, (p, n) -> if(n = node, p, p * (distance - n) / (node - n)))"
     return (
-        rated.withColumns({"centre": centre, "nodes": F.lit(_CHEBYSHEV_NODES)})
-        .withColumn("distance", (F.col("rating") - F.col("centre")) / half)
-        .withColumn("node", F.explode("nodes"))
-        .groupBy("race_id", (F.col("centre") + F.col("node") * half).alias("rival"))
-        .agg(F.sum(F.expr(share)).alias("cars"))
+        rated.selectExpr("race_id", f"{centre} AS centre", distance, f"explode({nodes}) AS node")
+        .groupBy("race_id", F.expr(f"centre + node * {half} AS rival"))
+        .agg(F.expr(f"sum({share}) AS cars"))
     )
 
 
