@@ -2,8 +2,9 @@
 
 A crowd of copies would need neighbour lists as long as itself. So it first becomes one node of the
 graph, a ball whose members lie within half the threshold angle of its leader. By the triangle
-inequality they all link, and can be counted without forming pairs. Every other vector is a ball of
-its own. The members of balls that the graph finds near are then compared exactly, in tiles.
+inequality they all link, and can be counted without forming pairs. Every other vector shares a ball
+with its exact copies, if it has any. The members of balls that the graph finds near are then
+compared exactly, in tiles.
 """
 
 import math
@@ -116,10 +117,18 @@ def _into_balls(vectors: DataFrame, count: int, radius: float, scratch: Scratch)
     """Add each vector's ``ball``, named by its lowest node, with its ``size`` and ``radius``."""
     step = partial(_crowd_links, min_cosine=math.cos(radius))
     close = map_similar_blocks(vectors, count, range(_CROWD_ORDERS), step, "a long, b long")
-    crowds = connected_components(close, scratch).toDF("node", "ball")
+    copies = scratch.save(_exact_copies(vectors))
+    crowds = connected_components(close.union(copies), scratch).toDF("node", "ball")
     led = lookup(crowds.join(vectors, "node"), vectors.toDF("ball", "leader"), ["ball"])
     offsets = map_batches(led, _angles_to_leaders, "node long, ball long, angle double")
-    followers = scratch.save(offsets.where(F.col("angle") <= radius))
+    # Copies that lie too far from the leader of their crowd still follow their own original.
+    inside = F.col("angle") <= radius
+    choice = {
+        "ball": F.when(inside, F.col("ball")).otherwise(F.col("original")),
+        "angle": F.when(inside, F.col("angle")).otherwise(0.0),
+    }
+    chosen = offsets.join(copies, "node", "left").withColumns(choice)
+    followers = scratch.save(chosen.drop("original").dropna())
     extent = (F.count("*") + 1).alias("size"), F.max("angle").alias("radius")
     balls = followers.groupBy("ball").agg(*extent)
     assigned = vectors.join(followers.drop("angle"), "node", "left")
@@ -127,6 +136,17 @@ def _into_balls(vectors: DataFrame, count: int, radius: float, scratch: Scratch)
     return lookup_or_default(assigned, balls, ["ball"], {"size": 1, "radius": 0.0})
 
 
+def _exact_copies(vectors: DataFrame) -> DataFrame:
+    """Each ``node`` whose vector a lower node has too, with the lowest of them as ``original``."""
+    originals = (
+        vectors.groupBy("vector")
+        .agg(F.min("node").alias("original"), F.count("*").alias("size"))
+        .where("size > 1")
+    )
+    copies = lookup(vectors, originals, ["vector"]).where("node != original")
+    return copies.select("node", "original")
+
+
 def _crowd_links(block: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     """Link every vector that has a crowd of close ones in its block to the lowest of them."""
     block = block.sort_by("node")

@@ -43,8 +43,8 @@ class NeighbourGraph:
         self._lists: DataFrame | None = None
 
     def explore(self, seeds: range) -> None:
-        """Offer every node its nearest ones in the blocks of some random orders."""
-        step = partial(_block_offers, best=max(1, self._neighbours // 2))
+        """Offer every node its nearest ones, and all near ones, in the blocks of random orders."""
+        step = partial(_block_offers, best=max(1, self._neighbours // 2), near=self._near)
         self._accept(map_similar_blocks(self._nodes, self._count, seeds, step, _OFFER))
 
     def descend(self) -> None:
@@ -97,8 +97,8 @@ class NeighbourGraph:
         )
 
 
-def _block_offers(block: pa.RecordBatch, best: int) -> pa.RecordBatch:
-    return _offers(block, len(block), best, near=-np.inf)
+def _block_offers(block: pa.RecordBatch, best: int, near: float) -> pa.RecordBatch:
+    return _offers(block, len(block), best, near)
 
 
 def _list_offers(lists: pa.RecordBatch, near: float) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbstone.llm import embedding_dedup
+from kerbstone.llm import embedding_dedup, nn_descent
 from kerbstone.llm.embedding_dedup import embedding_groups
 from kerbstone.llm.nn_descent import NeighbourGraph
 from kerbstone.sources.scratch import Scratch
@@ -34,6 +34,17 @@ def all_pairs(vectors):
     return [(n, linked[n].sum() - 1, low, n == low) for n, low in enumerate(lowest)]
 
 
+@pytest.fixture
+def sparse_start(monkeypatch):
+    """Blocks offer only each node's best partners, as if its other near ones lay elsewhere."""
+    offers = nn_descent._offers
+
+    def best_only(block, best, near):
+        return offers(block, len(block), best, -math.inf)
+
+    monkeypatch.setattr(nn_descent, "_block_offers", best_only)
+
+
 def test_crowds_loose_groups_chains_and_pairs_are_all_found(spark):
     random = np.random.default_rng(0)
     turns = np.arange(12) * 0.4
@@ -46,7 +57,31 @@ def test_crowds_loose_groups_chains_and_pairs_are_all_found(spark):
     assert found.first().audited_recall == 1
 
 
-def test_saturated_lists_grow_until_descent_has_found_a_whole_clique(spark):
+def test_small_groups_of_exact_or_near_copies_link_with_each_other(spark):
+    random, groups = np.random.default_rng(3), []
+    for spread in (0, 1e-3):
+        first, across = np.linalg.qr(random.standard_normal((48, 2)))[0].T
+        for centre in (first, 0.93 * first + math.sqrt(1 - 0.93**2) * across):
+            groups.append(centre + spread * random.standard_normal((10, 48)))
+    # The other vectors are at right angles to the groups, so none introduces them to each other.
+    others = np.pad(random.standard_normal((900, 48)), [(0, 0), (48, 0)])
+    vectors = random.permutation(np.vstack([np.pad(np.vstack(groups), [(0, 0), (0, 48)]), others]))
+    found = rows_of(embedding_groups(embeddings(spark, list(vectors))), *RESULT)
+    assert sum(row[1] for row in found) // 2 == 380
+    assert found == all_pairs(vectors)
+
+
+def test_equal_vectors_share_a_ball_even_at_the_far_end_of_a_crowd(spark):
+    turns = [*np.repeat([0, 0.15, 0.3], 20).tolist(), 2, 2, 3]
+    circle = embeddings(spark, [[math.cos(turn), math.sin(turn)] for turn in turns])
+    vectors = circle.selectExpr("vec_id AS node", "embedding AS vector")
+    with Scratch(spark) as scratch:
+        members = embedding_dedup._into_balls(vectors, len(turns), 0.2, scratch)
+        balls = rows_of(members.select("ball", "size").distinct())
+    assert balls == [(0, 40), (40, 20), (60, 2), (62, 1)]
+
+
+def test_saturated_lists_grow_until_descent_has_found_a_whole_clique(spark, sparse_start):
     vectors = list(cloud(np.random.default_rng(1), 30, 0.1))
     columns = "vec_id AS node", "embedding AS vector", "0d AS radius"
     nodes = embeddings(spark, vectors).selectExpr(*columns)
@@ -58,7 +93,7 @@ def test_saturated_lists_grow_until_descent_has_found_a_whole_clique(spark):
         assert graph.near_pairs().count() == 30 * 29 // 2
 
 
-def test_the_audit_notices_missing_links(spark, monkeypatch):
+def test_the_audit_notices_missing_links(spark, monkeypatch, sparse_start):
     monkeypatch.setattr(embedding_dedup.NeighbourGraph, "descend", lambda graph: None)
     clique = embeddings(spark, list(cloud(np.random.default_rng(2), 25, 0.1)))
     with pytest.warns(UserWarning, match="audited links"):
