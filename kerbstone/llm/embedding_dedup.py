@@ -53,9 +53,9 @@ def embedding_groups(
 
     Every link has a cosine of at least ``min_cosine`` in double precision. ``component_id`` is the
     smallest id that links reach, and that vector is the one ``kept``. The search is approximate:
-    about ``audit_queries`` random vectors are compared with all others, and while they have less
-    than ``target_recall`` of their links, it goes on from new random orders. It warns if
-    ``max_attempts`` were not enough.
+    the leaders of about ``audit_queries`` random balls are compared with all vectors outside their
+    ball, and while they have less than ``target_recall`` of those links, it goes on from new random
+    orders. It warns if ``max_attempts`` were not enough.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Rows that share an id count as one, with their
@@ -74,14 +74,13 @@ def embedding_groups(
 
         graph = NeighbourGraph(leaders, angle, neighbours, scratch)
         orders = orders_needed(count, angle, target_recall)
+        audit_share = audit_queries / max(leaders.count(), 1)
         for attempt in range(max_attempts):
             first_seed = _CROWD_ORDERS + attempt * orders
             graph.explore(range(first_seed, first_seed + orders))
             graph.descend()
             between = scratch.save(_links_between_balls(graph.near_pairs(), members, min_cosine))
-            within = members.where("size > 1").selectExpr("node", "size - 1 AS links")
-            found = between.select("node", "links").union(within)
-            recall = _audit(vectors, found, min_cosine, audit_queries / max(count, 1), attempt)
+            recall = _audit(members, between, min_cosine, audit_share, attempt)
             if recall >= target_recall:
                 break
         else:
@@ -89,6 +88,8 @@ def embedding_groups(
 
         roots = connected_components(between.select("ball", "other"), scratch).toDF("ball", "root")
         placed = lookup(members.select("node", "ball"), roots, ["ball"], "left")
+        within = members.where("size > 1").selectExpr("node", "size - 1 AS links")
+        found = between.select("node", "links").union(within)
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         component = F.coalesce("root", "ball", "node")
         return stored(
@@ -193,13 +194,18 @@ def _count_links(batch: pa.RecordBatch, min_cosine: float) -> Iterator[pa.Record
 
 
 def _audit(
-    vectors: DataFrame, found: DataFrame, min_cosine: float, share: float, seed: int
+    members: DataFrame, between: DataFrame, min_cosine: float, share: float, seed: int
 ) -> float:
-    """The mean share of their true links that were found for a sample, compared with all rows."""
+    """The mean share of their true links to other balls that were found for a sample of leaders.
+
+    Links within a ball are right by construction, so counting them would hide what was missed.
+    """
     sampled = uniform_draw("node", F.lit(seed)) < share
+    vectors, found = members.select("node", "ball", "vector"), between.select("node", "links")
+    leaders = vectors.where("node = ball")
     queries = {
         len(rows["vector"][0]): (rows["node"].to_numpy(), unit_rows(rows["vector"]))
-        for batch in vectors.where(sampled).toArrow().combine_chunks().to_batches()
+        for batch in leaders.where(sampled).toArrow().combine_chunks().to_batches()
         for rows in of_equal_length(batch)
     }
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
@@ -210,7 +216,7 @@ def _audit(
                 if comparable := shared.value.get(len(rows["vector"][0])):
                     ids, units = comparable
                     linked = units @ unit_rows(rows["vector"]).T >= min_cosine
-                    links = (linked & (ids[:, None] != rows["node"].to_numpy())).sum(axis=1)
+                    links = (linked & (ids[:, None] != rows["ball"].to_numpy())).sum(axis=1)
                     yield pa.record_batch([ids[links > 0], links[links > 0]], ["node", "due"])
 
     due = map_batches(vectors, true_links, "node long, due long")

@@ -100,6 +100,16 @@ def test_the_audit_notices_missing_links(spark, monkeypatch, sparse_start):
         assert embedding_groups(clique, max_attempts=1).first().audited_recall < 0.9
 
 
+def test_a_crowd_of_copies_does_not_hide_missing_links(spark, monkeypatch):
+    near_pairs = NeighbourGraph.near_pairs
+    monkeypatch.setattr(NeighbourGraph, "near_pairs", lambda graph: near_pairs(graph).limit(0))
+    random = np.random.default_rng(4)
+    vectors = np.vstack([cloud(random, 600, 0), *(cloud(random, 2, 0.1) for _ in range(3))])
+    with pytest.warns(UserWarning, match="audited links"):
+        found = embedding_groups(embeddings(spark, list(vectors)), max_attempts=1)
+        assert found.first().audited_recall == 0
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [
         *[(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1e-300, 0.0])],
