@@ -35,7 +35,7 @@ UNIT_ENDS = {
 CLAUSE_WORDS = 10
 
 _WORD = re.compile(r"\S+\s*")
-_OUTLINE_TYPE = "struct<digests array<long>, lengths array<int>, words array<int>>"
+_OUTLINE_TYPE = "struct<digests array<long>, lengths array<int>, words array<int>, lines int>"
 _SPANS_TYPE = "array<struct<start long, end long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -47,6 +47,7 @@ def remove_repeated_passages(
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Keep the earliest occurrence of every unit, and cut the later ones out of their texts.
 
@@ -59,6 +60,9 @@ def remove_repeated_passages(
     ``CLAUSE_WORDS`` words. This finds every copy of a passage of ``min_words + 2 * CLAUSE_WORDS``
     words, 50 by default, even one without punctuation that was pasted into the middle of a line.
 
+    With ``whole_lines``, every later occurrence of a whole line goes as well, however short, and so
+    does every later copy of a paragraph or a text.
+
     Adds ``removed_spans``, in code points of the original text with exclusive ends, and
     ``removed_chars``. Null and empty texts stay as they are, and no row is dropped. Rows equal in
     id and text are one document, so they get one result and take nothing from each other.
@@ -66,7 +70,8 @@ def remove_repeated_passages(
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {list(UNIT_ENDS)}")
     spark, doc = docs.sparkSession, identity(id_col, text_col)
-    outline = text_function(spark, partial(_outlines, unit=unit), _OUTLINE_TYPE)
+    measure = partial(_outlines, unit=unit, whole_lines=whole_lines)
+    outline = text_function(spark, measure, _OUTLINE_TYPE)
     rank = [F.col(rank_col).alias("rank")] if rank_col else []
     with Scratch(spark) as scratch:
         outlined = docs.select(doc.alias("doc"), *rank, outline(text_col).alias("units"))
@@ -85,10 +90,10 @@ def remove_repeated_passages(
 
 def _repeated_spans(outlined: DataFrame, min_words: int) -> DataFrame:
     """The ``spans`` to remove from each ``doc`` that has any, worked out without its text."""
-    shapes = outlined.select("doc", "units.lengths", "units.words").dropDuplicates(["doc"])
+    shapes = outlined.select("doc", "units.*").drop("digests").dropDuplicates(["doc"])
     judged = shapes.join(_first_occurrences(outlined), "doc", "left")
     columns = f"doc {outlined.schema['doc'].dataType.simpleString()}, spans {_SPANS_TYPE}"
-    spans = map_batches(judged, partial(_long_runs, min_words=min_words), columns)
+    spans = map_batches(judged, partial(_spans_to_cut, min_words=min_words), columns)
     return spans.where("size(spans) > 0")
 
 
@@ -126,31 +131,57 @@ def _winnowed_cuts(words: list[str]) -> list[int]:
     return sorted({hashes.index(min(hashes[n : n + CLAUSE_WORDS]), n) + 1 for n in windows})
 
 
-def _outlines(texts: pa.Array, unit: str) -> pa.Array:
-    digests, lengths, counts, offsets = [], [], [], [0]
+def _outlines(texts: pa.Array, unit: str, whole_lines: bool) -> pa.Array:
+    """Each text's units, followed by its ``lines`` whole lines, which are hashed apart."""
+    digests, lengths, counts, line_counts, offsets = [], [], [], [], [0]
     for text in texts.to_pylist():
-        for length, words in _units(text, unit):
-            digests.append(xxh3_64_digest(" ".join(words).encode()))
-            lengths.append(length)
-            counts.append(len(words))
+        lines = list(_units(text, "line")) if whole_lines else []
+        for seed, units in enumerate((_units(text, unit), lines)):
+            for length, words in units:
+                digests.append(xxh3_64_digest(" ".join(words).encode(), seed))
+                lengths.append(length)
+                counts.append(len(words))
+        line_counts.append(len(lines))
         offsets.append(len(digests))
     columns = np.frombuffer(b"".join(digests), np.int64), np.int32(lengths), np.int32(counts)
     lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-    return pa.StructArray.from_arrays(lists, ["digests", "lengths", "words"])
+    fields = [*lists, pa.array(line_counts, pa.int32())]
+    return pa.StructArray.from_arrays(fields, ["digests", "lengths", "words", "lines"])
 
 
-def _long_runs(judged: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """The stretches between each document's first occurrences that have enough words."""
+def _spans_to_cut(judged: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Each document's long runs of repeated units, united with its repeated lines."""
     all_spans = []
-    for lengths, words, firsts in zip(*judged.select(["lengths", "words", "firsts"])):
+    for row in zip(*judged.select(["lengths", "words", "lines", "firsts"])):
+        (lengths, words), (lines, firsts) = (cell.values.to_numpy() for cell in row[:2]), row[2:]
         kept = np.sort(firsts.values.to_numpy()) if firsts.is_valid else np.int32([])
-        lows, highs = np.append(0, kept + 1), np.append(kept, len(lengths))
-        places, counts = (np.append(0, row.values.to_numpy().cumsum()) for row in (lengths, words))
-        long = (lows < highs) & (counts[highs] - counts[lows] >= min_words)
-        all_spans.append(list(zip(places[lows[long]].tolist(), places[highs[long]].tolist())))
+        units = len(lengths) - lines.as_py()
+        spans = _long_runs(lengths[:units], words[:units], kept[kept < units], min_words)
+        spans += _long_runs(lengths[units:], words[units:], kept[kept >= units] - units, 1)
+        all_spans.append(_united(spans))
     yield judged.select(["doc"]).append_column("spans", pa.array(all_spans, _SPANS))
 
 
+def _long_runs(
+    lengths: np.ndarray, words: np.ndarray, kept: np.ndarray, min_words: int
+) -> list[tuple[int, int]]:
+    """The stretches between a document's first occurrences that have enough words."""
+    lows, highs = np.append(0, kept + 1), np.append(kept, len(lengths))
+    places, counts = (np.append(0, row.cumsum()) for row in (lengths, words))
+    long = (lows < highs) & (counts[highs] - counts[lows] >= min_words)
+    return list(zip(places[lows[long]].tolist(), places[highs[long]].tolist()))
+
+
+def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    united = []
+    for start, end in sorted(spans):
+        if united and start <= united[-1][1]:
+            united[-1] = united[-1][0], max(united[-1][1], end)
+        else:
+            united.append((start, end))
+    return united
+
+
 def _without_spans(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
     """What is left of each text, or null if it has no spans."""
 

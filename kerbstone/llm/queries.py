@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that have occurred before, and where they were."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), whole_lines=True)
     return cleaned.select("doc_id", "text", "removed_spans", "removed_chars")
 
 

@@ -4,11 +4,13 @@ import random
 import re
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbstone.llm.passages import CLAUSE_WORDS, remove_repeated_passages
+from kerbstone.llm.queries import repeated_passages
 from tests.comparing import rows_of
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, document_table, documents, prose
 
 
 def test_repeated_lines_go_as_in_one_pass_over_the_corpus(spark):
@@ -79,6 +81,24 @@ def test_the_best_rank_keeps_a_paragraph_and_repeated_rows_take_nothing_from_eac
     ]
 
 
+def test_the_query_cuts_short_repeated_lines_as_well_as_long_passages(spark, tmp_path):
+    passage = "".join(f"{prose(9, seed)}. " for seed in range(6))
+    cases = [
+        (f"Read more.\nOne, {passage}end", f"Read more.\nOne, {passage}end"),
+        (f"Two, {passage}stop\nREAD  more.\nlast", "Two, stop\nlast"),
+        (f"Read more.\nOne, {passage}end", ""),
+        ("Two, read more.", "Two, read more."),
+        ("Two, read more.", ""),
+        (None, None),
+        *[("\n", "\n")] * 2,
+    ]
+    pq.write_table(document_table(text for text, _ in cases), tmp_path / "documents.parquet")
+    cleaned = repeated_passages(spark, str(tmp_path))
+    assert rows_of(cleaned, "doc_id", "text", "removed_chars") == [
+        (n, rest, len(text or "") - len(rest or "")) for n, (text, rest) in enumerate(cases)
+    ]
+
+
 def test_an_unknown_unit_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark), "page")
