@@ -15,10 +15,15 @@ from kerbstone.sources.scratch import Scratch
 # Estimates within this many standard errors of the threshold are not trusted.
 DOUBT_SIGMAS = 8
 
-# A document is taken for a mirror if its widespread lines exceed both this share and this length.
+# A document may be a mirror if its widespread lines exceed both this share and this length.
 MIRROR_SHARE = 0.25
 MIRROR_CHARS = 300
 
+# Texts are compared by phrases of so many words. Two that each add no more than this share to what
+# they have in common have a Jaccard similarity of over 0.8, and so are near duplicates.
+PHRASE_WORDS = 4
+OWN_SHARE = 0.1
+
 
 def remove_boilerplate(
     docs: DataFrame,
@@ -36,7 +41,8 @@ def remove_boilerplate(
 
     An article that many sites mirror is widespread too, and would vanish from all of them. With
     ``spare_mirrors`` it stays, for deduplication to keep one copy: mirrors then add to no line's
-    spread, but still lose the lines that are widespread among the other documents.
+    spread, but still lose the lines that are widespread among the other documents. Pages that
+    share a long notice but differ in the rest of their text are not mirrors, and lose the notice.
 
     Blank lines, and so null and empty texts, stay as they are. A null site adds to no line's
     spread, but its documents are cleaned too. Repeated rows, and rows with a null id, are treated
@@ -56,7 +62,8 @@ def remove_boilerplate(
         widespread = widespread_lines(lines, min_sites, sketch_bits, scratch)
         if spare_mirrors:
             lines = scratch.save(lookup(lines, widespread, ["line"], "left_semi"))
-            elsewhere = lookup(lines, _mirrors(lines), ["doc"], "left_anti")
+            mirrors = _mirrors(rows.select("doc", text.alias("text")), lines, scratch)
+            elsewhere = lookup(lines, mirrors, ["doc"], "left_anti")
             widespread = widespread_lines(elsewhere, min_sites, sketch_bits, scratch)
         removals = stored(
             lookup(lines, widespread, ["line"], "left_semi")
@@ -99,15 +106,53 @@ def widespread_lines(
     return estimates.where(certain).unionByName(confirmed).select("line")
 
 
-def _mirrors(shared: DataFrame) -> DataFrame:
-    """Each ``doc`` that has more of the widespread lines than its notices would account for."""
-    return (
+def _mirrors(texts: DataFrame, shared: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``doc`` that has much widespread text, and a rest that does not set it apart."""
+    suspects = scratch.save(
         shared.select("doc", "text_chars", "number", "chars")
         .distinct()
         .groupBy("doc", "text_chars")
-        .agg(F.sum("chars").alias("chars"))
+        .agg(F.sum("chars").alias("chars"), F.collect_list("number").alias("numbers"))
         .where(f"chars > greatest({MIRROR_SHARE} * text_chars, {MIRROR_CHARS})")
-        .select("doc")
+    )
+    firsts = scratch.save(
+        suspects.groupBy("doc.digest").agg(
+            F.min("doc").alias("doc"), F.first("numbers").alias("numbers")
+        )
+    )
+    pages = lookup(texts, firsts, ["doc"]).dropDuplicates(["digest"])
+    distinct = firsts.join(_with_own_rest(pages, scratch), "digest", "left_semi").select("doc")
+    return scratch.save(suspects.select("doc").join(distinct, "doc", "left_anti"))
+
+
+def _with_own_rest(pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``digest`` of each ``text`` whose lines other than ``numbers`` are mostly its own.
+
+    A phrase is the own of only one of the texts that have it, and of none if it also stands in a
+    widespread line. A mere byline, within ``OWN_SHARE`` of the text, sets no text apart.
+    """
+    starts = f"sequence(1, greatest(size(words) - {PHRASE_WORDS} + 1, 1))"
+    phrase = F.xxhash64(F.slice("words", "start", PHRASE_WORDS))
+    phrases = scratch.save(
+        pages.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(F.col("line").rlike(r"\S"))
+        .withColumn("in_rest", F.expr("NOT array_contains(numbers, number)"))
+        .withColumn("words", F.regexp_extract_all(F.lower("line"), F.lit(r"\S+"), 0))
+        .selectExpr("digest", "in_rest", "words", f"explode({starts}) AS start")
+        .select("digest", "in_rest", phrase.alias("phrase"))
+        .distinct()
+    )
+    sizes = phrases.groupBy("digest").agg(
+        F.count("*").alias("whole"), F.count_if("in_rest").alias("rest")
+    )
+    return (
+        phrases.groupBy("phrase")
+        .agg(F.min("digest").alias("digest"), F.every("in_rest").alias("in_rest"))
+        .groupBy("digest")
+        .agg(F.count_if("in_rest").alias("own"))
+        .join(sizes, "digest")
+        .where(f"own > greatest(rest / 2, {OWN_SHARE} * whole)")
+        .select("digest")
     )
 
 

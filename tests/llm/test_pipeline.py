@@ -37,6 +37,19 @@ def test_one_copy_of_a_mirrored_article_survives_without_its_notice(spark):
     assert rows_of(kept, "doc_id", "text") == list(enumerate(texts[:11]))
 
 
+def test_a_long_notice_leaves_short_different_pages_while_edited_mirrors_stay(spark):
+    notice, pages = prose(100, 99), [prose(40, seed) for seed in range(10)]
+    mirrors = []
+    for n in range(20):
+        lines = [prose(40, seed).split() for seed in range(100, 105)]
+        lines[n % 5][n] = "edited"
+        mirrors.append("\n".join([f"posted by site{n}", *map(" ".join, lines)]))
+    texts = [*(f"{page}\n{notice}" for page in pages), *mirrors]
+    rows = ({"text": text, "source": f"site{n}"} for n, text in enumerate(texts))
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, *rows), "")
+    assert rows_of(stripped, "doc_id", "text") == list(enumerate(pages + mirrors))
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
