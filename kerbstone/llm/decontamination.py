@@ -66,19 +66,25 @@ def flag_contaminated(
     """Add ``contaminated``, ``leaked_words`` and ``leaked_items``, for a benchmark (item_id, text).
 
     Words are runs of letters and digits, in any case. ``leaked_words`` counts a text's words that
-    lie in an overlap. A passage that several items share is put down to the lowest of them.
+    lie in an overlap. A passage that several items share is put down to all of them.
 
     Null and empty texts, on either side, overlap nothing, and an empty benchmark flags nothing.
     Repeated rows and rows with a null id are judged by their texts like any other.
     """
     covered = F.expr("flatten(transform(collect_set(span), s -> sequence(s[0], s[1])))")
-    leaks = (
+    verified = (
         _overlaps(docs, benchmark, overlap, id_col, text_col)
         .groupBy("doc")
         .agg(
             F.size(F.array_distinct(covered)).alias("words"),
-            F.sort_array(F.collect_set("item_id")).alias("items"),
+            F.collect_set("passage").alias("passages"),
         )
+        .select("doc", "words", F.explode("passages").alias("passage"))
+    )
+    leaks = (
+        lookup(verified, _item_passages(benchmark, overlap).distinct(), ["passage"])
+        .groupBy("doc", "words")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
     joined = lookup(packed(docs, doc=identity(id_col, text_col)), leaks, ["doc"], "left")
     findings = {
@@ -105,7 +111,7 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str, text_col: str
 ) -> DataFrame:
-    """Verified hits: a ``doc``, the ``span`` of its first and last word, and an ``item_id``."""
+    """Verified hits: a ``doc``, the ``span`` of its first and last word, and the ``passage``."""
     index = _benchmark_seeds(benchmark, overlap)
     texts = docs.select(identity(id_col, text_col).alias("doc"), _words(text_col).alias("words"))
     start = "position - shift"
@@ -115,22 +121,30 @@ def _overlaps(
     return (
         lookup(_likely_hits(texts, index, overlap), index, ["seed"])
         .where(f"{start} >= 0 AND size({aligned}) = size(passage) AND {changes} <= {allowed}")
-        .selectExpr("doc", f"array({start}, {start} + size(passage) - 1) AS span", "item_id")
+        .selectExpr("doc", f"array({start}, {start} + size(passage) - 1) AS span", "passage")
+    )
+
+
+def _item_passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``item_id`` with the ``passage`` of every window in it."""
+    starts = f"sequence(1, greatest(size(words) - {overlap.window} + 1, 1))"
+    return (
+        benchmark.select("item_id", _words("text").alias("words"))
+        .selectExpr("*", f"explode({starts}) AS start")
+        .select("item_id", F.slice("words", "start", overlap.window).alias("passage"))
     )
 
 
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``seed`` of every mask at every ``shift`` in every distinct ``passage`` of a window."""
-    starts = f"sequence(1, greatest(size(words) - {overlap.window} + 1, 1))"
     seeds = ", ".join(
         f"({_seed(mask, 'passage', shift)} AS seed, {shift} AS shift, {shift + len(mask)} AS end)"
         for mask, shift in overlap.placements
     )
     return (
-        benchmark.select("item_id", _words("text").alias("words"))
-        .selectExpr("*", f"explode({starts}) AS start")
-        .groupBy(F.slice("words", "start", overlap.window).alias("passage"))
-        .agg(F.min("item_id").alias("item_id"))
+        _item_passages(benchmark, overlap)
+        .select("passage")
+        .distinct()
         .selectExpr("*", f"inline(array({seeds}))")
         .where("end <= size(passage)")
         .drop("end")

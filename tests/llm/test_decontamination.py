@@ -71,11 +71,19 @@ def test_case_punctuation_and_scripts_without_spaces_hide_nothing(spark):
         (2, 0),
         (3, 0),
     ]
-    assert by_id(flag_contaminated(docs, items), "leaked_items") == {0: [2], 1: [4], 2: [], 3: []}
+    listed = by_id(flag_contaminated(docs, items), "leaked_items")
+    assert listed == {0: [2, 3], 1: [4], 2: [], 3: []}
     assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id >= 2"))
     assert drop_contaminated(docs, benchmark(spark)).count() == 4
 
 
+def test_every_item_that_holds_a_leaked_passage_is_listed(spark):
+    shared = prose(15, 6)
+    items = benchmark(spark, f"{shared} {prose(9, 7)}", shared, prose(15, 8), f"other {shared}")
+    flagged = flag_contaminated(documents(spark, f"{prose(5, 9)} {shared}"), items)
+    assert by_id(flagged, "leaked_items") == {0: [0, 1, 3]}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Overlap(masks=("1111111",))
