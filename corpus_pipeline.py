@@ -11,7 +11,7 @@ from kerbstone.llm import queries
 from kerbstone.llm.boilerplate import remove_boilerplate
 from kerbstone.llm.decontamination import drop_contaminated
 from kerbstone.llm.documents import packed, stored, unpacked
-from kerbstone.llm.language import language_of, train_language_model
+from kerbstone.llm.language import drop_unidentified, train_language_model
 from kerbstone.llm.simhash import drop_near_duplicates
 from kerbstone.sources.scratch import Scratch
 
@@ -25,8 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go, and so do those that fit several languages equally.
     Repeated rows are judged alike.
     """
-    guess = language_of(spark, "text", train_language_model(docs))
-    return docs.where(guess["score"] > MIN_LANGUAGE_SCORE)
+    return drop_unidentified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,22 +2,24 @@
 
 See Jauhiainen, Linden and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification" (VarDial 2016). Training counts the words of all labelled texts, and derives the
-n-gram counts from the distinct words. Prediction is one pass without a shuffle.
+n-gram counts from the distinct words. Prediction scores the frequent words from a broadcast table
+in one pass over the texts, and the others by a join on the rest of the vocabulary.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.documents import packed, unpacked
+from kerbstone.llm.documents import packed, stored, unpacked
 from kerbstone.llm.tasks import map_batches, slices, split_words, text_function
+from kerbstone.operators.joins import lookup
 from kerbstone.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -29,6 +31,7 @@ MAX_TABLE_CELLS = 100_000_000
 # A feature that a language lacks counts as this many times rarer than the rarest one known.
 _UNSEEN_FACTOR = 10
 _WORD_ORDER = 0
+_READING_TYPE = "struct<evidence array<double>, others array<string>>"
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,8 @@ class LanguageModel:
     """Log frequencies with a row per word or n-gram and a column per language.
 
     The last row is neutral. It stands for words of which not even a letter is known.
+    ``rare_words`` has every other ``word`` of the training texts, with its log frequency in each
+    language as ``logs``. It grows with the corpus, and so is never broadcast with the table.
     """
 
     languages: list[str]
@@ -43,6 +48,7 @@ class LanguageModel:
     grams: dict[str, int]
     log_frequencies: np.ndarray
     longest_gram: int
+    rare_words: DataFrame | None = None
 
     def rows_of(self, word: str) -> list[int]:
         """The row of a known word, or else those of the longest n-grams of which any is known."""
@@ -55,24 +61,28 @@ class LanguageModel:
                 return rows
         return [-1]
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest ``lang`` of each text, and as ``score`` its share of the likelihood."""
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores = np.zeros(len(texts))
-        if self.languages:
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            evidence = self._log_likelihoods(texts)[lettered]
-            names[lettered] = np.array(self.languages, object)[evidence.argmax(axis=1)]
-            scores[lettered] = 1 / np.exp(evidence - evidence.max(axis=1)[:, None]).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
-
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+    def read(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``evidence`` from the table's words, and its ``others``; null if no letter."""
         owners, codes, vocabulary = _letter_words(texts)
-        rows = [self.rows_of(word) for word in vocabulary.to_pylist()]
+        rows = np.int64([self.words.get(word, -1) for word in vocabulary.to_pylist()])[codes]
+        known, columns = rows >= 0, self.log_frequencies.T
+        known_owners, known_rows = owners[known], rows[known]
+        evidence = [np.bincount(known_owners, own[known_rows], len(texts)) for own in columns]
+        other = ~known & (pc.binary_length(vocabulary).to_numpy() > 0)[codes]
+        offsets = np.searchsorted(owners[other], np.arange(len(texts) + 1))
+        others = pa.ListArray.from_arrays(offsets, vocabulary.take(codes[other]))
+        unlettered = pc.invert(pc.match_substring_regex(texts, r"\pL"))
+        fields = [_as_lists(evidence), others]
+        return pa.StructArray.from_arrays(fields, ["evidence", "others"], mask=unlettered)
+
+    def back_off(self, words: pa.Array) -> pa.ListArray:
+        """For each word and language, the mean log frequency of the word's n-grams."""
+        coded = words.dictionary_encode()
+        rows = [self.rows_of(word) for word in coded.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, rows), np.int64)
         starts, flat = np.cumsum(sizes) - sizes, np.fromiter(chain.from_iterable(rows), np.int64)
-        by_word = (np.add.reduceat(own[flat], starts) / sizes for own in self.log_frequencies.T)
-        return np.column_stack([np.bincount(owners, own[codes], len(texts)) for own in by_word])
+        by_word = [np.add.reduceat(own[flat], starts) / sizes for own in self.log_frequencies.T]
+        return _as_lists(by_word).take(coded.indices)
 
 
 def train_language_model(
@@ -84,9 +94,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from all rows that have both a text and a language. Repeated rows count each time.
 
-    A language keeps the words and n-grams that make up at least ``min_frequency`` of their kind,
-    and so at most its inverse. That bounds the model, whatever the size of the corpus. With many
-    languages the bound may still be too large to broadcast, which raises ``ValueError``.
+    Every word is kept. The broadcast table has the words and n-grams that make up at least
+    ``min_frequency`` of their kind in some language, with their frequencies in all. That bounds it,
+    whatever the size of the corpus. With many languages the bound may still be too large to
+    broadcast, which raises ``ValueError``.
     """
     examples = labelled.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
     counted = map_batches(examples.dropna(), _count_words, "lang string, feature string, n long")
@@ -97,33 +108,87 @@ def train_language_model(
         languages = totals.where(F.col("order") == _WORD_ORDER).count()
         if languages > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} has over {MAX_LANGUAGES} values")
-        features = (
+        shares = scratch.save(
             counts.join(F.broadcast(totals), ["lang", "order"])
             .selectExpr("lang", "order", "feature", "n / total AS share")
-            .where(F.col("share") >= min_frequency)
+            .groupBy("order", "feature")
+            .agg(F.map_from_entries(F.collect_list(F.struct("lang", "share"))).alias("shares"))
         )
-        size = features.count()
+        frequent = F.array_max(F.map_values("shares")) >= min_frequency
+        lowest = F.min(F.array_min(F.map_values("shares")))
+        size, rarest = shares.agg(F.count_if(frequent), lowest).first()
         if size > MAX_FEATURES or size * languages > MAX_TABLE_CELLS:
             raise ValueError(f"a model of {size} features is too large; raise min_frequency")
-        return _as_model(features.toArrow(), longest_gram)
+        unseen = math.log((rarest or 1) / _UNSEEN_FACTOR)
+        entries = F.explode("shares").alias("lang", "share")
+        features = shares.where(frequent).select("order", "feature", entries)
+        model = _as_model(features.toArrow(), longest_gram, unseen)
+        logs = [F.coalesce(F.log(F.col("shares")[lang]), F.lit(unseen)) for lang in model.languages]
+        rare = shares.where(~frequent & (F.col("order") == _WORD_ORDER))
+        rare = rare.select("feature", F.array(*logs).cast("array<float>")).toDF("word", "logs")
+        return replace(model, rare_words=stored(rare))
 
 
-def language_of(spark: SparkSession, text: Column | str, model: LanguageModel) -> Column:
-    """A struct of the predicted ``lang`` and a ``score`` from 0 to 1, for a whole text.
+def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add the likeliest language as ``lang_pred``, and as ``score`` its share of the likelihood.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     learned from nothing. Ties go to the first language by name, so a text in an unknown script
     gets that one, with the lowest possible score: one over the number of languages.
     """
-    shared = spark.sparkContext.broadcast(model)
-    result_type = "struct<lang string, score double>"
-    return text_function(spark, lambda texts: shared.value.predict(texts), result_type)(text)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, as ``language_of`` defines them."""
-    rows = packed(docs, guess=language_of(docs.sparkSession, text_col, model))
-    return unpacked(rows, {"lang_pred": F.col("guess.lang"), "score": F.col("guess.score")})
+    with Scratch(docs.sparkSession) as scratch:
+        guesses = stored(_guesses(docs, model, text_col, scratch))
+    rows = lookup(packed(docs, key=_text_key(text_col)), guesses, ["key"], "left")
+    return unpacked(rows, {"lang_pred": F.col("lang"), "score": F.col("score")})
+
+
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float, text_col: str = "text"
+) -> DataFrame:
+    """The rows that ``identify_language`` scores above ``min_score``, unchanged."""
+    with Scratch(docs.sparkSession) as scratch:
+        guesses = _guesses(docs, model, text_col, scratch)
+        unsure = stored(guesses.where(F.col("score") <= min_score).select("key"))
+    rows = packed(docs, key=_text_key(text_col))
+    return lookup(rows, unsure, ["key"], "left_anti").select("row.*")
+
+
+def _guesses(docs: DataFrame, model: LanguageModel, text_col: str, scratch: Scratch) -> DataFrame:
+    """The ``lang`` and ``score`` for the ``key`` of every distinct text."""
+    spark, key = docs.sparkSession, _text_key(text_col).alias("key")
+    undetermined = {"lang": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+    if not model.languages:
+        return docs.select(key).distinct().withColumns(undetermined)
+    shared = spark.sparkContext.broadcast(replace(model, rare_words=None))
+    read = text_function(spark, lambda texts: shared.value.read(texts), _READING_TYPE)
+    back_off = text_function(spark, lambda words: shared.value.back_off(words), "array<double>")
+    readings = scratch.save(docs.select(key, read(text_col).alias("reading")))
+    lettered = readings.where("reading IS NOT NULL").select("key", "reading.*")
+
+    others = lettered.dropDuplicates(["key"]).select("key", F.explode("others").alias("word"))
+    logs = F.coalesce("logs", back_off(F.when(F.col("logs").isNull(), F.col("word"))))
+    rest = lookup(others, model.rare_words, ["word"], "left").select("key", logs.alias("evidence"))
+    sums = [F.sum(F.col("evidence")[column]) for column in range(len(model.languages))]
+    place = F.expr("int(array_position(evidence, best))")
+    return (
+        rest.union(lettered.select("key", "evidence").dropDuplicates(["key"]))
+        .groupBy("key")
+        .agg(F.array(*sums).alias("evidence"))
+        .withColumn("best", F.array_max("evidence"))
+        .withColumn("lang", F.element_at(F.lit(model.languages), place))
+        .withColumn("score", F.expr("1 / aggregate(evidence, 0d, (sum, e) -> sum + exp(e - best))"))
+        .select("key", "lang", "score")
+        .union(readings.where("reading IS NULL").select("key").distinct().withColumns(undetermined))
+    )
+
+
+def _text_key(text_col: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(text_col, F.lit(""))))
+
+
+def _as_lists(columns: list[np.ndarray]) -> pa.ListArray:
+    matrix = np.column_stack(columns).astype(np.float64)
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * len(columns), matrix.ravel())
 
 
 def _letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -152,7 +217,7 @@ def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
     return grams.where("feature != ' '").withColumn("order", F.length("feature"))
 
 
-def _as_model(features: pa.Table, longest_gram: int) -> LanguageModel:
+def _as_model(features: pa.Table, longest_gram: int, unseen: float) -> LanguageModel:
     languages = sorted(pc.unique(features["lang"]).to_pylist())
     words: dict[str, int] = {}
     grams: dict[str, int] = {}
@@ -162,7 +227,6 @@ def _as_model(features: pa.Table, longest_gram: int) -> LanguageModel:
     ]
     columns = pc.index_in(features["lang"], pa.array(languages, pa.string())).to_numpy()
     logs = np.log(features["share"].to_numpy())
-    unseen = logs.min(initial=0) - math.log(_UNSEEN_FACTOR)
     table = np.full((len(words) + len(grams) + 1, len(languages)), unseen, np.float32, order="F")
     table[np.array(rows, np.int64), columns] = logs
     return LanguageModel(languages, words, grams, table, longest_gram)

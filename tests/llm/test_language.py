@@ -58,6 +58,16 @@ def test_the_model_keeps_only_frequent_features(spark, sample_tables):
     assert 0 < len(small.words) <= 100 * len(small.languages)
 
 
+def test_rare_words_count_with_their_true_frequencies(spark):
+    """Made-up languages. The large one has "momomo" and "kuku" once each in a million words."""
+    large = {"lang": "ka", "text": "kaka " * 999_998 + "momomo kuku"}
+    small = {"lang": "mo", "text": "momo omom " * 49_999 + "momo kuku"}
+    model = train_language_model(documents(spark, large, small))
+    only_rare, also_elsewhere = predictions(spark, model, "momomo", "kuku")
+    assert only_rare[0] == "ka"
+    assert also_elsewhere == ("mo", pytest.approx(10 / 11, abs=1e-4))
+
+
 def test_a_model_that_is_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr("kerbstone.llm.language.MAX_FEATURES", 5)
     with pytest.raises(ValueError, match="min_frequency"):
