@@ -125,8 +125,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int, crowded_bucket: int)
     bucket_masks = F.expr(
         f"if(count > {crowded_bucket}, array({finer})[table], array({_long_array(masks)}[table]))"
     )
+    # Spark takes the exploded entries for as small as the fingerprints, and would broadcast them.
     buckets = (
-        lookup(entries, shared, ["table", "bucket"])
+        lookup(entries, shared.hint("merge"), ["table", "bucket"])
         .select("fingerprint", F.explode(bucket_masks).alias("mask"))
         .groupBy("mask", F.expr("fingerprint & mask"))
         .agg(F.collect_set("fingerprint").alias("members"))

@@ -13,7 +13,7 @@ from kerbstone.llm.simhash import (
     fingerprint_links,
     near_duplicate_groups,
 )
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 from tests.llm.corpus import by_id, documents, prose
 
 ALL_BITS = 2**64 - 1
@@ -85,3 +85,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
         (9, third),
         (None, second),
     ]
+
+
+def test_masked_fingerprints_are_not_broadcast_however_small_their_table(spark, tmp_path):
+    spark.range(500).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    links = fingerprint_links(spark.read.parquet(f"{tmp_path}/prints"), 4, 4096)
+    assert "Broadcast" not in final_plan(links)
