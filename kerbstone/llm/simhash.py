@@ -48,7 +48,8 @@ def near_duplicate_groups(
     """
     members = _group_members(docs, shingle_words, max_distance, crowded_bucket, id_col, text_col)
     names = members.groupBy("group").agg(F.min("doc.id").alias("component_id"))
-    named = lookup(members, names, ["group"])
+    # There are nearly as many groups as rows, so neither side suits a broadcast.
+    named = lookup(members, names.hint("merge"), ["group"])
     return named.select(F.col("doc.id").alias(id_col), "fingerprint", "component_id")
 
 
