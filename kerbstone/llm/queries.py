@@ -115,7 +115,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return scan_secrets(read_table(spark, folder, "documents")).select(
+    return scan_secrets(read_table(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

@@ -6,6 +6,7 @@ hold no finding, so only the others are looked at in Python.
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -89,16 +90,18 @@ _ENCODINGS = (
 )
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, text_col: str = "text", whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the spans (kind, start, end) of each text, in order of their starts.
 
-    The kinds in ``PATTERNS`` are reported on sight; the span of an assignment is its value.
+    The kinds in ``PATTERNS`` are reported on sight; the span of an assignment is its value, or
+    with ``whole_matches`` everything from the name that gave it away to the end of the value.
     Private keys, in base64 or hexadecimal, and signed tokens are reported only once they have been
     decoded and parsed. Spans of different kinds may overlap. Null and empty texts have none.
     Each row is scanned whole and on its own, so repeated rows give repeated results.
     """
     result_type = "array<struct<kind string, start long, end long>>"
-    scan = text_function(docs.sparkSession, _scan_texts, result_type)
+    measure = partial(_scan_texts, whole_matches=whole_matches)
+    scan = text_function(docs.sparkSession, measure, result_type)
     return docs.withColumn("secrets", scan(text_col))
 
 
@@ -120,22 +123,23 @@ def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
     return F.aggregate(secrets, nothing, cover, finish)
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Span]:
     """The spans of one text. Those that start together come in the order of ``PATTERNS``."""
-    found = [*_pattern_spans(text), *_key_spans(text), *_encoded_file_spans(text)]
+    found = [*_pattern_spans(text, whole_matches), *_key_spans(text), *_encoded_file_spans(text)]
     return sorted([*found, *_token_spans(text)], key=lambda span: span.start)
 
 
-def _scan_texts(texts: pa.Array) -> pa.Array:
+def _scan_texts(texts: pa.Array, whole_matches: bool) -> pa.Array:
     suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, "")
-    return pa.array([find_secrets(text) if text else [] for text in suspects.to_pylist()], _SPANS)
+    found = [find_secrets(text, whole_matches) if text else [] for text in suspects.to_pylist()]
+    return pa.array(found, _SPANS)
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, whole_matches: bool) -> Iterator[Span]:
     for kind, (pattern, least_length) in PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[1]) >= least_length:
-                yield Span(kind, *match.span(1))
+                yield Span(kind, *match.span(0 if whole_matches else 1))
 
 
 def _key_spans(text: str) -> Iterator[Span]:

@@ -4,6 +4,7 @@ Every password, key and token in this module is made up for the tests and opens
 """
 
 import base64
+import hashlib
 import json
 import random
 import textwrap
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbstone.llm.key_formats import private_key
+from kerbstone.llm.queries import secret_findings
 from kerbstone.llm.secret_scan import PATTERNS, find_secrets, redacted, scan_secrets
 from tests.llm.corpus import by_id, documents
 
@@ -132,3 +134,13 @@ def test_scanning_and_redacting_whole_texts(spark):
         2: f"{filler}passwd=[SECRET] end",
         3: "[SECRET] x token:[SECRET]",
     }
+
+
+def test_the_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    text = f'\U0001f3c1 API_Key": "{"ab" * 12}" token=short secret=AKIA{"X" * 16}'
+    documents(spark, text, None).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:37,hex:13:37,assign:51:78,access:58:78"
+    assert sorted(map(tuple, secret_findings(spark, str(tmp_path)).collect())) == [
+        (0, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
