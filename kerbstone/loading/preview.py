@@ -1,14 +1,17 @@
 """What loading a delivery would do to the current rows, worked out without loading it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.loading.records import IS_GOOD, typed_columns
 from kerbstone.operators.frames import union_all
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, sieve
 from kerbstone.operators.versions import current_rows, greatest_per_key
 from kerbstone.schema import ENTITIES, Entity
-from kerbstone.sources.scratch import settle
+from kerbstone.session import run_together
+from kerbstone.sources.scratch import Scratch, settle
 from kerbstone.sources.warehouse import Warehouse
 
 
@@ -19,10 +22,14 @@ def pending_changes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     version, so that it would undo a correction, and else ``changed``.
     """
     good = records.where(IS_GOOD)
-    return settle(union_all(_changes(good, warehouse.raw(entity), entity) for entity in ENTITIES))
+    with Scratch(warehouse.spark) as scratch:
+        jobs = (partial(_changes, good, warehouse.raw(each), each, scratch) for each in ENTITIES)
+        return settle(union_all(run_together(warehouse.spark, jobs)))
 
 
-def _changes(records: DataFrame, versions: DataFrame, entity: Entity) -> DataFrame:
+def _changes(
+    records: DataFrame, versions: DataFrame, entity: Entity, scratch: Scratch
+) -> DataFrame:
     key, content = entity.key, F.struct(*entity.attributes)
     rows = records.where(F.col("file_name") == entity.file_name)
     rows = rows.select("delivery_id", *typed_columns(entity))
@@ -30,9 +37,12 @@ def _changes(records: DataFrame, versions: DataFrame, entity: Entity) -> DataFra
     delivered = delivered.select("delivery_id", *key, content.alias("new"))
 
     # Only the delivered keys' versions are resolved, which is a small part of a raw table.
-    concerned = lookup(versions, rows.select(*key).distinct(), key, "left_semi")
+    candidates = sieve(versions, rows, key[0])
+    concerned = scratch.save(lookup(candidates, rows.select(*key).distinct(), key, "left_semi"))
     current = current_rows(concerned, entity).select(*key, content.alias("old"))
     stored = concerned.select(*key, content.alias("new"), F.lit(True).alias("stored")).distinct()
+    # Stored versions compress so well that Spark would take millions for few enough to broadcast.
+    current, stored = current.hint("merge"), stored.hint("merge")
 
     compared = lookup(delivered, current, key, "left")
     differing = ", ".join(f"if(new.{c} <=> old.{c}, NULL, '{c}')" for c in entity.attributes)

@@ -10,6 +10,8 @@ TILE_SIDE = 128
 # About 10 MB, for rows of a few numbers.
 MAX_BROADCAST_ROWS = 250_000
 
+_SIEVE_BITS = 64 * MAX_BROADCAST_ROWS
+
 
 def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
     """Broadcast a few numeric columns that were counted, if they are small enough.
@@ -47,6 +49,21 @@ def lookup_or_default(
     return joined.fillna(filled) if filled else joined
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``wanted``, so that a join need not shuffle them.
+
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Every match
+    stays, and so do the few other rows that share a bit with one.
+    """
+    if rows.schema[key].dataType != wanted.schema[key].dataType:
+        raise TypeError(f"the key {key} must have the same type on both sides")
+    slot = f"pmod(xxhash64({key}), {_SIEVE_BITS})"
+    word, bit = F.expr(f"{slot} div 64 AS _word"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(bitmap.hint("broadcast"), "_word")
+    return marked.where(bit.bitwiseAND(F.col("_bits")) != 0).select(*rows.columns)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
