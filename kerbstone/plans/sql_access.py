@@ -17,6 +17,7 @@ from kerbstone.schema import (
     QUARANTINE,
     Entity,
 )
+from kerbstone.session import listing_in_bulk
 from kerbstone.sources.warehouse import Warehouse
 
 # The column of each mart whose sum shows whether two copies of it agree.
@@ -55,22 +56,26 @@ def register_views(warehouse: Warehouse, prefix: str = "") -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(prefix + schema)} LOCATION {home}")
         spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS {statement}")
 
-    for entity in ENTITIES:
-        publish("raw", entity.raw.name, _live_rows(warehouse, entity))
-    for name, model in MODELS.items():
-        inputs = [names[source] for source in model.inputs]
-        publish(model.schema_name, name, _statement(model, view(warehouse, name).columns, inputs))
+    # A warehouse without tables tells the models' columns without any folder being listed.
+    blank = Warehouse(spark, (warehouse.root / "catalog").path)
+    with listing_in_bulk(spark):
+        for entity in ENTITIES:
+            publish("raw", entity.raw.name, _live_rows(warehouse, entity))
+        for name, model in MODELS.items():
+            inputs = [names[source] for source in model.inputs]
+            publish(model.schema_name, name, _statement(model, view(blank, name).columns, inputs))
 
 
 def mart_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
     """Each published mart's number of rows and control total, as a SQL reader sees them now."""
-    return union_all(
-        spark.sql(
-            f"SELECT '{name}' AS model, count(*) AS rows_count, zeroifnull(sum({column})) AS total"
-            f" FROM {_quoted(prefix + 'marts')}.{name}"
+    with listing_in_bulk(spark):
+        return union_all(
+            spark.sql(
+                f"SELECT '{name}' AS model, count(*) AS rows_count,"
+                f" zeroifnull(sum({column})) AS total FROM {_quoted(prefix + 'marts')}.{name}"
+            )
+            for name, column in CONTROL_TOTALS.items()
         )
-        for name, column in CONTROL_TOTALS.items()
-    )
 
 
 def _live_rows(warehouse: Warehouse, entity: Entity) -> str:

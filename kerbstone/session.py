@@ -1,8 +1,11 @@
 """Session settings that suit the jobs, and a way to run independent jobs side by side."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +43,9 @@ LOCAL_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_defaults_in_use = Counter()
+_changing_defaults = Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session with the recommended settings. No result depends on them."""
@@ -56,6 +62,30 @@ def local_session(
     return build_session({**LOCAL_SETTINGS, **sizing, **(overrides or {})})
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting a value for a block, unless the user has chosen one. Blocks may overlap."""
+    with _changing_defaults:
+        if applies := bool(_defaults_in_use[spark, key]) or spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(value))
+            _defaults_in_use[spark, key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _changing_defaults:
+                _defaults_in_use[spark, key] -= 1
+                if not _defaults_in_use[spark, key]:
+                    del _defaults_in_use[spark, key]
+                    spark.conf.unset(key)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let readers opened in the block list their paths in one task per core, not one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -22,6 +22,7 @@ from kerbstone.operators.frames import literal_rows, union_all
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.versions import upserted
 from kerbstone.schema import TableSpec
+from kerbstone.session import listing_in_bulk
 from kerbstone.sources.files import Location
 
 _MAX_LISTED_PARTITIONS = 1000
@@ -315,7 +316,8 @@ class Table:
         if partitioning := self.spec.partitioning:
             columns += f", {partitioning.name} bigint"
         reader = self.spark.read.schema(columns).option("basePath", data.path)
-        return reader.parquet(*((data / part).path for part in parts))
+        with listing_in_bulk(self.spark):
+            return reader.parquet(*((data / part).path for part in parts))
 
     def _read_links(self, links: Sequence[str], columns: str) -> Iterator[DataFrame]:
         """Linked rows in the shape of ``_read_parts``. Another table's parts make one scan."""
