@@ -115,11 +115,12 @@ def sources_against_raw(lines: DataFrame, raw: RawTables) -> DataFrame:
     """Tell for each event table whether it has caught up with the delivered files.
 
     Repeats can make up the expected row count early, so business keys are compared as well. Both
-    sides are counted per key in one aggregation, which takes the place of a join.
+    sides meet in one aggregation, which takes the place of a join. Keys that differ only in the
+    low six bits of their last column, such as a car's laps, share a group and take one bit each.
     """
     width = max(len(entity.key) for entity in EVENTS)
     key = [f"key{index}" for index in range(width)]
-    positions = {e.file_name: [e.columns.index(name) for name in e.key] for e in EVENTS}
+    positions = {e.file_name: [e.columns.index(name) for name in e.key[::-1]] for e in EVENTS}
     key_positions = chosen_by("file_name", positions, "array<int>")
     good_values = F.when(F.expr(IS_GOOD), F.col("values"))
     delivered = (
@@ -137,27 +138,40 @@ def sources_against_raw(lines: DataFrame, raw: RawTables) -> DataFrame:
     stored = (
         raw[entity].select(
             F.lit(entity.name).alias("target_table"),
-            *(F.col(column).alias(name) for column, name in zip(entity.key, key)),
+            *(F.col(column).alias(name) for column, name in zip(entity.key[::-1], key)),
             F.lit(False).alias("delivered"),
         )
         for entity in EVENTS
     )
-    per_key = (
+    bit = "shiftleft(1L, int(key0 & 63))"
+    groups = (
         union_all([delivered, *stored], fill_missing=True)
-        .groupBy("target_table", *key)
-        .agg(F.expr("count_if(delivered) AS records"), F.expr("count_if(NOT delivered) AS stored"))
+        .groupBy("target_table", F.shiftright("key0", 6).alias("key0"), *key[1:])
+        .agg(
+            F.expr("count_if(delivered) AS records"),
+            F.expr("count_if(NOT delivered) AS stored"),
+            F.expr(f"bit_or(if(delivered, {bit}, 0L)) AS delivered_keys"),
+            F.expr(f"bit_or(if(delivered, 0L, {bit})) AS stored_keys"),
+        )
+        .selectExpr(
+            "target_table",
+            "records",
+            "stored",
+            "bit_count(delivered_keys) AS keys",
+            "bit_count(delivered_keys & ~stored_keys) AS missing",
+        )
     )
     tables = literal_rows(
         lines.sparkSession, ({"target_table": e.name} for e in EVENTS), "target_table string"
     )
     return (
-        per_key.unionByName(tables, allowMissingColumns=True)
+        groups.unionByName(tables, allowMissingColumns=True)
         .groupBy("target_table")
         .agg(
             sum_or_zero("records").alias("rows_expected"),
             sum_or_zero("stored").alias("rows_in_raw"),
             (sum_or_zero("stored") >= sum_or_zero("records")).alias("count_reached"),
-            F.expr("count_if(key0 IS NOT NULL AND records > 0) AS source_keys"),
-            F.expr("count_if(key0 IS NOT NULL AND stored = 0) AS missing_keys"),
+            sum_or_zero("keys").alias("source_keys"),
+            sum_or_zero("missing").alias("missing_keys"),
         )
     )

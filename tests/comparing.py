@@ -56,6 +56,21 @@ def widest_stage(spark, action):
     return max(stage.numTasks for stage in stages if stage)
 
 
+def shuffled_rows(frame):
+    """The number of rows in each shuffle of the plan that was executed."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {key: spark.conf.get(key, None) for key in values}
