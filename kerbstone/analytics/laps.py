@@ -59,40 +59,52 @@ def lap_percentiles(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def race_trace(laps: DataFrame) -> DataFrame:
+def race_trace(
+    laps: DataFrame, versions: DataFrame | None = None, crowded_race: int = 100_000
+) -> DataFrame:
     """Elapsed time, gaps and places gained after every lap.
 
     Elapsed time is known only while none of the car's laps is missing. A car without it has no
     gaps and does not affect those of the others.
+
+    The other arguments only shape the work. A race of more than ``crowded_race`` rows is scanned
+    in blocks. Rows are counted in the laps' stored ``versions`` if given, which is cheaper.
     """
+    sizes = (laps if versions is None else versions).groupBy("race_id").count()
+    # At most one id for every ``crowded_race`` rows, so the list always suits a broadcast.
+    large = sizes.where(F.col("count") > crowded_race).select("race_id").hint("broadcast")
+    ordinary, crowded = (_timed(laps.join(large, "race_id", how)) for how in ("anti", "semi"))
+    field, order = ["race_id", "lap"], ["elapsed_ms", "driver_id"]
+    scans = {"leader": first("elapsed_ms"), "ahead": previous("elapsed_ms")}
+    in_field = Window.partitionBy(*field).orderBy(*map(F.asc_nulls_last, order))
+    whole = ordinary.withColumns({name: s.over(s.column, in_field) for name, s in scans.items()})
+    # A union keeps the aliases of its first side. Fresh ones let both sides share a shuffle.
+    whole = whole.toDF(*whole.columns)
+    # A crowded field is cut by the seconds in which its cars cross the line. Those without a
+    # time come after all others, in any order.
+    block = F.expr(f"coalesce(elapsed_ms div {_CROSSING_BLOCK_MS}, {2**62} + driver_id % 64)")
+    return whole.unionByName(scan_blocks(crowded, field, order, block, **scans)).selectExpr(
+        *LAP_TIMES.key,
+        "elapsed_ms",
+        "elapsed_ms - leader AS gap_ms",
+        "elapsed_ms - ahead AS interval_ms",
+        "places_gained",
+    )
+
+
+def _timed(laps: DataFrame) -> DataFrame:
+    """Each car's elapsed time and places gained after each of its laps."""
     by_lap = Window.partitionBy(*CAR).orderBy("lap")
     so_far = by_lap.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lap = F.col("lap")
     unbroken = F.row_number().over(by_lap) == lap
     follows_on = F.lag(lap).over(by_lap) == lap - 1
     gained = F.lag("position").over(by_lap).cast("int") - F.col("position")
-    timed = laps.where("lap >= 1").select(
+    return laps.where("lap >= 1 AND race_id IS NOT NULL").select(
         *LAP_TIMES.key,
         F.when(unbroken, F.sum("milliseconds").over(so_far)).alias("elapsed_ms"),
         F.when(follows_on, gained).alias("places_gained"),
     )
-    # A field of any size is cut by the seconds in which its cars cross the line. Those without a
-    # time come after all others, in any order.
-    block = F.expr(f"coalesce(elapsed_ms div {_CROSSING_BLOCK_MS}, {2**62} + driver_id % 64)")
-    return scan_blocks(
-        timed,
-        ["race_id", "lap"],
-        ["elapsed_ms", "driver_id"],
-        block,
-        leader=first("elapsed_ms"),
-        ahead=previous("elapsed_ms"),
-    ).selectExpr(
-        *LAP_TIMES.key,
-        "elapsed_ms",
-        "elapsed_ms - leader AS gap_ms",
-        "elapsed_ms - ahead AS interval_ms",
-        "places_gained",
-    )
 
 
 def qualifying_to_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame:

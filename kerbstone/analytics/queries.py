@@ -92,7 +92,8 @@ def approx_lap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def lap_gaps_to_leader(spark: SparkSession, folder: str) -> DataFrame:
     """Every car's elapsed time, gaps and places gained after every lap."""
-    return laps.race_trace(_laps(Warehouse.open(spark, folder)))
+    warehouse = Warehouse.open(spark, folder)
+    return laps.race_trace(_laps(warehouse), view(warehouse, "raw_lap_times"))
 
 
 def race_summary(spark: SparkSession, folder: str) -> DataFrame:
