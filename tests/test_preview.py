@@ -1,10 +1,9 @@
 """A preview shuffles only the stored versions that a delivery concerns."""
 
 from kerbstone.loading import preview
-from kerbstone.loading.records import parse_lines
+from kerbstone.loading.queries import preview_delivery_changes
 from kerbstone.operators.joins import lookup, sieve
-from kerbstone.schema import CSV_LINES, LAP_TIMES
-from kerbstone.sources.warehouse import Warehouse
+from kerbstone.schema import LAP_TIMES
 from tests.comparing import rows_of
 from tests.samples import csv_file, write_tables
 
@@ -28,8 +27,7 @@ def test_versions_of_other_races_do_not_reach_the_join(spark, tmp_path, monkeypa
         for number, line in enumerate(csv_file(LAP_TIMES, {"race_id": 7, "position": 2}))
     ]
     write_tables(tmp_path, csv_lines=lines, raw_lap_times=[{"race_id": n} for n in range(200)])
-    warehouse = Warehouse(spark, tmp_path)
     monkeypatch.setattr(preview, "lookup", watched)
-    changes = preview.pending_changes(parse_lines(warehouse.read(CSV_LINES)), warehouse)
+    changes = preview_delivery_changes(spark, str(tmp_path))
     assert rows_of(changes) == [(1, "lap_times", "7/1/1", "changed", "position")]
     assert joined == [1]
